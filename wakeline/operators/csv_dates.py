@@ -27,7 +27,7 @@ def _tally(values: DataFrame, n_readings: int, *further) -> DataFrame:
     )
 
 
-def _judge(columns: DataFrame, tallied: DataFrame, *further: str) -> DataFrame:
+def _decide(columns: DataFrame, tallied: DataFrame, *further: str) -> DataFrame:
     """Decide from the chosen ``tally``. Numbers are left alone: nothing says in which unit they count."""
     judged = (
         columns.join(tallied, COLUMN_KEY, "left")
@@ -49,7 +49,7 @@ def coerce_iso_dates(tables: TextTables) -> tuple[dict[str, DataFrame], DataFram
     """The tables with their ISO date columns converted, and a report on every column named like a date."""
     columns, values = tables.date_columns()
     read = with_costly_column(values, "readings", F.array(parse_as(F.col("value"), "timestamp_ntz")))
-    report = _judge(columns, _tally(read, 1).withColumn("tally", F.col("tallies")[0]))
+    report = _decide(columns, _tally(read, 1).withColumn("tally", F.col("tallies")[0]))
     converted = report.where("outcome = 'converted'").withColumn("column_type", F.lit("timestamp_ntz"))
     return tables.typed(converted), report
 
@@ -68,6 +68,6 @@ def guess_and_coerce_dates(tables: TextTables) -> tuple[dict[str, DataFrame], Da
     ranked = F.transform(possible, lambda tally: F.struct((-tally.n_good).alias("rank"), tally.alias("tally")))
     chosen = tallied.withColumn("tally", F.array_min(ranked).tally)
     named = chosen.withColumn("date_format", F.get(F.lit(list(DATE_LAYOUTS)), "tally.place"))
-    report = _judge(columns, named, "date_format")
+    report = _decide(columns, named, "date_format")
     converted = report.where("outcome = 'converted'").withColumnRenamed("date_format", "column_type")
     return tables.typed(converted, parse_date), report

@@ -83,7 +83,7 @@ def _block_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every end of the bigint edges ``a`` – ``b``.
 
-    Each pass contracts the components found within blocks of bounded size. Blocks that share a node
+    Each pass collapses the components found within blocks of bounded size. Blocks that share a node
     have their leaders linked, and those links are the next, smaller graph.
     """
     edges = materialize(edges.select("a", "b"))

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import differing_fields, fields_of, quoted
+from wakeline.functions.columns import differing_fields, quoted
 from wakeline.functions.utc import instant
 from wakeline.operators.keys import SERIAL_ID
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the contents of loaded tables, and fill in their unanswered questions."""
+"""Jobs that assess the contents of loaded tables, and fill in their unanswered questions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ class KeyedTable:
     """Updates are appended, and a read combines the rows of each key with the aggregates in ``combine``.
 
     The aggregates must be associative and keep their columns' names, like the latest version, a sum
-    or a maximum. Then any run of writes can be merged ahead of time, which ``update`` does as they
+    or a maximum. Then any run of writes can be merged ahead of time, which ``append`` does as they
     pile up.
     """
 
@@ -31,7 +31,10 @@ class KeyedTable:
         """The rows for the keys that occur in ``wanted``; only those are combined."""
         return self._finished(self.table.read().join(wanted.select(*self.keys).distinct(), self.keys, "semi"))
 
-    def update(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def has_batch(self, batch: BatchId) -> bool:
+        return self.table.has_batch(batch)
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Combine ``rows`` into the table, unless it has seen ``batch`` already."""
         self.table.append(self.combined(rows), batch)
         if len(self.table.folders()) > MAX_UNMERGED_WRITES:

@@ -26,4 +26,4 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None, order_b
 
 def append_once(stream: DataFrame, keys: Sequence[str], order_by: str, table: LakeTable, progress: Progress) -> None:
     """Append the first row of each key to ``table``. The keys seen are state that survives restarts."""
-    progress.run_stateful(first_arrivals(stream, keys, order_by), table.append)
+    progress.run_stateful(first_arrivals(stream, keys, order_by), table)

@@ -38,7 +38,7 @@ class HourlyChangeCounts:
     def follow(self, changes: DataFrame, progress: Progress) -> None:
         hourly = changes.select("topic", "row_id", "lsn", "op", utc_hour("commit_ts").alias("hour_start"))
         ones = {name: (F.col("op") == op).cast("int") for name, op in self._COUNTS.items()}
-        progress.run_stateful(first_arrivals(hourly).withColumns(ones), self._hours.update)
+        progress.run_stateful(first_arrivals(hourly).withColumns(ones), self._hours)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -55,7 +55,7 @@ class HourlyEventCounts:
     def follow(self, events: DataFrame, progress: Progress) -> None:
         timely = events.withWatermark(self._time, f"{micros(self._lateness)} microseconds")
         counts = timely.groupBy(F.window(self._time, "1 hour")).count()
-        progress.run_stateful(counts.selectExpr("window.start AS hour_start", "count AS n_events"), self._hours.update)
+        progress.run_stateful(counts.selectExpr("window.start AS hour_start", "count AS n_events"), self._hours)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -91,7 +91,7 @@ class CaptureStalls(_Activity):
         super().__init__(lake, "topic_activity", ["topic"], gap)
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
-        progress.run(self._at(records.select("topic", "msg_ts"), "msg_ts"), self._periods.update)
+        progress.run(self._at(records.select("topic", "msg_ts"), "msg_ts"), self._periods.append)
 
     def read(self) -> DataFrame:
         stalls = self._with_pauses().where(F.col("pause") > self._gap)
@@ -108,7 +108,7 @@ class EditSessions(_Activity):
     def follow(self, feed: DataFrame, progress: Progress) -> None:
         changes = self._at(first_arrivals(feed.select(*ROW, "lsn", "op", "commit_ts")), "commit_ts")
         counted = changes.withColumns({"n_changes": F.lit(1), "last": F.struct("lsn", "op")})
-        progress.run_stateful(counted, self._periods.update)
+        progress.run_stateful(counted, self._periods)
 
     def read(self) -> DataFrame:
         session_no = F.count_if(F.col("pause") > self._gap).over(Window.partitionBy(*ROW).orderBy("period"))
@@ -139,7 +139,7 @@ class StaleChanges:
         earlier = [materialize(self._highest.lookup(changes))] if self._highest.table.exists() else []
         # The findings go first: they are derived from the marks as they were before this batch.
         self._stale.append(stale_changes(union_all([changes, *earlier])), batch)
-        self._highest.update(changes, batch)
+        self._highest.append(changes, batch)
 
 
 class TombstoneMatches:
@@ -168,4 +168,4 @@ class TombstoneMatches:
             self._markers.append(markers, batch)
             bounds = markers.agg(F.min(time) - reach, F.max(time) + reach).first()
         nearby = F.col("msg_ts").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
-        self._matches.update(match_tombstones(self._markers.read().where(nearby), self._within), batch)
+        self._matches.append(match_tombstones(self._markers.read().where(nearby), self._within), batch)

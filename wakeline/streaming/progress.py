@@ -7,8 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from wakeline.files import Files
-from wakeline.sources.lake import BatchId
-from wakeline.workspace import cached, scratch_scope
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.lake import BatchId, LakeTable
+from wakeline.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -44,13 +45,14 @@ class Progress:
         finally:
             query.stop()
 
-    def run_stateful(self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None]) -> None:
-        """Like ``run`` for a streaming aggregate; ``handle`` gets the groups that each batch updated."""
+    def run_stateful(self, stream: DataFrame, table: LakeTable | KeyedTable) -> None:
+        """Add to ``table`` the groups of a streaming aggregate that each micro-batch updates."""
 
-        def handle_updates(rows: DataFrame, batch: BatchId) -> None:
-            # State is saved as the rows are computed, so that must happen even if no table wants them.
-            with cached(rows):
-                if rows.count() or batch.number == 0:
-                    handle(rows, batch)
+        def store(rows: DataFrame, batch: BatchId) -> None:
+            if table.has_batch(batch):
+                # State is saved as the rows are computed, so that must happen even if the table has them.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.append(rows, batch)
 
-        self.run(stream, handle_updates)
+        self.run(stream, store)

@@ -33,7 +33,7 @@ class Mirror:
         self.latest = latest_changes_table(lake.table(f"{table_of(topic)}_mirror"))
 
     def apply(self, decoded: Decoded, batch: BatchId) -> None:
-        self.latest.update(decoded.changes(self.topic, ["after"]), batch)
+        self.latest.append(decoded.changes(self.topic, ["after"]), batch)
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
         fields = change_fields(self._format, [self.topic], ["after"])
@@ -92,8 +92,8 @@ class GroupTotals:
             (F.coalesce(value, F.lit(0)).cast("decimal(28,0)") * sign).alias("total_value"),
         )
         # The totals go first: they are derived from the rows as they were before this batch.
-        self._totals.update(differences, batch)
-        self._rows.update(rows, batch)
+        self._totals.append(differences, batch)
+        self._rows.append(rows, batch)
 
 
 class OrderView:
@@ -120,7 +120,7 @@ class OrderView:
         def refresh(rows: DataFrame, batch: BatchId) -> None:
             with decoded_batch(rows, batch, self._format, topics, fields, self._lake.quarantine) as decoded:
                 run_together(self._lake.spark, (partial(mirror.apply, decoded, batch) for mirror in mirrors))
-                self._view.update(self._joined(self._affected_orders(decoded)), batch)
+                self._view.append(self._joined(self._affected_orders(decoded)), batch)
 
         progress.run(records, refresh)
 
