@@ -67,7 +67,7 @@ def test_include_lists_are_anchored_patterns_and_tombstones_can_be_off(spark, ha
 def test_signup_producer(spark, data, out, lake):
     expected, rejected = [], []
     for row in data.table("user_signups"):
-        event = {"id": row["user_id"]} | pick(row, "email", "full_name", "signup_ts", "received_ts")
+        event = {"id": row["user_id"]} | pick(row, "email", "full_name", "signup_ts")
         if failing := next((name for name in ("email", "full_name") if row[name] is None), None):
             rejected.append(event | {"failing_field": failing})
             continue

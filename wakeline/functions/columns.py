@@ -1,6 +1,6 @@
 """Helpers for naming, shaping and comparing columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +53,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def differing_fields(left: str, right: str, names: Sequence[str]) -> Column:
     """The names of the unequal fields of two struct columns, joined by commas. Nulls are equal."""
     unequal = (F.when(F.expr(f"NOT {left}.{quoted(name)} <=> {right}.{quoted(name)}"), name) for name in names)

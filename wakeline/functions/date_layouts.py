@@ -1,10 +1,12 @@
 """Dates in the layouts that people write, each optionally followed by a time of day."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import let
 from wakeline.functions.forms import matches_whole
 
 # The layouts in order of preference: a month comes before its day unless the values rule that out.
@@ -30,13 +32,22 @@ def _pattern(layout: str) -> str:
     return "".join(f"({_PARTS[piece]})" if piece in _PARTS else re.escape(piece) for piece in pieces) + _TIME
 
 
-def parse_date(text: Column, layout: str) -> Column:
-    """The time without zone that ``text`` spells in a layout, or null if it doesn't or is impossible."""
+def _in_standard_order(text: Column, layout: str) -> Column:
+    """Year, month, day, hour, minute, second and half of the day, between spaces; null if ``text`` doesn't fit."""
     pattern = _pattern(layout)
     groups = {name: f"${number}" for number, name in enumerate(_PART_NAME.findall(layout), 1)}
-    in_order = f"{groups['YYYY']} {groups.get('MM') or groups['Month']} {groups['DD']} 0$4 0$5 0$6 $7"
-    parts = F.split(F.lower(F.regexp_replace(text, rf"\A{pattern}\z", in_order)), " ")
-    return F.when(matches_whole(text, pattern), F.transform(F.array(parts), _timestamp_of)[0])
+    reordered = f"{groups['YYYY']} {groups.get('MM') or groups['Month']} {groups['DD']} 0$4 0$5 0$6 $7"
+    return F.when(matches_whole(text, pattern), F.regexp_replace(text, rf"\A{pattern}\z", reordered))
+
+
+def date_readings(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """For each layout, the time without zone that ``text`` spells in it; null if it doesn't or is impossible."""
+    candidates = F.array(*(_in_standard_order(text, layout) for layout in layouts))
+    return F.transform(candidates, lambda fit: F.when(fit.isNotNull(), let(F.split(F.lower(fit), " "), _timestamp_of)))
+
+
+def parse_date(text: Column, layout: str) -> Column:
+    return date_readings(text, [layout])[0]
 
 
 def _timestamp_of(parts: Column) -> Column:

@@ -6,12 +6,13 @@ On the wire, decimals are exact strings, timestamps are epoch microseconds and d
 import json
 from collections.abc import Callable, Iterator
 from functools import reduce
-from operator import and_
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wakeline.functions.columns import let
 from wakeline.functions.forms import parse_decimal
 from wakeline.functions.utc import local_from_micros, local_to_micros
 
@@ -29,6 +30,7 @@ _WRAPPER_TYPES = {
 }
 
 _END_MARK = "wakeline_end_of_message"
+_LIKE_OTHER_TOKEN = r"(?m)^(?:[\[{]|(?:[-+.\deE]++|true|false|NaN|[-+]?(?:INF|Infinity))$)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -113,39 +115,46 @@ def is_json(message: Column) -> Column:
     return F.coalesce((F.size(items) == 2) & F.get(items, 1).contains(_END_MARK), F.lit(False))
 
 
-def parse_message(message: Column, data_type: T.StructType) -> Column:
-    """The costly half of reading a message; compute it once and pass it to ``typed_message``.
+def _only_strings_as_text(text: Column, message: Column, wire_type: T.StructType, options: dict) -> Column:
+    """Whether every text field of a message was written as a string.
 
-    A string field would take any token as text, so strings are read as variants, which keep their type.
+    ``from_json`` takes any token as text. So a message with a text that could have been another token
+    is parsed a second time, into variants, which keep their type.
     """
-    item = _map_types(data_type, lambda leaf: T.VariantType() if _is_text(leaf) else _wire_leaf(leaf))
-    schema = T.StructType().add("items", T.ArrayType(item.add(_END_MARK, "boolean"))).add("error", "string")
-    # Floating-point fields carry NaN and infinities as words, which need this option.
-    has_floats = any(isinstance(leaf, T.FloatType | T.DoubleType) for _, leaf in _leaf_types(data_type))
-    return F.from_json(_with_end_mark(message), schema, _STRICT | {"allowNonNumericNumbers": str(has_floats)})
+    paths = [path for path, leaf in _leaf_types(wire_type) if isinstance(leaf, T.StringType)]
 
+    def texts_of(struct: Column) -> Column:
+        return F.array(*(reduce(getitem, path, struct) for path in paths))
 
-def _is_text(leaf: T.DataType) -> bool:
-    return isinstance(_wire_leaf(leaf), T.StringType)
+    def all_strings(struct: Column) -> Column:
+        return F.forall(texts_of(struct), lambda token: token.isNull() | F.schema_of_variant(token).isin("STRING", "VOID"))
 
+    as_variants = _map_types(wire_type, lambda leaf: T.VariantType() if isinstance(leaf, T.StringType) else leaf)
+    doubtful = F.array_join(texts_of(message), "\n").rlike(_LIKE_OTHER_TOKEN)
+    return ~doubtful | let(F.from_json(text, as_variants, options), all_strings)
 
-def typed_message(parsed: Column, data_type: T.StructType, accept: Callable[[Column], Column]) -> Column:
-    """The message as ``data_type``, or null unless it is one whole object whose fields have those types.
 
-    ``accept`` is a further test of the parsed message, in which strings are still variants.
-    """
-    items = parsed["items"]
-    message = F.get(items, 0)
-    checks = [parsed["error"].isNull(), F.size(items) == 2, F.get(items, 1)[_END_MARK], accept(message)]
-    for path, leaf in _leaf_types(data_type):
-        if _is_text(leaf):
-            token_type = F.schema_of_variant(reduce(lambda struct, name: struct[name], path, message))
-            checks.append(F.coalesce(token_type.isin("STRING", "VOID"), F.lit(True)))
+def from_json_text(raw: Column, data_type: T.StructType, accept: Callable[[Column], Column]) -> Column:
+    """A message as ``data_type``; null unless it is one whole object of those types that ``accept`` approves."""
+    wire_type = _map_types(data_type, _wire_leaf)
+    item = T.StructType([*wire_type, T.StructField(_END_MARK, T.BooleanType())])
+    # Floating-point fields carry NaN and infinities as words, which need this option.
+    has_floats = any(isinstance(leaf, T.FloatType | T.DoubleType) for _, leaf in _leaf_types(data_type))
+    options = _STRICT | {"allowNonNumericNumbers": str(has_floats)}
     converters = {
-        T.StringType: lambda token, _: token.try_cast("string"),
-        T.DecimalType: lambda token, decimal: parse_decimal(token.try_cast("string"), decimal),
+        T.DecimalType: parse_decimal,
         T.TimestampType: lambda number, _: F.timestamp_micros(number),
         T.TimestampNTZType: lambda number, _: local_from_micros(number),
         T.DateType: lambda number, _: F.date_from_unix_date(number),
     }
-    return F.when(reduce(and_, checks), _map_values(message, data_type, converters))
+
+    def typed(message: Column) -> Column:
+        valid = accept(message) & _only_strings_as_text(raw.cast("string"), message, wire_type, options)
+        return F.when(valid, _map_values(message.dropFields(_END_MARK), data_type, converters))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+
+    schema = T.StructType().add("items", T.ArrayType(item)).add("error", "string")
+    return let(let(F.from_json(_with_end_mark(raw), schema, options), only_item), typed)

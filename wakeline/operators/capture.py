@@ -126,13 +126,19 @@ def encode_changes(
 
 
 def encode_snapshots(
-    tables: Mapping[str, DataFrame], wire_format: Format, connector: Connector, lsn: int, moment: datetime, op: str = "r"
+    tables: Mapping[str, DataFrame],
+    wire_format: Format,
+    connector: Connector,
+    lsn: int,
+    moment: datetime,
+    op: str = "r",
+    schema: str = "public",
 ) -> DataFrame:
     """The messages for all rows of some tables, as read at one position of the log."""
 
     def messages(name: str, table: DataFrame) -> DataFrame:
-        reads = snapshot(table, wire_format.key_column(connector.topic(name)), op)
-        return encode_changes(at_log_position(reads, lsn, moment), wire_format, connector, name)
+        reads = snapshot(table, wire_format.key_column(connector.topic(name, schema)), op)
+        return encode_changes(at_log_position(reads, lsn, moment), wire_format, connector, name, schema)
 
     return union_all(messages(name, table) for name, table in tables.items())
 

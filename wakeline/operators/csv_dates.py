@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import with_costly_column
-from wakeline.functions.date_layouts import DATE_LAYOUTS, parse_date
+from wakeline.functions.date_layouts import DATE_LAYOUTS, date_readings, parse_date
 from wakeline.functions.forms import parse_as
 from wakeline.operators.csv_tables import COLUMN_KEY, TextTables
 from wakeline.workspace import materialize
@@ -61,7 +61,7 @@ def guess_and_coerce_dates(tables: TextTables) -> tuple[dict[str, DataFrame], Da
     ``07/01/2024`` does, the one that fits most of the column wins, and then the preferred one.
     """
     columns, values = tables.date_columns()
-    readings = F.array(*(parse_date(F.col("value"), layout) for layout in DATE_LAYOUTS))
+    readings = date_readings(F.col("value"))
     first = F.min_by("readings", "record_id").alias("first_readings")
     tallied = _tally(with_costly_column(values, "readings", readings), len(DATE_LAYOUTS), first)
     possible = F.filter("tallies", lambda tally: F.get("first_readings", tally.place).isNotNull())

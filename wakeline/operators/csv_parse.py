@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions import csv_text
-from wakeline.functions.columns import as_schema, with_costly_column
+from wakeline.functions.columns import as_schema, let, with_costly_column
 from wakeline.functions.forms import parse_as
 from wakeline.operators.ordering import number_rows
 from wakeline.operators.skew import join_small
@@ -28,8 +28,7 @@ REJECT_COLUMNS = ("file_path", "record_id", "reason", "n_fields", "n_expected",
 
 def column_names() -> Column:
     """The names of a file's columns, from its ``header_line``."""
-    names = F.array(csv_text.header_names(F.col("header_line")))
-    return F.transform(names, csv_text.number_repeats)[0]
+    return let(csv_text.header_names(F.col("header_line")), csv_text.number_repeats)
 
 
 def header_columns(csv: CsvFiles) -> DataFrame:

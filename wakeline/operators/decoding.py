@@ -5,12 +5,12 @@ row images ``before`` and ``after``. The capture operators make the same rows fr
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import fields_of, with_costly_column
+from wakeline.functions.columns import fields_of, quoted, with_costly_column
 from wakeline.functions.utc import from_epoch_millis
 from wakeline.operators.formats import Format
 from wakeline.sources.topics import RECORD_COLUMNS, subscribe
@@ -27,8 +27,12 @@ class Decoded:
     wire_format: Format
     topics: Sequence[str]
 
-    def _message(self, topic: str) -> Column:
-        return F.col(f"_message_{self.topics.index(topic)}")
+    def _column(self, topic: str) -> str:
+        return f"_message_{self.topics.index(topic)}"
+
+    def without_decoded_bytes(self) -> "Decoded":
+        """Keep ``msg_value`` only where it is unreadable, which halves the size of a cached batch."""
+        return replace(self, rows=self.rows.withColumn("msg_value", F.expr("IF(problem IS NULL, NULL, msg_value)")))
 
     def unreadable(self) -> DataFrame:
         """The records whose value is neither null nor readable, whole, with the ``reason``."""
@@ -37,7 +41,7 @@ class Decoded:
     def messages(self, topic: str) -> DataFrame:
         """The other records of a topic with their ``message``, which is null for a tombstone."""
         records = subscribe(self.rows, [topic]).where("problem IS NULL")
-        return records.select(*RECORD_COLUMNS, self._message(topic).alias("message"))
+        return records.select(*RECORD_COLUMNS, F.col(self._column(topic)).alias("message"))
 
     def changes(self, topic: str | None = None, images: Sequence[str] = (), tombstones: bool = False) -> DataFrame:
         """The records that hold a change, copies included. Without ``images``, topics may be mixed.
@@ -46,23 +50,22 @@ class Decoded:
         """
 
         def change_of(name: str) -> Column:
-            message, key = self._message(name), self.wire_format.key_column(name)
-            row_id = F.when(message.op == "d", message.before[key]).otherwise(message.after[key])
-            change = F.struct(
-                row_id.alias("row_id"),
-                message.op.alias("op"),
-                message.source.lsn.alias("lsn"),
-                message.source.txId.alias("tx_id"),
-                from_epoch_millis(message.source.ts_ms).alias("commit_ts"),
-                *(message[image].alias(image) for image in images),
-            )
-            return F.when(message.isNotNull(), change)
+            message, key = self._column(name), quoted(self.wire_format.key_column(name))
+            parts = [
+                f"IF({message}.op = 'd', {message}.before.{key}, {message}.after.{key}) AS row_id",
+                f"{message}.source.lsn AS lsn",
+                f"{message}.source.txId AS tx_id",
+                f"{message}.source.ts_ms AS commit_ts",
+                *(f"{message}.{field} AS {field}" for field in ("op", *images)),
+            ]
+            return F.expr(f"IF({message} IS NULL, NULL, struct({', '.join(parts)}))")
 
         topics = [topic] if topic else self.topics
         records = subscribe(self.rows, topics).where("problem IS NULL")
         records = records if tombstones else records.where("NOT is_tombstone")
         records = records.withColumn("_change", F.coalesce(*map(change_of, topics)))
-        return records.select(*RECORD_COLUMNS, "is_tombstone", "_change.*")
+        flat = records.select(*RECORD_COLUMNS, "is_tombstone", "_change.*")
+        return flat.withColumn("commit_ts", from_epoch_millis(F.col("commit_ts")))
 
 
 def decode(
@@ -72,10 +75,8 @@ def decode(
     topics, raw = list(topics), F.col("msg_value")
     on_topic = {topic: F.col("topic") == topic for topic in topics}
     names = {topic: f"_message_{place}" for place, topic in enumerate(topics)}
-    parsed = (wire_format.parse(topic, F.when(on_topic[topic], raw), fields).alias(names[topic]) for topic in topics)
-    rows = with_costly_column(subscribe(records, topics), "_parsed", F.struct(*parsed))
-    messages = (wire_format.message(topic, F.col("_parsed")[name]).alias(name) for topic, name in names.items())
-    rows = rows.select(*RECORD_COLUMNS, F.inline(F.array(F.struct(*messages))))
+    messages = (wire_format.decode(topic, F.when(on_topic[topic], raw), fields).alias(names[topic]) for topic in topics)
+    rows = with_costly_column(subscribe(records, topics), "_all", F.struct(*messages)).select(*RECORD_COLUMNS, "_all.*")
     problems = (
         F.when(on_topic[topic] & raw.isNotNull() & F.col(name).isNull(), wire_format.problem(topic, raw))
         for topic, name in names.items()

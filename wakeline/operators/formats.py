@@ -1,7 +1,6 @@
 """The two wire formats of topics, framed Avro and JSON, behind the same few methods.
 
-Reading takes two steps, so that the costly ``parse`` runs once per record: ``message`` then gives
-the value as a struct, or null if it is unreadable, in which case ``problem`` says why.
+``decode`` gives a value as a struct, or null if it is unreadable, in which case ``problem`` says why.
 """
 
 from collections.abc import Mapping, Sequence
@@ -60,7 +59,7 @@ class AvroFormat:
         require_fit(data_type, newest.schema)
         return frames.to_frame(value, newest.id, newest.schema)
 
-    def parse(self, topic: str, raw: Column, fields: Sequence[str] | None = None, part: str = "value") -> Column:
+    def decode(self, topic: str, raw: Column, fields: Sequence[str] | None = None, part: str = "value") -> Column:
         """Decode by each frame's own schema into the fields of all versions, or only into ``fields``."""
         subject = f"{topic}-{part}"
         self.registry.newest(subject)
@@ -68,9 +67,6 @@ class AvroFormat:
         wanted = [writer if fields is None else project(writer, fields) for writer in writers.values()]
         return frames.from_frame(raw, writers, common_reader(wanted))
 
-    def message(self, topic: str, parsed: Column) -> Column:
-        return parsed
-
     def problem(self, topic: str | None, raw: Column) -> Column:
         known = frames.schema_id(raw).isin([version.id for version in self.registry.versions(f"{topic}-value")])
         framing = frames.framing(raw)
@@ -98,30 +94,22 @@ class JsonFormat:
         text = json_text.to_json_text(value, data_type)
         return (json_text.wrap_with_schema(text, data_type, f"{topic}.{part}") if self.wrapped else text).cast("binary")
 
-    def parse(self, topic: str, raw: Column, fields: Sequence[str] | None = None) -> Column:
+    def decode(self, topic: str, raw: Column, fields: Sequence[str] | None = None) -> Column:
         """All fields are read whatever ``fields`` says, since one of the wrong type spoils the message."""
-        return json_text.parse_message(raw, self._message_type(topic))
-
-    def message(self, topic: str, parsed: Column) -> Column:
-        key = self.key_column(topic)
+        key, envelope = self.key_column(topic), envelope_type(as_schema(self.rows[topic]))
 
-        def is_change(message):
-            envelope = self._envelope(message)
-            row_id = F.when(envelope.op.try_cast("string") == "d", envelope.before[key]).otherwise(envelope.after[key])
-            essentials = row_id.isNotNull() & envelope.source.lsn.isNotNull() & envelope.source.ts_ms.isNotNull()
-            return essentials & envelope.op.try_cast("string").isin(*OPS)
+        def is_change(message: Column) -> Column:
+            change = message.payload if self.wrapped else message
+            row_id = F.when(change.op == "d", change.before[key]).otherwise(change.after[key])
+            source = change.source
+            return change.op.isin(*OPS) & row_id.isNotNull() & source.lsn.isNotNull() & source.ts_ms.isNotNull()
 
-        return self._envelope(json_text.typed_message(parsed, self._message_type(topic), is_change))
+        if self.wrapped:
+            return json_text.from_json_text(raw, _struct(payload=envelope), is_change).payload
+        return json_text.from_json_text(raw, envelope, is_change)
 
     def problem(self, topic: str | None, raw: Column) -> Column:
         return F.when(json_text.is_json(raw), "not_envelope").otherwise("not_json")
 
-    def _message_type(self, topic: str) -> StructType:
-        envelope = envelope_type(as_schema(self.rows[topic]))
-        return _struct(payload=envelope) if self.wrapped else envelope
-
-    def _envelope(self, message: Column) -> Column:
-        return message.payload if self.wrapped else message
-
 
 type Format = AvroFormat | JsonFormat

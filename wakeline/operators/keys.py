@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import quoted
-from wakeline.operators.ordering import number_tied_rows
+from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.workspace import materialize
 
@@ -21,7 +21,7 @@ def add_serial_id(rows: DataFrame, order_by: Sequence[str] = (), start: int = 1)
     """Add a last column ``id`` that counts the rows in the given order, unless there is one in any case."""
     if has_serial_id(rows.columns):
         return rows
-    return number_tied_rows(rows, [], [quoted(name) for name in order_by], SERIAL_ID, start)
+    return number_any_rows(rows, [], [quoted(name) for name in order_by], SERIAL_ID, start)
 
 
 def key_violations(rows: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:

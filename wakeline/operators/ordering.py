@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import find_hot_keys
+from wakeline.operators.skew import find_hot_keys, join_small, key_hash
 from wakeline.workspace import materialize
 
 
@@ -77,25 +77,21 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /,
     """
     position = F.struct(*(F.col(name).alias(f"by_{place}") for place, name in enumerate(order)))
     hot = find_hot_keys(rows, keys, position)
-    slice_no = F.when(hot.holds(keys), hot.slice_of(position)).otherwise(-1) if hot else F.lit(-1)
-    sliced = rows.withColumn("_slice", slice_no)
-    sliced = sliced.withColumn("_key", F.struct(*keys, (F.col("_slice") >= 0).alias("_is_hot")))
+    is_hot = hot.holds(keys) if hot else F.lit(False)
+    # The hash comes first because sorts are fastest on a leading number. In a struct, null keys match.
+    key = {"_hash": F.expr(key_hash(keys)), "_key": F.struct(*keys, is_hot.alias("_is_hot"))}
+    slice_no = F.when(is_hot, hot.slice_of(position)).otherwise(0) if hot else F.lit(0)
+    sliced, partition = rows.withColumns({**key, "_slice": slice_no}), [*key, "_slice"]
+    scanned = sliced.withColumns({name: each.scan(each.value, partition, order) for name, each in columns.items()})
     carried = dict.fromkeys(columns, F.lit(None))
     if hot:
-        summaries = (
-            sliced.where("_key._is_hot")
-            .groupBy("_key", "_slice")
-            .agg(*(running.summary(position).alias(name) for name, running in columns.items()))
-        )
-        across = (running.scan(F.col(name), ["_key"], ["_slice"]).alias(name) for name, running in columns.items())
-        carries = summaries.select("_key", "_slice", F.struct(*across).alias("_carried"))
-        sliced = sliced.join(carries, ["_key", "_slice"], "left")
+        folded = (each.summary(position).alias(name) for name, each in columns.items())
+        summaries = sliced.where(is_hot).groupBy(*partition).agg(*folded)
+        across = F.struct(*(each.scan(F.col(name), list(key), ["_slice"]).alias(name) for name, each in columns.items()))
+        scanned = scanned.join(summaries.select(*partition, across.alias("_carried")), partition, "left")
         carried = {name: F.col("_carried")[name] for name in columns}
-    results = {
-        name: running.combine(running.scan(running.value, ["_key", "_slice"], order), carried[name])
-        for name, running in columns.items()
-    }
-    return sliced.withColumns(results).drop("_key", "_slice", "_carried")
+    combined = scanned.withColumns({name: each.combine(F.col(name), carried[name]) for name, each in columns.items()})
+    return combined.drop(*partition, "_carried")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -104,13 +100,31 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return counted.withColumn(name, F.col("_earlier") + start).drop("_earlier")
 
 
-def number_tied_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1
-) -> DataFrame:
+def number_in_place(rows: DataFrame, keys: Sequence[str], run: str, name: str, start: int = 1) -> DataFrame:
+    """Number rows per key as they lie, without shuffling them.
+
+    The rows of a key with the same ``run`` must be adjacent within one task; runs count in ascending
+    order. A row's number is its place in its run plus the sizes of the runs before.
+    """
+    stored, run_key = materialize(rows.withColumn("_place", F.monotonically_increasing_id())), [*keys, run]
+    so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy(run))
+    shifts = materialize(
+        stored.groupBy(*run_key)
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+        .select(*run_key, (so_far - F.col("_last") + (start - 1)).alias("_shift"))
+    )
+    shifted = join_small(stored, shifts, run_key, ["_place"])
+    return shifted.withColumn(name, F.expr("_place + _shift")).drop(run, "_place", "_shift")
+
+
+def number_any_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Like ``number_rows``, for any DataFrame and any order; rows that tie take consecutive numbers.
 
     Each row is stored with a tie-breaker first. That splits even a huge run of identical rows, and a
-    retried task cannot number them differently.
+    retried task cannot number them differently. Without an ``order``, no row is shuffled.
     """
+    if not order:
+        grouped = rows.sortWithinPartitions(*keys) if keys else rows
+        return number_in_place(grouped.withColumn("_task", F.spark_partition_id()), keys, "_task", name, start)
     stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
     return number_rows(stored, keys, [*order, "_tie"], name, start).drop("_tie")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wakeline.functions.columns import let
 from wakeline.workspace import materialize
 
 SAMPLES_PER_SLICE = 32
@@ -31,19 +32,26 @@ class HotKeys:
     n_cuts: int
 
     def holds(self, keys: Sequence[str]) -> Column:
-        return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
     def slice_of(self, order: Column) -> Column:
-        """How many cuts lie at or before ``order``, by binary search."""
+        """How many cuts lie at or before ``order``, by binary search.
+
+        The search is a loop on purpose: unrolled into projections, it takes exponential time to plan.
+        """
         steps = F.lit([2**power for power in reversed(range(self.n_cuts.bit_length()))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.get(self.cuts, passed + step - 1) <= order, passed + step).otherwise(passed),
-        )
+
+        def search(position: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.try_element_at(self.cuts, passed + step) <= position, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return let(order, search)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a hash of any number of key columns."""
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
@@ -51,16 +59,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Column) -> HotKey
     """Sample ``rows`` for hot values of ``keys`` and for cuts of the struct ``order`` that split them evenly."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    narrow = rows.select(F.expr(_key_hash(keys)).alias("hash"), order.alias("order"))
+    narrow = rows.select(F.expr(key_hash(keys)).alias("hash"), order.alias("order"))
     sample = narrow.sample(min(1.0, sample_size / max(narrow.count(), 1)), seed=0)
     slice_ends = F.filter(F.sort_array(F.collect_list("order")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
     hot = sample.groupBy("hash").agg(slice_ends.alias("cuts")).where(F.size("cuts") > 0)
-    cuts = F.flatten(F.collect_list("cuts"))
-    hashes, cuts_json, n_cuts = hot.agg(F.collect_list("hash"), F.to_json(cuts), F.size(cuts)).first()
-    if not hashes:
+    found = hot.selectExpr("hash", "size(cuts) AS n_cuts", "to_json(cuts) AS cuts").collect()
+    if not found:
         return None
-    constant = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(narrow.schema["order"].dataType)))
-    return HotKeys(hashes, constant, n_cuts)
+    all_cuts, cut_type = f"[{','.join(key.cuts for key in found)}]", narrow.schema["order"].dataType
+    constant = F.sort_array(F.flatten(F.from_json(F.lit(all_cuts), ArrayType(ArrayType(cut_type)))))
+    return HotKeys([key.hash for key in found], constant, sum(key.n_cuts for key in found))
 
 
 def join_salted(
@@ -82,12 +90,12 @@ def join_salted(
         return facts.join(lookup, list(keys), how)
     if spread_by is None:
         # A salt that a retried task might draw differently would lose rows, so this one is stored.
-        facts, spread_by = materialize(facts.withColumn("_place", F.monotonically_increasing_id())), ["_place"]
+        facts, spread_by = materialize(facts.withColumn("_copy", F.monotonically_increasing_id())), ["_copy"]
     n_salts = F.when(hot.holds(keys), hot.n_cuts + 1).otherwise(1)
     same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
     repeated = lookup.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_place")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_copy")
 
 
 def join_small(

@@ -46,7 +46,7 @@ def upgrade_to_newest(records: DataFrame, registry: Registry, topics: Sequence[s
     """The records with their values framed again in the newest schema, and the old and new schema ids.
 
     Added fields take their defaults and numbers widen. Values that are current already keep their
-    bytes, and so do unreadable ones, which have a ``reason``.
+    bytes, tombstones pass through, and unreadable records are left out.
     """
     return union_all([_upgrade(subscribe(records, [topic]), registry, topic) for topic in topics])
 
@@ -59,13 +59,11 @@ def _upgrade(records: DataFrame, registry: Registry, topic: str) -> DataFrame:
     message = frames.from_frame(raw, {version.id: version.schema for version in versions}, newest.schema)
     decoded = with_costly_column(records, "message", message).withColumn("old_schema_id", frames.schema_id(raw))
     outdated = F.when(F.col("old_schema_id") != newest.id, F.col("message"))
-    readable = F.col("message").isNotNull()
     upgraded = {
-        "new_schema_id": F.when(readable, F.lit(newest.id).cast("bigint")),
-        "reason": F.when(raw.isNotNull() & ~readable, AvroFormat(registry).problem(topic, raw)),
+        "new_schema_id": F.when(raw.isNotNull(), F.lit(newest.id).cast("bigint")),
         "msg_value": F.coalesce(frames.to_frame(outdated, newest.id, newest.schema), raw),
     }
-    return decoded.withColumns(upgraded).drop("message")
+    return decoded.where("message IS NOT NULL OR msg_value IS NULL").withColumns(upgraded).drop("message")
 
 
 def to_bare_json(records: DataFrame, registry: Registry, topic: str) -> DataFrame:

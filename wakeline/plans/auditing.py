@@ -1,14 +1,13 @@
 """Jobs that explain what the changes did, and check that none was lost."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import change_audit, history, merge, sketches, transactions
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
-from wakeline.workspace import materialize, run_together
+from wakeline.workspace import map_together, materialize
 
 FIRST_COUNT_DAY, LAST_COUNT_DAY = date(2025, 2, 1), date(2025, 2, 14)
 
@@ -119,8 +118,8 @@ def changed_columns_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes on the topics that carry old rows: each must equal the new row before it."""
     job, topics = Job(spark, data_dir), [layout.EDUCATION_TOPIC, layout.ADDICTION_TOPIC]
-    checks = (partial(change_audit.image_breaks, job.topic_changes([topic], "before", "after")) for topic in topics)
-    return stacked(dict(zip(topics, run_together(spark, checks), strict=True)), "topic")
+    changes = {topic: job.topic_changes([topic], "before", "after") for topic in topics}
+    return stacked(map_together(spark, lambda _, rows: change_audit.image_breaks(rows), changes), "topic")
 
 
 def reconcile_topics_with_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def education_change_consumer(
 ) -> DataFrame:
     """Decode the keys and whole envelopes of the education topic, each by the schema that its header names."""
     job, topic = Job(spark, data_dir, out_dir), layout.EDUCATION_TOPIC
-    flatten = partial(decoding.flat_envelopes, key_id=job.avro.parse(topic, F.col("msg_key"), part="key").id)
+    flatten = partial(decoding.flat_envelopes, key_id=job.avro.decode(topic, F.col("msg_key"), part="key").id)
     records, table = job.archived_log("avro_log").stream([topic]), job.lake.table(group)
     consume_topic(records, job.avro, topic, flatten, table, job.lake.quarantine, job.progress(group))
     row = [column.strip() for column in layout.TABLES["educational_data"].split(",")]

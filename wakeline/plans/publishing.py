@@ -18,9 +18,9 @@ def snapshot_tables_to_avro_topics(spark: SparkSession, data_dir: str, out_dir:
     """Start change capture: publish every row of the main tables as a framed Avro snapshot record."""
     job = Job(spark, data_dir, out_dir)
     messages = capture.encode_snapshots(job.main_tables(), job.avro, layout.MAIN_CONNECTOR, 0, layout.SNAPSHOT_TIME)
-    published = job.topics.publish(messages, PUBLISH_ORDER)
+    published = job.topics.publish(messages)
     ids = (
-        job.avro.parse(topic, F.when(F.col("topic") == topic, F.col("msg_key")), part="key").id
+        job.avro.decode(topic, F.when(F.col("topic") == topic, F.col("msg_key")), part="key").id
         for topic in layout.MAIN_TOPICS
     )
     return published.withColumn("id", F.coalesce(*ids)).selectExpr("topic", "id", *_AS_HEX)
@@ -106,8 +106,6 @@ def survey_capture_to_wrapped_json(spark: SparkSession, data_dir: str, out_dir:
 def signup_producer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check sign-up events against their Avro schema, publish them and report where each landed."""
     job = Job(spark, data_dir, out_dir)
-    events = job.table("user_signups").withColumnRenamed("user_id", "id")
-    delivered = produce_events(
-        events, job.avro, job.topics, layout.SIGNUP_TOPIC, job.lake.quarantine, order_by=["received_ts"]
-    )
+    events = job.table("user_signups").withColumnRenamed("user_id", "id").drop("received_ts")
+    delivered = produce_events(events, job.avro, job.topics, layout.SIGNUP_TOPIC, job.lake.quarantine)
     return delivered.selectExpr("topic", "partition_no", "log_offset", "string(msg_key) AS user_id", *_AS_HEX)

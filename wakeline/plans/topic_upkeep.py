@@ -12,7 +12,7 @@ from wakeline.plans.job import Job, stacked
 from wakeline.sources.lake import BatchId
 from wakeline.sources.topics import POSITION, RECORD_COLUMNS
 from wakeline.streaming.ingest import bridge_to_json
-from wakeline.workspace import collect_metadata, materialize
+from wakeline.workspace import collect_metadata, meanwhile
 
 # Jobs that write a whole log anew do so under one name, so that a retry does not double it.
 _WHOLE_LOG = BatchId("rewritten", 0)
@@ -45,9 +45,11 @@ def avro_decode_latest(spark: SparkSession, data_dir: str, strict: bool = False)
 def upgrade_records_to_newest_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the main topics' old records in the newest schemas, so that any reader can replay them whole."""
     job = Job(spark, data_dir, out_dir)
-    upgraded = materialize(transcoding.upgrade_to_newest(job.table("avro_log"), job.avro.registry, layout.MAIN_TOPICS))
-    job.lake.quarantine.replace(upgraded.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason"))
-    stored = job.topics.store(upgraded.where("reason IS NULL").drop("reason"), _WHOLE_LOG)
+    records = job.table("avro_log")
+    upgraded = transcoding.upgrade_to_newest(records, job.avro.registry, layout.MAIN_TOPICS)
+    unreadable = decoding.unreadable_values(records, job.avro, layout.MAIN_TOPICS)
+    with meanwhile(spark, lambda: job.lake.quarantine.replace(unreadable)):
+        stored = job.topics.store(upgraded, _WHOLE_LOG)
     return stored.selectExpr(*POSITION, "old_schema_id", "new_schema_id", "hex(msg_value) AS value_hex")
 
 

@@ -30,7 +30,7 @@ def to_kafka_layout(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
     changes by ``lsn`` and not by offset, as every operator of this library does.
     """
     order = ["topic", "msg_key", *order_by]
-    in_order = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = messages.repartitionByRange(*order).sortWithinPartitions(*order) if order_by else messages
     return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value")
 
 
@@ -49,7 +49,7 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(subscribe=",".join(topics), startingOffsets="earliest")
         return from_kafka_layout(reader.options(**self._options()).load())
 
-    def publish(self, messages: DataFrame, order_by: Sequence[str], batch: BatchId | None = None) -> None:
+    def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> None:
         """The broker assigns positions. Delivery is at least once, so a replayed ``batch`` is sent again."""
         to_kafka_layout(messages, order_by).write.format("kafka").options(**self._options()).save()
 

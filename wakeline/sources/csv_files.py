@@ -8,14 +8,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
 from wakeline.functions.columns import source_file
 from wakeline.functions.csv_text import UNFINISHED_LINE, is_blank
 from wakeline.functions.forms import matches_whole
-from wakeline.operators.ordering import following, previous, total_before, with_running
+from wakeline.operators.ordering import following, number_in_place, previous, total_before, with_running
 from wakeline.operators.skew import join_small
 from wakeline.workspace import materialize
 
@@ -66,7 +66,8 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
 
 def _from_lines(text: DataFrame, path: Column) -> CsvFiles:
     """A file's id is its path, and a record's id the number of its first line."""
-    whole = _join_quoted_lines(_number_lines(text, path))
+    lines = text.select(path, "_metadata.file_block_start", "value").toDF("file_id", "split", "line")
+    whole = _join_quoted_lines(number_in_place(lines, ["file_id"], "split", "line_no"))
     raw_text = F.regexp_replace("line", r"\r\z", "").alias("raw_text")
     records = whole.select("file_id", F.col("line_no").alias("record_id"), raw_text)
     headers = materialize(
@@ -81,20 +82,6 @@ def _from_lines(text: DataFrame, path: Column) -> CsvFiles:
     )
 
 
-def _number_lines(text: DataFrame, path: Column) -> DataFrame:
-    """A line's number is its place in its split plus the sizes of the splits before; no text is shuffled."""
-    split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    lines = materialize(text.select(path, split, place, "value").toDF("file_id", "split", "place", "line"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = materialize(
-        lines.groupBy("file_id", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .select("file_id", "split", (lines_so_far - F.col("last_place")).alias("shift"))
-    )
-    shifted = join_small(lines, shifts, ["file_id", "split"], ["place"])
-    return shifted.selectExpr("file_id", "place + shift AS line_no", "line")
-
-
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn the lines of each multi-line record into one, numbered like the first.
 

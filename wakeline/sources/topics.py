@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.files import Files
 from wakeline.functions.columns import no_rows
-from wakeline.operators.ordering import number_tied_rows
+from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.sources.lake import BatchId
 from wakeline.workspace import fresh_path
@@ -55,18 +55,18 @@ class TopicLog:
         records = stream_parquet(self.spark, self.path, f"{RECORD_SCHEMA}, write_id string", batch_bytes)
         return subscribe(records, topics).select(*RECORD_COLUMNS)
 
-    def publish(self, messages: DataFrame, order_by: Sequence[str], batch: BatchId | None = None) -> DataFrame:
+    def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> DataFrame:
         """Append ``topic``, ``msg_key`` and ``msg_value`` in the given order, and report where each landed.
 
         Equal keys share a partition, and each partition's offsets go on without a gap. Any other
-        column is stored as a header.
+        column is stored as a header. Where order does not matter, leaving it out saves a shuffle.
         """
         spread = F.xxhash64(F.coalesce("msg_key", "msg_value"))
         placed = messages.withColumns(
             {"partition_no": F.pmod(spread, F.lit(self.partitions)).cast("int"), "msg_ts": F.current_timestamp()}
         )
         partition = ["topic", "partition_no"]
-        records = number_tied_rows(placed, partition, order_by, "log_offset", start=0)
+        records = number_any_rows(placed, partition, order_by, "log_offset", start=0)
         if self._files.names(self.path):
             ends = self.records().groupBy(*partition).agg((F.max("log_offset") + 1).alias("_end"))
             records = join_small(records, ends, partition, ["log_offset"], "left")

@@ -48,7 +48,7 @@ class Resnapshot:
         unchanged = reads.join(self._changed.read_as(reads.select("row_id").schema), "row_id", "anti")
         changes = capture.at_log_position(unchanged, *self._position)
         messages = capture.encode_changes(changes, wire_format, connector, self._table, self._schema)
-        log.publish(messages, PUBLISH_ORDER, BatchId(snapshot_id, chunk_no))
+        log.publish(messages, batch=BatchId(snapshot_id, chunk_no))
         self._pending.replace(self._pending.read().where(F.col("chunk_no") > chunk_no)).purge()
         return len(chunks) > 1
 

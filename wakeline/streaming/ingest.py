@@ -36,7 +36,7 @@ def decoded_batch(
     schema id may have been registered since the stream started, so the registry is asked again first.
     """
     while True:
-        decoded = decode(records, wire_format, topics, fields)
+        decoded = decode(records, wire_format, topics, fields).without_decoded_bytes()
         with cached(decoded.rows):
             unreadable = decoded.unreadable()
             reasons = {row.reason for row in unreadable.select("reason").distinct().collect()}

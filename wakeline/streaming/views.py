@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import conform, no_rows, union_all
+from wakeline.functions.columns import conform, no_rows
 from wakeline.operators.decoding import Decoded, change_fields
 from wakeline.operators.formats import Format
 from wakeline.operators.keys import SERIAL_ID
@@ -128,12 +128,13 @@ class OrderView:
         return self._view.read().where("row IS NOT NULL").select("order_id", "row.*")
 
     def _affected_orders(self, decoded: Decoded) -> DataFrame:
-        links = self._orders.latest.table.read().select("row_id", "after.customer_id", "after.product_id")
-        affected = [decoded.changes(self._orders.topic)]
-        for side, mirror in self._sides.items():
-            changed = decoded.changes(mirror.topic).select(F.col("row_id").alias(f"{side}_id")).distinct()
-            affected.append(join_small(links, changed, [f"{side}_id"], ["row_id"], "semi"))
-        orders = self._orders.latest.lookup(union_all(rows.select("row_id") for rows in affected))
+        """Old versions of an order may point to a changed row too; joining those anew does no harm."""
+        pointers = ", ".join(f"'{mirror.topic}', after.{side}_id" for side, mirror in self._sides.items())
+        links = self._orders.latest.table.read().selectExpr("row_id AS order_id", f"stack(2, {pointers}) (topic, row_id)")
+        changed = decoded.changes().select("topic", "row_id")
+        is_order = F.col("topic") == self._orders.topic
+        reached = join_small(links, changed.where(~is_order).distinct(), changed.columns, ["order_id"], "semi")
+        orders = self._orders.latest.lookup(changed.where(is_order).select("row_id").union(reached.select("order_id")))
         return materialize(orders.selectExpr("row_id AS order_id", "after IS NOT NULL AS is_live", "after.*"))
 
     def _joined(self, orders: DataFrame) -> DataFrame:

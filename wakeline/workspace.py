@@ -7,10 +7,11 @@ remembers unused names, and ``discard`` refuses every other path.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -113,6 +114,11 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [action.result() for action in running]
 
 
+def map_together[K, V, T](spark: SparkSession, action: Callable[[K, V], T], items: Mapping[K, V]) -> dict[K, T]:
+    """``action(key, value)`` for all items side by side, by key."""
+    return dict(zip(items, run_together(spark, (partial(action, *item) for item in items.items())), strict=True))
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
     """Run a Spark action alongside the block, which ends only when both are done."""
