@@ -60,7 +60,8 @@ def _read_json(topic: str, raw: bytes) -> tuple[dict | None, str | None]:
     if message is None or not _has_type(message, envelope | {"transaction": {"id": str, "total_order": int}}):
         return None, "not_envelope"
     source, image = message.get("source") or {}, message.get("before" if message.get("op") == "d" else "after") or {}
-    if message.get("op") not in ("r", "c", "u", "d") or None in (source.get("lsn"), source.get("ts_ms"), image.get("id")):
+    essentials = source.get("lsn"), source.get("ts_ms"), image.get("id")
+    if message.get("op") not in ("r", "c", "u", "d") or None in essentials:
         return None, "not_envelope"
     return message, None
 

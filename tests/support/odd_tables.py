@@ -57,7 +57,7 @@ def _fields(declaration: str) -> list[pa.Field]:
 def _schema(table: str) -> pa.Schema:
     if table != "wal_changes":
         return pa.schema(_fields((layout.TABLES | _SHOP_TABLES)[table]))
-    images = [pa.field(image, pa.struct(_fields(layout.TABLES[name])[1:])) for name, image in layout.FEED_IMAGES.items()]
+    images = [(image, pa.struct(_fields(layout.TABLES[name])[1:])) for name, image in layout.FEED_IMAGES.items()]
     return pa.schema(_fields(layout.TABLES[table].partition("education struct")[0]) + images)
 
 
@@ -104,11 +104,13 @@ def _record(name: str, required: dict | None = None, **nullable) -> dict:
 
 def _envelope_schema(table: str, **changed) -> dict:
     columns = {name: kind.replace("bigint", "long") for name, kind in columns_of(layout.TABLES[table]).items()}
-    row = _record("Value", {"id": columns.pop("id")}, **{name: kind for name, kind in (columns | changed).items() if kind})
+    nullable = {name: kind for name, kind in (columns | changed).items() if kind and name != "id"}
+    row = _record("Value", {"id": "long"}, **nullable)
     texts = dict.fromkeys(("connector", "name", "db", "schema", "table"), "string")
     source = _record("Source", texts | {"ts_ms": "long", "lsn": "long"}, txId="long")
     block = _record("Block", {"id": "string", "total_order": "long"})
-    return _record("Envelope", {"source": source, "op": "string"}, before=row, after="Value", ts_ms="long", transaction=block)
+    required = {"source": source, "op": "string"}
+    return _record("Envelope", required, before=row, after="Value", ts_ms="long", transaction=block)
 
 
 _USER = dict.fromkeys(("id", "email", "full_name"), "string") | {
@@ -131,7 +133,8 @@ _SUBJECTS = {
 
 def _registry() -> list[dict]:
     return [
-        {"subject": subject, "schema_version": version, "entry_json": json.dumps({"id": key, "schema": json.dumps(schema)})}
+        {"subject": subject, "schema_version": version}
+        | {"entry_json": json.dumps({"id": key, "schema": json.dumps(schema)})}
         for subject, schemas in _SUBJECTS.items()
         for version, (key, schema) in enumerate(schemas.items(), 1)
     ]
@@ -167,7 +170,8 @@ def _with_positions(draw: random.Random, messages: list[tuple]) -> list[dict]:
     offsets, records = {}, []
     for topic, key, value, time in messages:
         partition = draw.choice([0, 0, 0, 0, 1, 5])
-        offsets[topic, partition] = offsets.get((topic, partition), partition * 2**60) + draw.choice([1] * 20 + [2, 900])
+        step = draw.choice([1] * 20 + [2, 900])
+        offsets[topic, partition] = offsets.get((topic, partition), partition * 2**60) + step
         records.append(
             {"topic": topic, "partition_no": partition, "log_offset": offsets[topic, partition], "msg_ts": time}
             | {"msg_key": draw.choice([key] * 30 + [None, b"", b"\xff"]), "msg_value": value}
@@ -220,11 +224,13 @@ def _json_log(draw: random.Random) -> list[dict]:
         images += [{"id": 900, "city": odd, "title": odd, "status": odd} for odd in (5, True, {}, ["x"])]
         decimals = ("4.755", "4.750", "100", " 4", "1e1", "1e-3", "NaN", "", ".5", "0." + "0" * 40 + "1")
         images += [{"id": 901 + place, "sleep_hours": text, "savings": text} for place, text in enumerate(decimals)]
-        variants = [good | {"after": image} for image in images] + [good | {"unknown": [{"op": 1}]}, [good], None, 5, {}]
+        variants = [good | {"after": image} for image in images]
+        variants += [good | {"unknown": [{"op": 1}]}, [good], None, 5, {}]
         variants += [good | change for change in ({"op": 1}, {"op": None}, {"source": {"lsn": 1}}, {"ts_ms": "1"})]
         whole = _json_bytes(topic, good)
         values = [_json_bytes(topic, variant) for variant in variants] + [json.dumps({"payload": {}}).encode()]
-        values += [b"", b" ", b"NaN", whole[:-1], whole + b"x", whole + b"," + whole, whole + b"]}", b" " + whole + b"\n"]
+        values += [b"", b" ", b"NaN", whole[:-1], whole + b"x"]
+        values += [whole + b"," + whole, whole + b"]}", b" " + whole + b"\n"]
         values += [b"\xef\xbb\xbf" + whole, whole.replace(b"made up", b"\xff"), whole.replace(b'"op"', b"'op'")]
         messages += [(topic, b"{}", value, JANUARY) for value in values]
     return _with_positions(draw, messages)
@@ -284,7 +290,7 @@ _TYPED_COLUMNS = {
 def _csv_tree(draw: random.Random) -> dict[str, tuple[str, list[str]]]:
     tree = {}
     for table in layout.MAIN_TABLES:
-        kinds = {name: kind for name, kind in columns_of(layout.TABLES[table]).items() if name not in ("id", "study_mode")}
+        kinds = columns_of(layout.TABLES[table].removeprefix("id bigint").removesuffix("study_mode string"))
         columns = [{"string": _TEXTS, "bigint": _INTEGERS, "double": _DOUBLES}[kind] for kind in kinds.values()]
         columns[1] = _INTEGERS * 4 + _NEAR_MISSES
         tree[f"base/{table}.csv"] = (",".join(f"{name} (%)" for name in kinds), _csv_records(draw, columns, 110))
@@ -317,11 +323,13 @@ def _archives(draw: random.Random) -> list[dict]:
         return line_end.join([",".join(names), *records])
 
     names = list(_TYPED_COLUMNS)
-    first = zipped({"a/": "", "a/Typed Values.csv": member(names[:-2]) + "\n", "a/own.csv": "Id,x\n5,a\n5\n", "e.csv": ""})
+    typed = member(names[:-2]) + "\n"
+    first = zipped({"a/": "", "a/Typed Values.csv": typed, "a/own.csv": "Id,x\n5,a\n5\n", "e.csv": ""})
     oddities = {"../up.csv": "a\n1", "/root.csv": "a\n1", "a..b/c.csv": "a,a,\n1", "UPPER.CSV": "a\n1", "in.zip": first}
     second = zipped({"b/typed-values.csv": "\ufeff" + member(names[::-1], "\r\n"), "bare.csv": "a,b"} | oddities)
     stored = zipped({"good.csv": "a\n1\n", "bad.csv": "a\nchecksum\n"}, zipfile.ZIP_STORED)
-    contents = [("one.zip", first), ("one.zip", first), ("two.zip", second), ("old/three.zip", first), ("four.ZIP", first)]
+    contents = [("one.zip", first), ("one.zip", first), ("two.zip", second)]
+    contents += [("old/three.zip", first), ("four.ZIP", first)]
     contents += [("cut.zip", first[:-30]), ("flipped.zip", stored.replace(b"checksum", b"Checksum"))]
     contents += [("void.zip", b""), ("hollow.zip", zipped({}))]
     return [{"archive_id": key, "archive_path": path, "zip_bytes": raw} for key, (path, raw) in enumerate(contents)]
@@ -339,14 +347,17 @@ def write(folder: Path, empty: bool = False) -> Path:
         "survey_loads": _survey_loads(draw),
         "user_signups": _signups(draw),
         "zip_archives": _archives(draw),
-        "csv_records": [{"record_id": 7 * key, "file_id": file, "raw_text": text} for key, (file, text) in enumerate(texts)],
+        "csv_records": [
+            {"record_id": 7 * key, "file_id": file, "raw_text": text} for key, (file, text) in enumerate(texts)
+        ],
     }
     for table, columns in _SHOP_TABLES.items():
         tables[table] = [_row(draw, columns, **{columns.split()[0]: key}) for key in (2**63 - 1, 2**62, *range(-2, 60))]
     tables = dict.fromkeys(tables, []) if empty else tables
     tables["registry_entries"] = _registry()
     tables["csv_files"] = [
-        {"file_id": key, "file_path": path, "header_line": header} for key, (path, (header, _)) in enumerate(tree.items())
+        {"file_id": key, "file_path": path, "header_line": header}
+        for key, (path, (header, _)) in enumerate(tree.items())
     ]
     for table, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(draw.sample(rows, len(rows)), _schema(table)), folder / f"{table}.parquet")

@@ -28,7 +28,8 @@ def _members(archive):
 
     def status(path, content):
         unsafe = re.search(r"^/|(^|/)\.\.(/|$)", path)
-        tests = {"unsafe": unsafe, "folder": path.endswith("/"), "other": not path.endswith(".csv"), "empty": not content}
+        folder, other = path.endswith("/"), not path.endswith(".csv")
+        tests = {"unsafe": unsafe, "folder": folder, "other": other, "empty": not content}
         return next((name for name, applies in tests.items() if applies), "csv")
 
     return [(path, content, status(path, content)) for path, content in contents]
@@ -62,7 +63,8 @@ def test_zip_member_manifest(spark, data):
         for number, (path, content, status) in enumerate(members or [], 1):
             digest = hashlib.sha256(content).hexdigest()
             expected.append((archive["archive_id"], number, path, len(content), digest, status))
-    assert_same(raw_files.zip_member_manifest(spark, data.path), [dict(zip(names, row, strict=True)) for row in expected])
+    manifest = raw_files.zip_member_manifest(spark, data.path)
+    assert_same(manifest, [dict(zip(names, row, strict=True)) for row in expected])
 
 
 def test_dataset_archives_to_tables(spark, data):
@@ -100,7 +102,9 @@ def test_dataset_archives_to_tables(spark, data):
 def downloads(tmp_path):
     folder = tmp_path / "down loads"
     (folder / "older").mkdir(parents=True)
-    (folder / "a+1.zip").write_bytes(zipped({"x/Visits.csv": "who,n\nAda,1\n", "../evil.csv": "a\n1", "more.csv": "a\n1"}))
+    # The escaping path and the cut-off download are made up for the test.
+    members = {"x/Visits.csv": "who,n\nAda,1\n", "../evil.csv": "a\n1", "more.csv": "a\n1"}
+    (folder / "a+1.zip").write_bytes(zipped(members))
     (folder / "b.zip").write_bytes(zipped({"y/visits.csv": 'n,who,note\r\n2,Bo,"a\r\nb"\r\n3,"stray\r\n4,Cy\r\n'}))
     (folder / "cut.zip").write_bytes(zipped({"lost.csv": "a\n1"})[:20])
     (folder / "older" / "c.zip").write_bytes(zipped({"old.csv": "a\n1"}))
@@ -112,12 +116,12 @@ def test_loading_a_folder_of_archives(spark, downloads, namespace, lake):
     archives = read_archive_folder(spark, str(downloads))
     tables = load_archives(archives, namespace, lake, prefix="raw_", allowed=["Visits.csv", "y/visits.csv"])
     assert list(tables) == ["raw_visits"]
-    assert [tuple(row) for row in namespace.read("raw_visits").select("id", "n", "who", "note").sort("id").collect()] == [
+    assert [tuple(row) for row in tables["raw_visits"].select("id", "n", "who", "note").sort("id").collect()] == [
         (1, 1, "Ada", None),
         (2, 2, "Bo", "a\r\nb"),
         (3, 4, "Cy", None),
     ]
-    assert {(row["archive_id"], row["member_path"], row["status"]) for row in rows_of(lake.table("_refused").read())} == {
+    assert {(row.archive_id, row.member_path, row.status) for row in lake.table("_refused").read().collect()} == {
         ("a+1.zip", "../evil.csv", "unsafe"),
         ("a+1.zip", "more.csv", "not_allowed"),
         ("cut.zip", None, "damaged"),

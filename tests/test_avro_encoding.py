@@ -118,6 +118,7 @@ def _in_schema_order(value):
 @repeatable
 @given(st.lists(st.tuples(VALUES, st.integers(0, 40), st.integers(0, 3), st.binary(max_size=11)), max_size=8))
 def test_corrupted_frames_are_judged_alike_and_spoil_no_neighbour(cases):
+    """The damage is made up for the test: a few random bytes replace others."""
     plain, raw = plain_avro.resolve(EVERYTHING), []
     for value, place, removed, inserted in cases:
         frame = plain_avro.frame(1, plain, value)

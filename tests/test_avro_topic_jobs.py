@@ -78,14 +78,19 @@ def test_education_change_consumer(spark, data):
     expected = [
         pick(record, *PLACE, "op", "lsn", "tx_id", "commit_ts")
         | {"key_id": pick(data.avro_key(record), "id")["id"]}
-        | {f"{image}_{name}": pick(record.get(image), name)[name] for image in ("before", "after") for name in EDUCATION}
+        | {
+            f"{image}_{name}": value
+            for image in ("before", "after")
+            for name, value in pick(record.get(image), *EDUCATION).items()
+        }
         for record in data.changes("avro_log", EDUCATION_TOPIC) + tombstones
     ]
     assert_same(consuming.education_change_consumer(spark, data.path), expected)
 
 
 def test_after_image_null_rows(spark, data):
-    expected = [pick(pick(record["message"], "after")["after"], *ADDICTION) for record in _readable(data, ADDICTION_TOPIC)]
+    messages = [record["message"] for record in _readable(data, ADDICTION_TOPIC)]
+    expected = [pick(message and message["after"], *ADDICTION) for message in messages]
     assert_same(consuming.after_image_null_rows(spark, data.path), expected)
 
 
@@ -124,7 +129,7 @@ def test_upgrade_records_to_newest_schema(spark, data, out, lake):
 def test_avro_to_json_bridge(spark, data, out, lake):
     def as_json(value):
         text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-        return value and re.sub(r"\\u(....)|\\.", lambda found: f"\\u{found[1].upper()}" if found[1] else found[0], text)
+        return value and re.sub(r"\\u(....)|\\.", lambda code: f"\\u{code[1].upper()}" if code[1] else code[0], text)
 
     expected = [
         pick(record, *PLACE) | {"key_json": as_json(data.avro_key(record)), "value_json": as_json(record["message"])}
@@ -205,7 +210,8 @@ def test_before_image_breaks(spark, data):
         for topic, columns in ((EDUCATION_TOPIC, EDUCATION), (ADDICTION_TOPIC, ADDICTION))
         for changes in group(_first_copies(data.changes("avro_log", topic)), "row_id").values()
         for earlier, change in pairwise(sorted(changes, key=itemgetter("lsn")))
-        if change["before"] and earlier["after"] and (differing := _differing(change["before"], earlier["after"], columns))
+        if change["before"] and earlier["after"]
+        if (differing := _differing(change["before"], earlier["after"], columns))
     ]
     assert_same(auditing.before_image_breaks(spark, data.path), expected)
 
@@ -222,7 +228,8 @@ def test_reconcile_topics_with_source(spark, data, out, lake):
             matching += columns == ""
             finding = {"problem": problem, "differing_columns": columns, "last_lsn": last.get(row_id, {}).get("lsn")}
             expected += [{"table_name": table, "id": row_id} | finding] * (columns != "")
-        counts.append({"table_name": table, "n_source": len(source), "n_captured": len(captured), "n_matching": matching})
+        sizes = {"n_source": len(source), "n_captured": len(captured), "n_matching": matching}
+        counts.append({"table_name": table} | sizes)
     assert_same(auditing.reconcile_topics_with_source(spark, data.path, out), expected)
     assert_same(lake.table("_agreement").read(), [row for row in counts if row["n_source"] or row["n_captured"]])
 

@@ -111,7 +111,8 @@ def test_survey_capture_to_wrapped_json(spark, data, out, lake):
         assert list(row.values())[3:] == list(shown.values())
     for (key,), records in group(rows_of(TopicLog(spark, f"{out}/topics").records()), "msg_key").items():
         assert list(json.loads(key)) == ["schema", "payload"]
-        ops = [json.loads(record["msg_value"])["payload"]["op"] for record in sorted(records, key=itemgetter("log_offset"))]
+        in_order = sorted(records, key=itemgetter("log_offset"))
+        ops = [json.loads(record["msg_value"])["payload"]["op"] for record in in_order]
         assert "r" not in ops[1:]
     assert_same(lake.table("_left_out").read(), [row for row in rows if row["id"] in unusable])
 
@@ -120,7 +121,8 @@ def test_generated_signups_round_trip(spark, data):
     rows = sorted(rows_of(end_to_end.generated_signups_round_trip(spark, data.path)), key=itemgetter("signup_ts"))
     start = datetime(2025, 1, 1, tzinfo=UTC)
     expected = [
-        {"email": f"user{number}@example.com", "full_name": f"User {number}", "signup_ts": start + 300 * number * MILLISECOND}
+        {"email": f"user{number}@example.com", "full_name": f"User {number}"}
+        | {"signup_ts": start + 300 * number * MILLISECOND}
         for number in range(len(data.table("user_signups")))
     ]
     assert_same([pick(row, "email", "full_name", "signup_ts") for row in rows], expected)

@@ -2,7 +2,6 @@
 
 import json
 from itertools import count
-from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -86,7 +85,7 @@ def test_copies_that_come_in_later_batches_count_once(spark, handmade, monkeypat
 def test_snapshot_records_never_follow_a_change_of_their_row(spark, handmade, out):
     end_to_end.resnapshot_while_streaming(spark, handmade.path, out, chunks=4)
     job = Job(spark, handmade.path, out)
-    changes = sorted(rows_of(read_changes(job.topics.records(), job.avro, [layout.INVESTMENT_TOPIC])), key=itemgetter("log_offset"))
+    changes = rows_of(read_changes(job.topics.records(), job.avro, [layout.INVESTMENT_TOPIC]).sort("log_offset"))
     for same_row in group(changes, "row_id").values():
         assert "r" not in [change["op"] for change in same_row[1:]]
     sent = [{change["op"] == "r" for change in batch} for _, batch in sorted(group(changes, "msg_ts").items())]

@@ -83,7 +83,7 @@ def test_merging_twice_equals_merging_once_and_keeps_the_earlier_version(spark,
 
 def test_a_late_change_does_not_undo_an_earlier_merge(spark):
     table = spark.sql("SELECT * FROM VALUES (1L, 'new', 20L), (2L, 'kept', 20L) AS merged (id, name, last_lsn)")
-    late = spark.sql("SELECT id AS row_id, 10L AS lsn, IF(id = 1, struct(id, 'old' AS name), NULL) AS after FROM range(1, 3)")
+    late = spark.range(1, 3).selectExpr("id AS row_id", "10L AS lsn", "IF(id = 1, (id, 'old' AS name), NULL) AS after")
     assert_same(merge.merge_changes(table, late), table)
 
 
@@ -91,6 +91,10 @@ def test_a_second_upsert_changes_no_row(spark):
     table = spark.sql("SELECT * FROM VALUES (1, 'a', 'x'), (2, 'b', 'y') AS stored (id, city, job)")
     updates = spark.sql("SELECT * FROM VALUES (9, 1, NULL), (8, 1, 'z'), (7, 3, 'c') AS sent (line, id, city)")
     once = merge.upsert(table, updates, "line")
-    assert sorted(map(tuple, once.collect())) == [(1, None, "x", "updated"), (2, "b", "y", "unchanged"), (3, "c", None, "inserted")]
+    assert sorted(map(tuple, once.collect())) == [
+        (1, None, "x", "updated"),
+        (2, "b", "y", "unchanged"),
+        (3, "c", None, "inserted"),
+    ]
     twice = merge.upsert(once.drop("outcome"), updates, "line")
     assert_same(twice, once.selectExpr("id", "city", "job", "'unchanged' AS outcome"))

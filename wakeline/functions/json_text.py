@@ -127,7 +127,8 @@ def _only_strings_as_text(text: Column, message: Column, wire_type: T.StructType
         return F.array(*(reduce(getitem, path, struct) for path in paths))
 
     def all_strings(struct: Column) -> Column:
-        return F.forall(texts_of(struct), lambda token: token.isNull() | F.schema_of_variant(token).isin("STRING", "VOID"))
+        token_types = F.transform(texts_of(struct), F.schema_of_variant)
+        return F.forall(F.array_compact(token_types), lambda token_type: token_type.isin("STRING", "VOID"))
 
     as_variants = _map_types(wire_type, lambda leaf: T.VariantType() if isinstance(leaf, T.StringType) else leaf)
     doubtful = F.array_join(texts_of(message), "\n").rlike(_LIKE_OTHER_TOKEN)

@@ -112,4 +112,4 @@ class JsonFormat:
         return F.when(json_text.is_json(raw), "not_envelope").otherwise("not_json")
 
 
-type Format = AvroFormat | JsonFormat
+Format = AvroFormat | JsonFormat

@@ -45,7 +45,8 @@ def versions_across_loads(loads: DataFrame, newest_load: int | None, key: str =
     """
     in_order = Window.partitionBy(key).orderBy("load_no")
     rows = loads.select(key, "load_no", F.struct(*map(quoted, loads.drop(key, "load_no").columns)).alias("row"))
-    continues = (F.lag("load_no").over(in_order) == F.col("load_no") - 1) & (F.lag("row").over(in_order) == F.col("row"))
+    last = F.lag(F.struct("load_no", "row")).over(in_order)
+    continues = (last.load_no == F.col("load_no") - 1) & (last.row == F.col("row"))
     numbered = rows.withColumn("version_no", F.count_if(~continues.eqNullSafe(True)).over(in_order).cast("int"))
     versions = numbered.groupBy(key, "version_no").agg(
         F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load"), F.first("row").alias("row")

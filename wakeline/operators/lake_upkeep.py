@@ -21,7 +21,7 @@ from wakeline.operators.skew import join_salted
 from wakeline.sources.lake import BatchId, LakeTable
 from wakeline.workspace import collect_metadata, materialize
 
-DEFAULT_FILE_BYTES = 256 * 2**20
+DEFAULT_FILE_BYTES = 128 * 2**20
 
 # The column by which a lake table may be partitioned, so that repairs touch single days.
 DAY_COLUMN = "msg_day"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +28,27 @@ def yes_or_no(text: Column) -> Column:
     return F.when(answer.isin("yes", "no"), answer == "yes")
 
 
+def _feature_stages(patterns: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> list[Transformer]:
+    """From raw columns to ``features``: numbers centred on their training means, then hashed categories."""
+    values = [f"double({quoted(name)})" for name in numbers]
+    means = patterns.selectExpr(*(f"sum({value} * weight) / sum(nvl2({value}, weight, NULL))" for value in values))
+    centred = {
+        f"number_{place}": f"coalesce({value} - double('{mean or 0}'), 0)"
+        for place, (value, mean) in enumerate(zip(values, means.first(), strict=True))
+    }
+    levels = {
+        f"level_{place}": f"coalesce('=' || lower(trim({quoted(name)})), 'null')"
+        for place, name in enumerate(categories)
+    }
+    prepared = ", ".join(f"{expression} AS {name}" for name, expression in (centred | levels).items())
+    hashing = [FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=CATEGORY_SLOTS)] if levels else []
+    return [
+        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
+        *hashing,
+        VectorAssembler(inputCols=[*centred, *(stage.getOutputCol() for stage in hashing)], outputCol="features"),
+    ]
+
+
 def fit_answer_model(
     rows: DataFrame, answer: Column, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> PipelineModel:
@@ -38,25 +59,8 @@ def fit_answer_model(
     """
     labelled = rows.where(answer.isNotNull()).groupBy(*numbers, *categories, answer.cast("double").alias("label"))
     patterns = materialize(labelled.agg(F.count("*").cast("double").alias("weight")))
-    means = patterns.selectExpr(
-        *(f"coalesce(sum(double({name}) * weight) / sum(nvl2({name}, weight, NULL)), 0)" for name in map(quoted, numbers))
-    ).first()
-    filled = {
-        f"number_{place}": f"coalesce(double({quoted(name)}), double('{mean}')) - double('{mean}')"
-        for place, (name, mean) in enumerate(zip(numbers, means, strict=True))
-    }
-    levels = {
-        f"level_{place}": f"coalesce('=' || lower(trim({quoted(name)})), 'null')" for place, name in enumerate(categories)
-    }
-    prepared = ", ".join(f"{expression} AS {name}" for name, expression in (filled | levels).items())
-    hashing = [FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=CATEGORY_SLOTS)] if levels else []
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
-        *hashing,
-        VectorAssembler(inputCols=[*filled, *(stage.getOutputCol() for stage in hashing)], outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=PENALTY),
-    ]
     prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", f"{PRIOR_WEIGHT}D AS weight")
+    stages = [*_feature_stages(patterns, numbers, categories), LogisticRegression(weightCol="weight", regParam=PENALTY)]
     return Pipeline(stages=stages).fit(union_all([patterns, prior]))
 
 

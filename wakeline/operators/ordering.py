@@ -87,8 +87,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /,
     if hot:
         folded = (each.summary(position).alias(name) for name, each in columns.items())
         summaries = sliced.where(is_hot).groupBy(*partition).agg(*folded)
-        across = F.struct(*(each.scan(F.col(name), list(key), ["_slice"]).alias(name) for name, each in columns.items()))
-        scanned = scanned.join(summaries.select(*partition, across.alias("_carried")), partition, "left")
+        across = (each.scan(F.col(name), list(key), ["_slice"]).alias(name) for name, each in columns.items())
+        scanned = scanned.join(summaries.select(*partition, F.struct(*across).alias("_carried")), partition, "left")
         carried = {name: F.col("_carried")[name] for name in columns}
     combined = scanned.withColumns({name: each.combine(F.col(name), carried[name]) for name, each in columns.items()})
     return combined.drop(*partition, "_carried")

@@ -52,7 +52,9 @@ def json_survey_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.lake.table(layout.SURVEY_TABLE).read_as(columns)
 
 
-def signup_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "signups") -> DataFrame:
+def signup_consumer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "signups"
+) -> DataFrame:
     """Consume the sign-up topic as a consumer group, stopping and resuming between two deliveries."""
     job, topic = Job(spark, data_dir, out_dir), layout.SIGNUP_TOPIC
     table = job.lake.table(group)

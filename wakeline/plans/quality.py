@@ -88,7 +88,8 @@ def survey_depression_model(spark: SparkSession, data_dir: str, out_dir: str | N
     """Learn the depression answer from the first survey load, save the model and score the third load."""
     job = Job(spark, data_dir, out_dir)
     first, later = (job.table("survey_loads").where(F.col("load_no") == number) for number in (1, 3))
-    model = models.fit_answer_model(first, F.col("depressed"), ["age", "sleep_hours", "work_pressure", "family_illness"])
+    features = ["age", "sleep_hours", "work_pressure", "family_illness"]
+    model = models.fit_answer_model(first, F.col("depressed"), features)
     model.save(fresh_path(f"{job.out_dir}/models", "depression"))
     respondents, _ = split_unusable_keys(later, "id")
     known = first.select("id", F.lit(False).alias("is_new")).distinct()

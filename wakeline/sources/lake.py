@@ -6,7 +6,7 @@ only been appended to can also be read as a plain Parquet folder, by pandas for
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,12 +104,12 @@ class LakeTable:
         return self.rewrite([], rows, batch)
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame, batch: BatchId | None = None) -> "LakeTable":
-        """Put ``rows`` in the place of some folders and leave all others untouched."""
-        return self._write(rows, evolve(StructType.fromJson(self._current().schema), rows.schema), folders, batch)
+        """Put ``rows`` in the place of some folders. All others stay, even those appended meanwhile."""
+        return self._write(rows, folders, batch, lambda stored: evolve(stored, rows.schema))
 
-    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> "LakeTable":
+    def replace(self, rows: DataFrame) -> "LakeTable":
         """Replace schema and rows; ``rows`` may be a query on this very table."""
-        return self._write(rows, rows.schema, self.folders(), batch)
+        return self._write(rows, self.folders(), None, lambda _: rows.schema)
 
     def purge(self) -> None:
         """Remove the folders that this object replaced, as far as this process also wrote them."""
@@ -137,21 +137,32 @@ class LakeTable:
             self._known = _Version(**json.loads(self._files.read_text(self._version_path(number))))
         return self._known
 
-    def _write(self, rows: DataFrame, schema: StructType, replaced: Sequence[str], batch: BatchId | None):
+    def _write(
+        self,
+        rows: DataFrame,
+        replaced: Sequence[str],
+        batch: BatchId | None,
+        new_schema: Callable[[StructType], StructType],
+    ) -> "LakeTable":
         if self.has_batch(batch):
             return self
         base, gone = self._current(), set(replaced)
+        schema = new_schema(StructType.fromJson(base.schema))
         folder = fresh_path(self.path, f"write_id={base.number + 1:010}")
         rows.write.parquet(folder, partitionBy=base.partition_by or None)
-        version = base._replace(
-            number=base.number + 1,
+        if (latest := self._current()) != base:
+            if not gone.issubset(latest.folders) or self.has_batch(batch):
+                raise RuntimeError(f"another job has changed the same rows of {self.path}")
+            schema = new_schema(StructType.fromJson(latest.schema))
+        version = latest._replace(
+            number=latest.number + 1,
             schema=schema.jsonValue(),
-            folders=[kept for kept in base.folders if kept not in gone] + self._leaves([folder.rpartition("/")[2]]),
-            last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+            folders=[kept for kept in latest.folders if kept not in gone] + self._leaves([folder.rpartition("/")[2]]),
+            last_batches=latest.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
         draft = fresh_path(f"{self.path}/_versions", "_draft")
         self._files.write_text(draft, json.dumps(version._asdict()))
-        # If another writer took this number meanwhile, the rename fails and nothing has changed.
+        # If another writer has just taken this number, the rename fails and nothing has changed.
         self._files.rename(draft, self._version_path(version.number))
         self._known = version
         self._replaced += gone

@@ -19,6 +19,9 @@ RECORD_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
 # Keeps the first micro-batch from taking on a whole backlog.
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# Messages compress well and are slow to decode, so row groups of the usual size would make huge tasks.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": 20_000}
+
 
 def subscribe(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The records of the topics with exactly these names."""
@@ -83,6 +86,6 @@ class TopicLog:
         write_id = f"{batch.stream}-{batch.number}" if batch else hidden.rpartition("-")[2]
         folder = f"{self.path}/write_id={write_id}"
         if not self._files.exists(folder):
-            records.write.parquet(hidden, partitionBy="topic")
+            records.write.options(**_WRITE_OPTIONS).parquet(hidden, partitionBy="topic")
             self._files.rename(hidden, folder)
         return self.spark.read.schema(records.schema).parquet(folder)

@@ -75,7 +75,8 @@ def route_topics(
     def append(decoded: Decoded, topic: str, batch: BatchId) -> None:
         rows = lake_rows(decoded.changes(topic, ["after"]))
         if not rows.isEmpty():
-            lake.table(table_of(topic), [DAY_COLUMN] if by_day else []).append(with_day(rows) if by_day else rows, batch)
+            table = lake.table(table_of(topic), [DAY_COLUMN] if by_day else [])
+            table.append(with_day(rows) if by_day else rows, batch)
 
     def route(batch_records: DataFrame, batch: BatchId) -> None:
         with decoded_batch(batch_records, batch, wire_format, topics, fields, quarantine) as decoded:

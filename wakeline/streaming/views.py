@@ -130,7 +130,8 @@ class OrderView:
     def _affected_orders(self, decoded: Decoded) -> DataFrame:
         """Old versions of an order may point to a changed row too; joining those anew does no harm."""
         pointers = ", ".join(f"'{mirror.topic}', after.{side}_id" for side, mirror in self._sides.items())
-        links = self._orders.latest.table.read().selectExpr("row_id AS order_id", f"stack(2, {pointers}) (topic, row_id)")
+        versions = self._orders.latest.table.read()
+        links = versions.selectExpr("row_id AS order_id", f"stack(2, {pointers}) AS (topic, row_id)")
         changed = decoded.changes().select("topic", "row_id")
         is_order = F.col("topic") == self._orders.topic
         reached = join_small(links, changed.where(~is_order).distinct(), changed.columns, ["order_id"], "semi")
@@ -143,6 +144,7 @@ class OrderView:
             key = f"{side}_id"
             rows = mirror.latest.lookup(orders.select(F.col(key).alias("row_id"))).select("row_id", "after")
             joined = join_salted(joined, rows.toDF(key, side), [key], ["order_id"], sampled=orders)
-            columns += [F.expr(f"{side} IS NOT NULL AS {side}_found"), *(f"{side}.{name}" for name in self._DETAILS[side])]
+            columns.append(F.col(side).isNotNull().alias(f"{side}_found"))
+            columns.extend(f"{side}.{name}" for name in self._DETAILS[side])
         revision = F.lit(self._view.table.version() + 1).alias("revision")
         return joined.select("order_id", revision, F.when(F.col("is_live"), F.struct(*columns)).alias("row"))

@@ -12,6 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,6 +22,10 @@ from wakeline.files import Files
 MAX_CONCURRENT_JOBS = 8
 MAX_METADATA_ROWS = 100_000
 
+K = TypeVar("K")
+V = TypeVar("V")
+T = TypeVar("T")
+
 _own_paths: set[str] = set()
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -103,18 +108,18 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
-def _submit[T](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
 
 
-def map_together[K, V, T](spark: SparkSession, action: Callable[[K, V], T], items: Mapping[K, V]) -> dict[K, T]:
+def map_together(spark: SparkSession, action: Callable[[K, V], T], items: Mapping[K, V]) -> dict[K, T]:
     """``action(key, value)`` for all items side by side, by key."""
     return dict(zip(items, run_together(spark, (partial(action, *item) for item in items.items())), strict=True))
 
