@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.utc import HOUR, instant, period_number
 from wakeline.operators.ordering import previous, with_running
 from wakeline.operators.skew import join_small
-
-PARTITION = ("topic", "partition_no")
+from wakeline.sources.topics import PARTITION
 
 _HOURS_PER_BLOCK = 10_000
 

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import union_all
-from wakeline.operators.capture import table_changes
+from wakeline.operators.capture import Connector, table_changes
 from wakeline.operators.decoding import read_changes
-from wakeline.operators.formats import AvroFormat
+from wakeline.operators.formats import AvroFormat, Format
 from wakeline.plans import layout
 from wakeline.sources.catalog import Namespace
 from wakeline.sources.csv_files import CsvFiles
 from wakeline.sources.lake import Lake
 from wakeline.sources.registry import Registry
 from wakeline.sources.topics import TopicLog
+from wakeline.streaming.flow import LakeFlow
 from wakeline.streaming.progress import Progress
 from wakeline.streaming.replay import DEFAULT_DELIVERIES, even_cuts, replay
 from wakeline.workspace import fresh_path, shared_folder
@@ -83,6 +84,9 @@ class Job:
     def progress(self, group: str) -> Progress:
         return Progress(f"{self.out_dir}/progress").of_group(group)
 
+    def flow(self, tables: Mapping[str, DataFrame], wire_format: Format, connector: Connector) -> LakeFlow:
+        return LakeFlow(tables, wire_format, connector, self.topics, self.lake, self.progress("lake"))
+
     def replay(self, rows: DataFrame, order: Column, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
         """The rows as a stream that grows delivery by delivery, in ascending ``order``."""
         return replay(rows, order, even_cuts(rows, order, deliveries), f"{self.out_dir}/replay")

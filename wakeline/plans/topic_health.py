@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import log_audit, sketches, transcoding
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
+from wakeline.sources.topics import PARTITION
 
 CONSUMER_STOPPED_AT = datetime(2025, 1, 20, tzinfo=UTC)
 
@@ -15,7 +16,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of offsets that are missing from the two archived logs."""
     job = Job(spark, data_dir)
     records = stacked({name: job.table(name) for name in ("avro_log", "json_log")}, "log_name")
-    return log_audit.missing_offsets(records, ["log_name", *log_audit.PARTITION])
+    return log_audit.missing_offsets(records, ["log_name", *PARTITION])
 
 
 OFFSET_GAPS_SQL = """

@@ -14,7 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,8 +31,9 @@ from wakeline.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MANIFEST = "member_no int, member_path string, n_bytes bigint, sha256 string, status string"
-_UNPACKED = f"{_MANIFEST}, file_id string, file_path string, header_line string, record_no bigint, raw_text string"
-_ROWS_PER_BATCH = 10_000
+_UNPACKED = f"{_MANIFEST}, file_id string, file_path string, header_line string, first_no bigint, texts array<string>"
+_RECORDS_PER_ROW = 500
+_ROWS_PER_BATCH = 100
 _UNFINISHED = re.compile(UNFINISHED_LINE)
 
 # What the zip reader raises for cut-off, corrupt, encrypted or unsupported content.
@@ -65,8 +66,9 @@ def unpack_csv_members(archives: DataFrame, allowed: Collection[str] | None = No
     rows = materialize(_for_each_archive(archives, unpack, _UNPACKED))
     members = rows.where("status IS NOT NULL")
     files = members.where("file_id IS NOT NULL").select("file_id", "file_path", "header_line").distinct()
-    record_id = F.struct("archive_id", "member_no", "record_no").alias("record_id")
-    records = rows.where("record_no IS NOT NULL").select("file_id", record_id, "raw_text")
+    record_id = F.struct("archive_id", "member_no", F.expr("first_no + place AS record_no")).alias("record_id")
+    texts = rows.select("*", F.posexplode("texts").alias("place", "raw_text"))
+    records = texts.select("file_id", record_id, "raw_text")
     return CsvFiles(materialize(files), records), members.select("archive_id", *StructType.fromDDL(_MANIFEST).names)
 
 
@@ -143,5 +145,5 @@ def _members_and_records(content: bytes, allowed: frozenset[str] | None) -> Iter
             header = next((record for record in records if record.strip(" ")), None)
             file_id = header and hashlib.blake2b(f"{name}/{header}".encode(), digest_size=16).hexdigest()
             yield member | {"file_id": file_id, "file_path": name, "header_line": header}
-            for record_no, record in enumerate(records, 1):
-                yield {"member_no": number, "file_id": file_id, "record_no": record_no, "raw_text": record}
+            for first_no, texts in zip(count(1, _RECORDS_PER_ROW), batched(records, _RECORDS_PER_ROW), strict=False):
+                yield {"member_no": number, "file_id": file_id, "first_no": first_no, "texts": texts}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +11,11 @@ from wakeline.functions.columns import no_rows
 from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.sources.lake import BatchId
-from wakeline.workspace import fresh_path
+from wakeline.workspace import collect_metadata, fresh_path
 
 RECORD_SCHEMA = "topic string, partition_no int, log_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary"
-POSITION = ("topic", "partition_no", "log_offset")
+PARTITION = ("topic", "partition_no")
+POSITION = (*PARTITION, "log_offset")
 RECORD_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
 
 # Keeps the first micro-batch from taking on a whole backlog.
@@ -43,6 +45,8 @@ class TopicLog:
     def __init__(self, spark: SparkSession, path: str, partitions: int = 4):
         self.spark, self.path, self.partitions = spark, path.rstrip("/"), partitions
         self._files = Files(spark, path)
+        self._scanned: set[str] = set()
+        self._ends: dict[tuple[str, int], int] = {}
 
     def records(self, headers: str = "") -> DataFrame:
         """All records; ``headers`` declares further columns that they were published with."""
@@ -68,11 +72,11 @@ class TopicLog:
         placed = messages.withColumns(
             {"partition_no": F.pmod(spread, F.lit(self.partitions)).cast("int"), "msg_ts": F.current_timestamp()}
         )
-        partition = ["topic", "partition_no"]
-        records = number_any_rows(placed, partition, order_by, "log_offset", start=0)
-        if self._files.names(self.path):
-            ends = self.records().groupBy(*partition).agg((F.max("log_offset") + 1).alias("_end"))
-            records = join_small(records, ends, partition, ["log_offset"], "left")
+        records = number_any_rows(placed, PARTITION, order_by, "log_offset", start=0)
+        if ends := self._end_offsets():
+            rows = [{"topic": topic, "partition_no": number, "_end": end} for (topic, number), end in ends.items()]
+            known = self.spark.createDataFrame(pa.Table.from_pylist(rows))
+            records = join_small(records, known, PARTITION, ["log_offset"], "left")
             records = records.withColumn("log_offset", F.expr("log_offset + coalesce(_end, 0)")).drop("_end")
         return self.store(records, batch)
 
@@ -89,3 +93,13 @@ class TopicLog:
             records.write.options(**_WRITE_OPTIONS).parquet(hidden, partitionBy="topic")
             self._files.rename(hidden, folder)
         return self.spark.read.schema(records.schema).parquet(folder)
+
+    def _end_offsets(self) -> dict[tuple[str, int], int]:
+        """The next offset of each partition. Only what was written since the last call is scanned."""
+        if unseen := set(self._files.names(self.path)) - self._scanned:
+            reader = self.spark.read.schema(RECORD_SCHEMA).option("basePath", self.path)
+            newest = reader.parquet(*(f"{self.path}/{name}" for name in unseen)).groupBy(*PARTITION).max("log_offset")
+            for topic, number, offset in collect_metadata(newest, "topic partitions"):
+                self._ends[topic, number] = max(self._ends.get((topic, number), 0), offset + 1)
+            self._scanned |= unseen
+        return self._ends

@@ -53,7 +53,7 @@ class Mirror:
 
 
 class GroupTotals:
-    """The number of rows, of values and their sum per group of a table, kept up to date from its changes.
+    """Per group of a table, its rows and the count and sum of an integer column, kept up to date from changes.
 
     Changes carry no old row, so each row's last group and value are kept in order to take them back.
     """
