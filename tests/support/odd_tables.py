@@ -217,7 +217,9 @@ def _json_log(draw: random.Random) -> list[dict]:
         sent = _envelopes(draw, declaration, 300, minutes=1)
         for row_id, envelope, time in sent:
             key = _json_bytes(topic, {"id": row_id})
-            messages.append((topic, key, _json_bytes(topic, envelope, draw.random() < 0.5), time))
+            value = _json_bytes(topic, envelope, draw.random() < 0.5)
+            escaped = value.replace(b'"c"', rb'"\u0063"').replace(b'"d"', rb'"\u0064"')
+            messages.append((topic, key, draw.choice([value, escaped]), time))
             messages += _tombstones(draw, topic, key, envelope, time)
         good = next(envelope for _, envelope, _ in sent if envelope["after"])
         images = [{"id": "1"}, {"id": 1.0}, {"id": 2**63}, {"id": None}, [], "", 5]

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_same
+from wakeline.operators import skew
 from wakeline.plans.index import all_jobs
 
 JOBS = all_jobs()
@@ -30,3 +31,12 @@ def test_job_matches_its_statement(spark, data, name):
     actual, expected = JOBS[name](spark, data.path).toArrow(), data.sql(STATEMENTS[name])
     assert _shape(actual.schema) == _shape(expected.schema)
     assert_same(actual.to_pylist(), expected.to_pylist())
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["table_as_of", "soft_delete_table", "csv_upsert_into_table", "consumer_backlog", "stream_portfolio_totals"],
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, handmade, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    assert_same(JOBS[name](spark, handmade.path), handmade.sql(STATEMENTS[name]).to_pylist())

@@ -1,6 +1,7 @@
 """The two wire formats of topics, framed Avro and JSON, behind the same few methods.
 
 ``decode`` gives a value as a struct, or null if it is unreadable, in which case ``problem`` says why.
+``may_have_op`` is a cheap test that passes at least the changes of one kind, so that others need no decoding.
 """
 
 from collections.abc import Mapping, Sequence
@@ -67,6 +68,9 @@ class AvroFormat:
         wanted = [writer if fields is None else project(writer, fields) for writer in writers.values()]
         return frames.from_frame(raw, writers, common_reader(wanted))
 
+    def may_have_op(self, raw: Column, op: str) -> Column:
+        return raw.isNotNull()
+
     def problem(self, topic: str | None, raw: Column) -> Column:
         known = frames.schema_id(raw).isin([version.id for version in self.registry.versions(f"{topic}-value")])
         framing = frames.framing(raw)
@@ -108,6 +112,11 @@ class JsonFormat:
             return json_text.from_json_text(raw, _struct(payload=envelope), is_change).payload
         return json_text.from_json_text(raw, envelope, is_change)
 
+    def may_have_op(self, raw: Column, op: str) -> Column:
+        """JSON can spell a one-letter string in two ways, and searching for both is far cheaper than parsing."""
+        text = raw.cast("string")
+        return text.contains(f'"{op}"') | text.contains(f'"\\u{ord(op):04x}"')
+
     def problem(self, topic: str | None, raw: Column) -> Column:
         return F.when(json_text.is_json(raw), "not_envelope").otherwise("not_json")
 

@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import differing_fields, quoted
+from wakeline.functions.columns import differing_fields, quoted, union_all
 from wakeline.functions.utc import instant
 from wakeline.operators.keys import SERIAL_ID
+from wakeline.operators.skew import fits_broadcast
 
 
 def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
@@ -34,6 +35,15 @@ def _stored(table: DataFrame, key: str) -> DataFrame:
     return table.select(F.col(quoted(key)).alias("row_id"), F.struct("*").alias("stored"))
 
 
+def _paired(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The full join of a table with one update per ``row_id``. If they are few, its other rows skip the shuffle."""
+    stored, ids = _stored(table, key), updates.select("row_id")
+    if not fits_broadcast(ids):
+        return stored.join(updates, "row_id", "full")
+    touched, untouched = (stored.join(F.broadcast(ids), "row_id", how) for how in ("semi", "anti"))
+    return union_all([touched.join(updates, "row_id", "full"), untouched])
+
+
 def _changed_or_stored(changed: str, names: Sequence[str]) -> list[str]:
     return [f"IF({changed}, after.{name}, stored.{name}) AS {name}" for name in map(quoted, names)]
 
@@ -47,7 +57,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str = SERIAL_ID) ->
     names = [name for name in table.columns if name != "last_lsn"]
     if "last_lsn" not in table.columns:
         table = table.withColumn("last_lsn", F.lit(None).cast("bigint"))
-    paired = _stored(table, key).join(latest_changes(changes, "after"), "row_id", "full")
+    paired = _paired(table, latest_changes(changes, "after"), key)
     judged = paired.withColumn("changed", F.expr("coalesce(lsn > stored.last_lsn, lsn IS NOT NULL)"))
     return judged.where("NOT changed OR after IS NOT NULL").selectExpr(
         *_changed_or_stored("changed", names), "IF(changed, lsn, stored.last_lsn) AS last_lsn"
@@ -67,7 +77,7 @@ def merge_keeping_deleted(table: DataFrame, changes: DataFrame, key: str = SERIA
         F.max_by(F.when(is_delete, F.col("commit_ts")), "lsn").alias("deleted_ts"),
     )
     values = _changed_or_stored("after IS NOT NULL", table.drop(key).columns)
-    paired = _stored(table, key).join(last, "row_id", "full")
+    paired = _paired(table, last, key)
     return paired.selectExpr(f"row_id AS {quoted(key)}", *values, "deleted_ts IS NOT NULL AS is_deleted", "deleted_ts")
 
 
@@ -84,7 +94,7 @@ def upsert(table: DataFrame, updates: DataFrame, order_by: str, key: str = SERIA
     )
     same = " AND ".join(f"after.{name} <=> stored.{name}" for name in given)
     outcome = f"IF(stored IS NULL, 'inserted', IF(after IS NULL OR ({same}), 'unchanged', 'updated')) AS outcome"
-    return _stored(table, key).join(last, "row_id", "full").selectExpr(*values, outcome)
+    return _paired(table, last, key).selectExpr(*values, outcome)
 
 
 def compare_with_source(table: DataFrame, changes: DataFrame, key: str = SERIAL_ID) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wakeline.functions.columns import let
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize, parallelism
 
 SAMPLES_PER_SLICE = 32
-SLICES_PER_PARTITION = 4
+SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -57,8 +57,7 @@ def key_hash(keys: Sequence[str]) -> str:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Column) -> HotKeys | None:
     """Sample ``rows`` for hot values of ``keys`` and for cuts of the struct ``order`` that split them evenly."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
     narrow = rows.select(F.expr(key_hash(keys)).alias("hash"), order.alias("order"))
     sample = narrow.sample(min(1.0, sample_size / max(narrow.count(), 1)), seed=0)
     slice_ends = F.filter(F.sort_array(F.collect_list("order")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
@@ -98,11 +97,15 @@ def join_salted(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_copy")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows themselves: Spark's own estimate comes from compressed files and can be far too low."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_small(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None, how: str = "inner"
 ) -> DataFrame:
     """Join to a table that is normally tiny: measure it, broadcast it if it is, and salt otherwise."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_salted(facts, lookup, keys, spread_by, how)

@@ -52,10 +52,12 @@ SNAPSHOT_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 FEED_IMAGES = {"educational_data": "education", "addiction_data": "addiction", "investment_data": "investment"}
 MAIN_TABLES = tuple(FEED_IMAGES)
 
+# The topics of the Avro log: the main tables' changes, and sign-up events.
 MAIN_CONNECTOR = Connector("data_source", "data", ["public"], [f"public.{table}" for table in MAIN_TABLES])
 MAIN_TOPICS = EDUCATION_TOPIC, ADDICTION_TOPIC, INVESTMENT_TOPIC = tuple(map(MAIN_CONNECTOR.topic, MAIN_TABLES))
 SIGNUP_TOPIC = "users.avro"
 
+# The shop's topics in the JSON log, which are bare.
 SHOP_CONNECTOR = Connector("debezium", "shop")
 SHOP_ROWS = {
     SHOP_CONNECTOR.topic("customers"): "id bigint, full_name string, email string, city string",
@@ -65,6 +67,7 @@ SHOP_ROWS = {
 SHOP_TOPICS = CUSTOMERS_TOPIC, PRODUCTS_TOPIC, ORDERS_TOPIC = tuple(SHOP_ROWS)
 SHOP_JSON = JsonFormat(SHOP_ROWS)
 
+# The wellbeing topic in the JSON log, which is wrapped and has no tombstones.
 SURVEY_CONNECTOR = Connector("pg", "data", tombstones=False)
 SURVEY_TABLE = "kaggle_wellbeing_survey"
 SURVEY_TOPIC = SURVEY_CONNECTOR.topic(SURVEY_TABLE)

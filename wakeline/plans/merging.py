@@ -141,8 +141,7 @@ FROM wal_changes GROUP BY ALL HAVING arg_min(op, lsn) != 'c' OR arg_max(op, lsn)
 def orders_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each order at the price that its product had when the order was inserted."""
     records = Job(spark, data_dir).table("json_log")
-    orders, products = (
-        read_changes(records, layout.SHOP_JSON, [topic], ["after"])
-        for topic in (layout.ORDERS_TOPIC, layout.PRODUCTS_TOPIC)
-    )
+    inserts = records.where(layout.SHOP_JSON.may_have_op(F.col("msg_value"), "c"))
+    orders = read_changes(inserts, layout.SHOP_JSON, [layout.ORDERS_TOPIC], ["after"])
+    products = read_changes(records, layout.SHOP_JSON, [layout.PRODUCTS_TOPIC], ["after"])
     return history.value_orders(orders, products)

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.lake import BatchId
+from wakeline.sources.topics import BATCH_RECORDS_PER_TASK
+from wakeline.workspace import parallelism
 
 
 def from_kafka_layout(records: DataFrame) -> DataFrame:
@@ -46,10 +48,11 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(subscribe=",".join(topics), startingOffsets="earliest")
         # Without a minimum of tasks, a hot Kafka partition would be read by a single one.
-        tasks = self.spark.sparkContext.defaultParallelism
-        defaults = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "minPartitions": tasks}
-        return from_kafka_layout(self.spark.readStream.format("kafka").options(**defaults | self._options()).load())
+        tasks = parallelism(self.spark)
+        sized = reader.options(minPartitions=tasks, maxOffsetsPerTrigger=BATCH_RECORDS_PER_TASK * tasks)
+        return from_kafka_layout(sized.options(**self._options()).load())
 
     def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> None:
         """The broker assigns positions. Delivery is at least once, so a replayed ``batch`` is sent again."""

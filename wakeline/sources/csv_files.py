@@ -16,7 +16,7 @@ from wakeline.functions.columns import source_file
 from wakeline.functions.csv_text import UNFINISHED_LINE, is_blank
 from wakeline.functions.forms import matches_whole
 from wakeline.operators.ordering import following, number_in_place, previous, total_before, with_running
-from wakeline.operators.skew import join_small
+from wakeline.operators.skew import fits_broadcast, join_small
 from wakeline.workspace import materialize
 
 # A quote that stays open for more lines than this is taken to be a stray one. Its lines are then
@@ -112,6 +112,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .where(last_line - first_line < MAX_LINES_PER_RECORD)
         .select("file_id", "line_no", first_line.alias("first_line"))
     )
+    pieces = F.broadcast(pieces) if fits_broadcast(pieces) else pieces
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
         lines.join(pieces, ["file_id", "line_no"])

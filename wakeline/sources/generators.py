@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.utc import instant, micros
+from wakeline.workspace import parallelism
 
 # The values that education rows are drawn from; ranges include both bounds. The names are invented.
 FIRST_NAMES = ("Alvie", "Brisa", "Corvin", "Delwen", "Eskil", "Fenna", "Garet", "Halla", "Ivor", "Jessa")
@@ -32,7 +33,7 @@ _ROWS_PER_TASK = 2_000_000
 
 
 def _row_numbers(spark: SparkSession, first: int, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    tasks = max(parallelism(spark), count // _ROWS_PER_TASK)
     return spark.range(first, first + count, numPartitions=tasks)
 
 

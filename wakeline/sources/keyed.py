@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import fits_broadcast
 from wakeline.sources.lake import BatchId, LakeTable
 
 MAX_UNMERGED_WRITES = 16
@@ -28,8 +29,9 @@ class KeyedTable:
         return self._finished(self.table.read())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows for the keys that occur in ``wanted``; only those are combined."""
-        return self._finished(self.table.read().join(wanted.select(*self.keys).distinct(), self.keys, "semi"))
+        """The rows for the keys that occur in ``wanted``. If those are few, no others are shuffled."""
+        keys, stored = wanted.select(*self.keys).distinct(), self.table.read()
+        return self._finished(stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.keys, "semi"))
 
     def has_batch(self, batch: BatchId) -> bool:
         return self.table.has_batch(batch)

@@ -5,21 +5,23 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.files import Files
 from wakeline.functions.columns import no_rows
 from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.sources.lake import BatchId
-from wakeline.workspace import collect_metadata, fresh_path
+from wakeline.workspace import collect_metadata, fresh_path, parallelism
 
 RECORD_SCHEMA = "topic string, partition_no int, log_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary"
 PARTITION = ("topic", "partition_no")
 POSITION = (*PARTITION, "log_offset")
 RECORD_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
 
-# Keeps the first micro-batch from taking on a whole backlog.
-DEFAULT_BATCH_BYTES = 64 * 2**30
+# A micro-batch grows with the cluster, but never takes on a whole backlog at once.
+BATCH_BYTES_PER_TASK = 128 * 2**20
+BATCH_RECORDS_PER_TASK = 2_000_000
 
 # Messages compress well and are slow to decode, so row groups of the usual size would make huge tasks.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": 20_000}
@@ -30,11 +32,14 @@ def subscribe(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(*topics))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
     """A Parquet folder, or a single file, as a stream that starts with its oldest file."""
     if Files(spark, path).is_file(path):
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_TASK * parallelism(spark)
     # Files copied in with an old modification time must not be skipped as expired.
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
@@ -55,7 +60,7 @@ class TopicLog:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(f"{schema}, write_id string").parquet(self.path).drop("write_id")
 
-    def stream(self, topics: Sequence[str], batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream(self, topics: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
         """The records of some topics as a stream, from the earliest on."""
         if not self._files.exists(self.path):
             self._files.make_folder(self.path)

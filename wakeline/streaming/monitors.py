@@ -154,7 +154,9 @@ class TombstoneMatches:
         self._matches = KeyedTable(lake.table("tombstone_matches"), POSITION, **best)
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
-        decoded = decode(records, self._format, self._topics, change_fields(self._format, self._topics))
+        raw = F.col("msg_value")
+        candidates = records.where(raw.isNull() | self._format.may_have_op(raw, "d"))
+        decoded = decode(candidates, self._format, self._topics, change_fields(self._format, self._topics))
         markers = decoded.changes(tombstones=True).where("is_tombstone OR op = 'd'")
         progress.run(markers.select(*POSITION, "msg_key", "msg_ts", "row_id", "is_tombstone"), self._match)
 
