@@ -1,10 +1,13 @@
 """The command line, from files on disk to lake tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support.compare import assert_same, group
+from tests.support.compare import assert_same, group, rows_of
 from tests.support.odd_tables import zipped
 from wakeline.cli import main
+from wakeline.plans.lake_tables import erase_deleted_rows
+from wakeline.plans.layout import ADDICTION_TOPIC
 from wakeline.plans.tables import CHECK_PRIMARY_KEY_SQL
 from wakeline.sources.topics import TopicLog
 
@@ -33,6 +36,7 @@ def test_files_reach_the_lake(wakeline, tmp_path, out, lake):
 
 def test_folders_and_archives_load_under_a_prefix(wakeline, tmp_path, out):
     (tmp_path / "in").mkdir()
+    assert wakeline(f"load-folder {tmp_path}/in --namespace downloads --reports {out}") == ""
     (tmp_path / "in" / "loose.csv").write_text("a\n1\n")
     (tmp_path / "in" / "set.zip").write_bytes(zipped({"packed.csv": "a\n1\n2\n", "other.csv": "a\n"}))
     target = f"{tmp_path}/in --namespace downloads --reports {out}"
@@ -52,6 +56,21 @@ def test_a_feed_is_captured_once(wakeline, spark, handmade, out):
     assert TopicLog(spark, f"{out}/topics").records().count() == len(group(changes, "lsn"))
 
 
+def test_a_lake_table_is_repaired_and_purged(wakeline, spark, handmade, out, lake):
+    source = f"--topics {handmade.path}/avro_log.parquet --registry {handmade.path}/registry_entries.parquet"
+    wakeline(f"ingest addiction_data {source} --prefix data_source --lake {lake.root} --progress {out}/progress")
+    table = lake.table("addiction_data")
+    whole, target = rows_of(table.read()), f"{table.path} {source} --topic {ADDICTION_TOPIC}"
+    table.replace(table.read().where("msg_ts >= TIMESTAMP '2025-01-12 00:00:00Z'"))
+    wakeline(f"backfill {target} --start 2025-01-01 --end 2025-01-12")
+    assert_same(table.read(), whole)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        wakeline(f"backfill {target} --start 2025-01-01 --end 2025-01-12 --topics {out}/mistyped")
+    assert wakeline(f"erase {target} --audit {out}/audit").split() == table.unused_folders()
+    remaining = erase_deleted_rows(spark, handmade.path)
+    assert_same(table.read_as(remaining.schema), remaining)
+
+
 def test_a_job_runs_by_name(wakeline, spark, handmade, out):
     wakeline(f"run check_primary_key {handmade.path} --result {out}")
     assert_same(spark.read.parquet(out), handmade.sql(CHECK_PRIMARY_KEY_SQL).to_pylist())

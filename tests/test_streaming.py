@@ -1,6 +1,7 @@
 """Streams survive crashes, replayed batches, late records and schema changes."""
 
 import json
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, group, rows_of
 from wakeline.functions.avro_schema import SchemaError
+from wakeline.functions.columns import no_rows
 from wakeline.operators import capture, transcoding
 from wakeline.operators.decoding import read_changes
 from wakeline.operators.formats import AvroFormat
@@ -18,9 +20,11 @@ from wakeline.plans.job import Job
 from wakeline.sources.connectors import from_kafka_layout, to_kafka_layout
 from wakeline.sources.lake import LakeTable
 from wakeline.sources.registry import ENTRY_SCHEMA, Registry, WritableRegistry
-from wakeline.sources.topics import TopicLog
+from wakeline.sources.topics import RECORD_SCHEMA, TopicLog
 from wakeline.streaming.ingest import route_topics
+from wakeline.streaming.monitors import HourlyEventCounts
 from wakeline.streaming.progress import Progress
+from wakeline.streaming.replay import replay
 
 CONNECTOR = capture.Connector("test", "db")
 TOPICS = PEOPLE, IDLE = CONNECTOR.topic("people"), CONNECTOR.topic("idle")
@@ -52,7 +56,7 @@ class Crash(Exception):
 def test_crashes_and_arrival_order_do_not_change_the_result(spark, handmade, monkeypatch, job):
     """Every run crashes right after its first write has taken effect and is then restarted."""
     undisturbed = rows_of(job(spark, handmade.path))
-    run, write, replay, crashes = Progress.run, LakeTable._write, Job.replay, count()
+    run, write, deliver, crashes = Progress.run, LakeTable._write, Job.replay, count()
 
     def write_then_crash(*arguments):
         write(*arguments)
@@ -67,16 +71,16 @@ def test_crashes_and_arrival_order_do_not_change_the_result(spark, handmade, mon
 
     monkeypatch.setattr(Progress, "run", run_twice)
     if job in ORDER_FREE_JOBS:
-        monkeypatch.setattr(Job, "replay", lambda self, rows, order: replay(self, rows, F.hash(*rows.columns)))
+        monkeypatch.setattr(Job, "replay", lambda self, rows, order: deliver(self, rows, F.hash(*rows.columns)))
     assert_same(job(spark, handmade.path), undisturbed)
     assert next(crashes)
 
 
 def test_copies_that_come_in_later_batches_count_once(spark, handmade, monkeypatch):
-    once, replay = rows_of(streams.stream_edit_sessions(spark, handmade.path)), Job.replay
+    once, deliver = rows_of(streams.stream_edit_sessions(spark, handmade.path)), Job.replay
 
     def deliver_twice(job, rows, _):
-        return replay(job, rows.withColumn("copy", F.explode(F.lit([0, 1]))), F.col("copy"))
+        return deliver(job, rows.withColumn("copy", F.explode(F.lit([0, 1]))), F.col("copy"))
 
     monkeypatch.setattr(Job, "replay", deliver_twice)
     assert_same(streams.stream_edit_sessions(spark, handmade.path), once)
@@ -129,6 +133,28 @@ def test_a_schema_registered_after_the_start_is_picked_up(pipeline, lake):
         publish("SELECT 3L AS id, 'thirty' AS `Age (years)`")
 
 
+def test_an_insert_follows_its_table_into_the_lake(spark, handmade, out):
+    job = Job(spark, handmade.path, out)
+    flow = end_to_end.send_education_file(job)
+    flow.insert(job.namespace, "educational_data", spark.sql("SELECT 22 AS age, 'Ada' AS full_name"), lsn=1)
+    table = job.namespace.read("educational_data")
+    assert_same(flow.arrived()["educational_data"], table)
+    inserted = job.lake.table("educational_data").read().where("op = 'c'")
+    assert_same(inserted.select("id", "age", "major"), [{"id": table.count(), "age": 22, "major": None}])
+
+
+def test_closed_hours_are_forgotten(spark, lake, out):
+    counts = HourlyEventCounts(lake, "at", lateness=timedelta(hours=2))
+    events = spark.sql(
+        """SELECT delivery, timestamp_seconds(3600 * hour) AS at
+           FROM VALUES (0, 100), (0, 103), (1, 100), (1, 101), (1, 103) AS sent (delivery, hour)"""
+    )
+    for stream in replay(events, F.col("delivery"), [1], f"{out}/replay"):
+        counts.follow(stream, Progress(f"{out}/progress"))
+    by_hour = counts.read().selectExpr("unix_seconds(hour_start) DIV 3600", "n_events")
+    assert dict(by_hour.collect()) == {100: 1, 101: 1, 103: 2}
+
+
 def test_topics_may_not_share_a_table(spark, lake, out):
     with pytest.raises(ValueError, match="share a lake table"):
         route_topics(spark.range(0), layout.SHOP_JSON, ["a.public.t", "a.staging.t"], lake, Progress(out))
@@ -153,7 +179,7 @@ def test_kafka_layouts(spark):
                   timestamp_seconds(id) AS timestamp, 0 AS timestampType FROM range(3)"""
     )
     records = from_kafka_layout(received)
-    assert records.dtypes == TopicLog(spark, "absent").records().dtypes
+    assert records.dtypes == no_rows(spark, RECORD_SCHEMA).dtypes
     assert rows_of(to_kafka_layout(records, ["log_offset"])) == [
         {"topic": "t", "key": b"k", "value": value} for value in (b"2", b"1", b"0")
     ]

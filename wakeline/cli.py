@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import capture, csv_load, csv_parse, lake_upkeep
+from wakeline.operators.decoding import read_changes
 from wakeline.operators.formats import AvroFormat
 from wakeline.plans.index import all_jobs
 from wakeline.session import build_session
@@ -48,6 +49,11 @@ def _print_counts(tables: Mapping[str, DataFrame]) -> None:
         print(f"{name}: {rows.count()} rows")
 
 
+def _print_unused(table: LakeTable) -> None:
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into typed, keyed tables named by their stems."""
     _print_counts(csv_load.load_files(read_csv_files(spark, args.files), **_load_into(spark, args)))
@@ -100,7 +106,22 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a lake table's small files, and list the folders that it no longer needs."""
     table = LakeTable(spark, args.table)
     lake_upkeep.compact_files(table, args.file_mb * 2**20)
-    print("\n".join(table.unused_folders()))
+    _print_unused(table)
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild a time range of a lake table from its topic, and list the folders that it no longer needs."""
+    table, records = LakeTable(spark, args.table), TopicLog(spark, args.topics).records()
+    lake_upkeep.backfill(table, records, _avro(spark, args), args.topic, args.start, args.end)
+    _print_unused(table)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Purge the rows deleted at the source from a lake table, and list the folders that you must then delete."""
+    changes = read_changes(TopicLog(spark, args.topics).records(), _avro(spark, args), [args.topic])
+    table = LakeTable(spark, args.table)
+    lake_upkeep.erase_deleted(table, changes, LakeTable(spark, args.audit))
+    _print_unused(table)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,9 +182,23 @@ def _add_capturing(command) -> None:
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
 
 
-def _add_lake_and_jobs(command) -> None:
-    show, merge, job = map(command, (preview, compact, run))
+def _add_lake_upkeep(command) -> None:
+    show, merge, repair, purge = map(command, (preview, compact, backfill, erase))
+    show.add_argument("--rows", type=int, default=5)
     merge.add_argument("--file-mb", type=int, default=lake_upkeep.DEFAULT_FILE_BYTES // 2**20)
+    repair.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first moment, in UTC")
+    repair.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first moment to leave alone")
+    purge.add_argument("--audit", required=True, help="the folder of the table that records the erased ids")
+    for parser in (show, merge, repair, purge):
+        parser.add_argument("table", help="the table's folder")
+    for parser in (repair, purge):
+        parser.add_argument("--topic", required=True, help="the table's change topic")
+        parser.add_argument("--topics", required=True, help="the folder of the topic log that holds it")
+        parser.add_argument("--registry", required=True, help="the Parquet table of registered schemas")
+
+
+def _add_jobs(command) -> None:
+    job = command(run)
     jobs = dict(sorted(all_jobs().items()))
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "jobs:\n" + "\n".join(f"  {name}: {each.__doc__.splitlines()[0]}" for name, each in jobs.items())
@@ -171,10 +206,7 @@ def _add_lake_and_jobs(command) -> None:
     job.add_argument("data_dir")
     job.add_argument("--out-dir", help="where the job keeps its tables, topics and progress")
     job.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
-    for parser in (show, merge):
-        parser.add_argument("table", help="the table's folder")
-    for parser in (show, job):
-        parser.add_argument("--rows", type=int, default=5)
+    job.add_argument("--rows", type=int, default=20)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -188,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    for add_commands in (_add_loading, _add_capturing, _add_lake_and_jobs):
+    for add_commands in (_add_loading, _add_capturing, _add_lake_upkeep, _add_jobs):
         add_commands(command)
     return parser
 

@@ -4,7 +4,7 @@ A *change* is a row with ``row_id``, ``op``, ``lsn``, ``tx_id``, ``commit_ts`` a
 row images ``before`` and ``after``. The capture operators make the same rows from tables and feeds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ class Decoded:
         return f"_message_{self.topics.index(topic)}"
 
     def without_decoded_bytes(self) -> "Decoded":
-        """Keep ``msg_value`` only where it is unreadable, which halves the size of a cached batch."""
+        """Keep ``msg_value`` only where it is unreadable, so that a cached batch holds no value twice."""
         return replace(self, rows=self.rows.withColumn("msg_value", F.expr("IF(problem IS NULL, NULL, msg_value)")))
 
     def unreadable(self) -> DataFrame:
@@ -39,7 +39,7 @@ class Decoded:
         return self.rows.where("problem IS NOT NULL").select(*RECORD_COLUMNS, F.col("problem").alias("reason"))
 
     def messages(self, topic: str) -> DataFrame:
-        """The other records of a topic with their ``message``, which is null for a tombstone."""
+        """The readable records and tombstones of a topic with their ``message``, null for a tombstone."""
         records = subscribe(self.rows, [topic]).where("problem IS NULL")
         return records.select(*RECORD_COLUMNS, F.col(self._column(topic)).alias("message"))
 
@@ -68,21 +68,32 @@ class Decoded:
         return flat.withColumn("commit_ts", from_epoch_millis(F.col("commit_ts")))
 
 
+def decoder(
+    wire_format: Format, topics: Sequence[str], fields: Sequence[str] | None = None
+) -> Callable[[DataFrame], Decoded]:
+    """A function that decodes the values of several topics in one pass; a stream builds it only once.
+
+    ``fields`` lists the dotted paths that are needed, if not all are.
+    """
+    topics, raw = list(topics), F.col("msg_value")
+    messages, problems = [], []
+    for place, topic in enumerate(topics):
+        name, value = f"_message_{place}", F.when(F.col("topic") == topic, raw)
+        messages.append(wire_format.decode(topic, value, fields).alias(name))
+        problems.append(F.when(F.col(name).isNull() & value.isNotNull(), wire_format.problem(topic, raw)))
+    verdicts = {"is_tombstone": raw.isNull(), "problem": F.coalesce(*problems)}
+
+    def apply(records: DataFrame) -> Decoded:
+        rows = with_costly_column(subscribe(records, topics), "_messages", F.struct(*messages))
+        return Decoded(rows.select(*RECORD_COLUMNS, "_messages.*").withColumns(verdicts), wire_format, topics)
+
+    return apply
+
+
 def decode(
     records: DataFrame, wire_format: Format, topics: Sequence[str], fields: Sequence[str] | None = None
 ) -> Decoded:
-    """Decode the values of several topics in one pass. ``fields`` lists the dotted paths that are needed."""
-    topics, raw = list(topics), F.col("msg_value")
-    on_topic = {topic: F.col("topic") == topic for topic in topics}
-    names = {topic: f"_message_{place}" for place, topic in enumerate(topics)}
-    messages = (wire_format.decode(topic, F.when(on_topic[topic], raw), fields).alias(names[topic]) for topic in topics)
-    rows = with_costly_column(subscribe(records, topics), "_all", F.struct(*messages)).select(*RECORD_COLUMNS, "_all.*")
-    problems = (
-        F.when(on_topic[topic] & raw.isNotNull() & F.col(name).isNull(), wire_format.problem(topic, raw))
-        for topic, name in names.items()
-    )
-    judged = rows.withColumns({"is_tombstone": raw.isNull(), "problem": F.coalesce(*problems)})
-    return Decoded(judged, wire_format, topics)
+    return decoder(wire_format, topics, fields)(records)
 
 
 def change_fields(wire_format: Format, topics: Sequence[str], images: Sequence[str] = ()) -> list[str]:

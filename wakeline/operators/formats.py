@@ -47,8 +47,11 @@ class AvroFormat:
     def key_column(self, topic: str) -> str:
         return self.keys.get(topic, SERIAL_ID)
 
-    def refresh(self) -> bool:
-        return self.registry.refresh()
+    def known_schemas(self, refresh: bool = False) -> tuple:
+        """What decoding depends on; expressions built under other schemas are out of date."""
+        if refresh:
+            self.registry.refresh()
+        return self.registry.entries
 
     def encode(self, topic: str, part: str, value: Column, data_type: StructType) -> Column:
         """A ``key`` or ``value`` in the subject's newest schema, which must fit its columns."""
@@ -91,8 +94,8 @@ class JsonFormat:
     def key_column(self, topic: str) -> str:
         return self.keys.get(topic, SERIAL_ID)
 
-    def refresh(self) -> bool:
-        return False
+    def known_schemas(self, refresh: bool = False) -> tuple:
+        return ()
 
     def encode(self, topic: str, part: str, value: Column, data_type: StructType) -> Column:
         text = json_text.to_json_text(value, data_type)

@@ -1,16 +1,18 @@
 """Jobs that clean, convert and shrink archived topic logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import conform
+from wakeline.functions.columns import conform, no_rows
 from wakeline.operators import decoding, log_audit, transcoding
 from wakeline.operators.formats import JsonFormat
 from wakeline.plans import layout
 from wakeline.plans.consuming import POSITION_COLUMNS
 from wakeline.plans.job import Job, stacked
 from wakeline.sources.lake import BatchId
-from wakeline.sources.topics import POSITION, RECORD_COLUMNS
+from wakeline.sources.topics import POSITION, RECORD_COLUMNS, RECORD_SCHEMA
 from wakeline.streaming.ingest import bridge_to_json
 from wakeline.workspace import collect_metadata, meanwhile
 
@@ -48,7 +50,7 @@ def upgrade_records_to_newest_schema(spark: SparkSession, data_dir: str, out_dir
     records = job.table("avro_log")
     upgraded = transcoding.upgrade_to_newest(records, job.avro.registry, layout.MAIN_TOPICS)
     unreadable = decoding.unreadable_values(records, job.avro, layout.MAIN_TOPICS)
-    with meanwhile(spark, lambda: job.lake.quarantine.replace(unreadable)):
+    with meanwhile(spark, partial(job.lake.quarantine.replace, unreadable)):
         stored = job.topics.store(upgraded, _WHOLE_LOG)
     return stored.selectExpr(*POSITION, "old_schema_id", "new_schema_id", "hex(msg_value) AS value_hex")
 
@@ -58,8 +60,9 @@ def avro_to_json_bridge(spark: SparkSession, data_dir: str, out_dir: str | None
     job, topic = Job(spark, data_dir, out_dir), layout.INVESTMENT_TOPIC
     records = job.archived_log("avro_log").stream([topic])
     bridge_to_json(records, job.avro.registry, topic, job.topics, job.lake.quarantine, job.progress("bridge"))
+    bridged = job.topics.records() if job.topics.exists() else no_rows(spark, RECORD_SCHEMA)
     texts = "string(msg_key) AS key_json", "string(msg_value) AS value_json"
-    return job.topics.records().selectExpr("partition_no", "log_offset", *texts)
+    return bridged.selectExpr("partition_no", "log_offset", *texts)
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

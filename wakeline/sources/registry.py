@@ -36,22 +36,20 @@ class Registry:
 
     def __init__(self, load: Callable[[], DataFrame]):
         self._load = load
-        self._entries: list[Registered] = []
+        self.entries: tuple[Registered, ...] = ()
         self.refresh()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> "Registry":
         return cls(lambda: spark.read.schema(ENTRY_SCHEMA).parquet(path))
 
-    def refresh(self) -> bool:
-        """Read the entries again and say whether they changed."""
+    def refresh(self) -> None:
         rows = collect_metadata(parse_entries(self._load()), "registered schemas")
-        earlier, self._entries = self._entries, sorted({Registered(*row) for row in rows}, reverse=True)
-        return earlier != self._entries
+        self.entries = tuple(sorted({Registered(*row) for row in rows}, reverse=True))
 
     def versions(self, subject: str) -> list[Registered]:
         """The versions of a subject, newest first."""
-        return [entry for entry in self._entries if entry.subject == subject]
+        return [entry for entry in self.entries if entry.subject == subject]
 
     def newest(self, subject: str) -> Registered:
         if not (versions := self.versions(subject)):
@@ -60,7 +58,7 @@ class Registry:
 
     def topics(self) -> list[str]:
         """The topics that have a value schema."""
-        subjects = {entry.subject for entry in self._entries if entry.subject.endswith("-value")}
+        subjects = {entry.subject for entry in self.entries if entry.subject.endswith("-value")}
         return sorted(subject.removesuffix("-value") for subject in subjects)
 
 
@@ -79,9 +77,9 @@ class WritableRegistry(Registry):
         if versions and (problems := reading_problems(parse_schema(text), versions[0].schema)):
             raise SchemaError(f"the new schema of {subject} cannot read the last one: " + "; ".join(problems))
         version = versions[0].version + 1 if versions else 1
-        entry = Registered(subject, version, max((known.id for known in self._entries), default=0) + 1, text)
+        entry = Registered(subject, version, max((known.id for known in self.entries), default=0) + 1, text)
         answer = json.dumps({"subject": subject, "version": version, "id": entry.id, "schema": text})
         query = "SELECT ? AS subject, ? AS schema_version, ? AS entry_json"
         self._table.append(self._table.spark.sql(query, [subject, version, answer]))
-        self._entries = sorted([entry, *self._entries], reverse=True)
+        self.entries = tuple(sorted([entry, *self.entries], reverse=True))
         return entry

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.files import Files
-from wakeline.functions.columns import no_rows
 from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.sources.lake import BatchId
@@ -53,16 +52,15 @@ class TopicLog:
         self._scanned: set[str] = set()
         self._ends: dict[tuple[str, int], int] = {}
 
-    def records(self, headers: str = "") -> DataFrame:
-        """All records; ``headers`` declares further columns that they were published with."""
-        schema = ", ".join(filter(None, [RECORD_SCHEMA, headers]))
-        if not self._files.exists(self.path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(f"{schema}, write_id string").parquet(self.path).drop("write_id")
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
+    def records(self) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path).select(*RECORD_COLUMNS)
 
     def stream(self, topics: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
         """The records of some topics as a stream, from the earliest on."""
-        if not self._files.exists(self.path):
+        if not self.exists():
             self._files.make_folder(self.path)
         records = stream_parquet(self.spark, self.path, f"{RECORD_SCHEMA}, write_id string", batch_bytes)
         return subscribe(records, topics).select(*RECORD_COLUMNS)
@@ -70,8 +68,8 @@ class TopicLog:
     def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> DataFrame:
         """Append ``topic``, ``msg_key`` and ``msg_value`` in the given order, and report where each landed.
 
-        Equal keys share a partition, and each partition's offsets go on without a gap. Any other
-        column is stored as a header. Where order does not matter, leaving it out saves a shuffle.
+        Equal keys share a partition, and each partition's offsets go on without a gap. Other
+        columns are stored alongside. Where order does not matter, leaving it out saves a shuffle.
         """
         spread = F.xxhash64(F.coalesce("msg_key", "msg_value"))
         placed = messages.withColumns(

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 
-from wakeline.operators.decoding import Decoded, change_fields, decode, lake_rows
+from wakeline.operators.decoding import Decoded, change_fields, decoder, lake_rows
 from wakeline.operators.formats import Format
 from wakeline.operators.lake_upkeep import DAY_COLUMN, with_day
 from wakeline.operators.transcoding import to_bare_json
@@ -21,32 +21,39 @@ class UnreadableRecord(ValueError):
     """A strict stream met a value that it cannot decode."""
 
 
-@contextmanager
-def decoded_batch(
-    records: DataFrame,
-    batch: BatchId,
-    wire_format: Format,
-    topics: Sequence[str],
-    fields: Sequence[str] | None,
-    quarantine: LakeTable | None,
-) -> Iterator[Decoded]:
-    """Decode a micro-batch once for all the writes in the block, and set its unreadable records aside.
+class BatchDecoder:
+    """Decodes each micro-batch once for all of its writes, and sets its unreadable records aside.
 
     Without a ``quarantine``, such a record stops the stream before anything is written. An unknown
     schema id may have been registered since the stream started, so the registry is asked again first.
     """
-    while True:
-        decoded = decode(records, wire_format, topics, fields).without_decoded_bytes()
-        with cached(decoded.rows):
-            unreadable = decoded.unreadable()
-            reasons = {row.reason for row in unreadable.select("reason").distinct().collect()}
-            if "unknown_schema" in reasons and wire_format.refresh():
-                continue
-            if reasons and quarantine is None:
-                raise UnreadableRecord(str(unreadable.select(*POSITION, "reason").first().asDict()))
-            with meanwhile(records.sparkSession, lambda: reasons and quarantine.append(unreadable, batch)):
-                yield decoded
-            return
+
+    def __init__(
+        self, wire_format: Format, topics: Sequence[str], fields: Sequence[str] | None, quarantine: LakeTable | None
+    ):
+        self._format, self._quarantine = wire_format, quarantine
+        self._decoder_for = lru_cache(maxsize=1)(lambda _schemas: decoder(wire_format, topics, fields))
+
+    @classmethod
+    def of_new_rows(cls, wire_format: Format, topics: Sequence[str], quarantine: LakeTable | None) -> "BatchDecoder":
+        """For changes with only their ``after`` image."""
+        return cls(wire_format, topics, change_fields(wire_format, topics, ["after"]), quarantine)
+
+    @contextmanager
+    def open(self, records: DataFrame, batch: BatchId) -> Iterator[Decoded]:
+        while True:
+            schemas = self._format.known_schemas()
+            decoded = self._decoder_for(schemas)(records).without_decoded_bytes()
+            with cached(decoded.rows):
+                unreadable = decoded.unreadable()
+                reasons = {row.reason for row in unreadable.select("reason").distinct().collect()}
+                if "unknown_schema" in reasons and self._format.known_schemas(refresh=True) != schemas:
+                    continue
+                if reasons and self._quarantine is None:
+                    raise UnreadableRecord(str(unreadable.select(*POSITION, "reason").first().asDict()))
+                with meanwhile(records.sparkSession, lambda: reasons and self._quarantine.append(unreadable, batch)):
+                    yield decoded
+                return
 
 
 def table_of(topic: str) -> str:
@@ -70,7 +77,7 @@ def route_topics(
     """
     if len({table_of(topic) for topic in topics}) < len(topics):
         raise ValueError(f"two of the topics {list(topics)} would share a lake table")
-    fields, quarantine = change_fields(wire_format, topics, ["after"]), None if strict else lake.quarantine
+    batches = BatchDecoder.of_new_rows(wire_format, topics, None if strict else lake.quarantine)
 
     def append(decoded: Decoded, topic: str, batch: BatchId) -> None:
         rows = lake_rows(decoded.changes(topic, ["after"]))
@@ -79,7 +86,7 @@ def route_topics(
             table.append(with_day(rows) if by_day else rows, batch)
 
     def route(batch_records: DataFrame, batch: BatchId) -> None:
-        with decoded_batch(batch_records, batch, wire_format, topics, fields, quarantine) as decoded:
+        with batches.open(batch_records, batch) as decoded:
             run_together(lake.spark, (partial(append, decoded, topic, batch) for topic in topics))
 
     progress.run(records, route)
@@ -95,9 +102,10 @@ def consume_topic(
     progress: Progress,
 ) -> None:
     """Append what ``shape`` makes of a topic's decoded messages and tombstones to ``table``, each once."""
+    batches = BatchDecoder(wire_format, [topic], None, quarantine)
 
     def consume(batch_records: DataFrame, batch: BatchId) -> None:
-        with decoded_batch(batch_records, batch, wire_format, [topic], None, quarantine) as decoded:
+        with batches.open(batch_records, batch) as decoded:
             table.append(shape(decoded.messages(topic)), batch)
 
     progress.run(records, consume)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.columns import conform, no_rows
-from wakeline.operators.decoding import Decoded, change_fields
+from wakeline.operators.decoding import Decoded
 from wakeline.operators.formats import Format
 from wakeline.operators.keys import SERIAL_ID
 from wakeline.operators.skew import join_salted, join_small
 from wakeline.sources.keyed import KeyedTable, latest_changes_table
 from wakeline.sources.lake import BatchId, Lake
-from wakeline.streaming.ingest import decoded_batch, table_of
+from wakeline.streaming.ingest import BatchDecoder, table_of
 from wakeline.streaming.progress import Progress
 from wakeline.workspace import cached, materialize, run_together
 
@@ -29,17 +29,15 @@ class Mirror:
     """A current copy of the source table behind a change topic."""
 
     def __init__(self, lake: Lake, wire_format: Format, topic: str):
-        self._lake, self._format, self.topic = lake, wire_format, topic
+        self.topic, self._batches = topic, BatchDecoder.of_new_rows(wire_format, [topic], lake.quarantine)
         self.latest = latest_changes_table(lake.table(f"{table_of(topic)}_mirror"))
 
     def apply(self, decoded: Decoded, batch: BatchId) -> None:
         self.latest.append(decoded.changes(self.topic, ["after"]), batch)
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
-        fields = change_fields(self._format, [self.topic], ["after"])
-
         def upsert(rows: DataFrame, batch: BatchId) -> None:
-            with decoded_batch(rows, batch, self._format, [self.topic], fields, self._lake.quarantine) as decoded:
+            with self._batches.open(rows, batch) as decoded:
                 self.apply(decoded, batch)
 
         progress.run(records, upsert)
@@ -49,7 +47,8 @@ class Mirror:
 
     def read_as(self, schema: StructType | str) -> DataFrame:
         """The live rows with exactly the given columns; there are none before the first batch."""
-        return conform(self.read(), schema) if self.latest.table.exists() else no_rows(self._lake.spark, schema)
+        table = self.latest.table
+        return conform(self.read(), schema) if table.exists() else no_rows(table.spark, schema)
 
 
 class GroupTotals:
@@ -106,7 +105,7 @@ class OrderView:
     _DETAILS = {"customer": ("full_name", "city"), "product": ("title", "price_cents")}
 
     def __init__(self, lake: Lake, wire_format: Format, orders: str, customers: str, products: str):
-        self._lake, self._format = lake, wire_format
+        self._batches = BatchDecoder.of_new_rows(wire_format, [orders, customers, products], lake.quarantine)
         self._orders = Mirror(lake, wire_format, orders)
         self._sides = {"customer": Mirror(lake, wire_format, customers), "product": Mirror(lake, wire_format, products)}
         newest = {"revision": F.max("revision"), "row": F.max_by("row", "revision")}
@@ -114,12 +113,10 @@ class OrderView:
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
         mirrors = [self._orders, *self._sides.values()]
-        topics = [mirror.topic for mirror in mirrors]
-        fields = change_fields(self._format, topics, ["after"])
 
         def refresh(rows: DataFrame, batch: BatchId) -> None:
-            with decoded_batch(rows, batch, self._format, topics, fields, self._lake.quarantine) as decoded:
-                run_together(self._lake.spark, (partial(mirror.apply, decoded, batch) for mirror in mirrors))
+            with self._batches.open(rows, batch) as decoded:
+                run_together(rows.sparkSession, (partial(mirror.apply, decoded, batch) for mirror in mirrors))
                 self._view.append(self._joined(self._affected_orders(decoded)), batch)
 
         progress.run(records, refresh)
