@@ -133,6 +133,14 @@ def test_a_schema_registered_after_the_start_is_picked_up(pipeline, lake):
         publish("SELECT 3L AS id, 'thirty' AS `Age (years)`")
 
 
+def test_source_columns_named_like_the_lineage_are_kept(pipeline, lake):
+    publish, route = pipeline
+    publish("SELECT 2L AS id, 'buy' AS op, 9 AS LSN")
+    route()
+    row = lake.table("people").read().where("id = 2").select("op", "lsn", "op_", "LSN_").first()
+    assert tuple(row) == ("r", 0, "buy", 9)
+
+
 def test_an_insert_follows_its_table_into_the_lake(spark, handmade, out):
     job = Job(spark, handmade.path, out)
     flow = end_to_end.send_education_file(job)

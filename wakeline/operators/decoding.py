@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import fields_of, quoted, with_costly_column
+from wakeline.functions.columns import distinct_names, fields_of, quoted, with_costly_column
 from wakeline.functions.utc import from_epoch_millis
 from wakeline.operators.formats import Format
 from wakeline.sources.topics import RECORD_COLUMNS, subscribe
@@ -118,8 +118,12 @@ def first_copies(changes: DataFrame) -> DataFrame:
 
 
 def lake_rows(changes: DataFrame) -> DataFrame:
-    """The new image of each change that has one, flattened, behind the record's position."""
-    return changes.where("after IS NOT NULL").select(*LINEAGE_COLUMNS, "after.*")
+    """The new image of each change that has one, flattened, behind the record's position.
+
+    A column that is named like one of ``LINEAGE_COLUMNS`` gains an underscore.
+    """
+    rows = changes.where("after IS NOT NULL").select(*LINEAGE_COLUMNS, "after.*")
+    return rows.toDF(*distinct_names(rows.columns))
 
 
 def after_images_with_nulls(messages: DataFrame) -> DataFrame:

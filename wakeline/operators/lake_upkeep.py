@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import frames
-from wakeline.functions.columns import quoted
+from wakeline.functions.columns import distinct_names, quoted
 from wakeline.functions.utc import instant, utc_day
 from wakeline.operators.decoding import LINEAGE_COLUMNS, lake_rows, read_changes
 from wakeline.operators.formats import AvroFormat, Format
@@ -35,7 +35,7 @@ def append_by_schema_version(table: LakeTable, records: DataFrame, avro: AvroFor
     """Load an archived topic, once, version by version of its schema, each with only the columns it has."""
     for version in reversed(avro.registry.versions(f"{topic}-value")):
         written = records.where(frames.schema_id(F.col("msg_value")) == version.id)
-        columns = [*LINEAGE_COLUMNS, *version.schema.fields["after"].fields]
+        columns = distinct_names([*LINEAGE_COLUMNS, *version.schema.fields["after"].fields])
         rows = lake_rows(read_changes(written, avro, [topic], ["after"])).select(*map(quoted, columns))
         table.append(rows, BatchId(version.subject, version.version))
 
