@@ -80,6 +80,11 @@ def exact_sum(value: Column | str) -> Column:
     return F.coalesce(F.sum(value.cast("decimal(38,0)")), F.lit(0))
 
 
+def array_total(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), value)

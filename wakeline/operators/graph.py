@@ -4,10 +4,12 @@ Every pass is written to the shared folder, so lineage stays short and a lost ex
 one pass.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from wakeline.workspace import materialize
 
 EDGES_PER_BLOCK = 2_000_000
 
+# The code travels with each task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow ``node`` → ``target`` links, one per node within ``scope``, to a target that has no link.
@@ -46,6 +51,17 @@ def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             return union_all([*finished, walking.select(*scope, "node")]).drop("ended")
 
 
+def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a graph that fits into a task, the smallest one that the edges connect it with."""
+    leader = np.arange(n_nodes)
+    while (apart := leader[left] != leader[right]).any():
+        left, right = leader[left[apart]], leader[right[apart]]
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _block_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     """``node`` and ``leader`` for the components within each block of edges; a node may be in many blocks."""
     block_size = EDGES_PER_BLOCK
@@ -55,14 +71,8 @@ def _block_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([batch.column(side).to_numpy() for side in ("a", "b") for batch in batches])
         _, first_seen, ranks = np.unique(ends * scramble, return_index=True, return_inverse=True)
-        nodes, leader = ends[first_seen], np.arange(len(first_seen))
-        left, right = np.split(ranks, 2)
-        while (apart := leader[left] != leader[right]).any():
-            left, right = leader[left[apart]], leader[right[apart]]
-            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        return pa.record_batch({"node": nodes, "leader": nodes[leader]})
+        nodes = ends[first_seen]
+        return pa.record_batch({"node": nodes, "leader": nodes[smallest_connected(len(nodes), *np.split(ranks, 2))]})
 
     def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = []

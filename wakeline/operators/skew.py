@@ -4,7 +4,8 @@ Hot keys are found in a sample of bounded size. The sample only decides how work
 results are the same whatever it holds.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,22 @@ class HotKeys:
     There are at most about ``MAX_SLICES`` hashes and as many cuts, whatever the size of the data.
     """
 
-    hashes: list[int]
+    cuts_by_hash: dict[int, int]
     cuts: Column
-    n_cuts: int
+
+    @property
+    def n_cuts(self) -> int:
+        return sum(self.cuts_by_hash.values())
 
     def holds(self, keys: Sequence[str]) -> Column:
-        return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return _hash_in(keys, self.cuts_by_hash)
+
+    def n_salts(self, keys: Sequence[str]) -> Column:
+        """How many tasks a key needs: its own slices, rounded up to a power of two so that few tests decide."""
+        hashes_by_salts = defaultdict(list)
+        for value, n_cuts in self.cuts_by_hash.items():
+            hashes_by_salts[2 ** n_cuts.bit_length()].append(value)
+        return F.coalesce(*(F.when(_hash_in(keys, hashes), n) for n, hashes in hashes_by_salts.items()), F.lit(1))
 
     def slice_of(self, order: Column) -> Column:
         """How many cuts lie at or before ``order``, by binary search.
@@ -55,6 +66,10 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Column) -> HotKeys | None:
     """Sample ``rows`` for hot values of ``keys`` and for cuts of the struct ``order`` that split them evenly."""
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
@@ -67,7 +82,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Column) -> HotKey
         return None
     all_cuts, cut_type = f"[{','.join(key.cuts for key in found)}]", narrow.schema["order"].dataType
     constant = F.sort_array(F.flatten(F.from_json(F.lit(all_cuts), ArrayType(ArrayType(cut_type)))))
-    return HotKeys([key.hash for key in found], constant, sum(key.n_cuts for key in found))
+    return HotKeys({key.hash: key.n_cuts for key in found}, constant)
 
 
 def join_salted(
@@ -78,7 +93,7 @@ def join_salted(
     how: str = "left",
     sampled: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table with one row per key, spreading each hot key over many tasks.
+    """Join ``facts`` to a table with few rows per key, spreading each hot key over many tasks.
 
     ``spread_by`` names columns that vary among the facts of one key, or is None if facts may be
     identical. Hot keys are looked for in ``facts``, or in ``sampled`` if that has the same keys and is
@@ -90,7 +105,7 @@ def join_salted(
     if spread_by is None:
         # A salt that a retried task might draw differently would lose rows, so this one is stored.
         facts, spread_by = materialize(facts.withColumn("_copy", F.monotonically_increasing_id())), ["_copy"]
-    n_salts = F.when(hot.holds(keys), hot.n_cuts + 1).otherwise(1)
+    n_salts = hot.n_salts(keys)
     same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
     repeated = lookup.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -102,6 +117,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A side of a join without hot keys, marked for broadcast if it is measured to be small."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_small(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None, how: str = "inner"
 ) -> DataFrame:

@@ -95,6 +95,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             discard(spark, folder)
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch folders that it needed on the way."""
+    caller = copy_context()
+    with scratch_scope(spark):
+        return caller.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Their lineage stays, so lost blocks are recomputed."""
