@@ -47,13 +47,20 @@ def handmade(tmp_path_factory):
     return Dataset(odd_tables.write(tmp_path_factory.mktemp("handmade")))
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
     if request.param == "handmade":
         return request.getfixturevalue("handmade")
     if request.param == "empty":
         return Dataset(odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True))
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture

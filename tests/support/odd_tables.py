@@ -129,6 +129,13 @@ _SUBJECTS = {
     f"{layout.SIGNUP_TOPIC}-value": {258: _record("User", _USER)},
     "unused-value": {9: _record("Unused", {"id": "long"})},
 } | {f"{topic}-key": {20 + place: _record("Key", {"id": "long"})} for place, topic in enumerate(layout.MAIN_TOPICS)}
+_FEE = {"type": "bytes", "logicalType": "decimal", "precision": 12, "scale": 2}
+# By schema id: subject, version, day of registration in February, and schema.
+_LATE_SCHEMAS = {
+    31: (f"{layout.EDUCATION_TOPIC}-value", 3, 3, _envelope_schema("educational_data", exam_board="string")),
+    32: (f"{layout.EDUCATION_TOPIC}-value", 4, 12, _envelope_schema("educational_data", credits="long")),
+    33: (f"{layout.INVESTMENT_TOPIC}-value", 3, 5, _envelope_schema("investment_data", annual_fee=_FEE)),
+}
 
 
 def _registry() -> list[dict]:
@@ -202,12 +209,46 @@ def _avro_log(draw: random.Random) -> list[dict]:
     return _with_positions(draw, messages)
 
 
+def _late_log(draw: random.Random) -> list[dict]:
+    """Frames of early and late versions, many of them published before their schema and some damaged."""
+    messages = []
+    for table, topic in (("educational_data", layout.EDUCATION_TOPIC), ("investment_data", layout.INVESTMENT_TOPIC)):
+        late = [(key, schema) for key, (subject, _, _, schema) in _LATE_SCHEMAS.items() if subject == f"{topic}-value"]
+        for _, envelope, time in _envelopes(draw, layout.TABLES[table], 120, minutes=120):
+            added = {"exam_board": "board", "credits": 5, "annual_fee": draw.choice([None, b"\0", b"\xd6", b"\0\x80"])}
+            message = envelope | {"after": envelope["after"] and envelope["after"] | added}
+            schema_id, schema = draw.choice([*_SUBJECTS[f"{topic}-value"].items(), *late, *late])
+            whole = plain_avro.frame(draw.choice([schema_id] * 15 + [31, 33, 99]), plain_avro.resolve(schema), message)
+            value = draw.choice([whole] * 15 + [None, whole[:3], whole[:-1], b"\1" + whole[1:]])
+            messages.append((topic, b"key", value, time + timedelta(days=21)))
+    return _with_positions(draw, messages)
+
+
+def _resnapshot(draw: random.Random, table: list[dict]) -> list[dict]:
+    ranges = [(-9, 5), (6, 7), (8, 20), (25, 40), (100, 140), (141, 199), (200, 200), (1000, 2010), (2**62, 2**62)]
+    rows = table + [_row(draw, layout.TABLES["investment_data"], id=row_id) for row_id in (-9, 35, 180, 1004, 2001)]
+    entries = []
+    for read_id, (first, last) in enumerate(ranges):
+        found = [row for row in rows if first <= row["id"] <= last and row["id"] != 200 and draw.random() < 0.8]
+        read = {"read_id": read_id, "first_id": first, "last_id": last, "finished": first != 141}
+        read["read_lsn"] = 2**53 + draw.choice([0, 1200, 2100, 9000])
+        entries += [read | draw.choice([row, row, row | {"age": 99}]) for row in found or [{"age": 1}]]
+    return [entry | {"entry_id": place} for place, entry in enumerate(entries)]
+
+
+_SURVEY_FIELDS = [
+    {"field": name, "type": {"bigint": "int64", "timestamp_ntz": "int64", "boolean": "boolean"}.get(kind, "string")}
+    for name, kind in columns_of(f"id bigint, {layout.SURVEY_COLUMNS}").items()
+]
+
+
 def _json_bytes(topic: str, message, ascii_only: bool = False) -> bytes:
     def on_the_wire(value):
         is_time = isinstance(value, datetime)
         return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1) if is_time else f"{value:f}"
 
-    wrapped = {"schema": {"fields": []}, "payload": message} if topic == layout.SURVEY_TOPIC else message
+    schema = {"fields": [{"field": "after", "fields": _SURVEY_FIELDS}] * (not ascii_only)}
+    wrapped = {"schema": schema, "payload": message} if topic == layout.SURVEY_TOPIC else message
     return json.dumps(wrapped, default=on_the_wire, ensure_ascii=ascii_only).encode()
 
 
@@ -232,6 +273,7 @@ def _json_log(draw: random.Random) -> list[dict]:
         whole = _json_bytes(topic, good)
         values = [_json_bytes(topic, variant) for variant in variants] + [json.dumps({"payload": {}}).encode()]
         values += [b"", b" ", b"NaN", whole[:-1], whole + b"x"]
+        values += [whole + b',{"wakeline_end_of_message":true}]} junk', b'1],"items":[' + whole]
         values += [whole + b"," + whole, whole + b"]}", b" " + whole + b"\n"]
         values += [b"\xef\xbb\xbf" + whole, whole.replace(b"made up", b"\xff"), whole.replace(b'"op"', b"'op'")]
         messages += [(topic, b"{}", value, JANUARY) for value in values]
@@ -355,8 +397,19 @@ def write(folder: Path, empty: bool = False) -> Path:
     }
     for table, columns in _SHOP_TABLES.items():
         tables[table] = [_row(draw, columns, **{columns.split()[0]: key}) for key in (2**63 - 1, 2**62, *range(-2, 60))]
+    tables["late_schema_log"] = _late_log(draw)
+    tables["investment_resnapshot"] = _resnapshot(draw, tables["investment_data"])
+    tables["dated_csv_records"] = [
+        {"record_id": key, "file_id": 1, "raw_text": text, "file_path": "exports/a.csv", "header_line": "a_dt,b_dt"}
+        for key, text in enumerate(["NA,2024-01-05 23:00-03:30", "13/01/2024,2024-01-06 10:00-03:30", "1/2/2024", ""])
+    ]
     tables = dict.fromkeys(tables, []) if empty else tables
     tables["registry_entries"] = _registry()
+    tables["late_registry_entries"] = [
+        {"subject": subject, "schema_version": version, "registered_ts": FEBRUARY.replace(day=day)}
+        | {"entry_json": json.dumps({"id": key, "schema": json.dumps(schema)})}
+        for key, (subject, version, day, schema) in _LATE_SCHEMAS.items()
+    ]
     tables["csv_files"] = [
         {"file_id": key, "file_path": path, "header_line": header}
         for key, (path, (header, _)) in enumerate(tree.items())

@@ -9,13 +9,14 @@ import zlib
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same, rows_of
 from tests.support.odd_tables import zipped
 from wakeline.functions.csv_text import MISSING_TOKENS
 from wakeline.operators.csv_load import load_archives
 from wakeline.plans import loading, raw_files
-from wakeline.sources.archives import read_archive_folder
+from wakeline.sources.archives import list_members, read_archive_folder
 
 
 def _members(archive):
@@ -105,7 +106,7 @@ def downloads(tmp_path):
     # The escaping path and the cut-off download are made up for the test.
     members = {"x/Visits.csv": "who,n\nAda,1\n", "../evil.csv": "a\n1", "more.csv": "a\n1"}
     (folder / "a+1.zip").write_bytes(zipped(members))
-    (folder / "b.zip").write_bytes(zipped({"y/visits.csv": 'n,who,note\r\n2,Bo,"a\r\nb"\r\n3,"stray\r\n4,Cy\r\n'}))
+    (folder / "_b.zip").write_bytes(zipped({"y/visits.csv": 'n,who,note\r\n2,Bo,"a\r\nb"\r\n3,"stray\r\n4,Cy\r\n'}))
     (folder / "cut.zip").write_bytes(zipped({"lost.csv": "a\n1"})[:20])
     (folder / "older" / "c.zip").write_bytes(zipped({"old.csv": "a\n1"}))
     return folder
@@ -117,9 +118,9 @@ def test_loading_a_folder_of_archives(spark, downloads, namespace, lake):
     tables = load_archives(archives, namespace, lake, prefix="raw_", allowed=["Visits.csv", "y/visits.csv"])
     assert list(tables) == ["raw_visits"]
     assert [tuple(row) for row in tables["raw_visits"].select("id", "n", "who", "note").sort("id").collect()] == [
-        (1, 1, "Ada", None),
-        (2, 2, "Bo", "a\r\nb"),
-        (3, 4, "Cy", None),
+        (1, 2, "Bo", "a\r\nb"),
+        (2, 4, "Cy", None),
+        (3, 1, "Ada", None),
     ]
     assert {(row.archive_id, row.member_path, row.status) for row in lake.table("_refused").read().collect()} == {
         ("a+1.zip", "../evil.csv", "unsafe"),
@@ -128,10 +129,34 @@ def test_loading_a_folder_of_archives(spark, downloads, namespace, lake):
     }
     (rejected,) = rows_of(lake.quarantine.read())
     assert (rejected["reason"], rejected["raw_text"]) == ("misquoted", '3,"stray')
-    assert rejected["record_id"] == {"archive_id": "b.zip", "member_no": 1, "record_no": 2}
+    assert rejected["record_id"] == {"archive_id": "_b.zip", "member_no": 1, "record_no": 2}
     assert sorted(downloads.rglob("*")) == before
 
 
 def test_archives_without_a_loadable_member_are_an_error(spark, downloads, namespace, lake):
     with pytest.raises(FileNotFoundError, match="no CSV member"):
         load_archives(read_archive_folder(spark, str(downloads)), namespace, lake, allowed=["absent.csv"])
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_the_members_of_one_archive_are_spread_over_the_tasks(spark, method):
+    content = zipped({f"{number}.csv": f"a\n{number}" for number in range(200)}, method)
+    members = list_members(spark.sql("SELECT 1 AS archive_id, :content AS zip_bytes", {"content": content}))
+    assert {row.sha256 for row in members.collect()} == {hashlib.sha256(b"a\n%d" % n).hexdigest() for n in range(200)}
+    assert len(members.inputFiles()) >= 8
+
+
+def test_a_member_behind_four_gigabytes_is_read_in_place(spark, tmp_path, namespace, lake):
+    # The start of this file is a hole that takes no space.
+    with open(tmp_path / "huge.zip", "wb") as file:
+        file.seek(2**32)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("last.csv", "a\n7")
+    tables = load_archives(read_archive_folder(spark, str(tmp_path)), namespace, lake, prefix="")
+    assert_same(tables["last"], [{"a": 7, "id": 1}])
+
+
+def test_an_archive_that_cannot_be_fetched_is_an_error_and_not_damage(spark, tmp_path):
+    absent = spark.sql("SELECT 1 AS archive_id, :path AS location", {"path": f"file:{tmp_path}/absent.zip"})
+    with pytest.raises(PySparkException, match="StorageError"):
+        list_members(absent)

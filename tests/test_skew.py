@@ -78,6 +78,13 @@ def test_salted_join_equals_a_plain_one(spark, skewed, large_cluster, how, sprea
     assert _largest_task_share(result) < 0.15
 
 
+def test_salts_grow_with_the_hot_keys_and_not_with_their_square(spark, monkeypatch):
+    monkeypatch.setattr(skew, "parallelism", lambda _: 2000)
+    hot = skew.find_hot_keys(spark.range(2_000_000).selectExpr("id % 4000 AS key"), ["key"], F.struct(F.lit(0)))
+    n_copies = spark.range(4000).toDF("key").agg(F.sum(hot.n_salts(["key"]))).first()[0]
+    assert 4000 < n_copies <= 4 * 4000
+
+
 def test_salted_join_matches_keys_of_different_widths(spark):
     facts = spark.range(1000).selectExpr("id", "id % 2 AS key")
     assert skew.join_salted(facts, spark.sql("SELECT 1 AS key"), ["key"], ["id"], "inner").count() == 500

@@ -1,7 +1,40 @@
 """The few file system calls that DataFrame readers and writers lack, for any Hadoop-style path."""
 
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import quote
+
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The code travels with each task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The schemes of stores that have no atomic rename, but show a new object only once it is complete.
+OBJECT_STORES = {"s3", "s3a", "gs", "oss", "cos"}
+
+
+class StoredFile(NamedTuple):
+    location: str
+    size: int
+    modified_ms: int
+
+
+def literal_path(path: str) -> str:
+    """A path that won't be expanded as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def open_in_task(location: str) -> NativeFile:
+    """A file from ``Files.find``, for random access. Python workers lack Hadoop, so this uses Arrow's file systems."""
+    system, path = FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe="/:@"))
+    return system.open_input_file(path)
+
 
 class Files:
     """The file system that holds ``anchor``: local disk, HDFS or an object store."""
@@ -20,6 +53,19 @@ class Files:
         """The path from the file system's root, without scheme and host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def location(self, path: str) -> str:
+        """The path with its scheme and host."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def find(self, path: str, suffix: str = "", deep: bool = True) -> Iterator[StoredFile]:
+        """The files at or below a path that end in ``suffix``, including those that Spark treats as hidden."""
+        for entry in self._system.listStatus(self._path(path)):
+            location = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from self.find(location, suffix) if deep else ()
+            elif location.endswith(suffix):
+                yield StoredFile(location, entry.getLen(), entry.getModificationTime())
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -42,12 +88,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+        """Create a small file that appears whole or not at all; an existing one is an error."""
+        is_direct = self._system.getUri().getScheme() in OBJECT_STORES
+        draft = path if is_direct else f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not is_direct:
+            self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -3,9 +3,14 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+
+# The column property that keeps a source's name for a column that had to be renamed.
+HEADER_PROPERTY = "header"
 
 
 def quoted(name: str) -> str:
@@ -23,6 +28,14 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
+def renamed(value: Column, name: str, original: str) -> Column:
+    return value.alias(name, metadata={} if name == original else {HEADER_PROPERTY: original})
+
+
+def original_name(field: StructField) -> str:
+    return field.metadata.get(HEADER_PROPERTY, field.name)
+
+
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -49,6 +62,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(as_schema(schema)).alias("row")).select("row.*").limit(0)
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows of metadata as a DataFrame that needs no Python workers."""
+    schema = as_schema(schema)
+    values = pa.array(map(tuple, rows), pa.struct(to_arrow_schema(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values), schema) if len(values) else no_rows(spark, schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -20,8 +20,10 @@ _OPENED = r'"(?:[^"]++|"")*+'
 _QUOTED = _OPENED + '"'
 _FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+)'
 
-# A line that ends inside a quoted field, so that its record goes on in the next line.
-UNFINISHED_LINE = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}'
+# A record whose quoted fields close before a comma or the end, and whose line breaks lie inside them.
+WELL_QUOTED = rf"{_FIELD}(?:,{_FIELD})*+"
+# The start of such a record that breaks off inside a quoted field.
+UNFINISHED = rf"(?:{_FIELD},)*+{_OPENED}"
 
 
 def is_blank(record: Column) -> Column:
@@ -29,9 +31,8 @@ def is_blank(record: Column) -> Column:
 
 
 def is_well_quoted(record: Column) -> Column:
-    """Whether quoted fields close before a comma or the end, and line breaks lie inside them."""
     plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    return plain | matches_whole(record, rf"{_FIELD}(?:,{_FIELD})*+")
+    return plain | matches_whole(record, WELL_QUOTED)
 
 
 def split_fields(record: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Dates in the layouts that people write, each optionally followed by a time of day."""
+"""Dates in the layouts that people write. One with a day may be followed by a time, and that by a zone."""
 
 import re
 from collections.abc import Sequence
@@ -12,36 +12,40 @@ from wakeline.functions.forms import matches_whole
 # The layouts in order of preference: a month comes before its day unless the values rule that out.
 DATE_LAYOUTS = (
     "YYYY-MM-DD", "YYYY/MM/DD", "YYYY.MM.DD",
-    "MM/DD/YYYY", "DD/MM/YYYY", "MM-DD-YYYY", "DD-MM-YYYY", "MM.DD.YYYY", "DD.MM.YYYY",
-    "Month DD, YYYY", "DD Month YYYY", "DD-Month-YYYY",
+    "MM/DD/YYYY", "DD/MM/YYYY", "MM-DD-YYYY", "DD-MM-YYYY", "MM.DD.YYYY", "DD.MM.YYYY", "MM/DD/YY", "DD/MM/YY",
+    "Mon DD YYYY", "Mon DD, YYYY", "DD Mon YYYY", "DD-Mon-YYYY", "YYYY-MM",
 )
 
+# A year of two digits is one of the hundred from this one on.
+FIRST_SHORT_YEAR = 1977
+
 # A month's name may also be cut to its first three letters, and may be in any case.
 MONTHS = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
 
-_PARTS = {"YYYY": r"(?!0000)\d{4}", "MM": r"\d\d?", "DD": r"\d\d?", "Month": "[A-Za-z]{3,9}"}
+_PARTS = {"YYYY": r"(?!0000)\d{4}", "YY": r"\d\d", "MM": r"\d\d?", "DD": r"\d\d?", "Mon": "[A-Za-z]{3,9}"}
 _PART_NAME = re.compile(f"({'|'.join(_PARTS)})")
-_TIME = r"(?:[ T](\d\d?):([0-5]\d)(?::([0-5]\d(?:\.\d{1,6})?))?(?: ?([AaPp])[Mm])?)?"
-
-
-def _pattern(layout: str) -> str:
-    pieces = _PART_NAME.split(layout)
-    return "".join(f"({_PARTS[piece]})" if piece in _PARTS else re.escape(piece) for piece in pieces) + _TIME
+_ZONE = r"Z|([+-])(0\d|1[0-7]|18(?=:?00)):?([0-5]\d)"
+_TIME = rf"(?:[ T](\d\d?):([0-5]\d)(?::([0-5]\d(?:\.\d{{1,6}})?))?(?: ?([AaPp])[Mm])?(?:{_ZONE})?)?"
 
 
 def _in_standard_order(text: Column, layout: str) -> Column:
-    """Year, month, day, hour, minute, second and half of the day, between spaces; null if ``text`` doesn't fit."""
-    pattern = _pattern(layout)
-    groups = {name: f"${number}" for number, name in enumerate(_PART_NAME.findall(layout), 1)}
-    reordered = f"{groups['YYYY']} {groups.get('MM') or groups['Month']} {groups['DD']} 0$4 0$5 0$6 $7"
+    """Year, month, day, hour, minute, second, half of the day and the zone's hours and minutes, between spaces.
+
+    It is null if ``text`` doesn't fit the layout.
+    """
+    pieces = (f"({_PARTS[piece]})" if piece in _PARTS else re.escape(piece) for piece in _PART_NAME.split(layout))
+    groups = {name[0]: f"${number}" for number, name in enumerate(_PART_NAME.findall(layout), 1)}
+    pattern = "".join(pieces) + (_TIME if "D" in groups else "")
+    day_and_time = f"{groups['D']} 0$4 0$5 0$6 $7 $8\\0$9 $8\\0$10" if "D" in groups else "1 0 0 0  0 0"
+    reordered = f"{groups['Y']} {groups['M']} {day_and_time}"
     return F.when(matches_whole(text, pattern), F.regexp_replace(text, rf"\A{pattern}\z", reordered))
 
 
 def date_readings(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """For each layout, the time without zone that ``text`` spells in it; null if it doesn't or is impossible."""
+    """For each layout, the time that ``text`` spells in it, in UTC if it names a zone; null if it spells none."""
     candidates = F.array(*(_in_standard_order(text, layout) for layout in layouts))
     return F.transform(candidates, lambda fit: F.when(fit.isNotNull(), let(F.split(F.lower(fit), " "), _timestamp_of)))
 
@@ -51,12 +55,14 @@ def parse_date(text: Column, layout: str) -> Column:
 
 
 def _timestamp_of(parts: Column) -> Column:
-    year, month, day, hour, minute, second, half_of_day = (parts[place] for place in range(7))
+    year, month, day, hour, minute, second, half_of_day, *zone = (parts[place] for place in range(9))
+    short_year = F.pmod(year.cast("int") - FIRST_SHORT_YEAR, 100) + FIRST_SHORT_YEAR
+    year = F.when(F.length(year) == 2, short_year).otherwise(year.cast("int"))
     full_names, short_names = F.lit(",".join(MONTHS)), F.lit(",".join(name[:3] for name in MONTHS))
     month = F.coalesce(
         month.try_cast("int"), F.greatest(F.find_in_set(month, full_names), F.find_in_set(month, short_names))
     )
     hour = hour.cast("int")
     hour = F.when(half_of_day == "", hour).when(hour.between(1, 12), hour % 12 + (half_of_day == "p").cast("int") * 12)
-    numbers = (year.cast("int"), month, day.cast("int"), hour, minute.cast("int"), second.cast("decimal(8,6)"))
-    return F.try_make_timestamp_ntz(*numbers)
+    numbers = (year, month, day.cast("int"), hour, minute.cast("int"), second.cast("decimal(8,6)"))
+    return F.try_make_timestamp_ntz(*numbers) - F.make_dt_interval(F.lit(0), *(part.cast("int") for part in zone))

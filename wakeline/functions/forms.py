@@ -37,7 +37,3 @@ def parse_decimal(text: Column, target: DecimalType) -> Column:
     finest = DecimalType(38, 38 - target.precision + target.scale)
     too_fine = text.rlike(rf"\.\d{{{target.scale}}}0*+[1-9]\d*+\z") | (value != text.try_cast(finest))
     return F.when(matches_whole(text, FORMS["double"]) & ~too_fine, value)
-
-
-def is_date_name(name: Column) -> Column:
-    return name.rlike(rf"(?i:{'|'.join(DATE_SUFFIXES)})\z")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import with_costly_column
 from wakeline.functions.date_layouts import DATE_LAYOUTS, date_readings, parse_date
 from wakeline.functions.forms import parse_as
-from wakeline.operators.csv_tables import COLUMN_KEY, TextTables
+from wakeline.operators.csv_tables import COLUMN_KEY, TextTables, column_types
 from wakeline.workspace import materialize
 
 _MEASURES = ("n_values", "n_bad", "outcome", "earliest", "latest")
@@ -50,8 +50,7 @@ def coerce_iso_dates(tables: TextTables) -> tuple[dict[str, DataFrame], DataFram
     columns, values = tables.date_columns()
     read = with_costly_column(values, "readings", F.array(parse_as(F.col("value"), "timestamp_ntz")))
     report = _decide(columns, _tally(read, 1).withColumn("tally", F.col("tallies")[0]))
-    converted = report.where("outcome = 'converted'").withColumn("column_type", F.lit("timestamp_ntz"))
-    return tables.typed(converted), report
+    return tables.typed(column_types(report.where("outcome = 'converted'"), F.lit("timestamp_ntz"))), report
 
 
 def guess_and_coerce_dates(tables: TextTables) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -69,5 +68,4 @@ def guess_and_coerce_dates(tables: TextTables) -> tuple[dict[str, DataFrame], Da
     chosen = tallied.withColumn("tally", F.array_min(ranked).tally)
     named = chosen.withColumn("date_format", F.get(F.lit(list(DATE_LAYOUTS)), "tally.place"))
     report = _decide(columns, named, "date_format")
-    converted = report.where("outcome = 'converted'").withColumnRenamed("date_format", "column_type")
-    return tables.typed(converted, parse_date), report
+    return tables.typed(column_types(report.where("outcome = 'converted'"), F.col("date_format")), parse_date), report

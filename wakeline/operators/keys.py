@@ -1,17 +1,20 @@
 """Serial ids and primary keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import quoted
+from wakeline.functions.columns import quoted, union_all
 from wakeline.operators.ordering import number_any_rows
 from wakeline.operators.skew import join_small
 from wakeline.workspace import materialize
 
 SERIAL_ID = "id"
 
+# The column property that asks a database to enforce a column as its table's key.
+KEY_PROPERTY = "primary_key"
+
 
 def has_serial_id(columns: Sequence[str]) -> bool:
     return any(name.lower() == SERIAL_ID for name in columns)
@@ -32,9 +35,16 @@ def key_violations(rows: DataFrame, key: str, scope: Sequence[str] = ()) -> Data
     return counts.select(*scope, key, violation.alias("violation"), "n_rows", "n_variants").dropna(subset="violation")
 
 
-def require_primary_key(rows: DataFrame, key: str = SERIAL_ID) -> None:
-    if example := key_violations(rows.select(key), key).first():
-        raise ValueError(f"{key} is not a primary key: {example[0]} occurs in {example.n_rows} rows")
+def as_primary_key(rows: DataFrame, key: str = SERIAL_ID) -> DataFrame:
+    """Mark a column, named in any case, as the key. That is a declaration, not a check."""
+    return rows.withMetadata(next(name for name in rows.columns if name.lower() == key.lower()), {KEY_PROPERTY: True})
+
+
+def require_primary_keys(tables: Mapping[str, DataFrame], key: str = SERIAL_ID) -> None:
+    """Insist that ``key`` is unique and never null in each table, checking all in one pass."""
+    keys = [rows.select(F.lit(name).alias("table_name"), F.col(key).cast("string")) for name, rows in tables.items()]
+    if keys and (example := key_violations(union_all(keys), key, ["table_name"]).first()):
+        raise ValueError(f"{key} is not a primary key of {example[0]}: {example[1]} occurs in {example.n_rows} rows")
 
 
 def split_unusable_keys(rows: DataFrame, key: str, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wakeline.functions.columns import exact_sum, finite, quoted
+from wakeline.functions.columns import exact_sum, finite, original_name, quoted
 from wakeline.functions.utc import SECOND, floor_divide, local_to_micros
-from wakeline.operators.csv_tables import HEADER_PROPERTY
 from wakeline.operators.keys import SERIAL_ID
 from wakeline.operators.skew import join_salted, join_small
 from wakeline.sources import generators
@@ -37,7 +36,7 @@ def control_totals(table: DataFrame, key: str | None = None) -> DataFrame:
         name = quoted(field.name)
         id_sum = [F.expr(f"coalesce(sum(IF({name} IS NULL, 0, {quoted(key)})), 0) AS id_sum")] if key else []
         return F.struct(
-            F.lit(field.metadata.get(HEADER_PROPERTY, field.name)).alias("column_name"),
+            F.lit(original_name(field)).alias("column_name"),
             F.expr(f"{number} AS column_no"),
             F.lit(field.dataType.simpleString()).alias("column_type"),
             F.expr("count(*) AS n_rows"),

@@ -74,7 +74,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Column) -> HotKey
     """Sample ``rows`` for hot values of ``keys`` and for cuts of the struct ``order`` that split them evenly."""
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
     narrow = rows.select(F.expr(key_hash(keys)).alias("hash"), order.alias("order"))
-    sample = narrow.sample(min(1.0, sample_size / max(narrow.count(), 1)), seed=0)
+    if (n_rows := narrow.count()) < SAMPLES_PER_SLICE:
+        return None
+    sample = narrow.sample(min(1.0, sample_size / n_rows), seed=0)
     slice_ends = F.filter(F.sort_array(F.collect_list("order")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
     hot = sample.groupBy("hash").agg(slice_ends.alias("cuts")).where(F.size("cuts") > 0)
     found = hot.selectExpr("hash", "size(cuts) AS n_cuts", "to_json(cuts) AS cuts").collect()

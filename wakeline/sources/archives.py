@@ -1,149 +1,119 @@
-"""Zip archives, checked and unpacked inside Spark tasks.
+"""Zip archives, checked and unpacked with their members spread over all tasks.
 
-A zip cannot be split, so work is spread by archive. Members are streamed and never extracted to
-files: no member path is ever written to, and memory does not grow with a member's size.
+*Archives* have an ``archive_id``, an ``archive_path`` and either ``zip_bytes`` or a ``location``. A first pass
+reads only their directories. The members are then dealt out and unpacked once each, and an archive
+counts as damaged if any of its members turns out to be.
 """
 
 import hashlib
-import io
-import lzma
-import re
-import struct
-import sys
-import zipfile
-import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import partial
-from itertools import batched, count
+from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.functions.csv_text import UNFINISHED_LINE
-from wakeline.sources.csv_files import MAX_LINES_PER_RECORD, CsvFiles, literal_path, path_below
-from wakeline.workspace import materialize
+from wakeline.files import Files
+from wakeline.functions.columns import local_rows, union_all
+from wakeline.operators.skew import join_small
+from wakeline.sources.csv_files import CsvFiles
+from wakeline.sources.zip_members import DAMAGE, ENTRY_COLUMNS, csv_pieces, entries, fingerprint
+from wakeline.workspace import materialize, parallelism
 
-# The code travels with each task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_MANIFEST = "member_no int, member_path string, n_bytes bigint, sha256 string, status string"
-_UNPACKED = f"{_MANIFEST}, file_id string, file_path string, header_line string, first_no bigint, texts array<string>"
-_RECORDS_PER_ROW = 500
-_ROWS_PER_BATCH = 100
-_UNFINISHED = re.compile(UNFINISHED_LINE)
-
-# What the zip reader raises for cut-off, corrupt, encrypted or unsupported content.
-_DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
-    EOFError, OSError, OverflowError, RuntimeError, ValueError,
-)
+_MANIFEST = ("archive_id", "member_no", "member_path", "n_bytes", "sha256", "status")
+_UNPACKED = """
+    member_no int, member_path string, n_bytes bigint, sha256 string, status string,
+    file_id string, header_line binary, first_no bigint, texts array<binary>"""
+_ROWS_PER_BATCH = 32
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.zip`` files at the top of a folder, with their paths as ids. Each must be under 2 GB."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
-    path = path_below(spark, folder)
-    return files.select(path.alias("archive_id"), path.alias("archive_path"), F.col("content").alias("zip_bytes"))
+    """The ``*.zip`` files at the top of a folder, with their names as ids. Tasks open them in place, at any size."""
+    found = Files(spark, folder).find(folder, ".zip", deep=False)
+    archives = local_rows(spark, ([file.location] for file in found), "location string")
+    name = F.substring_index("location", "/", -1)
+    return archives.withColumns({"archive_id": name, "archive_path": name})
 
 
 def list_members(archives: DataFrame) -> DataFrame:
     """Size, fingerprint and status of every member, or one ``damaged`` row for an unreadable archive."""
-    return _for_each_archive(archives, _manifest, _MANIFEST)
+    return _unpack(archives, F.lit(True), load=False).select(*_MANIFEST)
 
 
 def unpack_csv_members(archives: DataFrame, allowed: Collection[str] | None = None) -> tuple[CsvFiles, DataFrame]:
-    """The safe, non-empty CSV members of the intact archives, and the list of all members.
+    """The safe, non-empty CSV members of the intact archives, and the list of all other members and damaged archives.
 
     Members with the same name and header count as pieces of one file, so the list of files stays
     short however many archives there are. A record's id says which archive and member it came from.
     With ``allowed``, members whose name or path is not in it get the status ``not_allowed``.
     """
-    unpack = partial(_members_and_records, allowed=None if allowed is None else frozenset(allowed))
-    rows = materialize(_for_each_archive(archives, unpack, _UNPACKED))
-    members = rows.where("status IS NOT NULL")
-    files = members.where("file_id IS NOT NULL").select("file_id", "file_path", "header_line").distinct()
+    name = F.substring_index("member_path", "/", -1)
+    is_allowed = F.lit(True) if allowed is None else name.isin(*allowed) | F.col("member_path").isin(*allowed)
+    rows = _unpack(archives, is_allowed, load=True)
+    headers = rows.where("header_line IS NOT NULL")
+    files = headers.select("file_id", name.alias("file_path"), _as_line("header_line")).distinct()
     record_id = F.struct("archive_id", "member_no", F.expr("first_no + place AS record_no")).alias("record_id")
     texts = rows.select("*", F.posexplode("texts").alias("place", "raw_text"))
-    records = texts.select("file_id", record_id, "raw_text")
-    return CsvFiles(materialize(files), records), members.select("archive_id", *StructType.fromDDL(_MANIFEST).names)
+    records = texts.select("file_id", record_id, _as_line("raw_text"))
+    return CsvFiles(materialize(files), records), rows.where("status != 'csv'").select(*_MANIFEST)
+
+
+def _as_line(name: str) -> Column:
+    return F.regexp_replace(F.make_valid_utf8(F.col(name).cast("string")), r"\r?\n\z|\r\z", "").alias(name)
+
 
+def _status(is_allowed: Column) -> Column:
+    path = F.col("member_path")
+    return (
+        F.when(path.startswith("/") | F.array_contains(F.split(path, "/"), ".."), "unsafe")
+        .when(path.endswith("/"), "folder")
+        .when(~path.endswith(".csv"), "other")
+        .when(F.col("n_bytes") == 0, "empty")
+        .when(is_allowed, "csv")
+        .otherwise("not_allowed")
+    )
 
-def _for_each_archive(archives: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], columns: str) -> DataFrame:
-    schema = StructType([archives.schema["archive_id"], *StructType.fromDDL(columns)])
+
+def _unpack(archives: DataFrame, is_allowed: Column, load: bool) -> DataFrame:
+    """``_UNPACKED`` rows for the members of intact archives, and one row for each damaged archive."""
+
+    def unpack(entry: dict) -> Iterator[dict]:
+        member = {name: entry[name] for name in ("member_no", "member_path", "status", "damaged")}
+        if entry["damaged"]:
+            yield member
+        elif load and entry["status"] == "csv":
+            for piece in csv_pieces(entry):
+                if header := piece.get("header_line"):
+                    named = entry["member_path"].rpartition("/")[2].encode() + b"/" + header
+                    member["file_id"] = hashlib.blake2b(named, digest_size=16).hexdigest()
+                yield member | piece
+        else:
+            yield member | fingerprint(entry)
+
+    listed = _for_each(archives, entries, ENTRY_COLUMNS).withColumn("status", _status(is_allowed))
+    spread = listed.repartition(parallelism(archives.sparkSession), "archive_id", "member_no")
+    rows = materialize(_for_each(spread, unpack, _UNPACKED))
+    damaged = materialize(rows.where("damaged").select("archive_id").distinct())
+    intact = join_small(rows, damaged, ["archive_id"], ["member_no", "first_no"], "anti")
+    return union_all([intact, damaged.selectExpr("archive_id", "0 AS member_no", "'damaged' AS status")])
+
+
+def _for_each(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
+    """``archive_id`` and the ``columns`` that ``expand`` makes of each row, until it meets something ``damaged``."""
+    schema = StructType([rows.schema["archive_id"], *StructType.fromDDL(f"damaged boolean, {columns}")])
     row_type = pa.struct(to_arrow_schema(schema))
 
+    def expanded(row: dict) -> Iterator[dict]:
+        try:
+            yield from (made | {"archive_id": row["archive_id"]} for made in expand(row))
+        except DAMAGE:
+            yield {"archive_id": row["archive_id"], "damaged": True}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            {"archive_id": archive_id, **row}
-            for batch in batches
-            for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"], strict=True)
-            for row in rows_of(content.as_py())
-        )
-        for chunk in batched(rows, _ROWS_PER_BATCH):
+        given = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for chunk in batched((made for row in given for made in expanded(row)), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return archives.select("archive_id", "zip_bytes").mapInArrow(run, schema)
-
-
-def _status(path: str, size: int) -> str:
-    if path.startswith("/") or ".." in path.split("/"):
-        return "unsafe"
-    if path.endswith("/"):
-        return "folder"
-    if not path.endswith(".csv"):
-        return "other"
-    return "csv" if size else "empty"
-
-
-def _manifest(content: bytes) -> list[dict]:
-    """Reading a member to its end verifies its checksum."""
-    members = []
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for number, entry in enumerate(archive.infolist(), 1):
-            digest, size, path = hashlib.sha256(), 0, entry.orig_filename
-            with archive.open(entry) as member:
-                while block := member.read(2**20):
-                    digest.update(block)
-                    size += len(block)
-            member = {"member_no": number, "member_path": path, "n_bytes": size, "sha256": digest.hexdigest()}
-            members.append(member | {"status": _status(path, size)})
-    except _DAMAGE:
-        return [{"member_no": 0, "status": "damaged"}]
-    return members
-
-
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines of records with quoted line breaks; after a stray quote they stay apart."""
-    pending: list[str] = []
-    for line in lines:
-        unfinished = _UNFINISHED.fullmatch('"' + line) if pending else '"' in line and _UNFINISHED.fullmatch(line)
-        pending.append(line)
-        if not unfinished or len(pending) == MAX_LINES_PER_RECORD:
-            yield from pending if unfinished else ["".join(pending)]
-            pending = []
-    yield from pending
-
-
-def _members_and_records(content: bytes, allowed: frozenset[str] | None) -> Iterator[dict]:
-    archive = None
-    for member in _manifest(content):
-        if member["status"] != "csv":
-            yield member
-            continue
-        number, name = member["member_no"], member["member_path"].rpartition("/")[2]
-        if allowed is not None and allowed.isdisjoint((name, member["member_path"])):
-            yield member | {"status": "not_allowed"}
-            continue
-        archive = archive or zipfile.ZipFile(io.BytesIO(content))
-        with io.TextIOWrapper(archive.open(archive.infolist()[number - 1]), "utf-8-sig", "replace", "\n") as lines:
-            records = (record.removesuffix("\n").removesuffix("\r") for record in _records(lines))
-            header = next((record for record in records if record.strip(" ")), None)
-            file_id = header and hashlib.blake2b(f"{name}/{header}".encode(), digest_size=16).hexdigest()
-            yield member | {"file_id": file_id, "file_path": name, "header_line": header}
-            for first_no, texts in zip(count(1, _RECORDS_PER_ROW), batched(records, _RECORDS_PER_ROW), strict=False):
-                yield {"member_no": number, "file_id": file_id, "first_no": first_no, "texts": texts}
+    return rows.mapInArrow(run, schema)

@@ -1,27 +1,29 @@
 """CSV files as two tables, one of headers and one of raw records, which all CSV operators take.
 
 Spark's multi-line CSV reader gives each file to a single task. Here files are read line by line in
-parallel splits, and the lines of a record with quoted line breaks are joined afterwards.
+parallel splits, and the lines of a record with quoted line breaks are joined afterwards. Lines are joined,
+however many they are, if they make a well-quoted record. Otherwise the quote was a stray one, and only its
+own line is misquoted.
 """
 
-import re
-from collections.abc import Sequence
+import codecs
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import Files
-from wakeline.functions.columns import source_file
-from wakeline.functions.csv_text import UNFINISHED_LINE, is_blank
+from wakeline.files import Files, StoredFile, literal_path, open_in_task
+from wakeline.functions.columns import local_rows, no_rows, source_file, union_all
+from wakeline.functions.csv_text import UNFINISHED, WELL_QUOTED, is_blank
 from wakeline.functions.forms import matches_whole
 from wakeline.operators.ordering import following, number_in_place, previous, total_before, with_running
-from wakeline.operators.skew import fits_broadcast, join_small
+from wakeline.operators.skew import broadcast_if_small, join_small
 from wakeline.workspace import materialize
 
-# A quote that stays open for more lines than this is taken to be a stray one. Its lines are then
-# records of their own, of which the first is misquoted.
-MAX_LINES_PER_RECORD = 100_000
+STREAMED_SPLIT_BYTES = 16 * 2**20
 
 _MAX_PUSHED_FILE_IDS = 500
 
@@ -35,38 +37,61 @@ class CsvFiles:
     records: DataFrame
 
     def where(self, condition: Column) -> "CsvFiles":
-        """Only the files that meet a condition. If they are few, the scan of the records skips the rest."""
+        """Only the files that meet a condition. If they are few, they are fetched once, and scans skip the rest."""
         files = self.files.where(condition)
-        ids = [row.file_id for row in files.select("file_id").take(_MAX_PUSHED_FILE_IDS + 1)]
-        if len(ids) > _MAX_PUSHED_FILE_IDS:
+        if len(few := files.take(_MAX_PUSHED_FILE_IDS + 1)) > _MAX_PUSHED_FILE_IDS:
             return CsvFiles(files, self.records)
-        return CsvFiles(files, self.records.where(F.col("file_id").isin(ids)))
-
-
-def literal_path(path: str) -> str:
-    """A path that Spark's readers won't expand as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of each row's file, relative to ``folder``."""
-    without_host = F.regexp_replace(source_file(), r"\A\w+:(//[^/]*)?", "")
-    return F.substr(without_host, F.lit(len(Files(spark, folder).absolute(folder).rstrip("/")) + 2))
+        records = self.records.where(F.col("file_id").isin([file.file_id for file in few]))
+        return CsvFiles(local_rows(files.sparkSession, few, files.schema), records)
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> CsvFiles:
-    """Every ``*.csv`` at any depth of a folder, except below names that start with ``_`` or a dot."""
-    text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return _from_lines(text, path_below(spark, folder))
+    """Every ``*.csv`` at any depth of a folder, with paths relative to it."""
+    files = Files(spark, folder)
+    without_host = F.regexp_replace("file_id", r"\A\w+:(//[^/]*)?", "")
+    relative = F.substr(without_host, F.lit(len(files.absolute(folder).rstrip("/")) + 2))
+    return _from_lines(_read_lines(spark, files.find(folder, ".csv")).withColumn("file_id", relative))
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
-    return _from_lines(spark.read.text([literal_path(path) for path in paths], lineSep="\n"), source_file())
-
-
-def _from_lines(text: DataFrame, path: Column) -> CsvFiles:
+    return _from_lines(_read_lines(spark, (file for path in paths for file in Files(spark, path).find(path))))
+
+
+def _read_lines(spark: SparkSession, files: Iterable[StoredFile]) -> DataFrame:
+    """``file_id``, which is the file's location, ``split`` and ``line``, in file order within each split."""
+    visible, hidden, parts = [], [], [no_rows(spark, "file_id string, split bigint, line string")]
+    for location, size, _ in dict.fromkeys(files):
+        if location.rpartition("/")[2].startswith(("_", ".")):
+            starts = range(0, size, STREAMED_SPLIT_BYTES)
+            hidden += [(location, start, start + STREAMED_SPLIT_BYTES) for start in starts]
+        else:
+            visible.append(literal_path(location))
+    if visible:
+        text = spark.read.text(visible, lineSep="\n")
+        parts.append(text.select(source_file(), "_metadata.file_block_start", "value"))
+    if hidden:
+        splits = local_rows(spark, hidden, "location string, start bigint, end bigint")
+        texts = splits.repartition(len(hidden)).mapInArrow(_read_splits, "file string, start bigint, text string")
+        parts.append(texts.select("file", "start", F.explode(F.split("text", "\n"))))
+    return union_all(part.toDF(*parts[0].columns) for part in parts)
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that start in each split of the files that Spark's readers refuse for their names."""
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        with io.BufferedReader(open_in_task(split["location"])) as file:
+            if split["start"]:
+                file.seek(split["start"] - 1)
+                file.readline()
+            elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                file.seek(0)
+            if (left := split["end"] - file.tell()) > 0 and (lines := file.read(left - 1) + file.readline()):
+                text = lines.removesuffix(b"\n").decode(errors="replace")
+                yield pa.record_batch({"file": [split["location"]], "start": [split["start"]], "text": [text]})
+
+
+def _from_lines(lines: DataFrame) -> CsvFiles:
     """A file's id is its path, and a record's id the number of its first line."""
-    lines = text.select(path, "_metadata.file_block_start", "value").toDF("file_id", "split", "line")
     whole = _join_quoted_lines(number_in_place(lines, ["file_id"], "split", "line_no"))
     raw_text = F.regexp_replace("line", r"\r\z", "").alias("raw_text")
     records = whole.select("file_id", F.col("line_no").alias("record_id"), raw_text)
@@ -85,16 +110,20 @@ def _from_lines(text: DataFrame, path: Column) -> CsvFiles:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn the lines of each multi-line record into one, numbered like the first.
 
-    Whether a line ends inside quotes may depend on whether it starts there. Each line either settles
-    that state, keeps it or flips it. So the state before a line is the last settled one, flipped as
-    often as lines have flipped it since.
+    A line opens a record only if the first later line that leaves the quotes finishes it well. Whether a
+    line ends inside quotes may also depend on whether it starts there. Each line either settles that
+    state, keeps it or flips it. So the state before a line is the last settled one, flipped as often as
+    lines have flipped it since.
     """
     line, by_file = F.col("line"), (["file_id"], ["line_no"])
-    from_outside = line.contains('"') & matches_whole(line, UNFINISHED_LINE)
-    if lines.where(from_outside).isEmpty():
+    unfinished = line.contains('"') & matches_whole(line, UNFINISHED)
+    if lines.where(unfinished).isEmpty():
         return lines
-    from_inside = matches_whole(F.concat(F.lit('"'), line), UNFINISHED_LINE)
-    effects = materialize(lines.select("file_id", "line_no", from_outside.alias("opens"), from_inside.alias("stays")))
+    from_inside = F.concat(F.lit('"'), line)
+    stays, closes = matches_whole(from_inside, UNFINISHED), matches_whole(from_inside, rf"{WELL_QUOTED}\r?")
+    shapes = materialize(lines.withColumns({"unfinished": unfinished, "stays": stays, "closes": closes}).drop("line"))
+    ahead = with_running(shapes, *by_file, closed=following(F.expr("IF(stays, NULL, closes)")))
+    effects = materialize(ahead.selectExpr("file_id", "line_no", "unfinished AND closed IS TRUE AS opens", "stays"))
     flipped = materialize(with_running(effects, *by_file, flips=total_before(F.expr("opens AND NOT stays"))))
     settled = with_running(flipped, *by_file, settled=previous(F.expr("IF(opens = stays, int(opens) - flips, NULL)")))
     states = materialize(
@@ -105,14 +134,10 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
             "NOT IF(starts_record, opens, stays) AS ends_record",
         ).where("NOT (starts_record AND ends_record)")
     )
-    start, end = F.expr("IF(starts_record, line_no, NULL)"), F.expr("IF(ends_record, line_no, NULL)")
-    first_line, last_line = F.coalesce(start, "start_before"), F.coalesce(end, "end_after")
-    pieces = materialize(
-        with_running(states, *by_file, start_before=previous(start), end_after=following(end))
-        .where(last_line - first_line < MAX_LINES_PER_RECORD)
-        .select("file_id", "line_no", first_line.alias("first_line"))
-    )
-    pieces = F.broadcast(pieces) if fits_broadcast(pieces) else pieces
+    start = F.expr("IF(starts_record, line_no, NULL)")
+    started = with_running(states, *by_file, start_before=previous(start))
+    first_line = F.coalesce(start, "start_before").alias("first_line")
+    pieces = broadcast_if_small(materialize(started.select("file_id", "line_no", first_line)))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
         lines.join(pieces, ["file_id", "line_no"])
