@@ -3,13 +3,15 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same
 from wakeline.operators import capture, merge
-from wakeline.operators.keys import add_serial_id
+from wakeline.operators.keys import add_serial_id, as_primary_key
 from wakeline.plans import layout, merging
 from wakeline.plans.job import Job
+from wakeline.sources.catalog import Namespace
 from wakeline.sources.database import Database
 
 
@@ -34,6 +36,51 @@ def test_ids_of_an_empty_table_start_at_one(spark, namespace):
     assert_same(namespace.read("people"), [{"name": "Ada", "id": 1}])
 
 
+@pytest.mark.parametrize(
+    ("values", "complaint"),
+    [("(1, 5)", "primary key"), ("(2, 5), (2, 6)", "primary key"), ("(NULL, 5)", "primary key"), ("(2, 3.9)", "3.9")],
+)
+def test_append_refuses_broken_keys_and_changed_values(spark, namespace, values, complaint):
+    namespace.replace("people", spark.sql("SELECT 1L AS id, 30L AS age"))
+    with pytest.raises((ValueError, PySparkException), match=complaint):
+        namespace.append("people", spark.sql(f"SELECT * FROM VALUES {values} AS new (id, age)"))
+    namespace.append("people", spark.sql("SELECT 2 AS id, 4.0 AS age"))
+    assert_same(namespace.read("people"), [{"id": 1, "age": 30}, {"id": 2, "age": 4}])
+
+
+def test_a_replacement_that_stops_in_the_catalog_is_finished_later(spark, namespace, monkeypatch):
+    namespace.replace("people", spark.sql("SELECT 'Ada' AS name"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Namespace, "_register", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            namespace.replace("people", spark.sql("SELECT 'Bo' AS other"))
+    assert_same(Namespace(spark, namespace.name).read("people"), [{"other": "Bo"}])
+
+
+def test_the_database_itself_enforces_the_key(spark):
+    database, rows = Database.of_session(spark), spark.sql("SELECT 1L AS ID, 'Ada' AS `Full \"Name\" (%)`")
+    for _ in range(2):
+        database.replace("order", as_primary_key(rows))
+    for taken in ("1L", "bigint(NULL)"):
+        with pytest.raises(Py4JJavaError, match="duplicate key|NULL value"):
+            database.append("order", spark.sql(f"SELECT {taken} AS ID"))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace("order", as_primary_key(rows.union(rows)))
+    assert_same(database.read("order"), rows)
+
+
+def test_a_deleted_row_stays_deleted_across_merges(spark, lake):
+    start, table = spark.sql("SELECT 1L AS id, 'first' AS name"), lake.table("t")
+
+    def merged_with(lsn, name):
+        after = f"nvl2({name}, (1L AS id, string({name}) AS name), NULL)"
+        changes = spark.sql(f"SELECT 1L AS row_id, {lsn}L AS lsn, {after} AS after")
+        merge.merge_into(table, lake.table("_deletes"), changes, start)
+        return [row.name for row in table.read().collect()]
+
+    assert [merged_with(20, "NULL"), merged_with(10, "'late'"), merged_with(30, "'back'")] == [[], [], ["back"]]
+
+
 def test_an_existing_id_in_any_case_is_left_alone(spark):
     rows = spark.sql("SELECT 5 AS Id")
     assert add_serial_id(rows) is rows
@@ -78,7 +125,7 @@ def test_applying_a_diff_gives_the_new_table(spark, handmade):
 def test_merging_twice_equals_merging_once_and_keeps_the_earlier_version(spark, handmade, out):
     once = merging.merge_changes_into_table(spark, handmade.path, out)
     assert_same(merging.merge_changes_into_table(spark, handmade.path, out), once)
-    assert len(list(Path(out, "lake", "investment_data").glob("write_id=*"))) == 2
+    assert len(list(Path(out, "lake", "investment_data").glob("write-*"))) == 2
 
 
 def test_a_late_change_does_not_undo_an_earlier_merge(spark):

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import differing_fields, quoted, union_all
 from wakeline.functions.utc import instant
 from wakeline.operators.keys import SERIAL_ID
+from wakeline.operators.ordering import previous, with_running
 from wakeline.operators.skew import fits_broadcast
+from wakeline.sources.lake import LakeTable
+from wakeline.workspace import materialize
 
 
 def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
@@ -64,6 +67,42 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str = SERIAL_ID) ->
     )
 
 
+def merge_into(
+    table: LakeTable, deletes: LakeTable, changes: DataFrame, start: DataFrame, key: str = SERIAL_ID
+) -> None:
+    """Merge changes into a stored table, which begins as ``start``, in any number of runs and in any order.
+
+    ``deletes`` remembers when each id was last deleted, so that an older change in a later run cannot revive it.
+    It is written first: a stop before the table is written costs nothing but running the same merge again.
+    """
+    gone = changes.where("after IS NULL").select("row_id", "lsn")
+    last_deletes = gone.union(deletes.read_as(gone.schema)).groupBy("row_id").agg(F.max("lsn").alias("lsn"))
+    deletes.replace(last_deletes).purge()
+    table.replace(merge_changes(table.read() if table.exists() else start, union_all([changes, deletes.read()]), key))
+
+
+def repair_from_chunks(merged: DataFrame, changes: DataFrame, reads: DataFrame, key: str = SERIAL_ID) -> DataFrame:
+    """Correct the result of ``merge_changes`` by chunks of ids that were read again from the source meanwhile.
+
+    ``reads`` has the table's columns, one row per row found or else one with a null key, and each read's
+    ``first_id``, ``last_id``, ``read_lsn`` and whether it ``finished``. Ranges don't overlap. Within a finished one
+    the read is right, also about absent rows, unless a later change exists. ``repair`` says whether a row was
+    ``restored``, ``corrected`` or ``removed``; a removed row is listed with the values that it had.
+    """
+    names, finished = merged.drop("last_lsn").columns, reads.where("finished")
+    chunks = finished.selectExpr("first_id AS row_id", "0 AS turn", "struct(last_id, read_lsn) AS chunk").distinct()
+    row_id, row = F.col(quoted(key)).alias("row_id"), F.struct(*map(quoted, names))
+    found = finished.select(row_id, row.alias("after")).where("row_id IS NOT NULL")
+    rows = merged.select(row_id, row.alias("stored")).join(found, "row_id", "full").withColumn("turn", F.lit(1))
+    in_line = materialize(union_all([rows.join(latest_changes(changes), "row_id", "left"), chunks]))
+    placed = with_running(in_line, [], ["row_id", "turn"], within=previous(F.col("chunk"))).where("turn = 1")
+    is_wrong = "row_id <= within.last_id AND coalesce(lsn <= within.read_lsn, true) AND NOT stored <=> after"
+    repair = "CASE WHEN stored IS NULL THEN 'restored' WHEN after IS NULL THEN 'removed' ELSE 'corrected' END"
+    judged = placed.withColumn("repair", F.expr(f"IF({is_wrong}, {repair}, NULL)"))
+    values = _changed_or_stored("repair IN ('restored', 'corrected')", names)
+    return judged.where("stored IS NOT NULL OR repair IS NOT NULL").selectExpr(*values, "repair")
+
+
 def restore_as_of(table: DataFrame, changes: DataFrame, moment: datetime, key: str = SERIAL_ID) -> DataFrame:
     """The table after the changes committed up to and including ``moment``."""
     return merge_changes(table, changes.where(F.col("commit_ts") <= instant(moment)), key).drop("last_lsn")

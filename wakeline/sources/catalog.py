@@ -1,19 +1,32 @@
 """Tables in Spark's catalog, where SQL users can select from them and insert into them."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
+from wakeline.files import Files
 from wakeline.functions.columns import conform, quoted
-from wakeline.operators.keys import SERIAL_ID, add_serial_id
+from wakeline.operators.keys import SERIAL_ID, add_serial_id, has_serial_id, require_primary_keys
 from wakeline.workspace import discard, fresh_path
 
 DEFAULT_NAMESPACE = "public"
 
 
+def _unchanged_as(field: StructField, data_type: DataType) -> Column:
+    """A column in another type, failing for any value that would not survive the way back."""
+    value, converted = F.col(quoted(field.name)), F.col(quoted(field.name)).try_cast(data_type)
+    complaint = F.concat(F.lit(f"{field.name} is {data_type.simpleString()} and cannot hold "), value.cast("string"))
+    return F.when(converted.try_cast(field.dataType).eqNullSafe(value), converted).otherwise(F.raise_error(complaint))
+
+
 class Namespace:
-    """A catalog schema, created if it is missing: at ``location``, or else in the warehouse."""
+    """A catalog schema, created if it is missing: at ``location``, or else in the warehouse.
+
+    Its folder records where each table's rows are, so a later session finds them even without a metastore.
+    """
 
     def __init__(self, spark: SparkSession, name: str = DEFAULT_NAMESPACE, location: str | None = None):
         self.spark, self.name = spark, name
@@ -22,29 +35,41 @@ class Namespace:
         else:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)}")
         self.location = spark.catalog.getDatabase(quoted(name)).locationUri.rstrip("/")
+        self._files, self._records = Files(spark, self.location), f"{self.location}/_tables"
         self._written: dict[str, str] = {}
+        for records in (f"{self._records}/{table}" for table in self._files.names(self._records)):
+            for latest in self._files.names(records)[-1:]:
+                self._register(**json.loads(self._files.read_text(f"{records}/{latest}")))
 
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
+    def _is_managed(self, table: str) -> bool:
+        name, catalog = self._full_name(table), self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL"
+
+    def _register(self, table: str, folder: str, schema: dict) -> None:
+        name = self._full_name(table)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, f"{self.location}/{folder}", "parquet", StructType.fromJson(schema))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._full_name(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's schema and rows, and return the table.
 
-        The rows go to a new folder before the catalog entry is switched, so they may come from a query
-        on the table itself, and a failed write leaves the table as it was.
+        The rows go to a new folder first, so they may come from a query on the table itself, and a failed
+        write leaves the table as it was. If the switch in the catalog is cut short, the next session finishes it.
         """
-        name, catalog = self._full_name(table), self.spark.catalog
-        exists = catalog.tableExists(name)
-        if exists and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it would destroy it; drop it first")
-        folder = fresh_path(self.location, table)
+        if self._is_managed(table):
+            raise ValueError(f"{table} is not an external table, so replacing it would destroy it; drop it first")
+        folder, records = fresh_path(self.location, f"table-{table}"), f"{self._records}/table-{table.lower()}"
         rows.write.parquet(folder)
-        if exists:
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, folder, "parquet", rows.schema)
+        record = {"table": table, "folder": folder.rpartition("/")[2], "schema": rows.schema.jsonValue()}
+        self._files.write_text(f"{records}/{len(self._files.names(records)):010}", json.dumps(record))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
+        self._register(**record)
         if table in self._written:
             discard(self.spark, self._written[table])
         self._written[table] = folder
@@ -54,15 +79,26 @@ class Namespace:
         """Add rows by column name without touching stored ones, and return them as added.
 
         Omitted columns are null, except the serial id, which goes on from the table's highest in the
-        order of ``order_by``. Only those ordering columns may be unknown to the table.
+        order of ``order_by``. Only those ordering columns may be unknown to the table. Ids that are null
+        or taken, and values that their column's type would change, are refused before any row is added.
         """
         stored = self.read(table)
         spelling = {name.lower(): name for name in stored.columns}
         if unknown := [name for name in rows.columns if name.lower() not in spelling and name not in order_by]:
             raise ValueError(f"{self._full_name(table)} has no column {', '.join(unknown)}")
-        if SERIAL_ID in spelling:
+        if SERIAL_ID in spelling and not has_serial_id(rows.columns):
             highest = stored.agg(F.max(F.col(SERIAL_ID).try_cast("bigint"))).first()[0]
-            rows = add_serial_id(rows, order_by, start=1 if highest is None else highest + 1)
-        added = conform(rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns)), stored.schema)
+            numbered = add_serial_id(rows, order_by, start=1 if highest is None else highest + 1)
+        else:
+            numbered = rows
+        named = numbered.toDF(*(spelling.get(name.lower(), name) for name in numbered.columns))
+        types = {field.name: field.dataType for field in stored.schema}
+        given = (field for field in named.schema if field.name in types and field.dataType != NullType())
+        retyped = [field for field in given if field.dataType != types[field.name]]
+        converted = named.withColumns({field.name: _unchanged_as(field, types[field.name]) for field in retyped})
+        added = conform(converted, stored.schema)
+        if SERIAL_ID in spelling and numbered is rows:
+            taken = stored.select(SERIAL_ID).join(added, SERIAL_ID, "semi")
+            require_primary_keys({table: added.select(SERIAL_ID).union(taken)})
         added.write.insertInto(self._full_name(table))
         return added

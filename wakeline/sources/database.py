@@ -1,27 +1,44 @@
 """Tables of a relational database, over JDBC."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
+from threading import Lock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
+from wakeline.operators.keys import KEY_PROPERTY, SERIAL_ID
 from wakeline.workspace import collect_metadata, is_single_process
 
 URL_SETTING = "spark.wakeline.database.url"
 
 
+def _identifier(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _table_name(table: str) -> str:
+    return ".".join(map(_identifier, table.split(".")))
+
+
 @dataclass(frozen=True)
 class Database:
-    """``properties`` carry the login; ``connections`` limits how many tasks use the database at once."""
+    """``properties`` carry the login; ``connections`` limits how many tasks use the database at once.
+
+    Names of tables, with or without their schema, and of columns are taken exactly as they are spelt.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    _replacing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession, embedded_name: str = "wakeline") -> "Database":
         """The database that the session's settings name, or an embedded one in a local session.
 
         The embedded database lives in the memory of this one process, so a cluster cannot use it.
@@ -32,23 +49,52 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         # Otherwise the embedded database leaves a log file in the working folder.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, "jdbc:derby:memory:wakeline;create=true")
+        return cls(spark, f"jdbc:derby:memory:{embedded_name};create=true")
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's schema and rows, and return the table. A column marked ``as_primary_key`` becomes that.
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
+        The rows go to a new table, which takes the old one's place in one transaction. So a failed write, a
+        broken key or a task that was run twice leaves the table as it was.
+        """
+        schema, dot, name = table.rpartition(".")
+        staged = f"{schema}{dot}staged_{uuid.uuid4().hex[:16]}"
+        keys = [_identifier(column.name) for column in rows.schema if column.metadata.get(KEY_PROPERTY)]
+        changes = [f"ALTER COLUMN {key} SET NOT NULL" for key in keys]
+        changes += [f"ADD PRIMARY KEY ({', '.join(keys)})"] if keys else []
+        renaming = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        with self._replacing:
+            try:
+                self._write(staged, rows, "errorifexists")
+                if self._count(staged) != rows.count():
+                    raise RuntimeError(f"a retried task wrote rows of {table} twice; run the job again")
+                self._execute(
+                    *(f"ALTER TABLE {_table_name(staged)} {change}" for change in changes),
+                    *self._dropping(table),
+                    renaming.format(_table_name(staged), _identifier(name)),
+                )
+            finally:
+                self._execute(*self._dropping(staged))
+        return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows by column name; the database fills in the omitted columns."""
         self._write(table, rows, "append")
 
-    def read(self, table: str, key: str = "id", slices: int | None = None) -> DataFrame:
-        """The whole table, in parallel slices along an integer column.
+    def read(self, table: str, key: str = SERIAL_ID, slices: int | None = None) -> DataFrame:
+        """The whole table, in parallel slices along the integer column ``key``, if it has one.
 
         Slices of equal width would leave most rows to one task when ids are sparse, so the database
         picks every n-th id as a bound. The outer slices are open, and the first takes null keys.
         """
-        column = '"' + key.replace('"', '""') + '"'
-        n_rows = self._query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+        n_rows, table = self._count(table), _table_name(table)
+        # Without a fetch size, some databases hand over a whole slice at once.
+        properties = {"fetchsize": "10000", **self.properties}
+        whole = self.spark.read.jdbc(self.url, table, properties=properties)
+        numbers = {each.name.lower(): each.name for each in whole.schema if isinstance(each.dataType, IntegralType)}
+        if key.lower() not in numbers:
+            return whole
+        column = _identifier(numbers[key.lower()])
         step = n_rows // (slices or self.connections) + 1
         in_order = f"SELECT {column} AS bound FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
         numbered = f"SELECT bound, ROW_NUMBER() OVER () AS place FROM ({in_order}) in_order"
@@ -59,12 +105,37 @@ class Database:
             *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)),
             f"{column} > {bounds[-1]}",
         ]
-        # Without a fetch size, some databases hand over a whole slice at once.
-        properties = {"fetchsize": "10000", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
 
+    def _count(self, table: str) -> int:
+        return self._query(f"SELECT COUNT(*) AS n FROM {_table_name(table)}").first()[0]
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.option("numPartitions", self.connections).jdbc(self.url, table, mode, dict(self.properties))
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, _table_name(table), mode, dict(self.properties))
+
+    def _dropping(self, table: str) -> list[str]:
+        """The statement that drops a table, if there is such a table; not every database knows ``IF EXISTS``."""
+        try:
+            self._execute(f"SELECT 1 FROM {_table_name(table)} WHERE 1 = 0")
+        except Py4JJavaError:
+            return []
+        return [f"DROP TABLE {_table_name(table)}"]
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements that Spark's JDBC source has no means for, as one transaction."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, login)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
