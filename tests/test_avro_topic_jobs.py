@@ -173,7 +173,7 @@ def test_erase_deleted_rows(spark, data, out, lake):
     for _ in range(2):
         assert_same(lake_tables.erase_deleted_rows(spark, data.path, out), [r for r in rows if r["id"] not in erased])
         audit = lake.table("_erased").read().drop("erased_ts")
-        assert_same(audit, [{"id": key, "n_rows": count} for key, count in counts.items()])
+        assert_same(audit, [{"id": key, "n_rows": count, "status": "erased"} for key, count in counts.items()])
     for path in Path(lake.table("addiction_data").path).rglob("*.parquet"):
         assert erased.isdisjoint(pq.ParquetFile(path).read()["id"].to_pylist())
 

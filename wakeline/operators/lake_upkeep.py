@@ -5,6 +5,7 @@ A rewrite takes effect in one step, so a stop midway leaves the table complete a
 
 from collections import defaultdict
 from datetime import datetime
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,11 @@ from wakeline.operators.keys import SERIAL_ID
 from wakeline.operators.merge import latest_changes
 from wakeline.operators.skew import join_salted
 from wakeline.sources.lake import BatchId, LakeTable
-from wakeline.workspace import collect_metadata, materialize
+from wakeline.sources.topics import subscribe
+from wakeline.workspace import materialize
 
 DEFAULT_FILE_BYTES = 128 * 2**20
+FOLDERS_PER_REWRITE = 10_000
 
 # The column by which a lake table may be partitioned, so that repairs touch single days.
 DAY_COLUMN = "msg_day"
@@ -63,19 +66,26 @@ def compact_files(table: LakeTable, target_bytes: int = DEFAULT_FILE_BYTES) -> N
 
 
 def _folders_of(rows: DataFrame) -> list[str]:
-    return [row[0] for row in collect_metadata(rows.select("_folder").distinct(), "folders to rewrite")]
+    """These are among the folders that the table's version holds anyway."""
+    return sorted(row[0] for row in rows.select("_folder").distinct().collect())
 
 
 def backfill(
     table: LakeTable, records: DataFrame, wire_format: Format, topic: str, start: datetime, end: datetime
 ) -> None:
-    """Replace the rows published from ``start`` up to, not including, ``end`` by a replay of the topic."""
+    """Replace the rows published from ``start`` up to, not including, ``end`` by a replay of the topic.
+
+    If the topic no longer holds the record of every stored row in that range, nothing is changed.
+    """
     in_range = (F.col("msg_ts") >= instant(start)) & (F.col("msg_ts") < instant(end))
     replayed = lake_rows(read_changes(records.where(in_range), wire_format, [topic], ["after"]))
     stored = table.read(folder_column="_folder").where(in_range)
     if DAY_COLUMN in table.partition_columns():
         replayed = with_day(replayed)
         stored = stored.where(F.col(DAY_COLUMN).between(utc_day(instant(start)), utc_day(instant(end))))
+    position = ["partition_no", "log_offset"]
+    if lost := stored.select(*position).join(subscribe(records, [topic]).where(in_range), position, "anti").first():
+        raise ValueError(f"{topic} no longer covers the range: it lacks offset {lost[1]} of partition {lost[0]}")
     folders = _folders_of(stored)
     table.rewrite(folders, table.read(folders).where(~in_range).unionByName(replayed, True)).purge()
 
@@ -83,16 +93,21 @@ def backfill(
 def erase_deleted(table: LakeTable, changes: DataFrame, audit: LakeTable, key: str = SERIAL_ID) -> list[str]:
     """Remove every stored version of the rows whose last change is a delete.
 
-    ``audit`` gains each erased id and its number of rows, and no other value. Returns the folders that
-    the table no longer uses but that an earlier run wrote: erasure is complete once they are deleted.
+    The library deletes no files of earlier runs, so it returns the folders that have left the table but are
+    still on storage. While there are any, ``audit`` lists each id and its number of rows, and no other value,
+    as ``pending``. The first run that finds them all deleted marks those ``erased``.
     """
     deleted = latest_changes(changes, "op").where("op = 'd'").select(F.col("row_id").alias(key))
     versions = table.read(folder_column="_folder").groupBy(key, "_folder").count()
     found = materialize(versions.join(deleted, key, "semi"))
     erased = found.groupBy(key).agg(F.sum("count").alias("n_rows"))
-    audit.append(erased.withColumn("erased_ts", F.current_timestamp()))
-    if folders := _folders_of(found):
-        rows = table.read(folders)
-        remaining = join_salted(rows, erased.select(key), [key], ["partition_no", "log_offset"], "anti")
+    is_pending = F.col("status") == "pending"
+    unlisted = erased.join(audit.read().where(is_pending), key, "anti") if audit.exists() else erased
+    audit.append(unlisted.selectExpr("*", "'pending' AS status", "timestamp(NULL) AS erased_ts"))
+    for folders in batched(_folders_of(found), FOLDERS_PER_REWRITE):
+        remaining = join_salted(table.read(folders), erased.select(key), [key], ["partition_no", "log_offset"], "anti")
         table.rewrite(folders, remaining).purge()
-    return table.unused_folders()
+    if not (left := table.unused_folders()):
+        done = {"status": F.lit("erased"), "erased_ts": F.coalesce("erased_ts", F.current_timestamp())}
+        audit.replace(audit.read().withColumns(done)).purge()
+    return left

@@ -100,21 +100,35 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return counted.withColumn(name, F.col("_earlier") + start).drop("_earlier")
 
 
+def _number_runs(placed: DataFrame, keys: Sequence[str], run: str, name: str, start: int) -> DataFrame:
+    run_key, so_far = [*keys, run], F.sum("_size").over(Window.partitionBy(*keys).orderBy(run))
+    runs = materialize(
+        placed.groupBy(*run_key)
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+        .select(*run_key, "_first", "_last", (so_far - F.col("_last") + (start - 1)).alias("_shift"))
+    )
+    number = F.expr("IF(_place BETWEEN _first AND _last, _place + _shift, NULL)")
+    numbered = join_small(placed, runs, run_key, ["_place"], "left").withColumn(name, number)
+    return numbered.drop(run, "_place", "_first", "_last", "_shift")
+
+
 def number_in_place(rows: DataFrame, keys: Sequence[str], run: str, name: str, start: int = 1) -> DataFrame:
     """Number rows per key as they lie, without shuffling them.
 
     The rows of a key with the same ``run`` must be adjacent within one task; runs count in ascending
     order. A row's number is its place in its run plus the sizes of the runs before.
     """
-    stored, run_key = materialize(rows.withColumn("_place", F.monotonically_increasing_id())), [*keys, run]
-    so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy(run))
-    shifts = materialize(
-        stored.groupBy(*run_key)
-        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*run_key, (so_far - F.col("_last") + (start - 1)).alias("_shift"))
-    )
-    shifted = join_small(stored, shifts, run_key, ["_place"])
-    return shifted.withColumn(name, F.expr("_place + _shift")).drop(run, "_place", "_shift")
+    return _number_runs(materialize(rows.withColumn("_place", F.monotonically_increasing_id())), keys, run, name, start)
+
+
+def number_by_forecast(rows: DataFrame, keys: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number rows per key without shuffling or storing them, after a pass over nothing but their keys.
+
+    That holds only if the rows fall into the same tasks twice, as those of a stored table do. Otherwise
+    some numbers are null or missing, never repeated; so the caller must check what it has written.
+    """
+    places = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return _number_runs(rows.sortWithinPartitions(*keys).withColumns(places), keys, "_task", name, start)
 
 
 def number_any_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:

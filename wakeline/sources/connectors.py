@@ -4,14 +4,18 @@ Both need their connector jars on the class path. Neither has been run against a
 Delta installation: the tests only cover the conversion between record layouts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.operators.ordering import number_any_rows
 from wakeline.sources.lake import BatchId
 from wakeline.sources.topics import BATCH_RECORDS_PER_TASK
-from wakeline.workspace import parallelism
+from wakeline.workspace import materialize, parallelism
+
+MESSAGES_PER_KEY_AND_WAVE = 1_000_000
 
 
 def from_kafka_layout(records: DataFrame) -> DataFrame:
@@ -25,15 +29,20 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_layout(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Rows for the Kafka sink, each task's in the given order.
+def kafka_waves(messages: DataFrame, order_by: Sequence[str]) -> Iterator[DataFrame]:
+    """Rows for the Kafka sink, to be sent one wave after the other so that every key keeps its order.
 
-    A key with more messages than fit one task is sent by several, so its consumers must order
-    changes by ``lsn`` and not by offset, as every operator of this library does.
+    Within a wave, all messages of a key are in one task. A hot key's come a bounded slice per wave.
     """
-    order = ["topic", "msg_key", *order_by]
-    in_order = messages.repartitionByRange(*order).sortWithinPartitions(*order) if order_by else messages
-    return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    layout = ("topic", "msg_key AS key", "msg_value AS value")
+    if not order_by:
+        yield messages.selectExpr(*layout)
+        return
+    numbered = number_any_rows(messages, ["topic", "msg_key"], order_by, "turn", start=0)
+    stored = materialize(numbered.withColumn("wave", F.expr(f"turn DIV {MESSAGES_PER_KEY_AND_WAVE}")), "wave")
+    for wave in range(stored.agg(F.coalesce(F.max("wave") + 1, F.lit(0))).first()[0]):
+        by_key = stored.where(F.col("wave") == wave).repartition("topic", "msg_key")
+        yield by_key.sortWithinPartitions("turn").selectExpr(*layout)
 
 
 @dataclass(frozen=True)
@@ -56,7 +65,8 @@ class KafkaTopics:
 
     def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> None:
         """The broker assigns positions. Delivery is at least once, so a replayed ``batch`` is sent again."""
-        to_kafka_layout(messages, order_by).write.format("kafka").options(**self._options()).save()
+        for wave in kafka_waves(messages, order_by):
+            wave.write.format("kafka").options(**self._options()).save()
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ only been appended to can also be read as a plain Parquet folder, by pandas for
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ from wakeline.workspace import discard, fresh_path
 # Pairs of a type and a wider one as which Parquet files of the first can be read.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
+# A version file lists only what changed, until the changes since the last full list amount to this share of
+# the folders. So all version files together stay proportional to the number of writes.
+_RELIST_SHARE = 1 / 16
+
+_FOLDER_OF_FILE = r".*/(write-\d+-\w+(/[^/]*=[^/]*)*)/"
+
 
 class BatchId(NamedTuple):
     """Names one micro-batch of one stream, so that a table can ignore its replay."""
@@ -34,6 +41,15 @@ class _Version(NamedTuple):
     partition_by: list[str]
     folders: list[str]
     last_batches: dict[str, int]
+    listed_at: int = 0
+
+    def after(self, record: dict) -> "_Version":
+        """The version that a file describes, either in full or as a change of this one."""
+        fields = {name: record[name] for name in self._fields if name in record}
+        if "folders" not in record:
+            removed = set(record["removed"])
+            fields["folders"] = [folder for folder in self.folders if folder not in removed] + record["added"]
+        return _Version(**fields)
 
 
 def evolve(stored: StructType, arriving: StructType) -> StructType:
@@ -57,6 +73,7 @@ class LakeTable:
         self._files = Files(spark, path)
         self._known = _Version(0, StructType().jsonValue(), list(partition_by), [], {})
         self._replaced: list[str] = []
+        self.write_options: Mapping[str, int] = {}
 
     def version(self) -> int:
         """How many writes have taken effect."""
@@ -92,8 +109,10 @@ class LakeTable:
             return no_rows(self.spark, schema.add(folder_column, "string") if folder_column else schema)
         columns = [quoted(name) for name in schema.names]
         if folder_column:
-            columns.append(F.regexp_extract(source_file(), r".*/(write_id=.+)/", 1).alias(folder_column))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*columns)
+            columns.append(F.regexp_extract(source_file(), _FOLDER_OF_FILE, 1).alias(folder_column))
+        # Partition folders lie below many write folders, which Spark would take for as many tables.
+        reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).select(*columns)
 
     def read_as(self, schema: StructType | str) -> DataFrame:
         """The rows with exactly the given columns; a table that was never written has none."""
@@ -133,9 +152,14 @@ class LakeTable:
         number = self._known.number or int(max(self._files.names(f"{self.path}/_versions"), default=0))
         while self._files.exists(self._version_path(number + 1)):
             number += 1
-        if number != self._known.number:
-            self._known = _Version(**json.loads(self._files.read_text(self._version_path(number))))
-        return self._known
+        version = self._known
+        if number != version.number:
+            first = max(version.number + 1, self._record(number).get("listed_at", number))
+            self._known = version = reduce(_Version.after, map(self._record, range(first, number + 1)), version)
+        return version
+
+    def _record(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._version_path(number)))
 
     def _write(
         self,
@@ -148,22 +172,27 @@ class LakeTable:
             return self
         base, gone = self._current(), set(replaced)
         schema = new_schema(StructType.fromJson(base.schema))
-        folder = fresh_path(self.path, f"write_id={base.number + 1:010}")
-        rows.write.parquet(folder, partitionBy=base.partition_by or None)
+        folder = fresh_path(self.path, f"write-{base.number + 1:010}")
+        rows.write.options(**self.write_options).parquet(folder, partitionBy=base.partition_by or None)
         if (latest := self._current()) != base:
             if not gone.issubset(latest.folders) or self.has_batch(batch):
                 raise RuntimeError(f"another job has changed the same rows of {self.path}")
             schema = new_schema(StructType.fromJson(latest.schema))
-        version = latest._replace(
-            number=latest.number + 1,
-            schema=schema.jsonValue(),
-            folders=[kept for kept in latest.folders if kept not in gone] + self._leaves([folder.rpartition("/")[2]]),
-            last_batches=latest.last_batches | ({batch.stream: batch.number} if batch else {}),
-        )
-        draft = fresh_path(f"{self.path}/_versions", "_draft")
-        self._files.write_text(draft, json.dumps(version._asdict()))
-        # If another writer has just taken this number, the rename fails and nothing has changed.
-        self._files.rename(draft, self._version_path(version.number))
+        change = {
+            "number": latest.number + 1,
+            "schema": schema.jsonValue(),
+            "partition_by": latest.partition_by,
+            "last_batches": latest.last_batches | ({batch.stream: batch.number} if batch else {}),
+            "listed_at": latest.listed_at,
+            "removed": sorted(gone),
+            "added": self._leaves([folder.rpartition("/")[2]]),
+        }
+        version = latest.after(change)
+        if version.number - version.listed_at >= _RELIST_SHARE * len(version.folders):
+            version = version._replace(listed_at=version.number)
+            change = version._asdict()
+        # If another writer has just taken this number, this fails and nothing has changed.
+        self._files.write_text(self._version_path(version.number), json.dumps(change))
         self._known = version
         self._replaced += gone
         return self
@@ -181,6 +210,10 @@ class Lake:
             self._tables[name] = LakeTable(self.spark, f"{self.root}/{name}", partition_by)
         return self._tables[name]
 
+    def below(self, name: str) -> "Lake":
+        """A lake in a subfolder, for a step whose reports must not mix with those of another."""
+        return Lake(self.spark, f"{self.root}/{name}")
+
     @property
     def quarantine(self) -> LakeTable:
         return self.table("_quarantine")

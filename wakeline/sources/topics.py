@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.files import Files
-from wakeline.operators.ordering import number_any_rows
-from wakeline.operators.skew import join_small
+from wakeline.functions.columns import as_schema, local_rows
+from wakeline.operators.ordering import number_any_rows, number_by_forecast
 from wakeline.sources.lake import BatchId
-from wakeline.workspace import collect_metadata, fresh_path, parallelism
+from wakeline.sources.manifest import Manifest
+from wakeline.workspace import collect_metadata, discard, fresh_path, parallelism
 
 RECORD_SCHEMA = "topic string, partition_no int, log_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary"
 PARTITION = ("topic", "partition_no")
@@ -26,6 +26,10 @@ BATCH_RECORDS_PER_TASK = 2_000_000
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": 20_000}
 
 
+def table_of(topic: str) -> str:
+    return topic.rpartition(".")[2]
+
+
 def subscribe(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The records of the topics with exactly these names."""
     return records.where(F.col("topic").isin(*topics))
@@ -44,11 +48,14 @@ def stream_parquet(
 
 
 class TopicLog:
-    """Records of any number of topics. Offsets are assigned here, so there is one publisher at a time."""
+    """Records of any number of topics. Offsets are assigned here, so there is one publisher at a time.
+
+    Each write goes to a folder of its own, which readers see only once the log's manifest lists it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 4):
         self.spark, self.path, self.partitions = spark, path.rstrip("/"), partitions
-        self._files = Files(spark, path)
+        self._files, self._manifest = Files(spark, path), Manifest(spark, self.path)
         self._scanned: set[str] = set()
         self._ends: dict[tuple[str, int], int] = {}
 
@@ -58,51 +65,89 @@ class TopicLog:
     def records(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path).select(*RECORD_COLUMNS)
 
+    def topics(self, prefix: str = "") -> list[str]:
+        names = self.records().select("topic").where(F.col("topic").startswith(prefix)).distinct()
+        return sorted(row.topic for row in collect_metadata(names, "topics"))
+
     def stream(self, topics: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
         """The records of some topics as a stream, from the earliest on."""
         if not self.exists():
-            self._files.make_folder(self.path)
-        records = stream_parquet(self.spark, self.path, f"{RECORD_SCHEMA}, write_id string", batch_bytes)
+            self._manifest.create()
+        # Columns that come from folder names must be last, also if there are no folders yet.
+        topic, *others = as_schema(f"{RECORD_SCHEMA}, write_id string")
+        records = stream_parquet(self.spark, self.path, StructType([*others, topic]), batch_bytes)
         return subscribe(records, topics).select(*RECORD_COLUMNS)
 
     def publish(self, messages: DataFrame, order_by: Sequence[str] = (), batch: BatchId | None = None) -> DataFrame:
         """Append ``topic``, ``msg_key`` and ``msg_value`` in the given order, and report where each landed.
 
-        Equal keys share a partition, and each partition's offsets go on without a gap. Other
-        columns are stored alongside. Where order does not matter, leaving it out saves a shuffle.
+        Equal keys share a partition, and each partition's offsets go on without a gap. Other columns are
+        stored alongside. Where order does not matter, leaving it out saves a copy and a shuffle.
         """
-        spread = F.xxhash64(F.coalesce("msg_key", "msg_value"))
+        spread = F.when(F.isnull("msg_key"), F.spark_partition_id()).otherwise(F.xxhash64("msg_key"))
         placed = messages.withColumns(
             {"partition_no": F.pmod(spread, F.lit(self.partitions)).cast("int"), "msg_ts": F.current_timestamp()}
         )
-        records = number_any_rows(placed, PARTITION, order_by, "log_offset", start=0)
-        if ends := self._end_offsets():
-            rows = [{"topic": topic, "partition_no": number, "_end": end} for (topic, number), end in ends.items()]
-            known = self.spark.createDataFrame(pa.Table.from_pylist(rows))
-            records = join_small(records, known, PARTITION, ["log_offset"], "left")
-            records = records.withColumn("log_offset", F.expr("log_offset + coalesce(_end, 0)")).drop("_end")
-        return self.store(records, batch)
+        if folder := self._folder_of(batch):
+            return self._read(folder, placed.withColumn("log_offset", F.expr("0L")))
+        if order_by:
+            return self.store(self._continued(number_any_rows(placed, PARTITION, order_by, "log_offset", 0)), batch)
+        folder, written = self._write(self._continued(number_by_forecast(placed, PARTITION, "log_offset", 0)), batch)
+        if self._continues_log(written):
+            self._manifest.add(folder)
+            return written
+        # The messages changed between two passes, but the copy just made of them does not.
+        renumbered = number_any_rows(written.drop("log_offset"), PARTITION, [], "log_offset", 0)
+        stored = self.store(self._continued(renumbered), batch)
+        discard(self.spark, folder)
+        return stored
 
     def store(self, records: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """Append records that have their positions already, and return them as stored.
-
-        They are written under a hidden name and then renamed, so readers never see half of them,
-        and a ``batch`` that is stored already is not stored again.
-        """
-        hidden = fresh_path(self.path, "_pending")
-        write_id = f"{batch.stream}-{batch.number}" if batch else hidden.rpartition("-")[2]
-        folder = f"{self.path}/write_id={write_id}"
-        if not self._files.exists(folder):
-            records.write.options(**_WRITE_OPTIONS).parquet(hidden, partitionBy="topic")
-            self._files.rename(hidden, folder)
-        return self.spark.read.schema(records.schema).parquet(folder)
+        """Append records that have their positions already, unless ``batch`` is stored, and return them as stored."""
+        if folder := self._folder_of(batch):
+            return self._read(folder, records)
+        folder, written = self._write(records, batch)
+        self._manifest.add(folder)
+        return written
+
+    def _folder_of(self, batch: BatchId | None) -> str | None:
+        names = (name for name in self._manifest.names() if batch and name.rpartition("-")[0] == _write_name(batch))
+        return next((f"{self.path}/{name}" for name in names), None)
+
+    def _write(self, records: DataFrame, batch: BatchId | None) -> tuple[str, DataFrame]:
+        self._manifest.create()
+        folder = fresh_path(self.path, _write_name(batch))
+        records.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy="topic")
+        return folder, self._read(folder, records)
+
+    def _read(self, folder: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(folder)
+
+    def _continued(self, records: DataFrame) -> DataFrame:
+        """Shift offsets that count from 0 to the end of their partition."""
+        if not (ends := [(*partition, end) for partition, end in self._end_offsets().items()]):
+            return records
+        known = F.broadcast(local_rows(self.spark, ends, "topic string, partition_no int, _end bigint"))
+        shifted = records.join(known, list(PARTITION), "left")
+        return shifted.withColumn("log_offset", F.expr("log_offset + coalesce(_end, 0)")).drop("_end")
+
+    def _continues_log(self, records: DataFrame) -> bool:
+        """Whether offsets that are known to be distinct and new leave no gap."""
+        first = F.expr("IF(count(log_offset) = count(*), max(log_offset) + 1 - count(*), NULL)")
+        spans, ends = collect_metadata(records.groupBy(*PARTITION).agg(first), "topic partitions"), self._end_offsets()
+        return all(first == ends.get((topic, number), 0) for topic, number, first in spans)
 
     def _end_offsets(self) -> dict[tuple[str, int], int]:
         """The next offset of each partition. Only what was written since the last call is scanned."""
-        if unseen := set(self._files.names(self.path)) - self._scanned:
+        self._manifest.create()
+        if unseen := self._manifest.names() - self._scanned:
             reader = self.spark.read.schema(RECORD_SCHEMA).option("basePath", self.path)
             newest = reader.parquet(*(f"{self.path}/{name}" for name in unseen)).groupBy(*PARTITION).max("log_offset")
             for topic, number, offset in collect_metadata(newest, "topic partitions"):
                 self._ends[topic, number] = max(self._ends.get((topic, number), 0), offset + 1)
             self._scanned |= unseen
         return self._ends
+
+
+def _write_name(batch: BatchId | None) -> str:
+    return f"write_id={batch.stream}-{batch.number}" if batch else "write_id=once"

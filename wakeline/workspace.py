@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
-from typing import TypeVar
+from functools import partial, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +25,7 @@ MAX_METADATA_ROWS = 100_000
 K = TypeVar("K")
 V = TypeVar("V")
 T = TypeVar("T")
+P = ParamSpec("P")
 
 _own_paths: set[str] = set()
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -83,18 +84,36 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever ``materialize`` wrote inside the block once the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove whatever ``materialize`` wrote inside the block once the block ends, unless it leaves the list."""
     folders: list[str] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             discard(spark, folder)
 
 
+def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Let a function of a session or DataFrame remove, as it returns, the scratch that its result doesn't read."""
+
+    @wraps(job)
+    def run(first, *arguments, **options) -> DataFrame:
+        outer = _scoped_folders.get()
+        with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first) as folders:
+            result = job(first, *arguments, **options)
+            read = {name for path in (result.inputFiles() if folders else ()) for name in path.split("/")}
+            for needed in [folder for folder in folders if folder.rpartition("/")[2] in read]:
+                folders.remove(needed)
+                if outer is not None:
+                    outer.append(needed)
+        return result
+
+    return run
+
+
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the scratch folders that it needed on the way."""
     caller = copy_context()
