@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -129,6 +130,40 @@ def test_corrupted_frames_are_judged_alike_and_spoil_no_neighbour(cases):
     assert decoded(EVERYTHING, raw, only_big) == [value and {"big": value["big"]} for value in expected]
 
 
+def _decimal_record(kind, logical, precision, scale):
+    return record(n=["null", {"type": kind, "logicalType": logical, "precision": precision, "scale": scale}])
+
+
+@repeatable
+@given(st.lists(st.none() | st.integers(-300, 300) | st.integers(1 - 10**38, 10**38 - 1)), st.sampled_from([0, 8, 38]))
+def test_decimals_travel_as_their_shortest_bytes_or_as_plain_text(numbers, scale):
+    def shortest(number):
+        return number.to_bytes(max(number, ~number).bit_length() // 8 + 1, signed=True)
+
+    numbers = [0, 128, -42, -128, *numbers]
+    values = [{"n": None if number is None else Decimal(f"{number}e-{scale}")} for number in numbers]
+    as_bytes = [None if number is None else shortest(number) for number in numbers]
+    as_text = [None if value["n"] is None else f"{value['n']:f}" for value in values]
+    assert [raw.hex() for raw in as_bytes[:4]] == ["00", "0080", "d6", "80"]
+    for kind, logical, carried in (("bytes", "decimal", as_bytes), ("string", "decimal-text", as_text)):
+        schema = _decimal_record(kind, logical, 38, scale)
+        raw = encoded(schema, values)
+        assert raw == [plain_avro.frame(1, {"n": ["null", kind]}, {"n": each}) for each in carried]
+        assert decoded(schema, raw) == values
+
+
+@pytest.mark.parametrize(
+    ("kind", "logical", "carried"),
+    [
+        ("bytes", "decimal", [b"\xff\xff\xce", b"\x27\x10", b"", b"\1" * 17]),
+        ("string", "decimal-text", ["-.5", "100", "1.005", "."]),
+    ],
+)
+def test_a_decimal_that_its_type_cannot_hold_is_null(kind, logical, carried):
+    raw = encoded(record(n=["null", kind]), [{"n": each} for each in carried])
+    assert [row["n"] for row in decoded(_decimal_record(kind, logical, 4, 2), raw)] == [-0.5, None, None, None]
+
+
 def test_a_slice_of_a_batch_is_read_from_its_own_offset():
     schema = record(text="string")
     raw = pa.array(encoded(schema, [{"text": text} for text in ("skipped", "a", "b")]))

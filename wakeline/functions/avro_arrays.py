@@ -11,18 +11,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_type
 
-from wakeline.functions.avro_schema import Avro, spark_type
+from wakeline.functions.avro_schema import MAX_PRECISION, Avro, spark_type
 
 HEADER_BYTES = 5
 
 _FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 _MAX_MILLIS = 2**63 // 1000
+_UNSCALED = pa.decimal128(MAX_PRECISION, 0)
+_DECIMAL_BYTES = _UNSCALED.byte_width
 
 
 def _header(schema_id: int) -> bytes:
     return b"\0" + schema_id.to_bytes(HEADER_BYTES - 1, "big")
 
 
+def _arrow_type(avro: Avro) -> pa.DataType:
+    return to_arrow_type(spark_type(avro))
+
+
 def _in_millis(avro: Avro) -> bool:
     return (avro.logical or "").endswith("millis")
 
@@ -32,13 +38,49 @@ def _slices(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _decimals_from_wire(values: pa.Array, avro: Avro) -> pa.Array:
+    """Decimals from exact text or from big-endian two's complement; null where the type cannot hold one."""
+    precision, scale = avro.decimal.precision, avro.decimal.scale
+    if avro.kind == "string":
+        fits = pc.match_substring_regex(values, rf"^[+-]?(0+|0*\d{{0,{precision - scale}}})(\.\d{{0,{scale}}})?$")
+        return pc.if_else(pc.and_(fits, pc.match_substring_regex(values, r"\d")), values, None).cast(_arrow_type(avro))
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset :][: len(values) + 1]
+    data, lengths = np.append(np.frombuffer(values.buffers()[2], np.uint8), np.uint8(0)), np.diff(offsets)
+    places, sign_bytes = np.arange(_DECIMAL_BYTES), (data[offsets[:-1]] > 0x7F) * (lengths > 0) * np.uint8(0xFF)
+    given = data.take(offsets[1:, None] - 1 - places, mode="clip")
+    little_endian = pa.py_buffer(np.where(places < lengths[:, None], given, sign_bytes[:, None]))
+    unscaled = pa.Array.from_buffers(_UNSCALED, len(values), [None, little_endian])
+    limit = pa.scalar(10**precision - 1, _UNSCALED)
+    fits = pc.and_(pc.less_equal(unscaled, limit), pc.greater_equal(unscaled, pc.negate(limit)))
+    whole = (lengths > 0) & (lengths <= _DECIMAL_BYTES)
+    return pc.if_else(pc.and_(fits, whole), unscaled, None).view(_arrow_type(avro))
+
+
+def _decimals_to_wire(values: pa.Array, avro: Avro) -> pa.Array:
+    """Plain notation with every digit of the scale, or the shortest big-endian two's complement."""
+    unscaled, scale = values.view(_UNSCALED).fill_null(0), values.type.scale
+    if avro.kind == "string":
+        padded = pc.replace_substring_regex(unscaled.cast(pa.string()), r"^(-?)(\d+)$", rf"\1{'0' * scale}\2")
+        return pc.replace_substring_regex(padded, rf"^(-?)0*(\d+)(\d{{{scale}}})$", r"\1\2.\3" if scale else r"\1\2")
+    stored = np.frombuffer(unscaled.buffers()[1], np.int8)[unscaled.offset * _DECIMAL_BYTES :]
+    little_endian = stored[: len(values) * _DECIMAL_BYTES].reshape(-1, _DECIMAL_BYTES)
+    # A byte is needless if it only repeats the sign of the one below.
+    needed = little_endian[:, 1:] != little_endian[:, :-1] >> 7
+    lengths = (needed * np.arange(2, _DECIMAL_BYTES + 1)).max(axis=1, initial=1)
+    big_endian = np.take_along_axis(little_endian, lengths[:, None] - 1 - np.arange(_DECIMAL_BYTES), axis=1)
+    return _row_bytes(big_endian, lengths)
+
+
 def _default(avro: Avro, size: int) -> pa.Array:
     value = avro.default
     if value is not None and _in_millis(avro):
         value *= 1000
     elif value is not None and avro.kind == "bytes":
         value = value.encode("latin-1")
-    return pa.repeat(pa.scalar(value, to_arrow_type(spark_type(avro))), size)
+    if value is not None and avro.decimal:
+        return _decimals_from_wire(pa.repeat(value, size), avro)
+    return pa.repeat(pa.scalar(value, _arrow_type(avro)), size)
 
 
 def _is_utf8(texts: pa.Array) -> np.ndarray:
@@ -114,10 +156,11 @@ class _Cursors:
             self._require((branch == 0) | (branch == 1), active)
             active = active & (branch == 1 - writer.null_branch)
         if not active.any():
-            return reader and pa.nulls(len(active), to_arrow_type(spark_type(reader)))
+            return reader and pa.nulls(len(active), _arrow_type(reader))
         if writer.kind != "record":
             values = self._primitive(writer, active)
-            return reader and values.cast(to_arrow_type(spark_type(reader)), safe=False)
+            values = _decimals_from_wire(values, writer) if reader and writer.decimal else values
+            return reader and values.cast(_arrow_type(reader), safe=False)
         wanted = reader.fields if reader else {}
         found = {name: self.read(field, wanted.get(name), active) for name, field in writer.fields.items()}
         columns = [found[name] if name in found else _default(field, len(active)) for name, field in wanted.items()]
@@ -127,7 +170,7 @@ class _Cursors:
 def decode_frames(frames: pa.Array, writers: Mapping[int, Avro], reader: Avro) -> pa.Array:
     """Each frame's datum as ``reader``'s type, or null unless it is exactly one datum of a known schema."""
     frames = frames.cast(pa.large_binary())
-    decoded = [pa.nulls(1, to_arrow_type(spark_type(reader)))]
+    decoded = [pa.nulls(1, _arrow_type(reader))]
     places = np.zeros(len(frames), np.int64)
     for schema_id, writer in writers.items():
         rows = pc.indices_nonzero(pc.starts_with(frames, _header(schema_id))).to_numpy()
@@ -171,6 +214,7 @@ def _pieces(values: pa.Array, schema: Avro, active: np.ndarray, path: str) -> It
             child = values.field(name) if name in values.type.names else _default(field, len(values))
             yield from _pieces(child, field, present, f"{path}.{name}")
     elif schema.kind in ("string", "bytes"):
+        values = _decimals_to_wire(values, schema) if pa.types.is_decimal(values.type) else values
         raw = pc.if_else(present, values.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()))
         yield _varints(pc.binary_length(raw).to_numpy(), present)
         yield raw

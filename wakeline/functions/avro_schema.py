@@ -1,4 +1,4 @@
-"""Avro schemas, as far as change events need them: records, primitives and nullable unions."""
+"""Avro schemas, as far as change events need them: records, primitives, decimals and nullable unions."""
 
 import json
 import re
@@ -22,6 +22,10 @@ SPARK_TYPES = {
     ("long", "local-timestamp-millis"): T.TimestampNTZType(),
 }
 
+# Decimals are Avro's own on bytes, or exact text under a logical type that other readers ignore.
+DECIMAL_BYTES, DECIMAL_TEXT = ("bytes", "decimal"), ("string", "decimal-text")
+MAX_PRECISION = 38
+
 # Avro lets a reader take a number as any later type of this list.
 _WIDENING = ("int", "long", "float", "double")
 
@@ -42,6 +46,7 @@ class Avro(NamedTuple):
     null_branch: int | None = None
     has_default: bool = False
     default: Any = None
+    decimal: T.DecimalType | None = None
 
 
 def parse_schema(text: str) -> Avro:
@@ -61,6 +66,9 @@ def _parse(node: Any, namespace: str, records: dict[str, Avro]) -> Avro:
         return known
     if node["type"] != "record":
         base, logical = _parse(node["type"], namespace, records), node.get("logicalType")
+        precision, scale = node.get("precision", 0), node.get("scale", 0)
+        if (base.kind, logical) in (DECIMAL_BYTES, DECIMAL_TEXT) and max(scale, 1) <= precision <= MAX_PRECISION:
+            return base._replace(logical=logical, decimal=T.DecimalType(precision, scale))
         return base._replace(logical=logical) if (base.kind, logical) in SPARK_TYPES else base
     name = _full_name(node["name"], node.get("namespace", namespace))
     fields = {}
@@ -79,10 +87,19 @@ def _full_name(name: str, namespace: str) -> str:
 def spark_type(avro: Avro) -> T.DataType:
     if avro.kind == "record":
         return T.StructType([T.StructField(name, spark_type(field)) for name, field in avro.fields.items()])
-    return SPARK_TYPES[avro.kind, avro.logical]
+    return avro.decimal or SPARK_TYPES[avro.kind, avro.logical]
+
+
+def with_raw_decimals(avro: Avro) -> Avro:
+    """The schema that reads each decimal as the bytes that carry it."""
+    if avro.kind == "record":
+        return avro._replace(fields={name: with_raw_decimals(field) for name, field in avro.fields.items()})
+    return avro._replace(kind="bytes", logical=None, decimal=None) if avro.decimal else avro
 
 
-def _primitive(data_type: T.DataType) -> Avro:
+def _primitive(data_type: T.DataType, decimals: tuple[str, str] = DECIMAL_BYTES) -> Avro:
+    if isinstance(data_type, T.DecimalType):
+        return Avro(*decimals, decimal=data_type)
     if isinstance(data_type, T.ByteType | T.ShortType):
         return Avro("int")
     for (kind, logical), candidate in SPARK_TYPES.items():
@@ -106,7 +123,7 @@ def common_reader(versions: Sequence[Avro], path: str = "message") -> Avro:
     if widest is None:
         raise SchemaError(f"the versions of {path} have no common type")
     if widest.kind != "record":
-        return Avro(widest.kind, widest.logical)
+        return Avro(widest.kind, widest.logical, decimal=widest.decimal)
     names = dict.fromkeys(name for version in versions for name in version.fields)
     fields = {
         name: common_reader([one.fields[name] for one in versions if name in one.fields], f"{path}.{name}")
@@ -120,14 +137,17 @@ def project(record: Avro, paths: Iterable[str]) -> Avro:
     steps = [path.partition(".") for path in paths]
     fields = {}
     for name, field in record.fields.items():
-        if below := [rest for head, _, rest in steps if head == name]:
+        if below := [rest for head, _, rest in steps if head.lower() == name.lower()]:
             fields[name] = field if "" in below else project(field, below)
     return record._replace(fields=fields)
 
 
 def reading_problems(reader: Avro, writer: Avro, path: str = "message", lossless: bool = False) -> list[str]:
-    """Why ``reader`` cannot take what ``writer`` wrote. If ``lossless``, it may drop no field either."""
-    if not _holds(reader, writer):
+    """Why ``reader`` cannot take what ``writer`` wrote.
+
+    If ``lossless``, values are about to be encoded in ``reader``: it may drop no field, but take decimals as text.
+    """
+    if not _holds(reader, writer) and not (lossless and writer.decimal and spark_type(reader) == T.StringType()):
         return [f"{path} is {writer.logical or writer.kind}, not {reader.logical or reader.kind}"]
     problems = [f"{path} may be null"] if writer.null_branch is not None and reader.null_branch is None else []
     for name, field in (reader.fields or {}).items():
@@ -152,7 +172,7 @@ def require_fit(data_type: T.DataType, schema: Avro) -> None:
         raise SchemaError("the columns don't fit the schema: " + "; ".join(problems))
 
 
-def derive_schema(struct: T.StructType, name: str) -> str:
+def derive_schema(struct: T.StructType, name: str, decimals_as_text: bool = False) -> str:
     """Avro schema text for a Spark struct, with every field nullable.
 
     Characters that Avro forbids in names become underscores. The original name is kept as a field
@@ -165,8 +185,9 @@ def derive_schema(struct: T.StructType, name: str) -> str:
 
     def declare(data_type, record_name):
         if not isinstance(data_type, T.StructType):
-            avro = _primitive(data_type)
-            return {"type": avro.kind, "logicalType": avro.logical} if avro.logical else avro.kind
+            avro = _primitive(data_type, DECIMAL_TEXT if decimals_as_text else DECIMAL_BYTES)
+            digits = {"precision": data_type.precision, "scale": data_type.scale} if avro.decimal else {}
+            return {"type": avro.kind, "logicalType": avro.logical, **digits} if avro.logical else avro.kind
         shape = data_type.simpleString()
         if shape in defined:
             return defined[shape]

@@ -3,7 +3,7 @@
 On the wire, decimals are exact strings, timestamps are epoch microseconds and dates are epoch days.
 """
 
-import json
+import secrets
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import getitem
@@ -16,20 +16,8 @@ from wakeline.functions.columns import let
 from wakeline.functions.forms import parse_decimal
 from wakeline.functions.utc import local_from_micros, local_to_micros
 
-# The type names that the schema of a wrapped message uses.
-_WRAPPER_TYPES = {
-    "boolean": "boolean",
-    "tinyint": "int8",
-    "smallint": "int16",
-    "int": "int32",
-    "bigint": "int64",
-    "float": "float",
-    "double": "double",
-    "string": "string",
-    "binary": "bytes",
-}
-
-_END_MARK = "wakeline_end_of_message"
+# A field name that no message can guess, and so none can fake the end of its own text.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _LIKE_OTHER_TOKEN = r"(?m)^(?:[\[{]|(?:[-+.\deE]++|true|false|NaN|[-+]?(?:INF|Infinity))$)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -70,12 +58,6 @@ def _wire_leaf(leaf: T.DataType) -> T.DataType:
     return {T.DecimalType: T.StringType(), T.DateType: T.IntegerType()}.get(type(leaf), leaf)
 
 
-def decimals_as_text(value: Column, data_type: T.DataType) -> tuple[Column, T.DataType]:
-    """The value with every decimal in it turned into exact text, and its new type."""
-    new_type = _map_types(data_type, lambda leaf: T.StringType() if isinstance(leaf, T.DecimalType) else leaf)
-    return _map_values(value, data_type, {T.DecimalType: _decimal_text}), new_type
-
-
 def to_json_text(value: Column, data_type: T.StructType) -> Column:
     """Compact JSON with nulls written out."""
     converters = {
@@ -87,31 +69,16 @@ def to_json_text(value: Column, data_type: T.StructType) -> Column:
     return F.to_json(_map_values(value, data_type, converters), {"ignoreNullFields": "false"})
 
 
-def wrap_with_schema(payload: Column, data_type: T.StructType, name: str) -> Column:
-    """``{"schema":…,"payload":…}``, for consumers that learn the types from each message."""
-
-    def describe(spark, struct_name, optional):
-        if not isinstance(spark, T.StructType):
-            return {"type": _WRAPPER_TYPES[_wire_leaf(spark).simpleString()], "optional": optional}
-        fields = [
-            describe(field.dataType, f"{struct_name}.{field.name}", field.nullable) | {"field": field.name}
-            for field in spark
-        ]
-        return {"type": "struct", "fields": fields, "optional": optional, "name": struct_name}
-
-    schema = json.dumps(describe(data_type, name, False), separators=(",", ":"))
-    return F.concat(F.lit(f'{{"schema":{schema},"payload":'), payload, F.lit("}"))
-
-
 def _with_end_mark(message: Column) -> Column:
     """``from_json`` ignores whatever follows the first value, unless more input is due after it."""
     text = message.cast("string")
-    return F.when(F.is_valid_utf8(text), F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}')))
+    before, after = f'{{"{_END_MARK}":[', f',{{"{_END_MARK}":true}}]}}'
+    return F.when(F.is_valid_utf8(text), F.concat(F.lit(before), text, F.lit(after)))
 
 
 def is_json(message: Column) -> Column:
     """Whether the bytes are one whole JSON text in valid UTF-8."""
-    items = F.from_json(_with_end_mark(message), "items array<string>", _STRICT)["items"]
+    items = F.from_json(_with_end_mark(message), f"{_END_MARK} array<string>", _STRICT)[_END_MARK]
     return F.coalesce((F.size(items) == 2) & F.get(items, 1).contains(_END_MARK), F.lit(False))
 
 
@@ -154,8 +121,8 @@ def from_json_text(raw: Column, data_type: T.StructType, accept: Callable[[Colum
         return F.when(valid, _map_values(message.dropFields(_END_MARK), data_type, converters))
 
     def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
+        items = parsed[_END_MARK]
         return F.when(parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-    schema = T.StructType().add("items", T.ArrayType(item)).add("error", "string")
+    schema = T.StructType().add(_END_MARK, T.ArrayType(item)).add("error", "string")
     return let(let(F.from_json(_with_end_mark(raw), schema, options), only_item), typed)

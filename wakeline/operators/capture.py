@@ -73,6 +73,11 @@ def snapshot(table: DataFrame, key: str = SERIAL_ID, op: str = "r") -> DataFrame
     )
 
 
+def deletes(table: DataFrame, key: str = SERIAL_ID) -> DataFrame:
+    """One delete per row, with the row as its old image."""
+    return snapshot(table, key, "d").selectExpr("row_id", "op", "after AS before", "before AS after")
+
+
 def diff_tables(old: DataFrame, new: DataFrame, key: str = SERIAL_ID) -> DataFrame:
     """The inserts, updates and deletes that turn ``old`` into ``new``; ``key`` must be a primary key of both."""
     row_id, row = F.col(quoted(key)).alias("row_id"), F.struct(*map(quoted, old.columns))

@@ -11,7 +11,7 @@ from wakeline.operators.keys import SERIAL_ID
 from wakeline.operators.ordering import highest_before, previous, with_running
 from wakeline.workspace import materialize
 
-ROW_IN_PARTITION = ("topic", "partition_no", "row_id")
+ROW_IN_PARTITION = ("row_id", "topic", "partition_no")
 
 
 def image_breaks(changes: DataFrame, key: str = SERIAL_ID) -> DataFrame:

@@ -6,11 +6,13 @@ row images ``before`` and ``after``. The capture operators make the same rows fr
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import distinct_names, fields_of, quoted, with_costly_column
+from wakeline.functions.columns import distinct_names, fields_of, quoted, renamed, with_costly_column
 from wakeline.functions.utc import from_epoch_millis
 from wakeline.operators.formats import Format
 from wakeline.sources.topics import RECORD_COLUMNS, subscribe
@@ -21,11 +23,15 @@ LINEAGE_COLUMNS = ("partition_no", "log_offset", "msg_ts", "op", "lsn")
 
 @dataclass(frozen=True)
 class Decoded:
-    """Records with ``is_tombstone``, a ``problem`` if they are unreadable, and one message column per topic."""
+    """Records with ``is_tombstone``, a ``problem`` if they are unreadable, and one message column per topic.
+
+    ``idle_topics`` are known to have no new row image among them.
+    """
 
     rows: DataFrame
     wire_format: Format
     topics: Sequence[str]
+    idle_topics: frozenset[str] = frozenset()
 
     def _column(self, topic: str) -> str:
         return f"_message_{self.topics.index(topic)}"
@@ -38,6 +44,12 @@ class Decoded:
         """The records whose value is neither null nor readable, whole, with the ``reason``."""
         return self.rows.where("problem IS NOT NULL").select(*RECORD_COLUMNS, F.col("problem").alias("reason"))
 
+    def outcomes(self) -> DataFrame:
+        """The distinct ``topic``, ``problem`` and ``has_row``, which says that there is a new row image."""
+        columns = (self.rows.schema[self._column(topic)] for topic in self.topics)
+        images = [F.isnotnull(f"{column.name}.after") for column in columns if "after" in column.dataType.names]
+        return self.rows.select("topic", "problem", reduce(or_, images, F.lit(False)).alias("has_row")).distinct()
+
     def messages(self, topic: str) -> DataFrame:
         """The readable records and tombstones of a topic with their ``message``, null for a tombstone."""
         records = subscribe(self.rows, [topic]).where("problem IS NULL")
@@ -117,13 +129,19 @@ def first_copies(changes: DataFrame) -> DataFrame:
     return counted.select(*identity, "_first.*", "n_copies")
 
 
+def lake_names(columns: Sequence[str]) -> dict[str, str]:
+    """What each column of a source table is called in its lake table."""
+    return dict(zip(columns, distinct_names([*LINEAGE_COLUMNS, *columns])[len(LINEAGE_COLUMNS) :], strict=True))
+
+
 def lake_rows(changes: DataFrame) -> DataFrame:
     """The new image of each change that has one, flattened, behind the record's position.
 
     A column that is named like one of ``LINEAGE_COLUMNS`` gains an underscore.
     """
-    rows = changes.where("after IS NOT NULL").select(*LINEAGE_COLUMNS, "after.*")
-    return rows.toDF(*distinct_names(rows.columns))
+    names = lake_names(changes.schema["after"].dataType.names)
+    image = (renamed(F.col("after")[name], in_lake, name) for name, in_lake in names.items())
+    return changes.where("after IS NOT NULL").select(*LINEAGE_COLUMNS, *image)
 
 
 def after_images_with_nulls(messages: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ def produce_events(
     An event with a null where the schema forbids one goes to ``quarantine`` with that
     ``failing_field``. Events of one key follow ``order_by``, if it is given.
     """
+    value = avro.encode(topic, "value", F.struct(*map(quoted, events.columns)), events.schema)
     fields = avro.registry.newest(f"{topic}-value").schema.fields
     required = [name for name, field in fields.items() if field.null_branch is None and name in events.columns]
     failing = F.coalesce(*(F.when(F.col(quoted(name)).isNull(), name) for name in required), F.expr("string(NULL)"))
     messages = events.where(failing.isNull()).select(
         F.lit(topic).alias("topic"),
         F.col(key).cast("string").cast("binary").alias("msg_key"),
-        avro.encode(topic, "value", F.struct(*map(quoted, events.columns)), events.schema).alias("msg_value"),
+        value.alias("msg_value"),
         *order_by,
     )
     rejected = events.withColumn("failing_field", failing).where(failing.isNotNull())

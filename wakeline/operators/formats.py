@@ -1,21 +1,25 @@
-"""The two wire formats of topics, framed Avro and JSON, behind the same few methods.
+"""The wire formats of topics, framed Avro and JSON, behind the same few methods.
 
 ``decode`` gives a value as a struct, or null if it is unreadable, in which case ``problem`` says why.
 ``may_have_op`` is a cheap test that passes at least the changes of one kind, so that others need no decoding.
+``for_records`` gives the format that decodes a batch, which differs only if types come from the messages.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wakeline.functions import frames, json_text
+from wakeline.functions import frames, json_schema, json_text
 from wakeline.functions.avro_schema import common_reader, derive_schema, project, require_fit
-from wakeline.functions.columns import as_schema
+from wakeline.functions.columns import as_schema, let
 from wakeline.operators.keys import SERIAL_ID
+from wakeline.sources.lake import evolve
 from wakeline.sources.registry import Registry, WritableRegistry
+from wakeline.workspace import collect_metadata
 
 # Snapshot read, insert, update and delete.
 OPS = ("r", "c", "u", "d")
@@ -37,12 +41,19 @@ def envelope_type(row: StructType) -> StructType:
 class AvroFormat:
     """Frames whose schemas are registered under ``<topic>-key`` and ``<topic>-value``.
 
-    With a writable registry, schemas are derived from the data and registered as it is encoded.
-    ``keys`` names the key column of the topics where that is not ``id``.
+    With a writable registry, schemas are derived from the data and registered as it is encoded; their
+    decimals are bytes unless ``decimals_as_text``, and come back as decimals either way. ``keys`` names the key
+    column of the topics where that is not ``id``. With ``as_published``, a record can only be decoded with a schema
+    that was registered by its ``msg_ts``, which shows an archive as a live consumer saw it.
     """
 
     registry: Registry
     keys: Mapping[str, str] = field(default_factory=dict)
+    decimals_as_text: bool = False
+    as_published: bool = False
+
+    def for_records(self, records: DataFrame) -> "AvroFormat":
+        return self
 
     def key_column(self, topic: str) -> str:
         return self.keys.get(topic, SERIAL_ID)
@@ -56,9 +67,8 @@ class AvroFormat:
     def encode(self, topic: str, part: str, value: Column, data_type: StructType) -> Column:
         """A ``key`` or ``value`` in the subject's newest schema, which must fit its columns."""
         subject = f"{topic}-{part}"
-        value, data_type = json_text.decimals_as_text(value, data_type)
         if isinstance(self.registry, WritableRegistry):
-            self.registry.register(subject, derive_schema(data_type, f"{topic}.{part}"))
+            self.registry.register(subject, derive_schema(data_type, f"{topic}.{part}", self.decimals_as_text))
         newest = self.registry.newest(subject)
         require_fit(data_type, newest.schema)
         return frames.to_frame(value, newest.id, newest.schema)
@@ -69,16 +79,24 @@ class AvroFormat:
         self.registry.newest(subject)
         writers = {version.id: version.schema for version in self.registry.versions(subject)}
         wanted = [writer if fields is None else project(writer, fields) for writer in writers.values()]
+        raw = F.when(self._has_schema(subject, raw), raw) if self.as_published else raw
         return frames.from_frame(raw, writers, common_reader(wanted))
 
     def may_have_op(self, raw: Column, op: str) -> Column:
         return raw.isNotNull()
 
     def problem(self, topic: str | None, raw: Column) -> Column:
-        known = frames.schema_id(raw).isin([version.id for version in self.registry.versions(f"{topic}-value")])
-        framing = frames.framing(raw)
+        known, framing = self._has_schema(f"{topic}-value", raw), frames.framing(raw)
         return F.when(framing != "framed", framing).when(known, "bad_body").otherwise("unknown_schema")
 
+    def _has_schema(self, subject: str, raw: Column) -> Column:
+        versions = self.registry.versions(subject)
+        known = frames.schema_id(raw).isin([version.id for version in versions])
+        for version in versions:
+            if self.as_published and version.since is not None:
+                known &= (frames.schema_id(raw) != version.id) | (F.unix_micros("msg_ts") >= version.since)
+        return known
+
 
 @dataclass(frozen=True)
 class JsonFormat:
@@ -91,6 +109,9 @@ class JsonFormat:
     wrapped: bool = False
     keys: Mapping[str, str] = field(default_factory=dict)
 
+    def for_records(self, records: DataFrame) -> "JsonFormat":
+        return self
+
     def key_column(self, topic: str) -> str:
         return self.keys.get(topic, SERIAL_ID)
 
@@ -99,7 +120,8 @@ class JsonFormat:
 
     def encode(self, topic: str, part: str, value: Column, data_type: StructType) -> Column:
         text = json_text.to_json_text(value, data_type)
-        return (json_text.wrap_with_schema(text, data_type, f"{topic}.{part}") if self.wrapped else text).cast("binary")
+        text = json_schema.wrap_with_schema(text, data_type, f"{topic}.{part}") if self.wrapped else text
+        return text.cast("binary")
 
     def decode(self, topic: str, raw: Column, fields: Sequence[str] | None = None) -> Column:
         """All fields are read whatever ``fields`` says, since one of the wrong type spoils the message."""
@@ -124,4 +146,58 @@ class JsonFormat:
         return F.when(json_text.is_json(raw), "not_envelope").otherwise("not_json")
 
 
+@dataclass(frozen=True)
+class SelfDescribedJson(JsonFormat):
+    """Wrapped JSON of tables that nobody has declared: each message is read by the schema inside it.
+
+    A message without a usable description of its row is unreadable. Readable ones may add fields or widen
+    them; if they disagree on a type in any other way, decoding fails. ``descriptions`` are set per batch.
+    """
+
+    wrapped: bool = True
+    descriptions: tuple[tuple[str, str], ...] = ()
+
+    def for_records(self, records: DataFrame) -> "SelfDescribedJson":
+        raw = F.col("msg_value")
+
+        def described(rows: DataFrame) -> list[tuple[str, str]]:
+            distinct = rows.select("topic", F.coalesce(json_schema.row_description(raw), F.lit(""))).distinct()
+            return sorted(tuple(pair) for pair in collect_metadata(distinct, "row types") if self._is_keyed(*pair))
+
+        found = described(records)
+        if len(found) > len(dict(found)):
+            # A broken message must neither add a column nor stop the stream with a conflict.
+            readable = ((F.col("topic") == pair[0]) & self._written_as(*pair, raw).isNotNull() for pair in found)
+            found = described(records.where(F.array_contains(F.array(*readable), True)))
+        return replace(self, descriptions=tuple(found))
+
+    def known_schemas(self, refresh: bool = False) -> tuple:
+        return self.descriptions
+
+    def decode(self, topic: str, raw: Column, fields: Sequence[str] | None = None) -> Column:
+        versions = {text: json_schema.described_fields(text) for name, text in self.descriptions if name == topic}
+        if not versions:
+            return F.lit(None).cast(envelope_type(_struct(**{self.key_column(topic): LongType()})))
+        row = reduce(evolve, (_struct(**{each.name: each.data_type for each in own}) for own in versions.values()))
+
+        def restored(description: str, message: Column) -> Column:
+            for side, image in (("before", message.before), ("after", message.after)):
+                own = {each.name.lower(): each.restore(image[each.name]) for each in versions[description]}
+                values = (own.get(each.name.lower(), F.lit(None)).cast(each.dataType).alias(each.name) for each in row)
+                message = message.withField(side, F.when(image.isNotNull(), F.struct(*values)))
+            return message
+
+        return F.coalesce(*(let(self._written_as(topic, text, raw), partial(restored, text)) for text in versions))
+
+    def _is_keyed(self, topic: str, description: str) -> bool:
+        names = [each.name.lower() for each in json_schema.described_fields(description)]
+        return self.key_column(topic).lower() in names
+
+    def _written_as(self, topic: str, description: str, raw: Column) -> Column:
+        """The envelope with its values as they are on the wire, if it has this description and keeps to it."""
+        row = _struct(**{each.name: each.wire_type for each in json_schema.described_fields(description)})
+        declared = JsonFormat({topic: row}, wrapped=True, keys=self.keys)
+        return F.when(json_schema.row_description(raw) == description, declared.decode(topic, raw))
+
+
 Format = AvroFormat | JsonFormat

@@ -28,7 +28,9 @@ def yes_or_no(text: Column) -> Column:
     return F.when(answer.isin("yes", "no"), answer == "yes")
 
 
-def _feature_stages(patterns: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> list[Transformer]:
+def _feature_stages(
+    patterns: DataFrame, numbers: Sequence[str], categories: Sequence[str], slots: int
+) -> list[Transformer]:
     """From raw columns to ``features``: numbers centred on their training means, then hashed categories."""
     values = [f"double({quoted(name)})" for name in numbers]
     means = patterns.selectExpr(*(f"sum({value} * weight) / sum(nvl2({value}, weight, NULL))" for value in values))
@@ -41,7 +43,7 @@ def _feature_stages(patterns: DataFrame, numbers: Sequence[str], categories: Seq
         for place, name in enumerate(categories)
     }
     prepared = ", ".join(f"{expression} AS {name}" for name, expression in (centred | levels).items())
-    hashing = [FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=CATEGORY_SLOTS)] if levels else []
+    hashing = [FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=slots)] if levels else []
     return [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
         *hashing,
@@ -50,17 +52,19 @@ def _feature_stages(patterns: DataFrame, numbers: Sequence[str], categories: Seq
 
 
 def fit_answer_model(
-    rows: DataFrame, answer: Column, numbers: Sequence[str], categories: Sequence[str] = ()
+    rows: DataFrame, answer: Column, numbers: Sequence[str], categories: Sequence[str] = (), slots: int = CATEGORY_SLOTS
 ) -> PipelineModel:
     """A logistic regression on the rows whose ``answer`` is not null, ready to save and to score raw rows.
 
     A null number counts as the training mean. Categories ignore case and surrounding spaces, and
-    null is one of them. Equal rows are counted first, so the iterations run over weighted patterns.
+    null is one of them. They are hashed into ``slots``, which should far outnumber them. Equal rows are
+    counted first, so the iterations run over weighted patterns.
     """
     labelled = rows.where(answer.isNotNull()).groupBy(*numbers, *categories, answer.cast("double").alias("label"))
     patterns = materialize(labelled.agg(F.count("*").cast("double").alias("weight")))
     prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", f"{PRIOR_WEIGHT}D AS weight")
-    stages = [*_feature_stages(patterns, numbers, categories), LogisticRegression(weightCol="weight", regParam=PENALTY)]
+    regression = LogisticRegression(weightCol="weight", regParam=PENALTY)
+    stages = [*_feature_stages(patterns, numbers, categories, slots), regression]
     return Pipeline(stages=stages).fit(union_all([patterns, prior]))
 
 

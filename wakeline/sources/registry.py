@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.avro_schema import Avro, SchemaError, parse_schema, reading_problems
+from wakeline.functions.columns import conform
+from wakeline.functions.utc import instant
 from wakeline.sources.lake import LakeTable
 from wakeline.workspace import collect_metadata
 
@@ -15,24 +18,31 @@ ENTRY_SCHEMA = "subject string, schema_version int, entry_json string"
 
 
 class Registered(NamedTuple):
+    """``since`` is the time of registration in epoch microseconds, if the registry tells it."""
+
     subject: str
     version: int
     id: int
     text: str
+    since: int | None = None
 
     @property
     def schema(self) -> Avro:
         return parse_schema(self.text)
 
 
-def parse_entries(entries: DataFrame) -> DataFrame:
+def parse_entries(entries: DataFrame, *further: Column) -> DataFrame:
     """``subject``, ``schema_version``, ``schema_id`` and ``schema_text`` of each entry."""
     answer = F.from_json("entry_json", "id bigint, schema string")
-    return entries.select("subject", "schema_version", answer.id.alias("schema_id"), answer.schema.alias("schema_text"))
+    parts = answer.id.alias("schema_id"), answer.schema.alias("schema_text")
+    return entries.select("subject", "schema_version", *parts, *further)
 
 
 class Registry:
-    """All versions of all subjects. ``load`` is called again whenever newer ones may have appeared."""
+    """All versions of all subjects. ``load`` is called again whenever newer ones may have appeared.
+
+    Its entries may also have a ``registered_ts``; those without one have always been there.
+    """
 
     def __init__(self, load: Callable[[], DataFrame]):
         self._load = load
@@ -41,11 +51,17 @@ class Registry:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> "Registry":
-        return cls(lambda: spark.read.schema(ENTRY_SCHEMA).parquet(path))
+        return cls(lambda: spark.read.schema(ENTRY_SCHEMA).parquet(path, recursiveFileLookup=True))
+
+    def as_of(self, moment: datetime) -> "Registry":
+        return Registry(lambda: self._dated().where(F.coalesce(F.col("registered_ts") <= instant(moment), F.lit(True))))
 
     def refresh(self) -> None:
-        rows = collect_metadata(parse_entries(self._load()), "registered schemas")
-        self.entries = tuple(sorted({Registered(*row) for row in rows}, reverse=True))
+        rows = collect_metadata(parse_entries(self._dated(), F.unix_micros("registered_ts")), "registered schemas")
+        self.entries = tuple(sorted({Registered(*row) for row in rows}, key=lambda entry: entry[:3], reverse=True))
+
+    def _dated(self) -> DataFrame:
+        return conform(self._load(), f"{ENTRY_SCHEMA}, registered_ts timestamp")
 
     def versions(self, subject: str) -> list[Registered]:
         """The versions of a subject, newest first."""
