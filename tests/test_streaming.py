@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from wakeline.operators.decoding import read_changes
 from wakeline.operators.formats import AvroFormat
 from wakeline.plans import consuming, end_to_end, layout, loading, streams, topic_upkeep
 from wakeline.plans.job import Job
-from wakeline.sources.connectors import from_kafka_layout, to_kafka_layout
+from wakeline.sources import connectors
 from wakeline.sources.lake import LakeTable
 from wakeline.sources.registry import ENTRY_SCHEMA, Registry, WritableRegistry
 from wakeline.sources.topics import RECORD_SCHEMA, TopicLog
@@ -25,6 +26,7 @@ from wakeline.streaming.ingest import route_topics
 from wakeline.streaming.monitors import HourlyEventCounts
 from wakeline.streaming.progress import Progress
 from wakeline.streaming.replay import replay
+from wakeline.streaming.views import Mirror
 
 CONNECTOR = capture.Connector("test", "db")
 TOPICS = PEOPLE, IDLE = CONNECTOR.topic("people"), CONNECTOR.topic("idle")
@@ -96,6 +98,17 @@ def test_snapshot_records_never_follow_a_change_of_their_row(spark, handmade, ou
     assert sent == [{False}, {True}, {False}, {True}, {True}, {True}]
 
 
+def test_a_resnapshot_repairs_wrong_missing_and_extra_rows(spark, handmade, out, lake):
+    job = Job(spark, handmade.path, out)
+    table = job.table("investment_data")
+    extra = table.where("id < 10").withColumn("id", F.expr("id * 5000 + 77777"))
+    damaged = table.where("id % 3 != 0").withColumn("age", F.expr("IF(id % 2 = 0, -7, age)")).union(extra)
+    changes = capture.at_log_position(capture.snapshot(damaged), 2**53 - 1, layout.SNAPSHOT_TIME)
+    Mirror(lake, job.avro, layout.INVESTMENT_TOPIC).apply(changes)
+    repaired = end_to_end.resnapshot_while_streaming(spark, handmade.path, out)
+    assert_same(repaired, handmade.sql(end_to_end.RESNAPSHOT_WHILE_STREAMING_SQL).to_pylist())
+
+
 @pytest.fixture
 def pipeline(spark, lake, out):
     """Publishes a query's rows under derived schemas, and routes them with a registry that was read earlier."""
@@ -128,7 +141,7 @@ def test_a_schema_registered_after_the_start_is_picked_up(pipeline, lake):
     publish("SELECT 2L AS id, 5000000000 AS `Age (years)`, -0.00000042BD AS savings")
     route()
     rows = lake.table("people").read().select("id", "Age (years)", "savings").sort("id").collect()
-    assert [tuple(row) for row in rows] == [(1, 30, None), (2, 5000000000, "-0.00000042")]
+    assert [tuple(row) for row in rows] == [(1, 30, None), (2, 5000000000, Decimal("-0.00000042"))]
     with pytest.raises(SchemaError, match="cannot read the last one"):
         publish("SELECT 3L AS id, 'thirty' AS `Age (years)`")
 
@@ -163,6 +176,12 @@ def test_closed_hours_are_forgotten(spark, lake, out):
     assert dict(by_hour.collect()) == {100: 1, 101: 1, 103: 2}
 
 
+def test_a_topic_cannot_join_saved_progress(spark, pipeline, lake, out):
+    pipeline[1]()
+    with pytest.raises(ValueError, match="is the progress of the topics"):
+        route_topics(spark.range(0), layout.SHOP_JSON, [*TOPICS, "test.public.new"], lake, Progress(f"{out}/progress"))
+
+
 def test_topics_may_not_share_a_table(spark, lake, out):
     with pytest.raises(ValueError, match="share a lake table"):
         route_topics(spark.range(0), layout.SHOP_JSON, ["a.public.t", "a.staging.t"], lake, Progress(out))
@@ -186,8 +205,24 @@ def test_kafka_layouts(spark):
         """SELECT binary('k') AS key, binary(string(id)) AS value, 't' AS topic, 0 AS partition, 2 - id AS offset,
                   timestamp_seconds(id) AS timestamp, 0 AS timestampType FROM range(3)"""
     )
-    records = from_kafka_layout(received)
+    records = connectors.from_kafka_layout(received)
     assert records.dtypes == no_rows(spark, RECORD_SCHEMA).dtypes
-    assert rows_of(to_kafka_layout(records, ["log_offset"])) == [
-        {"topic": "t", "key": b"k", "value": value} for value in (b"2", b"1", b"0")
-    ]
+    (wave,) = connectors.kafka_waves(records, ["log_offset"])
+    assert rows_of(wave) == [{"topic": "t", "key": b"k", "value": value} for value in (b"2", b"1", b"0")]
+
+
+def test_no_key_is_sent_to_kafka_by_two_tasks_at_once(spark, monkeypatch, request):
+    monkeypatch.setattr(connectors, "MESSAGES_PER_KEY_AND_WAVE", 400)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    key = "binary(string(IF(id % 3 = 0, -1, id % 50))) AS msg_key"
+    messages = spark.range(3000).selectExpr("'t' AS topic", key, "binary(string(id)) AS msg_value", "-id AS lsn")
+    sent = []
+    for wave in connectors.kafka_waves(messages, ["lsn"]):
+        rows = rows_of(wave.withColumn("task", F.spark_partition_id()))
+        assert len(group(rows, "key")) == len(group(rows, "key", "task"))
+        assert max(map(len, group(rows, "key").values())) <= 400
+        sent += rows
+    assert len(sent) == 3000 and len(group(sent, "task")) > 1
+    for same_key in group(sent, "key").values():
+        assert same_key == sorted(same_key, key=lambda row: -int(row["value"]))

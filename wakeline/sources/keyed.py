@@ -1,14 +1,19 @@
 """Lake tables with one row per key, updated at a cost that follows the batch and not the table."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import fits_broadcast
+from wakeline.operators.skew import join_salted
 from wakeline.sources.lake import BatchId, LakeTable
 
 MAX_UNMERGED_WRITES = 16
+MAX_PUSHED_KEYS = 100_000
+MAX_PUSHED_RANGES = 256
+PAGE_ROWS = 512
 
 
 class KeyedTable:
@@ -28,20 +33,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._finished(self.table.read())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows for the keys that occur in ``wanted``. If those are few, no others are shuffled."""
-        keys, stored = wanted.select(*self.keys).distinct(), self.table.read()
-        return self._finished(stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.keys, "semi"))
-
     def has_batch(self, batch: BatchId) -> bool:
         return self.table.has_batch(batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Combine ``rows`` into the table, unless it has seen ``batch`` already."""
-        self.table.append(self.combined(rows), batch)
+        self.table.append(self._laid_out(rows), batch)
         if len(self.table.folders()) > MAX_UNMERGED_WRITES:
             self._merge_recent_writes()
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self.combined(rows)
+
     def _finished(self, rows: DataFrame) -> DataFrame:
         return rows if len(self.table.folders()) == 1 else self.combined(rows)
 
@@ -55,9 +58,43 @@ class KeyedTable:
                 break
             recent.append(folder)
             total += size
-        self.table.rewrite(recent, self.combined(self.table.read(recent)))
+        self.table.rewrite(recent, self._laid_out(self.table.read(recent)))
+
 
+class ClusteredTable(KeyedTable):
+    """A keyed table that is also looked up. Each write is sorted by the first key, an integer, into small pages."""
 
-def latest_changes_table(table: LakeTable) -> KeyedTable:
-    """Keeps each row's change with the highest ``lsn``. Deletes stay, so older changes cannot revive a row."""
-    return KeyedTable(table, ["row_id"], lsn=F.max("lsn"), after=F.max_by("after", "lsn"))
+    def __init__(self, table: LakeTable, keys: Sequence[str], **combine: Column):
+        super().__init__(table, keys, **combine)
+        table.write_options = {"parquet.page.row.count.limit": PAGE_ROWS}
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, which must have the first key and may lack later ones.
+
+        Ranges around the wanted values go into the scan, so Parquet's statistics skip all other files and pages.
+        """
+        names, first = [key for key in self.keys if key in wanted.columns], self.keys[0]
+        keys, stored = wanted.select(*names).dropna().distinct(), self.table.read()
+        values = keys.select(first).limit(MAX_PUSHED_KEYS + 1).toArrow()[first].to_pylist()
+        if len(values) > MAX_PUSHED_KEYS:
+            return self._finished(join_salted(stored, keys, names, self.keys, "semi"))
+        near = stored.where(_within(first, _covering_ranges(sorted(set(values))))) if values else stored.limit(0)
+        return self._finished(near.join(F.broadcast(keys), names, "semi"))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self.combined(rows).sort(*self.keys)
+
+
+def _covering_ranges(values: Sequence[int]) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold the sorted values and leave out the widest gaps between them."""
+    gaps = nlargest(MAX_PUSHED_RANGES - 1, pairwise(values), key=lambda gap: gap[1] - gap[0])
+    ends = sorted([values[0], values[-1], *(end for gap in gaps if gap[1] - gap[0] > PAGE_ROWS for end in gap)])
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
+
+def _within(name: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL that tests a column against sorted ranges by binary search."""
+    if len(ranges) == 1:
+        return f"{name} >= {ranges[0][0]} AND {name} <= {ranges[0][1]}"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return f"({name} < {upper[0][0]} AND {_within(name, lower)} OR {name} >= {upper[0][0]} AND {_within(name, upper)})"

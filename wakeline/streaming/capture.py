@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import conform
 from wakeline.operators import capture
 from wakeline.operators.capture import PUBLISH_ORDER, Connector
 from wakeline.operators.formats import Format
@@ -20,14 +21,26 @@ class Resnapshot:
     ``rows`` is the table as it stood at log position ``lsn``, and the feed holds every change since.
     A chunk leaves out the rows that the feed has changed by then. So no snapshot record ever follows
     a newer change, and even a consumer that trusts offsets ends up with the right rows.
+
+    ``believed`` has the ``row_id`` of the rows that a copy holds. Those that the table lacks are sent as deletes,
+    which repairs copies that missed one.
     """
 
     def __init__(
-        self, rows: DataFrame, table: str, lsn: int, moment: datetime, state: Lake, chunks: int, schema: str = "public"
+        self,
+        rows: DataFrame,
+        table: str,
+        lsn: int,
+        moment: datetime,
+        state: Lake,
+        chunks: int,
+        believed: DataFrame | None = None,
+        schema: str = "public",
     ):
         self._rows, self._table, self._schema, self._position = rows, table, schema, (lsn, moment)
-        self._changed, self._pending = state.table("_changed_ids"), state.table("_pending_chunks")
-        self._chunks = chunks
+        folder = f"_resnapshots/{schema}.{table}/{lsn}"
+        self._changed, self._pending = state.table(f"{folder}/changed_ids"), state.table(f"{folder}/pending_chunks")
+        self._chunks, self._believed = chunks, believed
 
     def note(self, feed: DataFrame, batch: BatchId) -> None:
         """Remember which rows a batch of the feed changes."""
@@ -36,13 +49,17 @@ class Resnapshot:
 
     def send_chunk(self, wire_format: Format, connector: Connector, log: TopicLog) -> bool:
         """Publish the next chunk, if any, and say whether more are left. A restart goes on from there."""
-        reads = capture.snapshot(self._rows, wire_format.key_column(connector.topic(self._table, self._schema)))
+        key = wire_format.key_column(connector.topic(self._table, self._schema))
+        reads = capture.snapshot(self._rows, key)
         if not self._pending.exists():
             self._pending.replace(self._plan(reads))
         chunks = self._pending.read().orderBy("chunk_no").take(2)
         if not chunks:
             return False
         snapshot_id, chunk_no, above, up_to = chunks[0]
+        if self._believed is not None:
+            surplus = conform(self._believed.join(reads, "row_id", "anti").toDF(key), self._rows.schema)
+            reads = reads.unionByName(capture.deletes(surplus, key))
         reads = reads if above is None else reads.where(F.col("row_id") > above)
         reads = reads if up_to is None else reads.where(F.col("row_id") <= up_to)
         unchanged = reads.join(self._changed.read_as(reads.select("row_id").schema), "row_id", "anti")

@@ -1,19 +1,35 @@
 """The whole way from tables through their topics into the lake, for tables that have no change feed."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from wakeline.functions.columns import quoted
 from wakeline.operators.capture import Connector, encode_snapshots
-from wakeline.operators.formats import Format
+from wakeline.operators.decoding import lake_names
+from wakeline.operators.formats import AvroFormat, Format, JsonFormat
 from wakeline.sources.catalog import Namespace
 from wakeline.sources.lake import BatchId, Lake
+from wakeline.sources.registry import WritableRegistry
 from wakeline.sources.topics import TopicLog
 from wakeline.streaming.ingest import route_topics
 from wakeline.streaming.progress import Progress
 
+MESSAGE_FORMATS = ("avro", "json", "wrapped-json")
+
+
+def format_for(message_format: str, tables: Mapping[str, DataFrame], connector: Connector, lake: Lake) -> Format:
+    """One of the ``MESSAGE_FORMATS``, set up to carry the tables. Avro schemas are registered in the lake."""
+    if message_format not in MESSAGE_FORMATS:
+        raise ValueError(f"{message_format} is none of {MESSAGE_FORMATS}")
+    if message_format == "avro":
+        return AvroFormat(WritableRegistry(lake.table("_schemas")))
+    rows = {connector.topic(name): table.schema for name, table in tables.items()}
+    return JsonFormat(rows, wrapped=message_format == "wrapped-json")
+
 
 @dataclass(frozen=True)
 class LakeFlow:
@@ -36,10 +52,21 @@ class LakeFlow:
 
     def arrived(self) -> dict[str, DataFrame]:
         """The lake's rows of each table, with the table's own columns."""
-        return {name: self.lake.table(name).read_as(table.schema) for name, table in self.tables.items()}
+
+        def own_columns(name: str, table: DataFrame) -> DataFrame:
+            names = lake_names(table.columns)
+            stored = self.lake.table(name).read_as(table.toDF(*names.values()).schema)
+            own = (stored[quoted(names[each.name])].alias(each.name, metadata=each.metadata) for each in table.schema)
+            return stored.select(*own)
+
+        return {name: own_columns(name, table) for name, table in self.tables.items()}
 
     def _send(self, tables: Mapping[str, DataFrame], op: str, lsn: int) -> None:
+        if not tables:
+            return
+        topics = sorted(self.connector.topic(name) for name in self.tables)
+        # Flows of other tables may share the log, the prefix and the progress folder.
+        flow_id = f"flow-{hashlib.sha256(repr(topics).encode()).hexdigest()[:16]}"
         messages = encode_snapshots(tables, self.wire_format, self.connector, lsn, datetime.now(UTC), op)
-        self.log.publish(messages, batch=BatchId(self.connector.topic_prefix, lsn))
-        topics = [self.connector.topic(name) for name in self.tables]
-        route_topics(self.log.stream(topics), self.wire_format, topics, self.lake, self.progress)
+        self.log.publish(messages, batch=BatchId(flow_id, lsn))
+        route_topics(self.log.stream(topics), self.wire_format, topics, self.lake, self.progress.of_group(flow_id))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache, partial
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from wakeline.operators.lake_upkeep import DAY_COLUMN, with_day
 from wakeline.operators.transcoding import to_bare_json
 from wakeline.sources.lake import BatchId, Lake, LakeTable
 from wakeline.sources.registry import Registry
-from wakeline.sources.topics import POSITION, TopicLog
+from wakeline.sources.topics import POSITION, TopicLog, subscribe, table_of
 from wakeline.streaming.progress import Progress
 from wakeline.workspace import cached, meanwhile, run_together
 
@@ -31,8 +32,8 @@ class BatchDecoder:
     def __init__(
         self, wire_format: Format, topics: Sequence[str], fields: Sequence[str] | None, quarantine: LakeTable | None
     ):
-        self._format, self._quarantine = wire_format, quarantine
-        self._decoder_for = lru_cache(maxsize=1)(lambda _schemas: decoder(wire_format, topics, fields))
+        self._format, self._topics, self._fields, self._quarantine = wire_format, topics, fields, quarantine
+        self._decoders: dict[tuple, Callable[[DataFrame], Decoded]] = {}
 
     @classmethod
     def of_new_rows(cls, wire_format: Format, topics: Sequence[str], quarantine: LakeTable | None) -> "BatchDecoder":
@@ -41,25 +42,24 @@ class BatchDecoder:
 
     @contextmanager
     def open(self, records: DataFrame, batch: BatchId) -> Iterator[Decoded]:
+        wire_format = self._format.for_records(subscribe(records, self._topics))
         while True:
-            schemas = self._format.known_schemas()
-            decoded = self._decoder_for(schemas)(records).without_decoded_bytes()
+            if (schemas := wire_format.known_schemas()) not in self._decoders:
+                self._decoders = {schemas: decoder(wire_format, self._topics, self._fields)}
+            decoded = self._decoders[schemas](records).without_decoded_bytes()
             with cached(decoded.rows):
-                unreadable = decoded.unreadable()
-                reasons = {row.reason for row in unreadable.select("reason").distinct().collect()}
-                if "unknown_schema" in reasons and self._format.known_schemas(refresh=True) != schemas:
+                unreadable, outcomes = decoded.unreadable(), decoded.outcomes().collect()
+                reasons = {outcome.problem for outcome in outcomes} - {None}
+                idle = frozenset(self._topics) - {outcome.topic for outcome in outcomes if outcome.has_row}
+                if "unknown_schema" in reasons and wire_format.known_schemas(refresh=True) != schemas:
                     continue
                 if reasons and self._quarantine is None:
                     raise UnreadableRecord(str(unreadable.select(*POSITION, "reason").first().asDict()))
                 with meanwhile(records.sparkSession, lambda: reasons and self._quarantine.append(unreadable, batch)):
-                    yield decoded
+                    yield replace(decoded, idle_topics=idle)
                 return
 
 
-def table_of(topic: str) -> str:
-    return topic.rpartition(".")[2]
-
-
 def route_topics(
     records: DataFrame,
     wire_format: Format,
@@ -80,8 +80,8 @@ def route_topics(
     batches = BatchDecoder.of_new_rows(wire_format, topics, None if strict else lake.quarantine)
 
     def append(decoded: Decoded, topic: str, batch: BatchId) -> None:
-        rows = lake_rows(decoded.changes(topic, ["after"]))
-        if not rows.isEmpty():
+        if topic not in decoded.idle_topics:
+            rows = lake_rows(decoded.changes(topic, ["after"]))
             table = lake.table(table_of(topic), [DAY_COLUMN] if by_day else [])
             table.append(with_day(rows) if by_day else rows, batch)
 
@@ -89,7 +89,7 @@ def route_topics(
         with batches.open(batch_records, batch) as decoded:
             run_together(lake.spark, (partial(append, decoded, topic, batch) for topic in topics))
 
-    progress.run(records, route)
+    progress.for_topics(lake.spark, topics).run(records, route)
 
 
 def consume_topic(
@@ -108,7 +108,7 @@ def consume_topic(
         with batches.open(batch_records, batch) as decoded:
             table.append(shape(decoded.messages(topic)), batch)
 
-    progress.run(records, consume)
+    progress.for_topics(records.sparkSession, [topic]).run(records, consume)
 
 
 def bridge_to_json(
@@ -122,4 +122,4 @@ def bridge_to_json(
             target.store(converted.where("reason IS NULL").drop("reason"), batch)
             quarantine.append(converted.where("reason IS NOT NULL"), batch)
 
-    progress.run(records, bridge)
+    progress.for_topics(records.sparkSession, [topic]).run(records, bridge)

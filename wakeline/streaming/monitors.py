@@ -16,9 +16,9 @@ from wakeline.operators.capture import ROW
 from wakeline.operators.change_audit import ROW_IN_PARTITION, stale_changes
 from wakeline.operators.decoding import change_fields, decode
 from wakeline.operators.formats import Format
-from wakeline.operators.tombstones import match_tombstones
+from wakeline.operators.tombstones import KEY_IN_PARTITION, match_tombstones
 from wakeline.operators.transactions import OP_COUNTS
-from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.keyed import ClusteredTable, KeyedTable
 from wakeline.sources.lake import BatchId, Lake
 from wakeline.sources.topics import POSITION
 from wakeline.streaming.dedup import first_arrivals
@@ -126,7 +126,7 @@ class StaleChanges:
 
     def __init__(self, lake: Lake):
         self._stale = lake.table("stale_changes")
-        self._highest = KeyedTable(lake.table("highest_lsn"), ROW_IN_PARTITION, lsn=F.max("lsn"))
+        self._highest = ClusteredTable(lake.table("highest_lsn"), ROW_IN_PARTITION, lsn=F.max("lsn"))
 
     def follow(self, changes: DataFrame, progress: Progress) -> None:
         progress.run(changes.select(*POSITION, "row_id", "op", "lsn"), self._check)
@@ -149,7 +149,8 @@ class TombstoneMatches:
         self, lake: Lake, wire_format: Format, topics: Sequence[str], within: timedelta = timedelta(minutes=10)
     ):
         self._format, self._topics, self._within = wire_format, topics, within
-        self._markers = lake.table("deletes_and_tombstones")
+        values = {name: F.max(name) for name in ("msg_ts", "row_id", "is_tombstone")}
+        self._markers = ClusteredTable(lake.table("deletes_and_tombstones"), ["period", "msg_key", *POSITION], **values)
         best = {"row_id": F.max("row_id"), "tombstone_offset": F.min("tombstone_offset")}
         self._matches = KeyedTable(lake.table("tombstone_matches"), POSITION, **best)
 
@@ -164,10 +165,10 @@ class TombstoneMatches:
         return self._matches.read()
 
     def _match(self, markers: DataFrame, batch: BatchId) -> None:
-        """A fitting pair lies close in time, so it is met when the later of the two to arrive does."""
-        time, reach = F.unix_micros("msg_ts"), micros(self._within)
-        with cached(markers):
-            self._markers.append(markers, batch)
-            bounds = markers.agg(F.min(time) - reach, F.max(time) + reach).first()
-        nearby = F.col("msg_ts").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
-        self._matches.append(match_tombstones(self._markers.read().where(nearby), self._within), batch)
+        """A fitting pair has one key and lies at most a period apart, so whichever arrives later finds the other."""
+        markers = materialize(markers.withColumn("period", period_number("msg_ts", max(micros(self._within), 1))))
+        self._markers.append(markers.where("msg_key IS NOT NULL"), batch)
+        periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+        nearby = self._markers.lookup(markers.select(periods, *KEY_IN_PARTITION))
+        candidates = materialize(nearby.unionByName(markers.where("msg_key IS NULL")))
+        self._matches.append(match_tombstones(candidates, self._within), batch)

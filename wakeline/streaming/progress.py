@@ -1,10 +1,10 @@
 """Running a stream with saved progress."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.files import Files
 from wakeline.sources.keyed import KeyedTable
@@ -27,6 +27,15 @@ class Progress:
         """The progress of one consumer group; each group gets every record, independently of the others."""
         return replace(self, folder=f"{self.folder}/{group}")
 
+    def for_topics(self, spark: SparkSession, topics: Sequence[str]) -> "Progress":
+        """Tie the progress to a list of topics. One that was added later would silently miss its history."""
+        files, path = Files(spark, self.folder), f"{self.folder}/topics"
+        if not files.exists(path):
+            files.write_text(path, json.dumps(sorted(topics)))
+        elif (known := json.loads(files.read_text(path))) != sorted(topics):
+            raise ValueError(f"{self.folder} is the progress of the topics {known}; give others a folder of their own")
+        return self
+
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None]) -> None:
         """Call ``handle`` for each micro-batch. After a crash it gets the same rows under the same id again."""
         spark = stream.sparkSession

@@ -1,21 +1,18 @@
 """Replaying a stored table as a stream, to bring a new streaming job up to date with an archive."""
 
 from collections.abc import Iterator, Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
-from wakeline.sources.topics import BATCH_RECORDS_PER_TASK
-from wakeline.workspace import fresh_path, parallelism
+from wakeline.workspace import fresh_path
 
 DEFAULT_DELIVERIES = 3
 
 
 def even_cuts(rows: DataFrame, order: Column, deliveries: int = DEFAULT_DELIVERIES) -> list[float]:
-    """Values of the number ``order`` that cut the rows into at least so many even, batch-sized deliveries."""
-    deliveries = max(deliveries, ceil(rows.count() / (BATCH_RECORDS_PER_TASK * parallelism(rows.sparkSession))))
+    """Values of the number ``order`` that cut the rows into so many even deliveries."""
     shares = [part / deliveries for part in range(1, deliveries)]
     return rows.select(order.alias("order")).approxQuantile("order", shares, 0.05 / deliveries)
 

@@ -1,8 +1,8 @@
 """Tables that follow a change stream: a mirror, grouped totals and a joined view.
 
 Each has ``follow``, which applies a stream batch by batch, and ``read``. The highest ``lsn`` of a row
-decides, so copies, arrival order and batch boundaries don't matter. A batch writes only the rows
-that it affects.
+decides, so copies, arrival order and batch boundaries don't matter. A batch reads and writes only
+the rows that it affects.
 """
 
 from functools import partial
@@ -15,10 +15,11 @@ from wakeline.functions.columns import conform, no_rows
 from wakeline.operators.decoding import Decoded
 from wakeline.operators.formats import Format
 from wakeline.operators.keys import SERIAL_ID
-from wakeline.operators.skew import join_salted, join_small
-from wakeline.sources.keyed import KeyedTable, latest_changes_table
+from wakeline.operators.skew import join_salted
+from wakeline.sources.keyed import ClusteredTable, KeyedTable
 from wakeline.sources.lake import BatchId, Lake
-from wakeline.streaming.ingest import BatchDecoder, table_of
+from wakeline.sources.topics import table_of
+from wakeline.streaming.ingest import BatchDecoder
 from wakeline.streaming.progress import Progress
 from wakeline.workspace import cached, materialize, run_together
 
@@ -26,21 +27,26 @@ _BEFORE_ALL_CHANGES = -(2**63)
 
 
 class Mirror:
-    """A current copy of the source table behind a change topic."""
+    """A current copy of the source table behind a change topic.
+
+    Deletes stay stored, so older changes cannot revive a row. Of two records of a row with one ``lsn``, the
+    later to arrive counts, so a repeated snapshot repairs what an earlier one got wrong.
+    """
 
     def __init__(self, lake: Lake, wire_format: Format, topic: str):
         self.topic, self._batches = topic, BatchDecoder.of_new_rows(wire_format, [topic], lake.quarantine)
-        self.latest = latest_changes_table(lake.table(f"{table_of(topic)}_mirror"))
+        latest = {name: F.max_by(name, F.struct("lsn", "revision")) for name in ("lsn", "revision", "after")}
+        self.latest = ClusteredTable(lake.table(f"{table_of(topic)}_mirror"), ["row_id"], **latest)
 
-    def apply(self, decoded: Decoded, batch: BatchId) -> None:
-        self.latest.append(decoded.changes(self.topic, ["after"]), batch)
+    def apply(self, changes: DataFrame, batch: BatchId | None = None) -> None:
+        self.latest.append(changes.withColumn("revision", F.lit(self.latest.table.version())), batch)
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
         def upsert(rows: DataFrame, batch: BatchId) -> None:
             with self._batches.open(rows, batch) as decoded:
-                self.apply(decoded, batch)
+                self.apply(decoded.changes(self.topic, ["after"]), batch)
 
-        progress.run(records, upsert)
+        progress.for_topics(records.sparkSession, [self.topic]).run(records, upsert)
 
     def read(self) -> DataFrame:
         return self.latest.read().where("after IS NOT NULL").selectExpr("after.*", "lsn AS last_lsn")
@@ -59,7 +65,8 @@ class GroupTotals:
 
     def __init__(self, lake: Lake, group: str, value: str):
         self._group, self._value = group, value
-        self._rows = latest_changes_table(lake.table("counted_rows"))
+        latest = {"lsn": F.max("lsn"), "after": F.max_by("after", "lsn")}
+        self._rows = ClusteredTable(lake.table("counted_rows"), ["row_id"], **latest)
         sums = {name: F.sum(name) for name in ("n_rows", "n_valued", "total_value")}
         self._totals = KeyedTable(lake.table("totals"), [group], **sums)
 
@@ -77,10 +84,10 @@ class GroupTotals:
         return self._totals.read().where("n_rows > 0")
 
     def _apply(self, changes: DataFrame, batch: BatchId) -> None:
-        known = self._rows.lookup(changes).toDF("row_id", "known_lsn", "before")
-        paired = self._rows.combined(changes).join(known, "row_id", "left")
-        with cached(paired.where("known_lsn IS NULL OR lsn > known_lsn")) as newer:
-            self._store(newer, newer.selectExpr("stack(2, after, 1, before, -1) AS (image, sign)"), batch)
+        with cached(self._rows.combined(changes)) as latest:
+            paired = latest.join(self._rows.lookup(latest).toDF("row_id", "known_lsn", "before"), "row_id", "left")
+            with cached(paired.where("known_lsn IS NULL OR lsn > known_lsn")) as newer:
+                self._store(newer, newer.selectExpr("stack(2, after, 1, before, -1) AS (image, sign)"), batch)
 
     def _store(self, rows: DataFrame, signed_images: DataFrame, batch: BatchId) -> None:
         sign, value = F.col("sign"), F.col("image")[self._value]
@@ -98,7 +105,8 @@ class GroupTotals:
 class OrderView:
     """Current orders with their customers and products, including the orders that lack one.
 
-    A batch joins anew only the orders that changed or whose customer or product did.
+    A batch joins anew only the orders that changed or whose customer or product did. A narrow table
+    of pointers leads from those to their orders.
     """
 
     # What an order points to, and the columns that the view takes from there.
@@ -110,13 +118,16 @@ class OrderView:
         self._sides = {"customer": Mirror(lake, wire_format, customers), "product": Mirror(lake, wire_format, products)}
         newest = {"revision": F.max("revision"), "row": F.max_by("row", "revision")}
         self._view = KeyedTable(lake.table("order_view"), ["order_id"], **newest)
+        self._pointers = ClusteredTable(lake.table("order_pointers"), ["row_id", "topic", "order_id"], lsn=F.max("lsn"))
 
     def follow(self, records: DataFrame, progress: Progress) -> None:
         mirrors = [self._orders, *self._sides.values()]
 
         def refresh(rows: DataFrame, batch: BatchId) -> None:
             with self._batches.open(rows, batch) as decoded:
-                run_together(rows.sparkSession, (partial(mirror.apply, decoded, batch) for mirror in mirrors))
+                writes = [partial(each.apply, decoded.changes(each.topic, ["after"]), batch) for each in mirrors]
+                writes.append(partial(self._pointers.append, self._new_pointers(decoded), batch))
+                run_together(rows.sparkSession, writes)
                 self._view.append(self._joined(self._affected_orders(decoded)), batch)
 
         progress.run(records, refresh)
@@ -124,14 +135,16 @@ class OrderView:
     def read(self) -> DataFrame:
         return self._view.read().where("row IS NOT NULL").select("order_id", "row.*")
 
+    def _new_pointers(self, decoded: Decoded) -> DataFrame:
+        targets = ", ".join(f"'{mirror.topic}', after.{side}_id" for side, mirror in self._sides.items())
+        orders = decoded.changes(self._orders.topic, ["after"]).selectExpr("row_id AS order_id", "lsn", "after")
+        return orders.selectExpr("order_id", "lsn", f"stack(2, {targets}) AS (topic, row_id)").dropna()
+
     def _affected_orders(self, decoded: Decoded) -> DataFrame:
         """Old versions of an order may point to a changed row too; joining those anew does no harm."""
-        pointers = ", ".join(f"'{mirror.topic}', after.{side}_id" for side, mirror in self._sides.items())
-        versions = self._orders.latest.table.read()
-        links = versions.selectExpr("row_id AS order_id", f"stack(2, {pointers}) AS (topic, row_id)")
         changed = decoded.changes().select("topic", "row_id")
         is_order = F.col("topic") == self._orders.topic
-        reached = join_small(links, changed.where(~is_order).distinct(), changed.columns, ["order_id"], "semi")
+        reached = materialize(self._pointers.lookup(changed.where(~is_order)))
         orders = self._orders.latest.lookup(changed.where(is_order).select("row_id").union(reached.select("order_id")))
         return materialize(orders.selectExpr("row_id AS order_id", "after IS NOT NULL AS is_live", "after.*"))
 
