@@ -1,21 +1,29 @@
 """The command line, from files on disk to lake tables."""
 
+import shlex
+import shutil
+import subprocess
+import sys
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_same, group, rows_of
 from tests.support.odd_tables import zipped
-from wakeline.cli import main
+from wakeline.cli import ERASURE_PENDING, main
 from wakeline.plans.lake_tables import erase_deleted_rows
 from wakeline.plans.layout import ADDICTION_TOPIC
 from wakeline.plans.tables import CHECK_PRIMARY_KEY_SQL
+from wakeline.sources.database import Database
 from wakeline.sources.topics import TopicLog
 
 
 @pytest.fixture
 def wakeline(spark, capsys):
     def run(command: str) -> str:
-        main(command.split(), spark)
+        main(shlex.split(command), spark)
         return capsys.readouterr().out
 
     return run
@@ -61,12 +69,12 @@ def test_a_lake_table_is_repaired_and_purged(wakeline, spark, handmade, out, lak
     wakeline(f"ingest addiction_data {source} --prefix data_source --lake {lake.root} --progress {out}/progress")
     table = lake.table("addiction_data")
     whole, target = rows_of(table.read()), f"{table.path} {source} --topic {ADDICTION_TOPIC}"
-    table.replace(table.read().where("msg_ts >= TIMESTAMP '2025-01-12 00:00:00Z'"))
+    table.replace(table.read().where("msg_ts >= TIMESTAMP '2025-01-12 00:00:00Z'")).purge()
     wakeline(f"backfill {target} --start 2025-01-01 --end 2025-01-12")
     assert_same(table.read(), whole)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         wakeline(f"backfill {target} --start 2025-01-01 --end 2025-01-12 --topics {out}/mistyped")
-    assert wakeline(f"erase {target} --audit {out}/audit").split() == table.unused_folders()
+    assert wakeline(f"erase {target} --audit {out}/audit") == ""
     remaining = erase_deleted_rows(spark, handmade.path)
     assert_same(table.read_as(remaining.schema), remaining)
 
@@ -74,3 +82,64 @@ def test_a_lake_table_is_repaired_and_purged(wakeline, spark, handmade, out, lak
 def test_a_job_runs_by_name(wakeline, spark, handmade, out):
     wakeline(f"run check_primary_key {handmade.path} --result {out}")
     assert_same(spark.read.parquet(out), handmade.sql(CHECK_PRIMARY_KEY_SQL).to_pylist())
+
+
+def test_commands_in_separate_processes_share_their_tables(wakeline, spark, tmp_path, out, lake):
+    def in_new_process(command: str, status: int = 0) -> str:
+        settings = f"--conf spark.sql.warehouse.dir={out}/tables --conf spark.checkpoint.dir={out}/scratch"
+        arguments = [sys.executable, "-m", "wakeline", *f"--master local[2] {settings} {command}".split()]
+        done = subprocess.run(arguments, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+        assert done.returncode == status, done.stderr
+        return done.stdout
+
+    (tmp_path / "people.csv").write_text("name\nAda\nBo\n")
+    spark.sql(
+        """SELECT 5L lsn, 1L tx_id, now() commit_ts, 'public' source_schema, 'people' source_table, 'd' op,
+                  2L row_id, named_struct('name', 'Bo') person"""
+    ).write.parquet(f"{out}/feed")
+    log, table = f"--topics {out}/topics --registry {out}/schemas", f"{lake.root}/people"
+    in_new_process(f"load-files {tmp_path}/people.csv --reports {out}/reports")
+    in_new_process(f"snapshot people {log} --prefix shop --derive-schemas")
+    wakeline(f"capture-feed {out}/feed {log} --prefix shop --images people=person --progress {out}/capture")
+    in_new_process(f"ingest people {log} --prefix shop --lake {lake.root} --progress {out}/ingest")
+    erase = f"erase {table} {log} --topic shop.public.people --audit {lake.root}/audit"
+    (left_over,) = in_new_process(erase, ERASURE_PENDING).split()
+    assert in_new_process(f"compact {table}").split()[0] == left_over
+    assert lake.table("audit").read().first().status == "pending"
+
+    for folder in lake.table("people").unused_folders():
+        shutil.rmtree(folder)
+    assert wakeline(erase) == ""
+    assert_same(lake.table("audit").read().drop("erased_ts"), [{"id": 2, "n_rows": 1, "status": "erased"}])
+    assert list(pd.read_parquet(table)["name"]) == ["Ada"]
+
+
+@pytest.mark.parametrize("message_format", ["avro", "json", "wrapped-json"])
+def test_files_reach_the_lake_through_a_database(wakeline, spark, tmp_path, out, lake, message_format):
+    (tmp_path / "trades.csv").write_text("ID,op,lsn,write_id,paid\n7,buy,9,w-17,true\n")
+    places = f"--reports {out}/reports --topics {out}/topics --lake {lake.root} --progress {out}/progress"
+    command = f"files-to-lake {tmp_path}/trades.csv --database {Database.of_session(spark).url} --prefix shop {places}"
+    for _ in range(2):
+        assert wakeline(f"{command} --format {message_format}") == "trades: 1 rows\n"
+    stored = lake.table("trades").read().select("ID", "op_", "lsn_", "write_id", "paid")
+    assert tuple(stored.first()) == (7, "buy", 9, "w-17", True)
+
+
+@pytest.mark.parametrize("options", ["json --columns 'funds=id bigint, fee decimal(4,2), day date'", "wrapped-json"])
+def test_a_database_table_is_snapshotted_as_json(wakeline, spark, out, lake, options):
+    rows, database = spark.sql("SELECT 1L id, 10.50 fee, DATE '2024-02-29' day"), Database.of_session(spark)
+    database.replace("funds", rows)
+    topics = f"funds --topics {out}/topics --prefix shop"
+    wakeline(f"snapshot {topics} --database {database.url} --format {options.split()[0]}")
+    wakeline(f"ingest {topics} --lake {lake.root} --progress {out}/progress --format {options}")
+    assert_same(lake.table("funds").read().select(*rows.columns), rows)
+
+
+def test_events_are_produced_and_consumed(wakeline, spark, out, lake):
+    events = spark.range(20).selectExpr("string(id) AS id", "timestamp_seconds(id) AS at")
+    events.write.parquet(f"{out}/events")
+    topic = f"--topics {out}/topics --registry {out}/schemas --topic clicks"
+    assert "partition 0" in wakeline(f"produce {out}/events {topic} --derive-schemas --reports {out}/reports")
+    for _ in range(2):
+        wakeline(f"consume clicks {topic} --lake {lake.root} --progress {out}/progress")
+    assert_same(lake.table("clicks").read().select(*events.columns), events)

@@ -2,30 +2,38 @@
 
 import argparse
 import inspect
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import capture, csv_load, csv_parse, lake_upkeep
-from wakeline.operators.decoding import read_changes
-from wakeline.operators.formats import AvroFormat
+from wakeline.operators.dead_letters import replay_letters
+from wakeline.operators.decoding import flat_events, read_changes
+from wakeline.operators.events import produce_events
+from wakeline.operators.formats import AvroFormat, Format, JsonFormat, SelfDescribedJson
 from wakeline.plans.index import all_jobs
 from wakeline.session import build_session
 from wakeline.sources.archives import read_archive_folder
 from wakeline.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from wakeline.sources.connectors import DeltaLake, KafkaTopics
 from wakeline.sources.csv_files import read_csv_files, read_csv_folder
+from wakeline.sources.database import Database
 from wakeline.sources.lake import Lake, LakeTable
 from wakeline.sources.registry import Registry, WritableRegistry
-from wakeline.sources.topics import TopicLog, stream_parquet
+from wakeline.sources.topics import TopicLog, stream_parquet, subscribe, table_of
 from wakeline.streaming.capture import publish_feed
-from wakeline.streaming.ingest import route_topics
+from wakeline.streaming.flow import MESSAGE_FORMATS, LakeFlow, format_for
+from wakeline.streaming.ingest import consume_topic, route_topics
 from wakeline.streaming.progress import Progress
 from wakeline.workspace import scratch_scope
 
 _KAFKA = "kafka://"
 
+# The exit status of an erasure that has left the table clean, but not yet the storage.
+ERASURE_PENDING = 3
+
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> TopicLog | KafkaTopics:
     if args.topics.startswith(_KAFKA):
@@ -33,15 +41,38 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> TopicLog | KafkaTo
     return TopicLog(spark, args.topics)
 
 
-def _avro(spark: SparkSession, args: argparse.Namespace, derive: bool = False) -> AvroFormat:
-    if derive:
-        return AvroFormat(WritableRegistry(LakeTable(spark, args.registry)))
+def _avro(spark: SparkSession, args: argparse.Namespace) -> AvroFormat:
+    if not args.registry:
+        sys.exit("Avro messages need a --registry")
+    if args.derive_schemas:
+        return AvroFormat(WritableRegistry(LakeTable(spark, args.registry)), decimals_as_text=args.decimals_as_text)
     return AvroFormat(Registry.from_parquet(spark, args.registry))
 
 
+def _format(spark: SparkSession, args: argparse.Namespace, read: Sequence[str] = ()) -> Format:
+    """The chosen message format, ready to write any topic and to ``read`` some."""
+    if args.format == "avro":
+        return _avro(spark, args)
+    if args.format == "wrapped-json" and not args.columns:
+        return SelfDescribedJson()
+    declared = dict(args.columns)
+    if undeclared := [table_of(topic) for topic in read if table_of(topic) not in declared]:
+        sys.exit(f"these messages need the --columns of {', '.join(undeclared)}")
+    return JsonFormat({topic: declared[table_of(topic)] for topic in read}, wrapped=args.format == "wrapped-json")
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> csv_load.Target:
+    return Database(spark, args.database) if args.database else Namespace(spark, args.namespace)
+
+
 def _load_into(spark: SparkSession, args: argparse.Namespace) -> dict:
     accepted = csv_parse.EXACT if args.exact else csv_parse.LENIENT
-    return {"namespace": Namespace(spark, args.namespace), "reports": Lake(spark, args.reports), "accepted": accepted}
+    return {"target": _tables(spark, args), "reports": Lake(spark, args.reports), "accepted": accepted}
+
+
+def _archived(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Format]:
+    records = subscribe(TopicLog(spark, args.topics).records(), [args.topic])
+    return records, _format(spark, args, [args.topic]).for_records(records)
 
 
 def _print_counts(tables: Mapping[str, DataFrame]) -> None:
@@ -71,28 +102,62 @@ def load_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(csv_load.load_archives(archives, prefix=args.prefix, allowed=args.allow, **_load_into(spark, args)))
 
 
+def files_to_lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files into keyed tables, and take those through topics into the lake. A retry doubles nothing."""
+    tables = csv_load.load_files(read_csv_files(spark, args.files), **_load_into(spark, args))
+    connector, lake = capture.Connector(args.prefix, args.db), Lake(spark, args.lake)
+    wire_format = format_for(args.format, tables, connector, lake)
+    flow = LakeFlow(tables, wire_format, connector, _topics(spark, args), lake, Progress(args.progress))
+    flow.send_snapshot()
+    _print_counts(flow.arrived())
+
+
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish every row of some catalog tables as an Avro snapshot record."""
-    namespace, avro = Namespace(spark, args.namespace), _avro(spark, args, args.derive_schemas)
-    tables, connector = {name: namespace.read(name) for name in args.tables}, capture.Connector(args.prefix, args.db)
-    messages = capture.encode_snapshots(tables, avro, connector, args.lsn, datetime.now(UTC), schema=args.namespace)
+    """Publish every row of some catalog or database tables as a snapshot record."""
+    source, wire_format, now = _tables(spark, args), _format(spark, args), datetime.now(UTC)
+    tables, connector = {name: source.read(name) for name in args.tables}, capture.Connector(args.prefix, args.db)
+    messages = capture.encode_snapshots(tables, wire_format, connector, args.lsn, now, schema=args.namespace)
     _topics(spark, args).publish(messages)
 
 
 def capture_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a database's change feed, a growing Parquet folder, as Avro topics."""
+    """Publish a database's change feed, a growing Parquet folder, as change topics."""
     connector = capture.Connector(args.prefix, args.db, args.schemas, args.tables, args.tombstones)
     feed = stream_parquet(spark, args.feed, spark.read.parquet(args.feed).schema)
-    avro, progress = _avro(spark, args, args.derive_schemas), Progress(args.progress, args.every)
-    publish_feed(feed, avro, connector, dict(args.images), _topics(spark, args), progress)
+    progress = Progress(args.progress, args.every)
+    publish_feed(feed, _format(spark, args), connector, dict(args.images), _topics(spark, args), progress)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream Avro change topics into one append-only lake table each."""
+    """Stream change topics into one append-only lake table each."""
     topics = [f"{args.prefix}.{args.namespace}.{table}" for table in args.tables]
     lake, progress = (DeltaLake if args.delta else Lake)(spark, args.lake), Progress(args.progress, args.every)
     records = _topics(spark, args).stream(topics)
-    route_topics(records, _avro(spark, args), topics, lake, progress, args.strict, args.by_day)
+    route_topics(records, _format(spark, args, topics), topics, lake, progress, args.strict, args.by_day)
+
+
+def produce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a Parquet table of application events as Avro, and show where they landed."""
+    events, quarantine = spark.read.parquet(args.events), Lake(spark, args.reports).quarantine
+    landed = produce_events(events, _avro(spark, args), _topics(spark, args), args.topic, quarantine, args.key)
+    if landed is not None:
+        for partition_no, n_records in sorted(landed.groupBy("partition_no").count().collect()):
+            print(f"{args.topic}, partition {partition_no}: {n_records} records")
+
+
+def consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode the whole messages of a topic, changes or events, into a lake table, each once."""
+    records, lake = _topics(spark, args).stream([args.topic]), Lake(spark, args.lake)
+    wire_format, progress = _format(spark, args, [args.topic]), Progress(args.progress, args.every)
+    consume_topic(records, wire_format, args.topic, flat_events, lake.table(args.table), lake.quarantine, progress)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the quarantined Avro changes that the registry can now read into the lake."""
+    lake = Lake(spark, args.lake)
+    letters = LakeTable(spark, args.dead_letters) if args.dead_letters else lake.quarantine
+    replay_letters(letters, _avro(spark, args), lake, label=datetime.now(UTC).isoformat(timespec="seconds"))
+    _print_counts({"still unreadable": letters.read_as("topic string")})
 
 
 def preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,17 +176,18 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a time range of a lake table from its topic, and list the folders that it no longer needs."""
-    table, records = LakeTable(spark, args.table), TopicLog(spark, args.topics).records()
-    lake_upkeep.backfill(table, records, _avro(spark, args), args.topic, args.start, args.end)
+    table = LakeTable(spark, args.table)
+    lake_upkeep.backfill(table, *_archived(spark, args), args.topic, args.start, args.end)
     _print_unused(table)
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Purge the rows deleted at the source from a lake table, and list the folders that you must then delete."""
-    changes = read_changes(TopicLog(spark, args.topics).records(), _avro(spark, args), [args.topic])
-    table = LakeTable(spark, args.table)
-    lake_upkeep.erase_deleted(table, changes, LakeTable(spark, args.audit))
-    _print_unused(table)
+    """Purge the rows deleted at the source from a lake table. It fails until you delete the folders that it lists."""
+    table, changes = LakeTable(spark, args.table), read_changes(*_archived(spark, args), [args.topic])
+    if lake_upkeep.erase_deleted(table, changes, LakeTable(spark, args.audit)):
+        _print_unused(table)
+        print("The erasure is pending: delete the listed folders and run it again.", file=sys.stderr)
+        sys.exit(ERASURE_PENDING)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,63 +208,63 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_loading(command) -> None:
-    files, folder, archives = map(command, (load_files, load_folder, load_archives))
-    files.add_argument("files", nargs="+")
-    archives.add_argument("--allow", nargs="+", metavar="MEMBER", help="load only members with these names or paths")
-    for parser in (folder, archives):
-        parser.add_argument("folder")
-        parser.add_argument("--prefix", default=csv_load.DATASET_PREFIX, help="the start of every table name")
-    for parser in (files, folder, archives):
-        parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-        parser.add_argument("--reports", required=True, help="a folder for quarantined records and other reports")
-        parser.add_argument("--exact", action="store_true", help="quarantine short records instead of padding them")
-
-
-def _add_capturing(command) -> None:
-    tables, feed, lake = map(command, (snapshot, capture_feed, ingest))
-    tables.add_argument("--lsn", type=int, default=0, help="the log position at which the tables were read")
-    feed.add_argument("feed")
-    feed.add_argument("--schemas", nargs="+", default=[".*"], metavar="PATTERN")
-    feed.add_argument("--tables", nargs="+", default=[".*"], metavar="PATTERN", help="matched against schema.table")
-    feed.add_argument("--images", nargs="+", type=_pair, required=True, metavar="TABLE=COLUMN")
-    feed.add_argument("--tombstones", action=argparse.BooleanOptionalAction, default=True)
-    lake.add_argument("--lake", required=True, help="the folder that holds the lake tables")
-    lake.add_argument("--strict", action="store_true", help="stop at an unreadable record")
-    lake.add_argument("--by-day", action="store_true", help="partition new tables by day of publishing")
-    lake.add_argument("--delta", action="store_true", help="write Delta tables; needs the Delta jars")
-    for parser in (tables, feed, lake):
-        parser.add_argument("--topics", required=True, help=f"a topic log's folder, or {_KAFKA}HOST:PORT")
-        parser.add_argument("--registry", required=True, help="the Parquet table of registered schemas")
-        parser.add_argument("--prefix", required=True, help="the first segment of every topic name")
-    for parser in (tables, lake):
-        parser.add_argument("tables", nargs="+")
-        parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-    for parser in (tables, feed):
-        parser.add_argument("--db", default="data", help="the database name that the messages carry")
-        parser.add_argument("--derive-schemas", action="store_true", help="register schemas made from the columns")
-    for parser in (feed, lake):
-        parser.add_argument("--progress", required=True, help="the folder in which the stream saves its progress")
-        parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
-
-
-def _add_lake_upkeep(command) -> None:
-    show, merge, repair, purge = map(command, (preview, compact, backfill, erase))
-    show.add_argument("--rows", type=int, default=5)
-    merge.add_argument("--file-mb", type=int, default=lake_upkeep.DEFAULT_FILE_BYTES // 2**20)
-    repair.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first moment, in UTC")
-    repair.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first moment to leave alone")
-    purge.add_argument("--audit", required=True, help="the folder of the table that records the erased ids")
-    for parser in (show, merge, repair, purge):
-        parser.add_argument("table", help="the table's folder")
-    for parser in (repair, purge):
-        parser.add_argument("--topic", required=True, help="the table's change topic")
-        parser.add_argument("--topics", required=True, help="the folder of the topic log that holds it")
-        parser.add_argument("--registry", required=True, help="the Parquet table of registered schemas")
-
-
-def _add_jobs(command) -> None:
-    job = command(run)
+def _add_arguments(parsers: Mapping[Callable, argparse.ArgumentParser]) -> None:
+    def add(name: str, commands: Sequence[Callable], **details) -> None:
+        for command in commands:
+            parsers[command].add_argument(name, **details)
+
+    flag, pairs = {"action": "store_true"}, {"nargs": "+", "type": _pair}
+    loaders, datasets = (load_files, load_folder, load_archives, files_to_lake), (load_folder, load_archives)
+    writers, readers = (snapshot, capture_feed), (ingest, consume, backfill, erase)
+    streams, with_topics = (capture_feed, ingest, consume), (*writers, *readers, files_to_lake)
+
+    add("files", (load_files, files_to_lake), nargs="+")
+    add("folder", datasets)
+    add("--prefix", datasets, default=csv_load.DATASET_PREFIX, help="the start of every table name")
+    add("--allow", [load_archives], nargs="+", metavar="MEMBER", help="load only members with these names or paths")
+    add("--exact", loaders, **flag, help="quarantine short records instead of padding them")
+    add("--reports", (*loaders, produce), required=True, help="a folder for quarantined records and other reports")
+    add("--namespace", (*loaders, snapshot, ingest), default=DEFAULT_NAMESPACE)
+    add("--database", (*loaders, snapshot), metavar="JDBC_URL", help="use a database's tables, not Spark's catalog")
+
+    add("--topics", (*with_topics, produce), required=True, help=f"a topic log's folder, or {_KAFKA}HOST:PORT")
+    add("--prefix", (*writers, ingest, files_to_lake), required=True, help="the first segment of every topic name")
+    add("--format", with_topics, choices=MESSAGE_FORMATS, default="avro")
+    add("--registry", (*writers, *readers, produce, replay), help="the Parquet table of registered Avro schemas")
+    add("--derive-schemas", (*writers, produce), **flag, help="register Avro schemas made from the columns")
+    add("--decimals-as-text", (*writers, produce), **flag, help="let derived schemas carry decimals as strings")
+    add("--columns", readers, **pairs, metavar="TABLE=DDL", help="needed for bare JSON: 't=id bigint'")
+    add("--db", (*writers, files_to_lake), default="data", help="the database name that the messages carry")
+
+    add("tables", (snapshot, ingest), nargs="+")
+    add("--lsn", [snapshot], type=int, default=0, help="the log position at which the tables were read")
+    add("feed", [capture_feed])
+    add("--schemas", [capture_feed], nargs="+", default=[".*"], metavar="PATTERN")
+    add("--tables", [capture_feed], nargs="+", default=[".*"], metavar="PATTERN", help="matched against schema.table")
+    add("--images", [capture_feed], **pairs, required=True, metavar="TABLE=COLUMN")
+    add("--tombstones", [capture_feed], action=argparse.BooleanOptionalAction, default=True)
+    add("events", [produce])
+    add("--key", [produce], default="id", help="the column that keys the events")
+    add("--topic", (produce, consume, backfill, erase), required=True)
+
+    add("--lake", (ingest, consume, replay, files_to_lake), required=True, help="the folder that holds the lake tables")
+    add("--progress", (*streams, files_to_lake), required=True, help="the folder in which a stream saves its progress")
+    add("--every", streams, metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
+    add("--strict", [ingest], **flag, help="stop at an unreadable record")
+    add("--by-day", [ingest], **flag, help="partition new tables by day of publishing")
+    add("--delta", [ingest], **flag, help="write Delta tables; needs the Delta jars")
+    add("table", [consume], help="the name of the lake table")
+    add("--dead-letters", [replay], help="their table's folder, if it is not the lake's quarantine")
+
+    add("table", (preview, compact, backfill, erase), help="the table's folder")
+    add("--rows", [preview], type=int, default=5)
+    add("--file-mb", [compact], type=int, default=lake_upkeep.DEFAULT_FILE_BYTES // 2**20)
+    add("--start", [backfill], type=datetime.fromisoformat, required=True, help="the first moment, in UTC")
+    add("--end", [backfill], type=datetime.fromisoformat, required=True, help="the first moment to leave alone")
+    add("--audit", [erase], required=True, help="the folder of the table that records the erased ids")
+
+
+def _add_jobs(job: argparse.ArgumentParser) -> None:
     jobs = dict(sorted(all_jobs().items()))
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "jobs:\n" + "\n".join(f"  {name}: {each.__doc__.splitlines()[0]}" for name, each in jobs.items())
@@ -217,11 +283,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(action) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, derive_schemas=False, columns=[])
         return added
 
-    for add_commands in (_add_loading, _add_capturing, _add_lake_upkeep, _add_jobs):
-        add_commands(command)
+    moving = (load_files, load_folder, load_archives, files_to_lake, snapshot, capture_feed, ingest, produce, consume)
+    _add_arguments({action: command(action) for action in (*moving, replay, preview, compact, backfill, erase)})
+    _add_jobs(command(run))
     return parser
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import change_audit, history, merge, sketches, transactions
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
-from wakeline.workspace import map_together, materialize
+from wakeline.workspace import frees_scratch, map_together, materialize
 
 FIRST_COUNT_DAY, LAST_COUNT_DAY = date(2025, 2, 1), date(2025, 2, 14)
 
@@ -22,6 +22,7 @@ WITH events AS (
 )"""
 
 
+@frees_scratch
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble the source transactions from the feed, to find bulk edits and ones that span tables."""
     return transactions.summarize_transactions(Job(spark, data_dir).table("wal_changes"))
@@ -36,11 +37,13 @@ FROM (SELECT DISTINCT ON (lsn) * FROM wal_changes) GROUP BY tx_id
 """
 
 
+@frees_scratch
 def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into groups of transactions that can be replayed in parallel without conflicts."""
     return transactions.replay_groups(Job(spark, data_dir).table("wal_changes"))
 
 
+@frees_scratch
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of primary key changes, so that a row's history can be traced back to its first id."""
     return history.original_ids(Job(spark, data_dir).table("wal_changes"))
@@ -62,6 +65,7 @@ SELECT * EXCLUDE (former_id) FROM links LEFT JOIN reached USING (source_schema,
 """
 
 
+@frees_scratch
 def daily_row_counts(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_COUNT_DAY, last_day: date = LAST_COUNT_DAY
 ) -> DataFrame:
@@ -87,6 +91,7 @@ FROM counts
 """
 
 
+@frees_scratch
 def approx_changed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many distinct rows of each table change per day and to date, from stored daily sketches."""
     job = Job(spark, data_dir, out_dir)
@@ -94,6 +99,7 @@ def approx_changed_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     return sketches.changed_rows_per_day(stored.read())
 
 
+@frees_scratch
 def invalid_change_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changes that cannot apply cleanly: inserts of existing rows, updates and deletes of absent ones."""
     job = Job(spark, data_dir)
@@ -108,6 +114,7 @@ QUALIFY op != 'r' AND (op = 'c') = (lag(op, 1, 'd') OVER in_order != 'd')
 """
 
 
+@frees_scratch
 def changed_columns_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an audit trail of the addiction topic's updates, column by column, with old and new values."""
     job = Job(spark, data_dir, out_dir)
@@ -115,6 +122,7 @@ def changed_columns_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
     return job.lake.table("addiction_audit").replace(trail).read()
 
 
+@frees_scratch
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes on the topics that carry old rows: each must equal the new row before it."""
     job, topics = Job(spark, data_dir), [layout.EDUCATION_TOPIC, layout.ADDICTION_TOPIC]
@@ -122,6 +130,7 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(map_together(spark, lambda _, rows: change_audit.image_breaks(rows), changes), "topic")
 
 
+@frees_scratch
 def reconcile_topics_with_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the rows in which each topic's copy of a table disagrees with the source; counts go to ``_agreement``."""
     job = Job(spark, data_dir, out_dir)

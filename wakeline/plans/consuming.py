@@ -1,19 +1,28 @@
 """Jobs that read topics into the lake."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import as_schema, no_rows, original_name, quoted, union_all
 from wakeline.operators import decoding
+from wakeline.operators.dead_letters import REPLAY_COLUMN, replay_letters
+from wakeline.operators.formats import AvroFormat, SelfDescribedJson
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
 from wakeline.sources.lake import Lake
-from wakeline.sources.topics import subscribe
-from wakeline.streaming.ingest import consume_topic, route_topics, table_of
+from wakeline.sources.registry import Registry
+from wakeline.sources.topics import subscribe, table_of
+from wakeline.streaming.ingest import consume_topic, route_topics
+from wakeline.workspace import frees_scratch
 
 POSITION_COLUMNS = "partition_no int, log_offset bigint"
+_VALUE_LISTING = f"topic string, {POSITION_COLUMNS}, column_name string, column_type string, value_text string"
+
+REPLAY_MOMENTS = (datetime(2025, 2, 3, tzinfo=UTC), datetime(2025, 2, 10, tzinfo=UTC))
 
 
 def _lake_tables(lake: Lake, leading: str, rows: Mapping[str, str]) -> DataFrame:
@@ -21,11 +30,21 @@ def _lake_tables(lake: Lake, leading: str, rows: Mapping[str, str]) -> DataFrame
     return stacked({name: lake.table(name).read_as(f"{leading}, {columns}") for name, columns in rows.items()})
 
 
+def _values_as_text(topic: str, table: DataFrame) -> DataFrame:
+    values = (
+        F.struct(F.lit(original_name(field)), F.typeof(quoted(field.name)), F.col(quoted(field.name)).cast("string"))
+        for field in table.drop(*decoding.LINEAGE_COLUMNS).schema
+    )
+    listed = table.select(F.lit(topic), "partition_no", "log_offset", F.inline(F.array(*values)))
+    return listed.toDF(*as_schema(_VALUE_LISTING).names)
+
+
 def main_lake_rows(lake: Lake) -> DataFrame:
     """The rows of the three main lake tables, with their table and position."""
     return _lake_tables(lake, POSITION_COLUMNS, {name: layout.TABLES[name] for name in layout.MAIN_TABLES})
 
 
+@frees_scratch
 def route_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Stream the three main Avro topics into one append-only lake table per source table."""
     job = Job(spark, data_dir, out_dir)
@@ -34,6 +53,7 @@ def route_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return main_lake_rows(job.lake)
 
 
+@frees_scratch
 def json_shop_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the bare JSON topics of customers, products and orders into typed lake tables."""
     job = Job(spark, data_dir, out_dir)
@@ -43,6 +63,7 @@ def json_shop_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _lake_tables(job.lake, f"{POSITION_COLUMNS}, op string, lsn bigint", rows)
 
 
+@frees_scratch
 def json_survey_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the wrapped JSON topic of survey answers into the lake, restoring its decimals and times."""
     job, topics = Job(spark, data_dir, out_dir), [layout.SURVEY_TOPIC]
@@ -52,17 +73,67 @@ def json_survey_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.lake.table(layout.SURVEY_TABLE).read_as(columns)
 
 
+@frees_scratch
+def self_described_json_to_lake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "pg.public."
+) -> DataFrame:
+    """Stream wrapped JSON topics of unknown tables into the lake, taking names and types from the messages.
+
+    Since the tables may have any columns, it returns one row per value in the lake, as text.
+    """
+    job = Job(spark, data_dir, out_dir)
+    log = job.archived_log("json_log")
+    if topics := log.topics(prefix):
+        route_topics(log.stream(topics), SelfDescribedJson(), topics, job.lake, job.progress("lake"))
+    tables = {topic: job.lake.table(table_of(topic)) for topic in topics}
+    listed = (_values_as_text(topic, table.read()) for topic, table in tables.items() if table.exists())
+    return union_all([no_rows(spark, _VALUE_LISTING), *listed])
+
+
+@frees_scratch
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moments: Sequence[datetime] = REPLAY_MOMENTS
+) -> DataFrame:
+    """Ingest records that may precede their schema, then replay the dead letters as schemas get registered.
+
+    Replay n uses the registry as of the n-th moment. Returns every lake row and every remaining dead letter.
+    """
+    job, topics = Job(spark, data_dir, out_dir), [layout.EDUCATION_TOPIC, layout.INVESTMENT_TOPIC]
+    registry = Registry(lambda: union_all([job.table("registry_entries"), job.table("late_registry_entries")]))
+    log = job.archived_log("late_schema_log")
+    last_published = log.records().agg(F.max("msg_ts")).toArrow()[0][0].as_py()
+    as_it_was = AvroFormat(registry.as_of(last_published) if last_published else registry, as_published=True)
+    route_topics(log.stream(topics), as_it_was, topics, job.lake, job.progress("lake"))
+    for number, moment in enumerate(moments, 1):
+        replay_letters(job.lake.quarantine, AvroFormat(registry.as_of(moment)), job.lake, label=str(number))
+
+    images = [
+        f"id bigint, {layout.EDUCATION_COLUMNS}, exam_board string",
+        f"id bigint, {layout.INVESTMENT_COLUMNS}, annual_fee decimal(12,2)",
+    ]
+    tables = {
+        topic: job.lake.table(table_of(topic)).read_as(f"{POSITION_COLUMNS}, {REPLAY_COLUMN} int, {image}")
+        for topic, image in zip(topics, images, strict=True)
+    }
+    arrived = stacked(tables, "topic").withColumnRenamed(REPLAY_COLUMN, "replay_no")
+    dead = job.lake.quarantine.read_as(f"topic string, {POSITION_COLUMNS}, status string, replay_no int, reason string")
+    status = "CASE WHEN reason IS NOT NULL THEN 'dead' WHEN replay_no IS NULL THEN 'ingested' ELSE 'replayed' END"
+    return union_all([dead, arrived]).withColumn("status", F.expr(status))
+
+
+@frees_scratch
 def signup_consumer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "signups"
 ) -> DataFrame:
     """Consume the sign-up topic as a consumer group, stopping and resuming between two deliveries."""
-    job, topic = Job(spark, data_dir, out_dir), layout.SIGNUP_TOPIC
+    job, topic = Job(spark, data_dir, out_dir, deliveries=2), layout.SIGNUP_TOPIC
     table = job.lake.table(group)
-    for records in job.replay(subscribe(job.table("avro_log"), [topic]), F.col("log_offset"), deliveries=2):
+    for records in job.replay(subscribe(job.table("avro_log"), [topic]), F.col("log_offset")):
         consume_topic(records, job.avro, topic, decoding.flat_events, table, job.lake.quarantine, job.progress(group))
     return table.read()
 
 
+@frees_scratch
 def education_change_consumer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "education_changes"
 ) -> DataFrame:
@@ -77,6 +148,7 @@ def education_change_consumer(
     return table.read_as(f"{POSITION_COLUMNS}, key_id bigint, {envelope}")
 
 
+@frees_scratch
 def after_image_null_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the addiction topic for a lake that records each delete and tombstone as a row of nulls."""
     job, topic = Job(spark, data_dir, out_dir), layout.ADDICTION_TOPIC

@@ -24,10 +24,16 @@ from wakeline.workspace import fresh_path, shared_folder
 
 
 class Job:
-    """Reads from ``data_dir`` and writes to ``lake``, ``topics``, ``tables`` and ``progress`` in ``out_dir``."""
+    """Reads from ``data_dir`` and writes to ``lake``, ``topics``, ``tables`` and ``progress`` in ``out_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    A table that is replayed as a stream comes in so many ``deliveries``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+    ):
         self.spark, self._data_dir, self._out_dir = spark, str(data_dir).rstrip("/"), out_dir
+        self._deliveries = deliveries
 
     def input_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
@@ -87,9 +93,9 @@ class Job:
     def flow(self, tables: Mapping[str, DataFrame], wire_format: Format, connector: Connector) -> LakeFlow:
         return LakeFlow(tables, wire_format, connector, self.topics, self.lake, self.progress("lake"))
 
-    def replay(self, rows: DataFrame, order: Column, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
+    def replay(self, rows: DataFrame, order: Column) -> Iterator[DataFrame]:
         """The rows as a stream that grows delivery by delivery, in ascending ``order``."""
-        return replay(rows, order, even_cuts(rows, order, deliveries), f"{self.out_dir}/replay")
+        return replay(rows, order, even_cuts(rows, order, self._deliveries), f"{self.out_dir}/replay")
 
 
 def stacked(frames: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:

@@ -12,6 +12,7 @@ from wakeline.plans.consuming import POSITION_COLUMNS
 from wakeline.plans.job import Job
 from wakeline.sources.topics import subscribe
 from wakeline.streaming.ingest import route_topics
+from wakeline.workspace import frees_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ def _rows(job: Job, table: str) -> DataFrame:
     return job.lake.table(table).read_as(f"{POSITION_COLUMNS}, {layout.TABLES[table]}")
 
 
+@frees_scratch
 def lake_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5) -> DataFrame:
     """Write the education lake table, then count it and show its first rows."""
     job = Job(spark, data_dir, out_dir)
@@ -29,6 +31,7 @@ def lake_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return first.withColumn("n_rows", F.lit(rows.count()).cast("bigint"))
 
 
+@frees_scratch
 def lake_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let the education lake table gain a column, then find the best grades among old and new rows alike."""
     job = Job(spark, data_dir, out_dir)
@@ -38,17 +41,19 @@ def lake_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | Non
     return best.select("partition_no", "log_offset", "id", "full_name", "average_grade", "study_mode")
 
 
+@frees_scratch
 def lake_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target_bytes: int = lake_upkeep.DEFAULT_FILE_BYTES
 ) -> DataFrame:
     """Stream the investment topic into the lake batch by batch, then merge the small files that this leaves."""
-    job, topics = Job(spark, data_dir, out_dir), [layout.INVESTMENT_TOPIC]
-    for records in job.replay(subscribe(job.table("avro_log"), topics), F.col("log_offset"), deliveries=4):
+    job, topics = Job(spark, data_dir, out_dir, deliveries=4), [layout.INVESTMENT_TOPIC]
+    for records in job.replay(subscribe(job.table("avro_log"), topics), F.col("log_offset")):
         route_topics(records, job.avro, topics, job.lake, job.progress("lake"))
     lake_upkeep.compact_files(job.lake.table("investment_data"), target_bytes)
     return _rows(job, "investment_data")
 
 
+@frees_scratch
 def erase_deleted_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the addiction lake table, then purge every version of the people who were deleted at the source."""
     job, topics = Job(spark, data_dir, out_dir), [layout.ADDICTION_TOPIC]
@@ -56,5 +61,5 @@ def erase_deleted_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not table.exists():
         table.append(lake_rows(job.topic_changes(topics, "after")))
     for folder in lake_upkeep.erase_deleted(table, job.topic_changes(topics), job.lake.table("_erased")):
-        _log.warning("%s is no longer part of the table but may hold erased rows; delete it", folder)
+        _log.warning("the erasure is pending: delete %s, which has left the table, and run it again", folder)
     return _rows(job, "addiction_data")

@@ -37,6 +37,15 @@ TABLES = {
     "avro_log": RECORD_SCHEMA,
     "json_log": RECORD_SCHEMA,
     "registry_entries": ENTRY_SCHEMA,
+    # Later records, some of which came before their schema, and the schemas registered since.
+    "late_schema_log": RECORD_SCHEMA,
+    "late_registry_entries": f"{ENTRY_SCHEMA}, registered_ts timestamp",
+    # The investment table, read again in ranges of ids while the feed ran.
+    "investment_resnapshot": f"""
+        entry_id bigint, read_id bigint, first_id bigint, last_id bigint, read_lsn bigint, finished boolean,
+        id bigint, {INVESTMENT_COLUMNS}""",
+    # Exported CSV files with dates in many layouts; each record names its file.
+    "dated_csv_records": "record_id bigint, file_id bigint, raw_text string, file_path string, header_line string",
     # A tree of CSV files, and downloaded archives of more.
     "csv_files": "file_id bigint, file_path string, header_line string",
     "csv_records": "record_id bigint, file_id bigint, raw_text string",

@@ -11,16 +11,18 @@ from wakeline.operators.decoding import read_changes
 from wakeline.operators.keys import split_unusable_keys
 from wakeline.plans import layout
 from wakeline.plans.job import Job
+from wakeline.workspace import frees_scratch, materialize
 
 RESTORE_POINT = datetime(2025, 2, 8, tzinfo=UTC)
 
 
+@frees_scratch
 def merge_changes_into_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored investment table up to date with the feed's inserts, updates and deletes."""
     job, name = Job(spark, data_dir, out_dir), "investment_data"
     stored = job.lake.table(name)
-    merged = merge.merge_changes(stored.read() if stored.exists() else job.table(name), job.feed_changes(name))
-    return stored.replace(merged).read()
+    merge.merge_into(stored, job.lake.table(f"_{name}_deletes"), job.feed_changes(name), start=job.table(name))
+    return stored.read()
 
 
 MERGE_CHANGES_INTO_TABLE_SQL = """
@@ -33,6 +35,38 @@ UNION ALL SELECT row_id, investment.*, lsn FROM latest WHERE op != 'd'
 """
 
 
+@frees_scratch
+def repair_table_from_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the merged investment table by ranges of ids read again from the source, undoing what the feed lost.
+
+    Stores the repaired table. Returns its rows and the removed ones, each with the ``repair`` that it needed, if any.
+    """
+    job, name = Job(spark, data_dir, out_dir), "investment_data"
+    merged = merge.merge_changes(job.table(name), job.feed_changes(name))
+    judged = materialize(merge.repair_from_chunks(merged, job.feed_changes(name), job.table("investment_resnapshot")))
+    job.lake.table(name).replace(judged.where("NOT repair <=> 'removed'").drop("repair"))
+    return judged
+
+
+REPAIR_TABLE_FROM_CHUNKS_SQL = f"""
+WITH merged AS (SELECT * EXCLUDE (last_lsn) FROM ({MERGE_CHANGES_INTO_TABLE_SQL})
+), found AS (
+    SELECT * EXCLUDE (entry_id, read_id, first_id, last_id, read_lsn, finished) FROM investment_resnapshot
+    WHERE finished AND id IS NOT NULL
+), wrong AS (
+    SELECT id FROM ((FROM merged EXCEPT FROM found) UNION (FROM found EXCEPT FROM merged)) differing
+    JOIN (SELECT DISTINCT first_id, last_id, read_lsn FROM investment_resnapshot WHERE finished)
+      ON id BETWEEN first_id AND last_id
+    WHERE NOT EXISTS (FROM wal_changes WHERE source_schema = 'public' AND source_table = 'investment_data'
+                                         AND row_id = differing.id AND lsn > read_lsn)
+)
+SELECT *, if(id IN (FROM wrong), 'removed', NULL) AS repair FROM merged
+WHERE id NOT IN (SELECT id FROM wrong SEMI JOIN found USING (id))
+UNION ALL SELECT *, if(id IN (SELECT id FROM merged), 'corrected', 'restored') FROM found SEMI JOIN wrong USING (id)
+"""
+
+
+@frees_scratch
 def current_rows_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the education table's current rows from its change topic alone."""
     job = Job(spark, data_dir, out_dir)
@@ -41,6 +75,7 @@ def current_rows_from_topic(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.lake.table("educational_data").replace(rows).read_as(columns)
 
 
+@frees_scratch
 def soft_delete_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the addiction table, but keep deleted rows, flagged, with their last known values."""
     job, name = Job(spark, data_dir, out_dir), "addiction_data"
@@ -59,6 +94,7 @@ FROM last_values FULL JOIN last_changes USING (id)
 """
 
 
+@frees_scratch
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_POINT) -> DataFrame:
     """Restore the education table as it stood at a moment."""
     job = Job(spark, data_dir)
@@ -76,6 +112,7 @@ UNION ALL SELECT row_id, education.* FROM latest WHERE op != 'd'
 """
 
 
+@frees_scratch
 def row_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a history of the investment table with the span in which each version of a row was valid."""
     job = Job(spark, data_dir, out_dir)
@@ -95,6 +132,7 @@ QUALIFY op IS DISTINCT FROM 'd'
 """
 
 
+@frees_scratch
 def history_from_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover each respondent's history from the full survey loads that replaced one another."""
     job = Job(spark, data_dir, out_dir)
@@ -120,6 +158,7 @@ FROM versions
 """
 
 
+@frees_scratch
 def net_changes_per_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Squash each day's changes of a row into one and export it with its last image, by table and day."""
     job, images = Job(spark, data_dir, out_dir), list(layout.FEED_IMAGES.values())
@@ -138,6 +177,7 @@ FROM wal_changes GROUP BY ALL HAVING arg_min(op, lsn) != 'c' OR arg_max(op, lsn)
 """
 
 
+@frees_scratch
 def orders_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each order at the price that its product had when the order was inserted."""
     records = Job(spark, data_dir).table("json_log")

@@ -10,10 +10,12 @@ from wakeline.operators.events import produce_events
 from wakeline.operators.keys import split_unusable_keys
 from wakeline.plans import layout
 from wakeline.plans.job import Job
+from wakeline.workspace import frees_scratch
 
 _AS_HEX = ("hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex")
 
 
+@frees_scratch
 def snapshot_tables_to_avro_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start change capture: publish every row of the main tables as a framed Avro snapshot record."""
     job = Job(spark, data_dir, out_dir)
@@ -26,6 +28,7 @@ def snapshot_tables_to_avro_topics(spark: SparkSession, data_dir: str, out_dir:
     return published.withColumn("id", F.coalesce(*ids)).selectExpr("topic", "id", *_AS_HEX)
 
 
+@frees_scratch
 def capture_changes_to_avro_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, connector: Connector = layout.MAIN_CONNECTOR
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def capture_changes_to_avro_topics(
     return published.selectExpr("topic", "lsn", "is_tombstone", "partition_no", "log_offset", *_AS_HEX)
 
 
+@frees_scratch
 def cdc_table_routing(spark: SparkSession, data_dir: str, connector: Connector = layout.MAIN_CONNECTOR) -> DataFrame:
     """Show which tables of the feed the include lists capture, under which topic, and how much is left out."""
     return capture.routing_report(Job(spark, data_dir).table("wal_changes"), connector)
@@ -59,6 +63,7 @@ def _keyed_loads(job: Job, *numbers: int) -> list[DataFrame]:
     return [usable.where(F.col("load_no") == number).drop("load_no") for number in numbers]
 
 
+@frees_scratch
 def cdc_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, old_load: int = 2, new_load: int = 3
 ) -> DataFrame:
@@ -81,6 +86,7 @@ FULL JOIN (SELECT id, COLUMNS(* EXCLUDE (id)) AS "after_\0" FROM (FROM new_rows
 """
 
 
+@frees_scratch
 def survey_capture_to_wrapped_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the first survey load and its changes up to the second as wrapped JSON, decimals as strings."""
     job = Job(spark, data_dir, out_dir)
@@ -103,6 +109,7 @@ def survey_capture_to_wrapped_json(spark: SparkSession, data_dir: str, out_dir:
     )
 
 
+@frees_scratch
 def signup_producer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check sign-up events against their Avro schema, publish them and report where each landed."""
     job = Job(spark, data_dir, out_dir)

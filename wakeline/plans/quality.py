@@ -7,9 +7,10 @@ from wakeline.operators import models, quality
 from wakeline.operators.keys import split_unusable_keys
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
-from wakeline.workspace import fresh_path
+from wakeline.workspace import frees_scratch, fresh_path
 
 
+@frees_scratch
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the source tables: rows, nulls, distinct values and ranges."""
     return stacked({name: quality.profile_columns(table) for name, table in Job(spark, data_dir).main_tables().items()})
@@ -28,6 +29,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+@frees_scratch
 def education_rule_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the education rows into a clean and a quarantined table, and list each broken rule."""
     job = Job(spark, data_dir, out_dir)
@@ -48,6 +50,7 @@ SELECT id, rule_name FROM (
 """
 
 
+@frees_scratch
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that were loaded or inserted more than once and differ only in their serial id."""
     return stacked({name: quality.find_duplicates(table) for name, table in Job(spark, data_dir).main_tables().items()})
@@ -63,6 +66,7 @@ DUPLICATE_ROWS_SQL = " UNION ALL ".join(
 DRIFT_COLUMNS = ("age", "city", "occupation", "work_pressure", "family_illness", "depressed")
 
 
+@frees_scratch
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each column's distribution moved from one survey load to the next."""
     return quality.drift_between_loads(Job(spark, data_dir).table("survey_loads"), DRIFT_COLUMNS)
@@ -84,6 +88,7 @@ GROUP BY load_no, column_name HAVING count(this.share) > 0 AND count(past.share)
 """
 
 
+@frees_scratch
 def survey_depression_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the depression answer from the first survey load, save the model and score the third load."""
     job = Job(spark, data_dir, out_dir)
@@ -96,6 +101,7 @@ def survey_depression_model(spark: SparkSession, data_dir: str, out_dir: str | N
     return models.score(model, respondents).select("id", "probability").join(known, "id", "left").fillna(True)
 
 
+@frees_scratch
 def treatment_answer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn who sought treatment from the addiction rows that say so, and estimate it for all of them."""
     rows, answer = Job(spark, data_dir).table("addiction_data"), models.yes_or_no(F.col("treatment_sought"))

@@ -11,7 +11,8 @@ from wakeline.operators import csv_dates, csv_parse, csv_types
 from wakeline.operators.csv_tables import TextTables
 from wakeline.plans.job import Job
 from wakeline.sources.archives import list_members
-from wakeline.workspace import run_together
+from wakeline.sources.csv_files import CsvFiles
+from wakeline.workspace import frees_scratch, materialize, run_together
 
 # The common start of the SQL statements about CSV files: their columns, records and typed values.
 PARSED_CSV_SQL = rf"""
@@ -53,6 +54,7 @@ WITH split_lines AS (
 )"""
 
 
+@frees_scratch
 def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Parse every CSV file into numbered rows of text fields; long and misquoted records are quarantined."""
     job = Job(spark, data_dir, out_dir)
@@ -62,6 +64,7 @@ def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, str
 CSV_SCAN_SQL = f"{PARSED_CSV_SQL} SELECT file_path, row_no, fields FROM csv_rows"
 
 
+@frees_scratch
 def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store only the records that match their header, file by file, and return the others with a reason."""
     job = Job(spark, data_dir, out_dir)
@@ -78,6 +81,7 @@ FROM records WHERE kind NOT IN ('blank', 'full')
 """
 
 
+@frees_scratch
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV column's type from all its values, and show where stray records spoil it."""
     return csv_types.infer_types(Job(spark, data_dir).csv())
@@ -96,17 +100,19 @@ FROM cells GROUP BY file_path, column_no, column_name
 """
 
 
-def _convert_dates(job: Job, convert) -> DataFrame:
+def _convert_dates(job: Job, csv: CsvFiles, convert) -> DataFrame:
     """Store each file's converted rows as the lake table ``files/<escaped path>``, and return the report."""
-    tables, report = convert(TextTables.parse(job.csv(), F.col("file_path"), job.lake.quarantine))
+    tables, report = convert(TextTables.parse(csv, F.col("file_path"), job.lake.quarantine))
     writes = (partial(job.lake.table(f"files/{quote(path, safe='')}").replace, rows) for path, rows in tables.items())
     run_together(job.spark, writes)
     return report.withColumnRenamed("table_name", "file_path")
 
 
+@frees_scratch
 def coerce_dates_by_suffix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the CSV columns that are named like dates to timestamps, but only if every value is an ISO date."""
-    return _convert_dates(Job(spark, data_dir, out_dir), csv_dates.coerce_iso_dates)
+    job = Job(spark, data_dir, out_dir)
+    return _convert_dates(job, job.csv(), csv_dates.coerce_iso_dates)
 
 
 COERCE_DATES_BY_SUFFIX_SQL = f"""{PARSED_CSV_SQL}
@@ -119,16 +125,30 @@ FROM cells WHERE is_date_name GROUP BY file_path, column_no, column_name
 """
 
 
+@frees_scratch
 def guess_date_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Guess the layout of each CSV column that is named like a date, and convert it if every value follows it."""
-    return _convert_dates(Job(spark, data_dir, out_dir), csv_dates.guess_and_coerce_dates)
+    job = Job(spark, data_dir, out_dir)
+    return _convert_dates(job, job.csv(), csv_dates.guess_and_coerce_dates)
+
+
+@frees_scratch
+def convert_export_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Guess and convert the date columns of the exported CSV files, which mix day orders, month names and zones."""
+    job = Job(spark, data_dir, out_dir)
+    exports = job.table("dated_csv_records")
+    files = materialize(exports.select("file_id", "file_path", "header_line").distinct())
+    csv = CsvFiles(files, exports.select("file_id", "record_id", "raw_text"))
+    return _convert_dates(job, csv, csv_dates.guess_and_coerce_dates)
 
 
+@frees_scratch
 def approx_csv_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every CSV column, to pick candidate keys before loading."""
     return csv_types.estimate_cardinality(Job(spark, data_dir).csv())
 
 
+@frees_scratch
 def zip_member_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and fingerprint everything in the archives, exposing damaged downloads and unsafe members."""
     return list_members(Job(spark, data_dir).table("zip_archives"))

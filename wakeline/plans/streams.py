@@ -1,6 +1,6 @@
 """Jobs that keep results up to date as records arrive.
 
-Each replays its stored input in deliveries. The stream stops after every delivery and resumes from
+Each replays its stored input in ``deliveries``. The stream stops after every delivery and resumes from
 its saved progress, as a scheduled job would.
 """
 
@@ -16,22 +16,30 @@ from wakeline.plans.merging import MERGE_CHANGES_INTO_TABLE_SQL
 from wakeline.sources.topics import subscribe
 from wakeline.streaming import monitors, views
 from wakeline.streaming.dedup import append_once
+from wakeline.streaming.replay import DEFAULT_DELIVERIES
+from wakeline.workspace import frees_scratch
 
 SIGNUP_LATENESS = timedelta(hours=2)
 
 
-def stream_upsert_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_upsert_mirror(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Keep a current copy of the investment table in the lake by upserting its change topic."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     mirror = views.Mirror(job.lake, job.avro, layout.INVESTMENT_TOPIC)
     for records in job.replay(subscribe(job.table("avro_log"), [mirror.topic]), F.col("log_offset")):
         mirror.follow(records, job.progress("mirror"))
     return mirror.read_as(f"{layout.TABLES['investment_data']}, last_lsn bigint")
 
 
-def stream_portfolio_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_portfolio_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Maintain portfolio totals per investment type, taking back what updates and deletes replace."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     totals = views.GroupTotals(job.lake, "investment_type", "portfolio_value")
     totals.start_from(job.table("investment_data"))
     for changes in job.replay(job.feed_changes("investment_data").select("row_id", "lsn", "after"), F.col("lsn")):
@@ -46,9 +54,12 @@ FROM ({MERGE_CHANGES_INTO_TABLE_SQL}) GROUP BY investment_type
 """
 
 
-def stream_order_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_order_view(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Maintain a view of the current orders with their customers and products, exposing orphaned orders."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     topics = layout.ORDERS_TOPIC, layout.CUSTOMERS_TOPIC, layout.PRODUCTS_TOPIC
     view = views.OrderView(job.lake, layout.SHOP_JSON, *topics)
     for records in job.replay(subscribe(job.table("json_log"), topics), F.unix_micros("msg_ts")):
@@ -56,9 +67,12 @@ def stream_order_view(spark: SparkSession, data_dir: str, out_dir: str | None =
     return view.read()
 
 
-def stream_dedup_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_dedup_signups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Pass each sign-up event on once, although senders retry."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     table = job.lake.table("signups")
     for events in job.replay(job.table("user_signups"), F.unix_micros("received_ts")):
         append_once(events, ["user_id"], "received_ts", table, job.progress("signups"))
@@ -68,9 +82,12 @@ def stream_dedup_signups(spark: SparkSession, data_dir: str, out_dir: str | None
 STREAM_DEDUP_SIGNUPS_SQL = "SELECT DISTINCT ON (user_id) * FROM user_signups ORDER BY received_ts"
 
 
-def stream_signups_with_lateness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_signups_with_lateness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Count sign-ups per hour with bounded state, giving up on events that come over two hours late."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     counts = monitors.HourlyEventCounts(job.lake, "signup_ts", SIGNUP_LATENESS)
     times = job.table("user_signups").select("signup_ts", "received_ts")
     for events in job.replay(times, F.unix_micros("received_ts")):
@@ -78,36 +95,48 @@ def stream_signups_with_lateness(spark: SparkSession, data_dir: str, out_dir: st
     return counts.read().withColumnRenamed("n_events", "n_signups")
 
 
-def stream_hourly_change_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_hourly_change_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Count snapshot reads, inserts, updates and deletes per main topic and hour of commit."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     counts = monitors.HourlyChangeCounts(job.lake)
     for records in job.replay(subscribe(job.table("avro_log"), layout.MAIN_TOPICS), F.unix_micros("msg_ts")):
         counts.follow(read_changes(records, job.avro, layout.MAIN_TOPICS), job.progress("hourly_changes"))
     return counts.read()
 
 
-def stream_stale_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_stale_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Spot changes that arrive behind a newer one of their row and would corrupt a consumer that trusts offsets."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     stale = monitors.StaleChanges(job.lake)
     for records in job.replay(subscribe(job.table("avro_log"), layout.MAIN_TOPICS), F.col("log_offset")):
         stale.follow(read_changes(records, job.avro, layout.MAIN_TOPICS), job.progress("stale_changes"))
     return stale.read()
 
 
-def stream_delete_tombstone_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_delete_tombstone_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Pair each delete on the shop topics with its tombstone, to find those that compaction will never clear."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     matches = monitors.TombstoneMatches(job.lake, layout.SHOP_JSON, layout.SHOP_TOPICS)
     for records in job.replay(subscribe(job.table("json_log"), layout.SHOP_TOPICS), F.unix_micros("msg_ts")):
         matches.follow(records, job.progress("tombstones"))
     return matches.read()
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_edit_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Group bursts of changes to one row into editing sessions, which end after a pause of over 30 minutes."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     sessions = monitors.EditSessions(job.lake)
     for feed in job.replay(job.table("wal_changes").drop(*layout.FEED_IMAGES.values()), F.col("lsn")):
         sessions.follow(feed, job.progress("edit_sessions"))
@@ -130,9 +159,12 @@ FROM numbered GROUP BY source_schema, source_table, row_id, session_no
 """
 
 
-def stream_capture_stalls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def stream_capture_stalls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Detect the spans of over an hour in which a topic fell silent, as when its connector was down."""
-    job = Job(spark, data_dir, out_dir)
+    job = Job(spark, data_dir, out_dir, deliveries)
     stalls = monitors.CaptureStalls(job.lake)
     for records in job.replay(job.table("avro_log").select("topic", "log_offset", "msg_ts"), F.col("log_offset")):
         stalls.follow(records, job.progress("stalls"))

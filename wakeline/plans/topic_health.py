@@ -8,10 +8,12 @@ from wakeline.operators import log_audit, sketches, transcoding
 from wakeline.plans import layout
 from wakeline.plans.job import Job, stacked
 from wakeline.sources.topics import PARTITION
+from wakeline.workspace import frees_scratch
 
 CONSUMER_STOPPED_AT = datetime(2025, 1, 20, tzinfo=UTC)
 
 
+@frees_scratch
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of offsets that are missing from the two archived logs."""
     job = Job(spark, data_dir)
@@ -29,6 +31,7 @@ QUALIFY n_missing > 0
 """
 
 
+@frees_scratch
 def consumer_backlog(spark: SparkSession, data_dir: str, stopped_at: datetime = CONSUMER_STOPPED_AT) -> DataFrame:
     """Size the work that a stopped consumer faces in each partition of the Avro log when it resumes."""
     return log_audit.backlog_since(Job(spark, data_dir).table("avro_log"), stopped_at)
@@ -48,6 +51,7 @@ GROUP BY topic, partition_no, resume_offset, end_offset
 """
 
 
+@frees_scratch
 def change_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a topic's traffic far exceeds its usual level, as after a reload or a replay."""
     return log_audit.hourly_spikes(Job(spark, data_dir).table("avro_log"))
@@ -66,6 +70,7 @@ FROM hours LEFT JOIN counts USING (topic, hour)
 """
 
 
+@frees_scratch
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which schema versions each topic's records use and when, before a schema is retired or changed."""
     job = Job(spark, data_dir)
@@ -88,11 +93,13 @@ FROM used FULL JOIN registered USING (topic, schema_id)
 """
 
 
+@frees_scratch
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the delay between a commit and its publication on the main topics."""
     return sketches.capture_lag(Job(spark, data_dir).topic_changes(layout.MAIN_TOPICS))
 
 
+@frees_scratch
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys with a percent or more of a topic's records, which would overload a partition or a merge."""
     return sketches.frequent_keys(Job(spark, data_dir).table("avro_log"))

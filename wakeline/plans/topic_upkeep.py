@@ -14,12 +14,13 @@ from wakeline.plans.job import Job, stacked
 from wakeline.sources.lake import BatchId
 from wakeline.sources.topics import POSITION, RECORD_COLUMNS, RECORD_SCHEMA
 from wakeline.streaming.ingest import bridge_to_json
-from wakeline.workspace import collect_metadata, meanwhile
+from wakeline.workspace import collect_metadata, frees_scratch, meanwhile
 
 # Jobs that write a whole log anew do so under one name, so that a retry does not double it.
 _WHOLE_LOG = BatchId("rewritten", 0)
 
 
+@frees_scratch
 def strip_wire_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each record into schema id and bare Avro payload, for readers that don't know the frame."""
     split = transcoding.split_frames(Job(spark, data_dir).table("avro_log"))
@@ -37,6 +38,7 @@ FROM avro_log
 """
 
 
+@frees_scratch
 def avro_decode_latest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode the investment topic with only its newest schema, never misreading records of another."""
     job = Job(spark, data_dir)
@@ -44,6 +46,7 @@ def avro_decode_latest(spark: SparkSession, data_dir: str, strict: bool = False)
     return conform(decoded, f"{POSITION_COLUMNS}, status string, op string, {layout.TABLES['investment_data']}")
 
 
+@frees_scratch
 def upgrade_records_to_newest_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the main topics' old records in the newest schemas, so that any reader can replay them whole."""
     job = Job(spark, data_dir, out_dir)
@@ -55,6 +58,7 @@ def upgrade_records_to_newest_schema(spark: SparkSession, data_dir: str, out_dir
     return stored.selectExpr(*POSITION, "old_schema_id", "new_schema_id", "hex(msg_value) AS value_hex")
 
 
+@frees_scratch
 def avro_to_json_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Republish the investment topic as bare JSON, for consumers that have no schema registry."""
     job, topic = Job(spark, data_dir, out_dir), layout.INVESTMENT_TOPIC
@@ -65,6 +69,7 @@ def avro_to_json_bridge(spark: SparkSession, data_dir: str, out_dir: str | None
     return bridged.selectExpr("partition_no", "log_offset", *texts)
 
 
+@frees_scratch
 def dead_letter_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect every unreadable record of both logs, whole and with a reason, for repair and replay."""
     job = Job(spark, data_dir, out_dir)
@@ -84,6 +89,7 @@ def dead_letter_records(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.selectExpr("log_name", *POSITION, "length(msg_value) AS n_bytes", "reason")
 
 
+@frees_scratch
 def drop_redelivered_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once main topics into a clean log that has each change once, bytes unchanged."""
     job = Job(spark, data_dir, out_dir)
@@ -92,6 +98,7 @@ def drop_redelivered_changes(spark: SparkSession, data_dir: str, out_dir: str |
     return clean.select("topic", "row_id", "lsn", "op", "commit_ts", "partition_no", "log_offset", "n_copies")
 
 
+@frees_scratch
 def topic_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink the Avro log to the last record of each key, keeping offsets and bytes."""
     job = Job(spark, data_dir, out_dir)
