@@ -66,7 +66,7 @@ def _tile_members(docs: DataFrame, clusters: DataFrame, blocks: DataFrame) -> Da
 
 
 def _verify_tiles(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each set and tile where it has links: the rows that it links to, and a set that it is connected with."""
+    """For each linked ``set_id``, sets that it is ``connected`` with, and in all the ``n_links`` rows it links to."""
 
     def verify(tile: pa.RecordBatch) -> np.ndarray:
         ids, n_rows, block, other = (tile.column(name).to_numpy() for name in ("set_id", "n_rows", "block", "other"))
@@ -85,7 +85,8 @@ def _verify_tiles(members: DataFrame, threshold: float, width: int) -> DataFrame
 
     tiles = members.repartition(parallelism(members.sparkSession), "tile")
     ordered = tiles.sortWithinPartitions("tile", "block", "set_id")
-    return ordered.mapInArrow(verify_tiles, "set_id bigint, n_links bigint, connected bigint")
+    links = ordered.mapInArrow(verify_tiles, "set_id bigint, n_links bigint, connected bigint")
+    return links.groupBy("set_id", "connected").agg(F.sum("n_links").alias("n_links"))
 
 
 def _classes(docs: DataFrame, search: ChosenPaths, width: int) -> DataFrame:
