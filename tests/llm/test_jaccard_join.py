@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, prose
 from tests.support.compare import assert_same, rows_of
-from wakeline.llm import jaccard_join, queries
+from wakeline.llm import queries, tiles
 from wakeline.llm.chosen_path import ChosenPaths
 from wakeline.llm.jaccard_join import drop_near_copies, find_near_copies
 from wakeline.llm.shingles import shingle_set, signature
@@ -39,7 +39,7 @@ def test_near_copies(spark, corpus):
 
 
 def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 16)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     original, passage, words = prose(1, 200), prose(2, 60), [f"w{no}" for no in range(400)]
     texts = [
@@ -53,6 +53,16 @@ def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch
     assert_same(found.drop("doc_key"), brute_force(enumerate(texts)))
 
 
+def test_a_huge_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 50)
+    compared, verify = [], tiles._verify_tiles
+    monkeypatch.setattr(tiles, "_verify_tiles", lambda *given: compared.append(given[0].count()) or verify(*given))
+    texts = [edited(prose(1, 300), seed, 2) if seed % 3 == 0 else prose(seed, 50) for seed in range(2, 6002)]
+    found = find_near_copies(documents(spark, texts), ChosenPaths(task_rows=500)).where("n_links > 0")
+    assert [tuple(row) for row in found.groupBy("class_id", "n_links").count().collect()] == [(1, 1999, 2000)]
+    assert compared[0] < 100
+
+
 def test_other_widths_and_thresholds(spark):
     texts = [edited(prose(seed // 4, 60), seed, 2 * (seed % 4)) for seed in range(120)]
     found = find_near_copies(documents(spark, texts), ChosenPaths(threshold=0.6), width=3)

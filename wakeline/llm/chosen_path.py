@@ -22,11 +22,12 @@ from wakeline.functions.columns import union_all
 from wakeline.llm.batches import equal_runs, sorted_groups
 from wakeline.llm.shingles import SIGNATURE_SIZE, scrambled
 from wakeline.operators.graph import smallest_connected
-from wakeline.operators.skew import join_salted
-from wakeline.workspace import materialize, parallelism
+from wakeline.operators.skew import join_salted, join_small
+from wakeline.workspace import frees_scratch, materialize, parallelism
 
 # The chance that the sketches of a pair at the threshold agree so little that it is no candidate.
 SKETCH_LOSS = 1e-6
+DENSITY_SAMPLE = 128
 
 
 def _equal_groups(values: np.ndarray) -> Iterator[np.ndarray]:
@@ -35,7 +36,7 @@ def _equal_groups(values: np.ndarray) -> Iterator[np.ndarray]:
     return (order[run] for run in equal_runs(values[order]) if run.stop - run.start > 1)
 
 
-def _sketches(rows: pa.RecordBatch) -> np.ndarray:
+def _sketches(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, SIGNATURE_SIZE)
 
 
@@ -104,14 +105,14 @@ class ChosenPaths:
             alike = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint8) >= self.min_agreement
             if np.count_nonzero(alike) > len(ids):
                 yield from (ids[members] for members in _equal_groups(smallest_connected(len(ids), *alike.nonzero())))
-        elif depth == self.max_depth or self._is_dense(sketches):
+        elif depth == self.max_depth or self.is_dense(sketches):
             yield ids
         else:
             for paths in self.split(path, sketches):
                 for members in _equal_groups(paths):
                     yield from self.clusters(int(paths[members[0]]), depth + 1, ids[members], sketches[members])
 
-    def _is_dense(self, sketches: np.ndarray) -> bool:
+    def is_dense(self, sketches: np.ndarray) -> bool:
         """Whether the average pair of a bucket is a candidate, so that splitting it would only repeat it."""
         return (sketches == np.roll(sketches, len(sketches) // 2, axis=0)).sum(axis=1).mean() >= self.min_agreement
 
@@ -141,8 +142,19 @@ def _split_across_tasks(members: DataFrame, search: ChosenPaths) -> DataFrame:
     return members.sortWithinPartitions("path").mapInArrow(split_buckets, "set_id bigint, path bigint")
 
 
+def _dense_buckets(crowded: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
+    """The ``path`` of the buckets that a sample shows to be dense. A wrong call only costs time."""
+
+    def judge(sample: pa.Table) -> pa.Table:
+        return sample.select(["path"])[: int(search.is_dense(_sketches(sample.sort_by("set_id"))))]
+
+    sample = crowded.where(F.pmod(F.xxhash64("set_id", "path"), F.col("n_sets")) < DENSITY_SAMPLE)
+    return sample.join(sketches, "set_id").groupBy("path").applyInArrow(judge, "path bigint")
+
+
+@frees_scratch
 def candidate_clusters(sets: DataFrame, search: ChosenPaths) -> DataFrame:
-    """``cluster`` and ``set_id`` such that, with the target recall, two similar sets share a cluster.
+    """A stored table of ``cluster`` and ``set_id`` in which, with the target recall, similar sets share a cluster.
 
     ``sets`` has ``set_id``, ``sketch`` and ``paths`` and is scanned several times. A cluster is named after its
     smallest member, and a set may be in several. Members are listed instead of pairs, so output stays linear.
@@ -152,12 +164,12 @@ def candidate_clusters(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     for depth in range(1, search.max_depth + 1):
         buckets = members.groupBy("path").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("cluster"))
         shared = materialize(join_salted(members, buckets.where("n_sets > 1"), ["path"], ["set_id"], "inner"))
-        small, crowded = (shared.where(side).select("set_id", "path") for side in (fits, ~fits))
+        small, crowded = shared.where(fits).select("set_id", "path"), shared.where(~fits)
         found.append(_search_in_tasks(small.join(sketches, "set_id"), search, depth))
-        if crowded.isEmpty():
+        if depth == search.max_depth or crowded.isEmpty():
             break
-        if depth == search.max_depth:
-            found.append(shared.where(~fits).select("cluster", "set_id"))
-        else:
-            members = materialize(_split_across_tasks(crowded.join(sketches, "set_id"), search))
-    return union_all(found).distinct()
+        dense = materialize(_dense_buckets(crowded, sketches, search))
+        whole, mixed = (join_small(crowded, dense, ["path"], ["set_id"], how) for how in ("semi", "anti"))
+        found.append(whole.select("cluster", "set_id"))
+        members = materialize(_split_across_tasks(mixed.select("set_id", "path").join(sketches, "set_id"), search))
+    return materialize(union_all([*found, crowded.select("cluster", "set_id")]).distinct())

@@ -1,30 +1,21 @@
 """Linking documents whose sets of word n-grams have a high Jaccard similarity.
 
 Documents with equal sets are first collapsed into one. Chosen paths then propose clusters of candidates, and
-those are verified on their whole sets, so no link is false. Pairs are never listed: every candidate belongs to
-one block of bounded size, and two blocks that share a cluster are compared once, as a tile. That counts each
-link exactly once, and spreads a huge group of near copies over many tasks.
+those are verified on their whole sets in ``tiles``, so no link is false. Classes are what the links connect.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wakeline.llm.batches import map_texts, sorted_groups
+from wakeline.llm.batches import map_texts
 from wakeline.llm.chosen_path import ChosenPaths, candidate_clusters
 from wakeline.llm.documents import doc_key, id_order, kept_rows
-from wakeline.llm.shingles import jaccard_matrix, shingle_set, signature
-from wakeline.operators.graph import connected_components, smallest_connected
+from wakeline.llm.shingles import shingle_set, signature
+from wakeline.llm.tiles import homes, verified_links
+from wakeline.operators.graph import connected_components
 from wakeline.operators.skew import broadcast_if_small, join_small
-from wakeline.workspace import materialize, parallelism, stored_result
-
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 2**20
+from wakeline.workspace import frees_scratch, materialize
 
 
 def _sketch_documents(docs: DataFrame, search: ChosenPaths, width: int) -> DataFrame:
@@ -46,60 +37,21 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.col("first.row_no"))
 
 
-def _blocks(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """One ``block`` for each candidate: a bounded share of the sets that have the same first cluster."""
-    homes = clusters.groupBy("set_id").agg(F.min("cluster").alias("home"))
-    placed = materialize(homes.join(sets.select("set_id", "size", "n_rows", "first.id.doc_key"), "set_id"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    large = placed.groupBy("home").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))).alias("block")
-    return join_small(placed, large, ["home"], ["set_id"], "left").select("set_id", "n_rows", "doc_key", block)
-
-
-def _tile_members(docs: DataFrame, clusters: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every ``tile``: its own block with one that it shares a cluster with."""
-    present = clusters.join(blocks, "set_id").select("cluster", F.col("block").alias("other")).distinct()
-    meetings = join_small(clusters, materialize(present), ["cluster"], ["set_id"]).select("set_id", "other").distinct()
-    texts = docs.select(doc_key(), "text").join(broadcast_if_small(blocks), "doc_key").dropDuplicates(["set_id"])
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return texts.join(meetings, "set_id").select(tile, "block", "other", "set_id", "n_rows", "text")
-
-
-def _verify_tiles(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each linked ``set_id``, sets that it is ``connected`` with, and in all the ``n_links`` rows it links to."""
-
-    def verify(tile: pa.RecordBatch) -> np.ndarray:
-        ids, n_rows, block, other = (tile.column(name).to_numpy() for name in ("set_id", "n_rows", "block", "other"))
-        left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-        sets = [shingle_set(text.as_py(), width) for text in tile.column("text")]
-        # Rows are sorted by block, so this order admits every pair of two blocks, and a pair within one once.
-        row, column = np.nonzero((jaccard_matrix(sets, left, right) >= threshold) & (left[:, None] < right))
-        a, b = left[row], right[column]
-        n_links = (np.bincount(a, n_rows[b], len(ids)) + np.bincount(b, n_rows[a], len(ids))).astype(np.int64)
-        return np.array([ids, n_links, ids[smallest_connected(len(ids), a, b)]])[:, n_links > 0]
-
-    def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (pa.concat_batches(parts) for _, parts in sorted_groups(batches, "tile"))
-        for verified in batched(map(verify, tiles), 256):
-            yield pa.record_batch(list(np.hstack(verified)), ["set_id", "n_links", "connected"])
+def _first_rows(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows that stand for their set. Only the copies are listed, so the wide sketches need no shuffle."""
+    copies = join_small(rows, sets.where("n_rows > 1").select("digest", "set_id"), ["digest"], ["row_no"])
+    later = materialize(copies.where("row_no != set_id").select("row_no"))
+    return rows.join(broadcast_if_small(later), "row_no", "anti").withColumnRenamed("row_no", "set_id")
 
-    tiles = members.repartition(parallelism(members.sparkSession), "tile")
-    ordered = tiles.sortWithinPartitions("tile", "block", "set_id")
-    links = ordered.mapInArrow(verify_tiles, "set_id bigint, n_links bigint, connected bigint")
-    return links.groupBy("set_id", "connected").agg(F.sum("n_links").alias("n_links"))
 
+def _candidates(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    wanted = materialize(homes(clusters).join(sets.select("set_id", "size", "n_rows", "first.id.doc_key"), "set_id"))
+    texts = docs.select(doc_key(), "text").join(broadcast_if_small(wanted), "doc_key")
+    return texts.drop("doc_key").dropDuplicates(["set_id"])
 
-def _classes(docs: DataFrame, search: ChosenPaths, width: int) -> DataFrame:
-    spark = docs.sparkSession
-    rows = materialize(_sketch_documents(docs, search, width))
-    sets = materialize(_distinct_sets(rows))
-    copies = join_small(rows, sets.where("n_rows > 1").select("digest", "set_id"), ["digest"], ["row_no"])
-    later = materialize(copies.where("row_no != set_id").select("row_no"))
-    sketched = rows.join(broadcast_if_small(later), "row_no", "anti").withColumnRenamed("row_no", "set_id")
-    clusters = stored_result(spark, lambda: candidate_clusters(sketched, search))
 
-    members = _tile_members(docs, clusters, materialize(_blocks(clusters, sets)))
-    links = materialize(_verify_tiles(members, search.threshold, width))
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """For each set whose rows have links: ``digest``, ``n_links``, and the id and number of its class's first row."""
     components = connected_components(links.selectExpr("set_id AS a", "connected AS b"))
     linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components, F.expr("set_id = node"))
     grouped = materialize(
@@ -108,19 +60,13 @@ def _classes(docs: DataFrame, search: ChosenPaths, width: int) -> DataFrame:
         .where("n_links > 0")
     )
     heads = grouped.groupBy("class").agg(F.min("first").alias("head"))
-    headed = join_small(grouped, heads, ["class"], ["digest"]).selectExpr(
+    return join_small(grouped, heads, ["class"], ["digest"]).selectExpr(
         "digest", "n_links", "head.id.doc_key.doc_id AS head_id", "head.row_no AS head_no"
     )
-    return join_small(rows, materialize(headed), ["digest"], ["row_no"], "left").selectExpr(
-        "doc_key.doc_id",
-        "coalesce(head_id, doc_key.doc_id) AS class_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(head_no = row_no, true) AS kept",
-        "doc_key",
-    )
 
 
-def find_near_copies(docs: DataFrame, search: ChosenPaths | None = None, width: int = 5) -> DataFrame:
+@frees_scratch
+def find_near_copies(docs: DataFrame, search: ChosenPaths = ChosenPaths(), width: int = 5) -> DataFrame:
     """Link the rows whose sets of ``width`` consecutive words reach the search's threshold, 0.8 by default.
 
     Returns for every row ``doc_id``, ``n_links`` (the other rows that it is linked to), ``class_id`` (the smallest
@@ -128,9 +74,23 @@ def find_near_copies(docs: DataFrame, search: ChosenPaths | None = None, width:
     Words are lower-cased runs of anything but ASCII white space, and a text with fewer than ``width`` is one
     shingle. Null and empty texts link to nothing. Repeated rows are copies like any other. No rows give no rows.
     """
-    return stored_result(docs.sparkSession, lambda: _classes(docs, search or ChosenPaths(), width))
+    rows = materialize(_sketch_documents(docs, search, width))
+    sets = materialize(_distinct_sets(rows))
+    clusters = candidate_clusters(_first_rows(rows, sets), search)
+    links = verified_links(materialize(_candidates(docs, sets, clusters)), clusters, search.threshold, width)
+    classed = join_small(rows, materialize(_classes(sets, materialize(links))), ["digest"], ["row_no"], "left")
+    return materialize(
+        classed.selectExpr(
+            "doc_key.doc_id",
+            "coalesce(head_id, doc_key.doc_id) AS class_id",
+            "coalesce(n_links, 0) AS n_links",
+            "coalesce(head_no = row_no, true) AS kept",
+            "doc_key",
+        )
+    )
 
 
-def drop_near_copies(docs: DataFrame, search: ChosenPaths | None = None, width: int = 5) -> DataFrame:
+@frees_scratch
+def drop_near_copies(docs: DataFrame, search: ChosenPaths = ChosenPaths(), width: int = 5) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns."""
     return kept_rows(docs, find_near_copies(docs, search, width))

@@ -35,6 +35,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.min([(_PERMUTATIONS * slab).min(axis=1) for slab in slabs], axis=0)
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
+def is_in_core(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
+    """Whether a set is so close to ``centre`` that it reaches the threshold with every other such set.
+
+    Two sets share at least the centre less what either lacks, and together have at most it plus their extras.
+    """
+    shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+    lacking, extra = len(centre) - shared, len(shingles) - shared
+    return (len(centre) - 2 * lacking) / (len(centre) + 2 * extra) > threshold
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarities of the sets numbered ``left`` with those numbered ``right``, where they differ.
 
