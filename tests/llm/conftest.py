@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +6,13 @@ from tests.llm.corpus import Corpus, odd_documents, write_table
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample(data_root):
     """The generated corpus of a thousand documents."""
-    return Corpus(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Corpus(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory, sample):
+def odd(tmp_path_factory):
     """A corpus of nulls, empty and very long texts, ties and repeated rows, with extra columns."""
     folder = tmp_path_factory.mktemp("odd")
     write_table(folder, "documents", odd_documents())

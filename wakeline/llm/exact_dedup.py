@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import let
 from wakeline.llm.documents import doc_key, id_order, kept_rows, text_or_empty
 from wakeline.operators.skew import join_salted, join_small
-from wakeline.workspace import materialize
+from wakeline.workspace import frees_scratch, materialize
 
 # A piece runs to the next end of a sentence or statement, or for 256 characters if there is none.
 PIECE = r"(?s)[^.!?;。]{0,255}."
@@ -95,6 +95,7 @@ def find_copies(
     )
 
 
+@frees_scratch
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
     return kept_rows(docs, find_copies(docs))

@@ -21,7 +21,7 @@ from wakeline.llm.batches import map_texts
 from wakeline.llm.documents import doc_key, without
 from wakeline.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from wakeline.operators.skew import join_small
-from wakeline.workspace import materialize
+from wakeline.workspace import frees_scratch, materialize
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -184,6 +184,7 @@ def is_accepted(languages: Sequence[str], min_confidence: float = 0.5) -> Column
     return F.col("language").isin(wanted) & (F.col("confidence") >= min_confidence)
 
 
+@frees_scratch
 def keep_languages(docs: DataFrame, model: TextModel, languages: Sequence[str] | None = None) -> DataFrame:
     """The documents, with all their columns, that are probably in one of ``languages``; by default, in any known one.
 

@@ -17,6 +17,7 @@ from wakeline.llm.secret_scan import SHAPES, scan_secrets
 from wakeline.llm.sharding import assign_shards
 from wakeline.llm.token_counts import count_tokens
 from wakeline.llm.vector_search import build_index, quantised
+from wakeline.workspace import frees_scratch
 
 VECTOR_SCALE = 1024
 N_NEIGHBOURS = 10
@@ -53,6 +54,7 @@ FROM vectors q JOIN vectors v ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id <> v.
 QUALIFY rank <= {N_NEIGHBOURS}"""
 
 
+@frees_scratch
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are identical but for white space, and name the one of each group that stays."""
     return find_copies(read_table(spark, data_dir, "documents")).drop("doc_key")
@@ -67,6 +69,7 @@ FROM (
     FROM documents)"""
 
 
+@frees_scratch
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards of equal count that each cover few languages, sources and lengths."""
     size = (F.octet_length(text_or_empty()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")
@@ -131,12 +134,14 @@ def standard_mix(docs: DataFrame) -> Mix:
     return Mix(cycled_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
 
 
+@frees_scratch
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many words the standard mix takes of each document."""
     docs = read_table(spark, data_dir, "documents")
     return standard_mix(docs).plan(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+@frees_scratch
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of every document and every web page, after learning from the documents' labels.
 

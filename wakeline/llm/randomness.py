@@ -51,9 +51,9 @@ def _uniformity(values: Column, cell_ends: Column) -> Column:
         return F.pow(observed - expected, 2) / expected
 
     # The cube root of a chi-squared variable is nearly normal (Wilson and Hilferty 1931).
-    freedom = F.size(cell_ends) - 1
+    statistic, freedom = array_total(F.transform(cell_ends, deviation)), F.size(cell_ends) - 1
     variance = 2 / (9 * freedom)
-    return _log_tail((F.cbrt(array_total(F.transform(cell_ends, deviation)) / freedom) - 1 + variance) / F.sqrt(variance))
+    return _log_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
 
 
 def _neighbour_test(scores: Column) -> Column:

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from wakeline.functions.columns import let, union_all
 from wakeline.llm.batches import map_texts
 from wakeline.llm.documents import text_or_empty
-from wakeline.workspace import materialize, parallelism, stored_result
+from wakeline.workspace import frees_scratch, materialize, parallelism
 
 WIDENING = 8
 SPACE_MARK = "▁"
@@ -106,6 +106,7 @@ def _count_long_texts(texts: DataFrame, encoder: PieceEncoder, stride: int, over
         pending, overlap = materialize(pending.join(unaligned, "row_no", "semi")), overlap * WIDENING
 
 
+@frees_scratch
 def count_tokens(docs: DataFrame, model_file: str | Path, chunk_chars: int = 32_768, overlap: int = 128) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row, as the model gives them for the whole text.
 
@@ -119,6 +120,5 @@ def count_tokens(docs: DataFrame, model_file: str | Path, chunk_chars: int = 32_
         raise ValueError("chunks and overlaps need at least one character")
     texts = docs.select("doc_id", F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"), text_or_empty())
     is_long = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)
-    long_texts = texts.where(is_long)
-    spliced = stored_result(docs.sparkSession, lambda: _count_long_texts(long_texts, encoder, chunk_chars, overlap))
+    spliced = _count_long_texts(texts.where(is_long), encoder, chunk_chars, overlap)
     return map_texts(texts.where(~is_long), encoder.count, "n_tokens bigint").unionByName(spliced)
