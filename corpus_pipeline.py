@@ -10,7 +10,7 @@ from wakeline.llm.exact_dedup import drop_copies
 from wakeline.llm.jaccard_join import drop_near_copies
 from wakeline.llm.language import fit_text_model, keep_languages
 from wakeline.llm.queries import read_table, round_trip_digests, standard_mix
-from wakeline.workspace import materialize, stored_result
+from wakeline.workspace import frees_scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,6 +28,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_copies(docs)
 
 
+@frees_scratch
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each source gives its budget of words. Repeats keep their ``doc_id``."""
     return standard_mix(docs).apply(docs)
@@ -47,13 +48,10 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again. Only the last is kept."""
-
-    def last_stage() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
-
-    return stored_result(spark, last_stage)
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
