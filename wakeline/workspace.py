@@ -12,6 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial, wraps
+from inspect import signature
 from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -100,10 +101,10 @@ def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Let a function of a session or DataFrame remove, as it returns, the scratch that its result doesn't read."""
 
     @wraps(job)
-    def run(first, *arguments, **options) -> DataFrame:
-        outer = _scoped_folders.get()
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        first, outer = signature(job).bind(*arguments, **options).args[0], _scoped_folders.get()
         with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first) as folders:
-            result = job(first, *arguments, **options)
+            result = job(*arguments, **options)
             read = {name for path in (result.inputFiles() if folders else ()) for name in path.split("/")}
             for needed in [folder for folder in folders if folder.rpartition("/")[2] in read]:
                 folders.remove(needed)
@@ -114,13 +115,6 @@ def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return run
 
 
-def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and remove the scratch folders that it needed on the way."""
-    caller = copy_context()
-    with scratch_scope(spark):
-        return caller.run(materialize, compute())
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Their lineage stays, so lost blocks are recomputed."""
