@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import union_all
 from wakeline.operators.skew import join_salted
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize, materialize_narrow
 
 EDGES_PER_BLOCK = 2_000_000
 
@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         # A node has at most one row per block, which bounds this window.
         chosen = F.min("leader").over(Window.partitionBy("node"))
-        leaders = materialize(_block_leaders(edges, len(passes)).withColumn("chosen", chosen).distinct())
+        leaders = materialize_narrow(_block_leaders(edges, len(passes)).withColumn("chosen", chosen).distinct())
         passes.append(leaders.where("leader = chosen").select("node", "leader"))
         edges = leaders.where("leader != chosen").selectExpr("leader AS a", "chosen AS b").distinct()
     components = passes.pop().withColumnRenamed("leader", "component")

@@ -22,6 +22,7 @@ from wakeline.files import Files
 
 MAX_CONCURRENT_JOBS = 8
 MAX_METADATA_ROWS = 100_000
+PARTITIONS_PER_NARROW_FILE = 32
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -84,6 +85,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows far smaller than those that shuffles are sized for, which would make tiny files."""
+    spark = rows.sparkSession
+    n_files = max(spark.sparkContext.defaultParallelism, parallelism(spark) // PARTITIONS_PER_NARROW_FILE)
+    return materialize(rows.repartition(n_files) if n_files < parallelism(spark) else rows)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Remove whatever ``materialize`` wrote inside the block once the block ends, unless it leaves the list."""
