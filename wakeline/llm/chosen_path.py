@@ -23,7 +23,7 @@ from wakeline.llm.batches import equal_runs, sorted_groups
 from wakeline.llm.shingles import SIGNATURE_SIZE, scrambled
 from wakeline.operators.graph import smallest_connected
 from wakeline.operators.skew import join_salted, join_small
-from wakeline.workspace import frees_scratch, materialize, parallelism
+from wakeline.workspace import frees_scratch, materialize, materialize_narrow, parallelism
 
 # The chance that the sketches of a pair at the threshold agree so little that it is no candidate.
 SKETCH_LOSS = 1e-6
@@ -163,13 +163,13 @@ def candidate_clusters(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     found, fits = [], F.col("n_sets") <= search.task_rows
     for depth in range(1, search.max_depth + 1):
         buckets = members.groupBy("path").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("cluster"))
-        shared = materialize(join_salted(members, buckets.where("n_sets > 1"), ["path"], ["set_id"], "inner"))
+        shared = materialize_narrow(join_salted(members, buckets.where("n_sets > 1"), ["path"], ["set_id"], "inner"))
         small, crowded = shared.where(fits).select("set_id", "path"), shared.where(~fits)
         found.append(_search_in_tasks(small.join(sketches, "set_id"), search, depth))
         if depth == search.max_depth or crowded.isEmpty():
             break
-        dense = materialize(_dense_buckets(crowded, sketches, search))
+        dense = materialize_narrow(_dense_buckets(crowded, sketches, search))
         whole, mixed = (join_small(crowded, dense, ["path"], ["set_id"], how) for how in ("semi", "anti"))
         found.append(whole.select("cluster", "set_id"))
         members = materialize(_split_across_tasks(mixed.select("set_id", "path").join(sketches, "set_id"), search))
-    return materialize(union_all([*found, crowded.select("cluster", "set_id")]).distinct())
+    return materialize_narrow(union_all([*found, crowded.select("cluster", "set_id")]).distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import broadcast_if_small
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize_narrow
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,7 +42,7 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows that stay by ``verdicts``, which has ``doc_key`` and ``kept`` for each and keeps no key twice."""
     by_key = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("one"), F.bool_and("kept").alias("each"))
-    thinned = materialize(by_key.where(~F.col("each")))
+    thinned = materialize_narrow(by_key.where(~F.col("each")))
     untouched, repeated = without(docs, thinned), thinned.where(F.col("one"))
     if repeated.isEmpty():
         return untouched

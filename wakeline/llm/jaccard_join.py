@@ -15,7 +15,7 @@ from wakeline.llm.shingles import shingle_set, signature
 from wakeline.llm.tiles import homes, verified_links
 from wakeline.operators.graph import connected_components
 from wakeline.operators.skew import broadcast_if_small, join_small
-from wakeline.workspace import frees_scratch, materialize
+from wakeline.workspace import frees_scratch, materialize, materialize_narrow
 
 
 def _sketch_documents(docs: DataFrame, search: ChosenPaths, width: int) -> DataFrame:
@@ -45,7 +45,8 @@ def _first_rows(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    wanted = materialize(homes(clusters).join(sets.select("set_id", "size", "n_rows", "first.id.doc_key"), "set_id"))
+    keyed = sets.select("set_id", "size", "n_rows", "first.id.doc_key")
+    wanted = materialize_narrow(homes(clusters).join(keyed, "set_id"))
     texts = docs.select(doc_key(), "text").join(broadcast_if_small(wanted), "doc_key")
     return texts.drop("doc_key").dropDuplicates(["set_id"])
 
@@ -54,7 +55,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each set whose rows have links: ``digest``, ``n_links``, and the id and number of its class's first row."""
     components = connected_components(links.selectExpr("set_id AS a", "connected AS b"))
     linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components, F.expr("set_id = node"))
-    grouped = materialize(
+    grouped = materialize_narrow(
         sets.join(linked, "set_id", "left")
         .selectExpr("digest", "first", "n_rows - 1 + nvl(n_links, 0) AS n_links", "nvl(component, set_id) AS class")
         .where("n_links > 0")
@@ -75,10 +76,10 @@ def find_near_copies(docs: DataFrame, search: ChosenPaths = ChosenPaths(), width
     shingle. Null and empty texts link to nothing. Repeated rows are copies like any other. No rows give no rows.
     """
     rows = materialize(_sketch_documents(docs, search, width))
-    sets = materialize(_distinct_sets(rows))
+    sets = materialize_narrow(_distinct_sets(rows))
     clusters = candidate_clusters(_first_rows(rows, sets), search)
     links = verified_links(materialize(_candidates(docs, sets, clusters)), clusters, search.threshold, width)
-    classed = join_small(rows, materialize(_classes(sets, materialize(links))), ["digest"], ["row_no"], "left")
+    classed = join_small(rows, materialize(_classes(sets, materialize_narrow(links))), ["digest"], ["row_no"], "left")
     return materialize(
         classed.selectExpr(
             "doc_key.doc_id",

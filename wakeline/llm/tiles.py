@@ -20,7 +20,7 @@ from wakeline.llm.batches import sorted_groups
 from wakeline.llm.shingles import consensus, is_in_core, jaccard_matrix, shingle_set
 from wakeline.operators.graph import smallest_connected
 from wakeline.operators.skew import join_small
-from wakeline.workspace import materialize, parallelism
+from wakeline.workspace import materialize_narrow, parallelism
 
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**20
@@ -32,14 +32,14 @@ def homes(clusters: DataFrame) -> DataFrame:
     """Each ``set_id`` with its ``home``: the first cluster that it is in or that overlaps one that it is in."""
     first = F.min("cluster").over(Window.partitionBy("set_id"))
     reach = clusters.withColumn("home", first).groupBy("cluster").agg(F.min("home").alias("home"))
-    offered = join_small(clusters, materialize(reach), ["cluster"], ["set_id"])
+    offered = join_small(clusters, materialize_narrow(reach), ["cluster"], ["set_id"])
     return offered.groupBy("set_id").agg(F.min("home").alias("home"))
 
 
 def _large_groups(sets: DataFrame, group: str) -> DataFrame:
     n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
     sizes = sets.groupBy(group).agg(n_blocks.alias("n_blocks"), F.count("*").alias("n_sets"))
-    return materialize(sizes.where("n_blocks > 1"))
+    return materialize_narrow(sizes.where("n_blocks > 1"))
 
 
 def _own_block() -> Column:
@@ -70,13 +70,13 @@ def _cores(candidates: DataFrame, threshold: float, width: int) -> DataFrame:
 def _parties(candidates: DataFrame, cores: DataFrame) -> DataFrame:
     """Each set's ``party`` and that party's ``n_blocks``. Homes are never negative, and cores always are."""
     marked = candidates.drop("text").join(cores.withColumn("in_core", F.lit(True)), "set_id", "left")
-    parties = materialize(marked.selectExpr("set_id", "size", "n_rows", "IF(in_core, -1 - home, home) AS party"))
+    parties = materialize_narrow(marked.selectExpr("set_id", "size", "n_rows", "IF(in_core, -1 - home, home) AS party"))
     return join_small(parties, _large_groups(parties, "party"), ["party"], ["set_id"], "left").fillna({"n_blocks": 1})
 
 
 def _tile_members(candidates: DataFrame, clusters: DataFrame, parties: DataFrame) -> DataFrame:
     """Each candidate's text with its own ``block``, once for every ``other`` block that it must be compared with."""
-    present = materialize(clusters.join(parties, "set_id").select("cluster", "party", "n_blocks").distinct())
+    present = materialize_narrow(clusters.join(parties, "set_id").select("cluster", "party", "n_blocks").distinct())
     met = join_small(clusters, present, ["cluster"], ["set_id"]).drop("cluster").distinct()
     unproven = met.join(parties.where("party < 0"), ["set_id", "party"], "anti").withColumn("no", _every_block())
     others = unproven.select("set_id", F.xxhash64("party", "no").alias("other"))
