@@ -53,13 +53,15 @@ class _Version(NamedTuple):
 
 
 def evolve(stored: StructType, arriving: StructType) -> StructType:
-    """The schema of a table after an append: columns may be added or widened, but not retyped."""
+    """The schema of a table after an append: columns and their fields may be added or widened, but not retyped."""
     fields = {field.name.lower(): field for field in stored}
     for field in arriving:
         known = fields.setdefault(field.name.lower(), field)
         change = (known.dataType.simpleString(), field.dataType.simpleString())
-        if change in _WIDENINGS:
-            fields[field.name.lower()] = StructField(known.name, field.dataType)
+        if isinstance(known.dataType, StructType) and isinstance(field.dataType, StructType):
+            fields[field.name.lower()] = StructField(known.name, evolve(known.dataType, field.dataType))
+        elif change in _WIDENINGS:
+            fields[field.name.lower()] = StructField(known.name, field.dataType, metadata=known.metadata)
         elif change[0] != change[1] and change[::-1] not in _WIDENINGS:
             raise TypeError(f"column {field.name} is {change[0]} in the table but {change[1]} in the new rows")
     return StructType(list(fields.values()))
