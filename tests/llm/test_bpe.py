@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import sha256
 from tests.support.compare import assert_same
 from wakeline.llm import bpe, queries
-from wakeline.llm.bpe import BacktrackingEncoder, Vocabulary, decoded
+from wakeline.llm.bpe import BacktrackingEncoder, Vocabulary, decoded, encode_texts
 from wakeline.llm.documents import tokenizer_file
 
 
@@ -34,10 +34,18 @@ def library_ids(text):
     return library().encode(text, add_special_tokens=False).ids
 
 
+def packed_ids(text):
+    return b"".join(struct.pack("<I", token) for token in library_ids(text))
+
+
 def digests(doc_id, text):
-    ids = library_ids(text)
-    packed = hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
-    return {"doc_id": doc_id, "n_tokens": len(ids), "ids_sha256": packed, "decoded_sha256": sha256(text)}
+    ids = {"n_tokens": len(library_ids(text)), "ids_sha256": hashlib.sha256(packed_ids(text)).hexdigest()}
+    return {"doc_id": doc_id, **ids, "decoded_sha256": sha256(text)}
+
+
+def test_stored_ids_decode_to_their_text(spark, odd):
+    encoded = encode_texts(odd.read(spark), vocabulary()).withColumn("text", decoded(F.col("ids"), vocabulary()))
+    assert_same(encoded, ({"doc_id": doc_id, "ids": library_ids(text), "text": text} for doc_id, text in odd.texts))
 
 
 def test_bpe_round_trip(spark, corpus):

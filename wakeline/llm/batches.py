@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.llm.documents import text_or_empty
 
-PORTION_SIZE = 2**20
+PORTION_BYTES = 2**20
 
 
 def equal_runs(values: np.ndarray) -> Iterator[slice]:
@@ -22,9 +22,9 @@ def equal_runs(values: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *starts.tolist(), len(values)]) if len(values))
 
 
-def portions(sizes: pa.Array) -> Iterator[slice]:
-    """Stretches of rows whose sizes add up to about ``PORTION_SIZE``, plus at most one larger row."""
-    return equal_runs(np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // PORTION_SIZE)
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Stretches of texts with about ``PORTION_BYTES`` in all, plus at most one larger text."""
+    return equal_runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PORTION_BYTES)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -47,7 +47,7 @@ def map_texts(rows: DataFrame, describe: Callable[[str], tuple], columns: str) -
 
     def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(pc.binary_length(batch.column("text"))):
+            for portion in _portions(batch.column("text")):
                 part = batch[portion]
                 values = zip(*map(describe, part.column("text").to_pylist()), strict=True)
                 yield pa.record_batch([*part.drop_columns("text").columns, *map(pa.array, values, types)], schema.names)

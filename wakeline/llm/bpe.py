@@ -10,7 +10,7 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -19,16 +19,18 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import map_texts, portions
+from wakeline.llm.batches import map_texts
 
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 300_000
 NEVER = sys.maxsize
 
+# A long text is split into words a stretch at a time. No word goes on where white space begins.
+_STRETCH = re.compile(r"(?s).{1,65536}.*?(?:(?<=\S)(?=[ \n])|\Z)")
+
 
 def _word_pattern() -> str:
     """The byte-level split into words. Its Unicode classes are those of the tokenizers library, not Python's."""
@@ -164,10 +166,30 @@ class BacktrackingEncoder:
             if part in self._special:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                packed += map(self._encoded_words.__getitem__, self._words.findall(part))
+                for stretch in _STRETCH.findall(part):
+                    packed.append(b"".join(map(self._encoded_words.__getitem__, self._words.findall(stretch))))
         return np.frombuffer(b"".join(packed), np.int32)
 
 
+class OffsetDecoder:
+    """All tokens' bytes in one array, and the offset of each id in it."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._spelling = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self._offsets = np.cumsum([0, *map(len, vocabulary.tokens)])
+
+    def _gather(self, ids: np.ndarray) -> bytes:
+        ends = self._offsets[ids + 1]
+        sizes = ends - self._offsets[ids]
+        return self._spelling[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())].tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD."""
+        known = ids[(ids >= 0) & (ids < len(self._offsets) - 1)]
+        stretches = (known[start : start + 2**16] for start in range(0, len(known), 2**16))
+        return b"".join(map(self._gather, stretches)).decode(errors="replace")
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's whole text, without added tokens.
 
@@ -178,28 +200,26 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that token ids spell, special tokens included.
-
-    Null stays null, null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
-    """
-    spelling = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
-    offsets = np.cumsum([0, *map(len, vocabulary.tokens), 0])
-    nothing = len(vocabulary.tokens)
-
-    def decode_rows(rows: pa.Array) -> Iterator[str | None]:
-        tokens = rows.flatten().fill_null(nothing).to_numpy()
-        tokens = np.where((tokens < 0) | (tokens > nothing), nothing, tokens)
-        sizes = offsets[tokens + 1] - offsets[tokens]
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        text = spelling[np.repeat(offsets[tokens] - starts[:-1], sizes) + np.arange(starts[-1])].tobytes()
-        first = 0
-        for n_ids in pc.list_value_length(rows).to_pylist():
-            yield None if n_ids is None else text[starts[first] : starts[first + n_ids]].decode(errors="replace")
-            first += n_ids or 0
+    """The text that token ids spell, special tokens included. Null stays null, and a null id spells nothing."""
+    decoder = OffsetDecoder(vocabulary)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        texts = (text for portion in portions(pc.list_value_length(rows)) for text in decode_rows(rows[portion]))
+        texts = (decoder.decode(row.values.fill_null(-1).to_numpy()) if row.is_valid else None for row in rows)
         return pa.array(texts, pa.string())
 
     return decode(ids)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode_texts``, with the text ``decoded`` again by the same worker, so that a run can be verified.
+
+    The ``packed_ids`` are little-endian 32-bit integers, as training loaders read them.
+    """
+    encoder, decoder = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
+
+    def both_ways(text: str) -> tuple[bytes, str]:
+        ids = encoder.encode(text)
+        return ids.astype("<u4").tobytes(), decoder.decode(ids)
+
+    return map_texts(docs.select("doc_id", "text"), both_ways, "packed_ids binary, decoded string")

@@ -1,13 +1,10 @@
 """Each corpus operator applied to the tables of a data folder, with results in a form that is easy to compare."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import language
-from wakeline.llm.bpe import Vocabulary, decoded, encode_texts
+from wakeline.llm.bpe import Vocabulary, encode_and_decode
 from wakeline.llm.documents import text_or_empty, tokenizer_file
 from wakeline.llm.exact_dedup import find_copies
 from wakeline.llm.jaccard_join import find_near_copies
@@ -108,25 +105,19 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode each document; returns ``doc_id``, ``n_tokens``, a digest of either form, and the ``ids``."""
-
-    @F.arrow_udf("string")
-    def digest_ids(rows: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows), pa.string())
-
-    vocabulary = Vocabulary.from_json(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    return encode_texts(docs, vocabulary).select(
+    """Encode and decode each document: ``doc_id``, ``n_tokens``, a digest of either form, and the ``packed_ids``."""
+    return encode_and_decode(docs, Vocabulary.from_json(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest_ids("ids").alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-        "ids",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "packed_ids",
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document into token ids, decode those again, and return digests of both."""
-    return round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("packed_ids")
 
 
 def standard_mix(docs: DataFrame) -> Mix:
