@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into token ``ids``, with digests of them and of the text that they decode to."""
+    """Turn every row into ``packed_ids``, with digests of those and of the text that they decode to."""
     return round_trip_digests(docs)
 
 
