@@ -45,9 +45,10 @@ NEAREST_VECTORS_SQL = f"""
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor({VECTOR_SCALE} * x::DOUBLE)) AS vector FROM embeddings
     WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
-SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score,
-    (row_number() OVER (PARTITION BY q.vec_id ORDER BY score DESC, v.vec_id))::INT AS rank
-FROM vectors q JOIN vectors v ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id <> v.vec_id
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id <> v.vec_id)
 QUALIFY rank <= {N_NEIGHBOURS}"""
 
 
