@@ -1,18 +1,20 @@
 """Lake tables with one row per key, updated at a cost that follows the batch and not the table."""
 
 from collections.abc import Sequence
-from heapq import nlargest
-from itertools import pairwise
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import join_salted
 from wakeline.sources.lake import BatchId, LakeTable
+from wakeline.workspace import set_default
 
 MAX_UNMERGED_WRITES = 16
-MAX_PUSHED_KEYS = 100_000
-MAX_PUSHED_RANGES = 256
+MAX_BROADCAST_KEYS = 100_000
+MAX_LISTED_KEYS = 16_384
+KEYS_PER_LIST = 256
+MAX_MEAN_GAP = 16
 PAGE_ROWS = 512
 
 
@@ -67,34 +69,31 @@ class ClusteredTable(KeyedTable):
     def __init__(self, table: LakeTable, keys: Sequence[str], **combine: Column):
         super().__init__(table, keys, **combine)
         table.write_options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        # A longer list than this reaches Parquet's page statistics as nothing more than its range.
+        set_default(table.spark, "spark.sql.parquet.pushdown.inFilterThreshold", str(KEYS_PER_LIST))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``wanted``, which must have the first key and may lack later ones.
 
-        Ranges around the wanted values go into the scan, so Parquet's statistics skip all other files and pages.
+        The wanted values go into the scan, so Parquet's statistics skip all other files and pages.
         """
         names, first = [key for key in self.keys if key in wanted.columns], self.keys[0]
         keys, stored = wanted.select(*names).dropna().distinct(), self.table.read()
-        values = keys.select(first).limit(MAX_PUSHED_KEYS + 1).toArrow()[first].to_pylist()
-        if len(values) > MAX_PUSHED_KEYS:
+        values = keys.select(first).limit(MAX_BROADCAST_KEYS + 1).toArrow()[first].to_pylist()
+        if len(values) > MAX_BROADCAST_KEYS:
             return self._finished(join_salted(stored, keys, names, self.keys, "semi"))
-        near = stored.where(_within(first, _covering_ranges(sorted(set(values))))) if values else stored.limit(0)
+        near = stored.where(_covering(first, sorted(set(values))))
         return self._finished(near.join(F.broadcast(keys), names, "semi"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return self.combined(rows).sort(*self.keys)
 
 
-def _covering_ranges(values: Sequence[int]) -> list[tuple[int, int]]:
-    """A bounded number of ranges that hold the sorted values and leave out the widest gaps between them."""
-    gaps = nlargest(MAX_PUSHED_RANGES - 1, pairwise(values), key=lambda gap: gap[1] - gap[0])
-    ends = sorted([values[0], values[-1], *(end for gap in gaps if gap[1] - gap[0] > PAGE_ROWS for end in gap)])
-    return list(zip(ends[::2], ends[1::2], strict=True))
-
-
-def _within(name: str, ranges: Sequence[tuple[int, int]]) -> str:
-    """SQL that tests a column against sorted ranges by binary search."""
-    if len(ranges) == 1:
-        return f"{name} >= {ranges[0][0]} AND {name} <= {ranges[0][1]}"
-    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
-    return f"({name} < {upper[0][0]} AND {_within(name, lower)} OR {name} >= {upper[0][0]} AND {_within(name, upper)})"
+def _covering(name: str, values: Sequence[int]) -> str:
+    """SQL of bounded size that holds for the sorted values: lists of them, or ranges where they are dense or many."""
+    tests = ["false"]
+    for part in batched(values, KEYS_PER_LIST if len(values) <= MAX_LISTED_KEYS else len(values)):
+        is_sparse = len(part) <= KEYS_PER_LIST and part[-1] - part[0] > len(part) * MAX_MEAN_GAP
+        listed = f" AND {name} IN ({', '.join(f'{value}L' for value in part)})" if is_sparse else ""
+        tests.append(f"{name} >= {part[0]} AND {name} <= {part[-1]}{listed}")
+    return " OR ".join(tests)

@@ -42,6 +42,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Change a setting that affects no result, unless the user has chosen one."""
+    spark.conf.set(name, spark.conf.get(name, value))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
