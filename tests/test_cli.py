@@ -15,6 +15,7 @@ from tests.support.odd_tables import zipped
 from wakeline.cli import ERASURE_PENDING, main
 from wakeline.plans.lake_tables import erase_deleted_rows
 from wakeline.plans.layout import ADDICTION_TOPIC
+from wakeline.plans.streams import STREAM_PORTFOLIO_TOTALS_SQL
 from wakeline.plans.tables import CHECK_PRIMARY_KEY_SQL
 from wakeline.sources.database import Database
 from wakeline.sources.topics import TopicLog
@@ -143,3 +144,27 @@ def test_events_are_produced_and_consumed(wakeline, spark, out, lake):
     for _ in range(2):
         wakeline(f"consume clicks {topic} --lake {lake.root} --progress {out}/progress")
     assert_same(lake.table("clicks").read().select(*events.columns), events)
+
+
+def test_dead_letters_are_replayed_once_their_schema_is_there(wakeline, spark, handmade, out, lake):
+    def register(table):
+        spark.read.parquet(f"{handmade.path}/{table}.parquet").write.parquet(f"{out}/schemas", "append")
+
+    target = f"--registry {out}/schemas --lake {lake.root}"
+    register("registry_entries")
+    source = f"investment_data --topics {handmade.path}/late_schema_log.parquet --prefix data_source"
+    wakeline(f"ingest {source} {target} --progress {out}/progress --by-day")
+    waiting = lake.quarantine.read().count()
+    register("late_registry_entries")
+    assert int(wakeline(f"replay {target}").split()[-2]) == lake.quarantine.read().count() < waiting
+    assert not lake.table("investment_data").read().where("annual_fee = -0.42").isEmpty()
+
+
+def test_a_live_job_takes_the_files_that_have_arrived(wakeline, spark, handmade, out):
+    feed = spark.read.parquet(f"{handmade.path}/wal_changes.parquet")
+    spark.read.parquet(f"{handmade.path}/investment_data.parquet").write.parquet(f"{out}/in/investment_data.parquet")
+    for turn in (0, 1):
+        feed.where(f"lsn % 2 = {turn}").write.parquet(f"{out}/in/wal_changes.parquet", "append")
+        wakeline(f"run stream_portfolio_totals {out}/in --live --out-dir {out}/job --result {out}/{turn}")
+    assert_same(spark.read.parquet(f"{out}/1"), handmade.sql(STREAM_PORTFOLIO_TOTALS_SQL).to_pylist())
+    assert not Path(out, "job", "replay").exists()

@@ -14,6 +14,7 @@ from wakeline.operators.decoding import flat_events, read_changes
 from wakeline.operators.events import produce_events
 from wakeline.operators.formats import AvroFormat, Format, JsonFormat, SelfDescribedJson
 from wakeline.plans.index import all_jobs
+from wakeline.plans.job import LIVE
 from wakeline.session import build_session
 from wakeline.sources.archives import read_archive_folder
 from wakeline.sources.catalog import DEFAULT_NAMESPACE, Namespace
@@ -193,8 +194,9 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
     job = all_jobs()[args.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data_dir, args.out_dir) if writes else job(spark, args.data_dir)
+    options = {"out_dir": args.out_dir} | ({"deliveries": LIVE} if args.live else {})
+    known = inspect.signature(job).parameters
+    result = job(spark, args.data_dir, **{name: value for name, value in options.items() if name in known})
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -271,6 +273,7 @@ def _add_jobs(job: argparse.ArgumentParser) -> None:
     job.add_argument("job", choices=jobs, metavar="job")
     job.add_argument("data_dir")
     job.add_argument("--out-dir", help="where the job keeps its tables, topics and progress")
+    job.add_argument("--live", action="store_true", help="let a maintained result follow its input, not a replay")
     job.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
     job.add_argument("--rows", type=int, default=20)
 

@@ -16,17 +16,20 @@ from wakeline.sources.catalog import Namespace
 from wakeline.sources.csv_files import CsvFiles
 from wakeline.sources.lake import Lake
 from wakeline.sources.registry import Registry
-from wakeline.sources.topics import TopicLog
+from wakeline.sources.topics import TopicLog, stream_parquet
 from wakeline.streaming.flow import LakeFlow
 from wakeline.streaming.progress import Progress
 from wakeline.streaming.replay import DEFAULT_DELIVERIES, even_cuts, replay
 from wakeline.workspace import fresh_path, shared_folder
 
+LIVE = 0
+
 
 class Job:
     """Reads from ``data_dir`` and writes to ``lake``, ``topics``, ``tables`` and ``progress`` in ``out_dir``.
 
-    A table that is replayed as a stream comes in so many ``deliveries``.
+    A table that is replayed as a stream comes in so many ``deliveries``. With ``LIVE`` instead, nothing is
+    copied: the table's folder is the source, and each run takes the files that have arrived since the last.
     """
 
     def __init__(
@@ -42,6 +45,12 @@ class Job:
         reader = self.spark.read.schema(layout.TABLES[name]) if name in layout.TABLES else self.spark.read
         return reader.parquet(self.input_path(name))
 
+    def arriving(self, name: str) -> DataFrame:
+        """A table that is to be given to ``replay``."""
+        if self._deliveries == LIVE:
+            return stream_parquet(self.spark, self.input_path(name), layout.TABLES[name])
+        return self.table(name)
+
     def main_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in layout.MAIN_TABLES}
 
@@ -95,6 +104,8 @@ class Job:
 
     def replay(self, rows: DataFrame, order: Column) -> Iterator[DataFrame]:
         """The rows as a stream that grows delivery by delivery, in ascending ``order``."""
+        if rows.isStreaming:
+            return iter([rows])
         return replay(rows, order, even_cuts(rows, order, self._deliveries), f"{self.out_dir}/replay")
 
 

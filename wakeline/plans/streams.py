@@ -1,7 +1,7 @@
 """Jobs that keep results up to date as records arrive.
 
 Each replays its stored input in ``deliveries``. The stream stops after every delivery and resumes from
-its saved progress, as a scheduled job would.
+its saved progress, as a scheduled job would. With ``deliveries=LIVE``, it follows the input's folder instead.
 """
 
 from datetime import timedelta
@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.capture import table_changes
 from wakeline.operators.decoding import read_changes
 from wakeline.plans import layout
 from wakeline.plans.job import Job
@@ -29,7 +30,7 @@ def stream_upsert_mirror(
     """Keep a current copy of the investment table in the lake by upserting its change topic."""
     job = Job(spark, data_dir, out_dir, deliveries)
     mirror = views.Mirror(job.lake, job.avro, layout.INVESTMENT_TOPIC)
-    for records in job.replay(subscribe(job.table("avro_log"), [mirror.topic]), F.col("log_offset")):
+    for records in job.replay(subscribe(job.arriving("avro_log"), [mirror.topic]), F.col("log_offset")):
         mirror.follow(records, job.progress("mirror"))
     return mirror.read_as(f"{layout.TABLES['investment_data']}, last_lsn bigint")
 
@@ -42,7 +43,8 @@ def stream_portfolio_totals(
     job = Job(spark, data_dir, out_dir, deliveries)
     totals = views.GroupTotals(job.lake, "investment_type", "portfolio_value")
     totals.start_from(job.table("investment_data"))
-    for changes in job.replay(job.feed_changes("investment_data").select("row_id", "lsn", "after"), F.col("lsn")):
+    feed = table_changes(job.arriving("wal_changes"), "investment_data", layout.FEED_IMAGES["investment_data"])
+    for changes in job.replay(feed.select("row_id", "lsn", "after"), F.col("lsn")):
         totals.follow(changes, job.progress("totals"))
     return totals.read().withColumnRenamed("n_rows", "n_investors")
 
@@ -62,7 +64,7 @@ def stream_order_view(
     job = Job(spark, data_dir, out_dir, deliveries)
     topics = layout.ORDERS_TOPIC, layout.CUSTOMERS_TOPIC, layout.PRODUCTS_TOPIC
     view = views.OrderView(job.lake, layout.SHOP_JSON, *topics)
-    for records in job.replay(subscribe(job.table("json_log"), topics), F.unix_micros("msg_ts")):
+    for records in job.replay(subscribe(job.arriving("json_log"), topics), F.unix_micros("msg_ts")):
         view.follow(records, job.progress("order_view"))
     return view.read()
 
@@ -74,7 +76,7 @@ def stream_dedup_signups(
     """Pass each sign-up event on once, although senders retry."""
     job = Job(spark, data_dir, out_dir, deliveries)
     table = job.lake.table("signups")
-    for events in job.replay(job.table("user_signups"), F.unix_micros("received_ts")):
+    for events in job.replay(job.arriving("user_signups"), F.unix_micros("received_ts")):
         append_once(events, ["user_id"], "received_ts", table, job.progress("signups"))
     return table.read()
 
@@ -89,7 +91,7 @@ def stream_signups_with_lateness(
     """Count sign-ups per hour with bounded state, giving up on events that come over two hours late."""
     job = Job(spark, data_dir, out_dir, deliveries)
     counts = monitors.HourlyEventCounts(job.lake, "signup_ts", SIGNUP_LATENESS)
-    times = job.table("user_signups").select("signup_ts", "received_ts")
+    times = job.arriving("user_signups").select("signup_ts", "received_ts")
     for events in job.replay(times, F.unix_micros("received_ts")):
         counts.follow(events, job.progress("hourly_signups"))
     return counts.read().withColumnRenamed("n_events", "n_signups")
@@ -102,7 +104,7 @@ def stream_hourly_change_counts(
     """Count snapshot reads, inserts, updates and deletes per main topic and hour of commit."""
     job = Job(spark, data_dir, out_dir, deliveries)
     counts = monitors.HourlyChangeCounts(job.lake)
-    for records in job.replay(subscribe(job.table("avro_log"), layout.MAIN_TOPICS), F.unix_micros("msg_ts")):
+    for records in job.replay(subscribe(job.arriving("avro_log"), layout.MAIN_TOPICS), F.unix_micros("msg_ts")):
         counts.follow(read_changes(records, job.avro, layout.MAIN_TOPICS), job.progress("hourly_changes"))
     return counts.read()
 
@@ -114,7 +116,7 @@ def stream_stale_changes(
     """Spot changes that arrive behind a newer one of their row and would corrupt a consumer that trusts offsets."""
     job = Job(spark, data_dir, out_dir, deliveries)
     stale = monitors.StaleChanges(job.lake)
-    for records in job.replay(subscribe(job.table("avro_log"), layout.MAIN_TOPICS), F.col("log_offset")):
+    for records in job.replay(subscribe(job.arriving("avro_log"), layout.MAIN_TOPICS), F.col("log_offset")):
         stale.follow(read_changes(records, job.avro, layout.MAIN_TOPICS), job.progress("stale_changes"))
     return stale.read()
 
@@ -126,7 +128,7 @@ def stream_delete_tombstone_match(
     """Pair each delete on the shop topics with its tombstone, to find those that compaction will never clear."""
     job = Job(spark, data_dir, out_dir, deliveries)
     matches = monitors.TombstoneMatches(job.lake, layout.SHOP_JSON, layout.SHOP_TOPICS)
-    for records in job.replay(subscribe(job.table("json_log"), layout.SHOP_TOPICS), F.unix_micros("msg_ts")):
+    for records in job.replay(subscribe(job.arriving("json_log"), layout.SHOP_TOPICS), F.unix_micros("msg_ts")):
         matches.follow(records, job.progress("tombstones"))
     return matches.read()
 
@@ -138,7 +140,7 @@ def stream_edit_sessions(
     """Group bursts of changes to one row into editing sessions, which end after a pause of over 30 minutes."""
     job = Job(spark, data_dir, out_dir, deliveries)
     sessions = monitors.EditSessions(job.lake)
-    for feed in job.replay(job.table("wal_changes").drop(*layout.FEED_IMAGES.values()), F.col("lsn")):
+    for feed in job.replay(job.arriving("wal_changes").drop(*layout.FEED_IMAGES.values()), F.col("lsn")):
         sessions.follow(feed, job.progress("edit_sessions"))
     return sessions.read()
 
@@ -166,7 +168,7 @@ def stream_capture_stalls(
     """Detect the spans of over an hour in which a topic fell silent, as when its connector was down."""
     job = Job(spark, data_dir, out_dir, deliveries)
     stalls = monitors.CaptureStalls(job.lake)
-    for records in job.replay(job.table("avro_log").select("topic", "log_offset", "msg_ts"), F.col("log_offset")):
+    for records in job.replay(job.arriving("avro_log").select("topic", "log_offset", "msg_ts"), F.col("log_offset")):
         stalls.follow(records, job.progress("stalls"))
     return stalls.read()
 

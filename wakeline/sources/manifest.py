@@ -30,7 +30,8 @@ class Manifest:
 
     def create(self) -> None:
         """Start the log, if there is none, with the Parquet files that the folder already holds."""
-        if not self._files.exists(f"{self._log}/0"):
+        self._catch_up()
+        if not self._n_commits:
             self._files.make_folder(self._folder)
             self.add(self._folder)
 
