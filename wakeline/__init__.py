@@ -5,4 +5,4 @@
 ``plans`` assembles all of them into ready-made jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
