@@ -62,7 +62,8 @@ def chunk_recipes(
     texts = docs.select(doc_key(), F.length(text_or_empty()).alias("n_chars"), normalise(text_or_empty()).alias("text"))
     described = texts.withColumn("text_sha256", F.sha2("text", 256))
     chunked = described.select("*", F.posexplode_outer(content_chunks(F.col("text"))).alias("place", "chunk"))
-    placed = chunked.drop("text").withColumn("fingerprint", F.shiftright(F.xxhash64("chunk"), 64 - fingerprint_bits))
+    fingerprint = F.when(F.isnotnull("chunk"), F.shiftright(F.xxhash64("chunk"), 64 - fingerprint_bits))
+    placed = chunked.drop("text").withColumn("fingerprint", fingerprint)
     variants = materialize(_clashing_chunks(placed))
     identified = join_small(placed, variants, ["fingerprint", "chunk"], ["doc_key", "place"], "left")
     identifier = F.struct("fingerprint", F.coalesce("variant", F.lit(0)).alias("variant"))
