@@ -57,7 +57,9 @@ def test_a_huge_group_of_close_copies_is_linked_without_comparing_its_pairs(spar
     monkeypatch.setattr(tiles, "BLOCK_SETS", 50)
     compared, verify = [], tiles._verify_tiles
     monkeypatch.setattr(tiles, "_verify_tiles", lambda *given: compared.append(given[0].count()) or verify(*given))
-    texts = [edited(prose(1, 300), seed, 2) if seed % 3 == 0 else prose(seed, 50) for seed in range(2, 6002)]
+    # A few of the other texts open like the group's, and so share some of its buckets.
+    others = {seed: f"{prose(1, 25 * (seed % 10 == 0))} {prose(seed, 50)}" for seed in range(2, 6002)}
+    texts = [other if seed % 3 else edited(prose(1, 300), seed, 2) for seed, other in others.items()]
     found = find_near_copies(documents(spark, texts), ChosenPaths(task_rows=500)).where("n_links > 0")
     assert [tuple(row) for row in found.groupBy("class_id", "n_links").count().collect()] == [(1, 1999, 2000)]
     assert compared[0] < 100

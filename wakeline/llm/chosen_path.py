@@ -4,6 +4,8 @@ A bucket of sets is split by sampled tokens: those that share one move on to the
 1 / threshold tokens per split lets a pair at the threshold expect one common bucket at every depth, while less
 similar pairs soon part. Small buckets are compared by brute force, and the whole tree is grown in as many
 independent runs as the target recall needs. The tokens are those of a set's MinHash signature.
+
+A group of near copies would never part. Where one dominates a bucket, it leaves the tree as a whole cluster.
 """
 
 import math
@@ -27,7 +29,7 @@ from wakeline.workspace import frees_scratch, materialize, materialize_narrow, p
 
 # The chance that the sketches of a pair at the threshold agree so little that it is no candidate.
 SKETCH_LOSS = 1e-6
-DENSITY_SAMPLE = 128
+CENTRE_SAMPLE = 128
 
 
 def _equal_groups(values: np.ndarray) -> Iterator[np.ndarray]:
@@ -105,16 +107,31 @@ class ChosenPaths:
             alike = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint8) >= self.min_agreement
             if np.count_nonzero(alike) > len(ids):
                 yield from (ids[members] for members in _equal_groups(smallest_connected(len(ids), *alike.nonzero())))
-        elif depth == self.max_depth or self.is_dense(sketches):
+        elif depth == self.max_depth:
             yield ids
         else:
+            grouped, onward = self.peel(sketches, self.centre(sketches))
+            if grouped.any():
+                yield ids[grouped]
+            ids, sketches = ids[onward], sketches[onward]
             for paths in self.split(path, sketches):
                 for members in _equal_groups(paths):
                     yield from self.clusters(int(paths[members[0]]), depth + 1, ids[members], sketches[members])
 
-    def is_dense(self, sketches: np.ndarray) -> bool:
-        """Whether the average pair of a bucket is a candidate, so that splitting it would only repeat it."""
-        return (sketches == np.roll(sketches, len(sketches) // 2, axis=0)).sum(axis=1).mean() >= self.min_agreement
+    def centre(self, sketches: np.ndarray) -> bytes | None:
+        """The typical sketch of a bucket, if most of its sets reach the threshold with that."""
+        typical = np.sort(sketches, axis=0)[len(sketches) // 2]
+        return typical.tobytes() if np.median((sketches == typical).mean(axis=1)) >= self.threshold else None
+
+    def peel(self, sketches: np.ndarray, centre: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Which sets form a cluster around the centre, and which go on down the tree. Some do both.
+
+        Those close to the centre stop here, so the cluster takes all that could be a candidate for one of them.
+        """
+        if centre is None:
+            return np.zeros(len(sketches), bool), np.ones(len(sketches), bool)
+        agreement = (sketches == np.frombuffer(centre, np.uint16)).sum(axis=1)
+        return agreement >= 2 * self.min_agreement - SIGNATURE_SIZE, agreement < self.min_agreement
 
 
 def _search_in_tasks(members: DataFrame, search: ChosenPaths, depth: int) -> DataFrame:
@@ -132,24 +149,31 @@ def _search_in_tasks(members: DataFrame, search: ChosenPaths, depth: int) -> Dat
     return buckets.mapInArrow(search_buckets, "cluster bigint, set_id bigint")
 
 
-def _split_across_tasks(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    def split_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, parts in sorted_groups(batches, "path"):
-            for part in parts:
-                for paths in search.split(path, _sketches(part)):
-                    yield pa.record_batch({"set_id": part.column("set_id"), "path": paths})
+def _centres(crowded: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
+    """The ``centre`` of each ``path``, from a sample. A poor one only costs time."""
+
+    def find_centre(sample: pa.Table) -> pa.Table:
+        return pa.table({"path": sample["path"][:1], "centre": pa.array([search.centre(_sketches(sample))], "binary")})
 
-    return members.sortWithinPartitions("path").mapInArrow(split_buckets, "set_id bigint, path bigint")
+    sample = crowded.where(F.pmod(F.xxhash64("set_id", "path"), F.col("n_sets")) < CENTRE_SAMPLE)
+    return sample.join(sketches, "set_id").groupBy("path").applyInArrow(find_centre, "path bigint, centre binary")
 
 
-def _dense_buckets(crowded: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
-    """The ``path`` of the buckets that a sample shows to be dense. A wrong call only costs time."""
+def _split_across_tasks(crowded: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Each ``set_id`` with every ``target`` that it goes to: a cluster if it is ``grouped``, or else a longer path."""
 
-    def judge(sample: pa.Table) -> pa.Table:
-        return sample.select(["path"])[: int(search.is_dense(_sketches(sample.sort_by("set_id"))))]
+    def split_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, parts in sorted_groups(batches, "path"):
+            for part in parts:
+                grouped, onward = map(part.filter, search.peel(_sketches(part), part.column("centre")[0].as_py()))
+                moves = [(onward, paths, False) for paths in search.split(path, _sketches(onward))]
+                for sets, targets, flag in [*moves, (grouped, grouped.column("cluster"), True)]:
+                    columns = [sets.column("set_id"), targets, np.full(len(sets), flag)]
+                    yield pa.record_batch(columns, ["set_id", "target", "grouped"])
 
-    sample = crowded.where(F.pmod(F.xxhash64("set_id", "path"), F.col("n_sets")) < DENSITY_SAMPLE)
-    return sample.join(sketches, "set_id").groupBy("path").applyInArrow(judge, "path bigint")
+    centres = materialize_narrow(_centres(crowded, sketches, search))
+    members = join_small(crowded.join(sketches, "set_id"), centres, ["path"], ["set_id"], "left")
+    return members.sortWithinPartitions("path").mapInArrow(split_buckets, "set_id long, target long, grouped boolean")
 
 
 @frees_scratch
@@ -168,8 +192,7 @@ def candidate_clusters(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         found.append(_search_in_tasks(small.join(sketches, "set_id"), search, depth))
         if depth == search.max_depth or crowded.isEmpty():
             break
-        dense = materialize_narrow(_dense_buckets(crowded, sketches, search))
-        whole, mixed = (join_small(crowded, dense, ["path"], ["set_id"], how) for how in ("semi", "anti"))
-        found.append(whole.select("cluster", "set_id"))
-        members = materialize(_split_across_tasks(mixed.select("set_id", "path").join(sketches, "set_id"), search))
+        moved = materialize(_split_across_tasks(crowded, sketches, search))
+        found.append(moved.where("grouped").selectExpr("target AS cluster", "set_id"))
+        members = moved.where("NOT grouped").selectExpr("set_id", "target AS path")
     return materialize_narrow(union_all([*found, crowded.select("cluster", "set_id")]).distinct())
