@@ -8,13 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wakeline.llm.documents import text_or_empty
+from wakeline.workspace import set_default
 
 PORTION_BYTES = 2**20
 
+# Spark's default batches suit short values. For texts, both sides of every worker would buffer several times 64 MB.
+BATCH_BYTES = "4m"
+
 
 def equal_runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbours."""
@@ -39,8 +44,17 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
     return ((value, map(itemgetter(1), group)) for value, group in groupby(parts(), itemgetter(0)))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Make ``text`` fit for Python workers: null counts as empty, and bytes that are not UTF-8 as U+FFFD.
+
+    This also lowers the session's size of Arrow batches, unless that has been set.
+    """
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows.withColumn("text", F.make_valid_utf8(text_or_empty()))
+
+
 def map_texts(rows: DataFrame, describe: Callable[[str], tuple], columns: str) -> DataFrame:
-    """Replace ``text``, where null counts as empty, by the ``columns`` that ``describe`` returns for it."""
+    """Replace ``text`` by the ``columns`` that ``describe`` returns for it."""
     added = StructType.fromDDL(columns)
     schema = StructType([*rows.drop("text").schema, *added])
     types = [to_arrow_type(field.dataType) for field in added]
@@ -52,4 +66,4 @@ def map_texts(rows: DataFrame, describe: Callable[[str], tuple], columns: str) -
                 values = zip(*map(describe, part.column("text").to_pylist()), strict=True)
                 yield pa.record_batch([*part.drop_columns("text").columns, *map(pa.array, values, types)], schema.names)
 
-    return rows.withColumn("text", text_or_empty()).mapInArrow(describe_texts, schema)
+    return for_python(rows).mapInArrow(describe_texts, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wakeline.llm.batches import map_texts
+from wakeline.llm.batches import for_python, map_texts
 from wakeline.llm.chosen_path import ChosenPaths, candidate_clusters
 from wakeline.llm.documents import doc_key, id_order, kept_rows
 from wakeline.llm.shingles import shingle_set, signature
@@ -48,7 +48,7 @@ def _candidates(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFr
     keyed = sets.select("set_id", "size", "n_rows", "first.id.doc_key")
     wanted = materialize_narrow(homes(clusters).join(keyed, "set_id"))
     texts = docs.select(doc_key(), "text").join(broadcast_if_small(wanted), "doc_key")
-    return texts.drop("doc_key").dropDuplicates(["set_id"])
+    return for_python(texts).drop("doc_key").dropDuplicates(["set_id"])
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import array_total, let
-from wakeline.llm.batches import map_texts
+from wakeline.llm.batches import for_python, map_texts
 from wakeline.llm.documents import doc_key, without
 from wakeline.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from wakeline.operators.skew import join_small
@@ -63,7 +63,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
     for batch in batches:
         for language, text in zip(batch.column("language_no").to_pylist(), batch.column("text"), strict=True):
-            np.add.at(counts[language], trigram_buckets(text.as_py() or ""), 1)
+            np.add.at(counts[language], trigram_buckets(text.as_py()), 1)
     for language, seen in counts.items():
         yield pa.record_batch({"cell": language * BUCKETS + np.flatnonzero(seen), "n": seen[seen > 0]})
 
@@ -82,7 +82,8 @@ def fit_text_model(docs: DataFrame, examples_per_language: int = 10_000, max_lan
         language_no = F.array_position(F.lit(list(n_rows)), F.col("lang")).cast("int")
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(list(n_rows.values()))[language_no - 1])
         examples = labelled.where(draw < examples_per_language).select(language_no.alias("language_no"), "text")
-        cells = examples.mapInArrow(_count_trigrams, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+        seen = for_python(examples).mapInArrow(_count_trigrams, "cell bigint, n bigint")
+        cells = seen.groupBy("cell").sum("n").toArrow()
         counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     totals = counts.sum(axis=1, keepdims=True)
     shares = np.where(totals > 0, counts / np.maximum(totals, 1), 1 / BUCKETS)
