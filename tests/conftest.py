@@ -27,6 +27,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
