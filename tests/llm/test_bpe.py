@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import sha256
 from tests.support.compare import assert_same
-from wakeline.llm import bpe, queries
+from wakeline.llm import batches, bpe, queries
 from wakeline.llm.bpe import BacktrackingEncoder, Vocabulary, decoded, encode_texts
+from wakeline.llm.byte_words import split_words
 from wakeline.llm.documents import tokenizer_file
 
 
@@ -34,6 +35,10 @@ def library_ids(text):
     return library().encode(text, add_special_tokens=False).ids
 
 
+def library_words(text):
+    return [text[start:end].encode() for _, (start, end) in library().pre_tokenizer.pre_tokenize_str(text)]
+
+
 def packed_ids(text):
     return b"".join(struct.pack("<I", token) for token in library_ids(text))
 
@@ -67,8 +72,20 @@ def test_glued_tokens_are_encoded_as_by_merging(ids):
 
 def test_characters_of_all_scripts_are_classed_as_the_library_does():
     text = "".join(f"a{chr(code)}1" for code in [*range(0xD800), *range(0xE000, 0x34000, 3)])
-    words = [text[start:end] for _, (start, end) in library().pre_tokenizer.pre_tokenize_str(text)]
-    assert encoder()._words.findall(text) == words
+    assert split_words([text], vocabulary().classes).to_pylist() == [library_words(text)]
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"'' \n\xa0stmdrvelS7.é😀", "'ll", "'re", "<|endoftext|>"])).map("".join)))
+def test_texts_that_are_encoded_together_do_not_affect_each_other(texts):
+    assert split_words(texts, vocabulary().classes).to_pylist() == list(map(library_words, texts))
+    assert [ids.tolist() for ids in encoder().encode_all(texts)] == list(map(library_ids, texts))
+
+
+def test_a_text_may_span_several_portions(monkeypatch):
+    monkeypatch.setattr(batches, "PORTION_BYTES", 100_000)
+    texts = ["it'", "s a  wörd\n\n" * 30_000 + "<|endoftext|> ", "", " more"]
+    assert [ids.tolist() for ids in encoder().encode_all(texts)] == list(map(library_ids, texts))
 
 
 def test_a_huge_word_is_encoded_with_tiny_memos(monkeypatch):

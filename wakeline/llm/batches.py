@@ -1,6 +1,7 @@
 """Walking through Arrow batches inside a task with bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -27,9 +28,9 @@ def equal_runs(values: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *starts.tolist(), len(values)]) if len(values))
 
 
-def _portions(texts: pa.Array) -> Iterator[slice]:
-    """Stretches of texts with about ``PORTION_BYTES`` in all, plus at most one larger text."""
-    return equal_runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PORTION_BYTES)
+def portions(sizes: Sequence[int] | np.ndarray) -> Iterator[slice]:
+    """Stretches of texts whose sizes come to about ``PORTION_BYTES``, plus at most one larger text."""
+    return equal_runs(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -55,15 +56,20 @@ def for_python(rows: DataFrame) -> DataFrame:
 
 def map_texts(rows: DataFrame, describe: Callable[[str], tuple], columns: str) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``describe`` returns for it."""
+    return map_text_portions(rows, partial(map, describe), columns)
+
+
+def map_text_portions(rows: DataFrame, describe: Callable[[list[str]], Iterable[tuple]], columns: str) -> DataFrame:
+    """``map_texts`` for a function that takes a portion of texts at once and returns a tuple for each."""
     added = StructType.fromDDL(columns)
     schema = StructType([*rows.drop("text").schema, *added])
     types = [to_arrow_type(field.dataType) for field in added]
 
     def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in _portions(batch.column("text")):
+            for portion in portions(pc.binary_length(batch.column("text")).to_numpy()):
                 part = batch[portion]
-                values = zip(*map(describe, part.column("text").to_pylist()), strict=True)
+                values = zip(*describe(part.column("text").to_pylist()), strict=True)
                 yield pa.record_batch([*part.drop_columns("text").columns, *map(pa.array, values, types)], schema.names)
 
     return for_python(rows).mapInArrow(describe_texts, schema)

@@ -10,20 +10,21 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, islice
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import map_texts
+from wakeline.llm.batches import map_text_portions, portions
+from wakeline.llm.byte_words import character_classes, split_words
 
 MEMO_ENTRIES = 300_000
 NEVER = sys.maxsize
@@ -32,31 +33,14 @@ NEVER = sys.maxsize
 _STRETCH = re.compile(r"(?s).{1,65536}.*?(?:(?<=\S)(?=[ \n])|\Z)")
 
 
-def _word_pattern() -> str:
-    """The byte-level split into words. Its Unicode classes are those of the tokenizers library, not Python's."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
-
-    def ranges(name: str) -> list[str]:
-        members = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{name}]+"), "").normalize_str(everything)
-        runs = (list(run) for _, run in groupby(enumerate(members), lambda member: ord(member[1]) - member[0]))
-        return [f"{run[0][1]}-{run[-1][1]}" for run in runs]
-
-    letters, number, space = ranges(r"\p{L}"), "".join(ranges(r"\p{N}")), "".join(ranges(r"\s"))
-    common, rare = ("".join(run) for _, run in groupby(letters, lambda run: run > "\uffff"))
-    # Ranges beyond the first plane are searched one by one, so they are tried only for characters from there.
-    word = rf"(?:[{common}]++|(?=[^\0-\uffff])[{rare}])++"
-    other = f"[^{space}{common}{rare}{number}]+"
-    return f"'(?:[stmd]|re|ve|ll)| ?(?:{word}|[{number}]+|{other})|[{space}]+(?![^{space}])|[{space}]+"
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the merges as (left, right, merged) ids by rank, special tokens, and what a word is."""
+    """The bytes of each id, the merges as (left, right, merged) ids by rank, special tokens, character classes."""
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
     special: dict[str, int]
-    word_pattern: str
+    classes: np.ndarray
 
     @classmethod
     def from_json(cls, path: str | Path) -> "Vocabulary":
@@ -76,18 +60,19 @@ class Vocabulary:
         spelt |= {no: token.encode() for token, no in special.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls([spelt.get(no, b"") for no in range(max(spelt) + 1)], merges, special, _word_pattern())
+        return cls([spelt.get(no, b"") for no in range(max(spelt) + 1)], merges, special, character_classes())
 
 
 class _Memo(dict):
-    """The results of a function by its argument, forgotten whenever there are too many."""
+    """The results of a function by its argument. When full it forgets the newer half, as frequent ones come early."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
 
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            while len(self) > MEMO_ENTRIES // 2:
+                self.popitem()
         value = self[key] = self._compute(key)
         return value
 
@@ -96,7 +81,7 @@ class BacktrackingEncoder:
     """The tables are built once and shipped to the tasks; each task fills memos of its own."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._special, self._words = vocabulary.special, re.compile(vocabulary.word_pattern)
+        self._special, self._classes = vocabulary.special, vocabulary.classes
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._sizes = list(map(len, vocabulary.tokens))
@@ -139,7 +124,7 @@ class BacktrackingEncoder:
 
     @cached_property
     def _encoded_words(self) -> _Memo:
-        return _Memo(lambda word: array("i", self.encode_word(word.encode())).tobytes())
+        return _Memo(lambda word: array("i", self.encode_word(word)).tobytes())
 
     def encode_word(self, word: bytes) -> list[int]:
         sizes, shorter, compatible, n_tokens = self._sizes, self._shorter, self._compatible, len(self._sizes)
@@ -159,16 +144,30 @@ class BacktrackingEncoder:
                 place -= sizes[token]
         return tokens
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, in which the strings of special tokens stand for those tokens."""
-        packed = []
+    def _stretches(self, text: str) -> Iterator[str]:
+        """A text's special tokens, and what lies between them in stretches of whole words."""
         for part in self._special_pattern.split(text):
-            if part in self._special:
-                packed.append(array("i", [self._special[part]]).tobytes())
-            else:
-                for stretch in _STRETCH.findall(part):
-                    packed.append(b"".join(map(self._encoded_words.__getitem__, self._words.findall(stretch))))
-        return np.frombuffer(b"".join(packed), np.int32)
+            yield from [part] if part in self._special else _STRETCH.findall(part)
+
+    def _encode_stretches(self, stretches: Sequence[str]) -> Iterator[bytes]:
+        """The packed ids of each stretch. Python sees every distinct word once, and Arrow copies it to its places."""
+        words = split_words(stretches, self._classes)
+        distinct = words.values.dictionary_encode()
+        encoded = [self._encoded_words[word] for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        placed = pa.ListArray.from_arrays(words.offsets, pa.array(encoded, pa.binary()).take(distinct.indices))
+        for stretch, packed in zip(stretches, pc.binary_join(placed, b"").to_pylist(), strict=True):
+            yield array("i", [self._special[stretch]]).tobytes() if stretch in self._special else packed
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, in which the strings of special tokens stand for those tokens."""
+        by_text = [list(self._stretches(text)) for text in texts]
+        stretches = list(chain.from_iterable(by_text))
+        groups = (stretches[portion] for portion in portions(list(map(len, stretches))))
+        packed = chain.from_iterable(map(self._encode_stretches, groups))
+        return [np.frombuffer(b"".join(islice(packed, len(own))), np.int32) for own in by_text]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
 
 class OffsetDecoder:
@@ -195,8 +194,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and empty texts have no ids. Every row gets a result, also with a null or repeated id, and none is shuffled.
     """
-    encoder = BacktrackingEncoder(vocabulary)
-    return map_texts(docs.select("doc_id", "text"), lambda text: (encoder.encode(text),), "ids array<int>")
+    encoder, rows = BacktrackingEncoder(vocabulary), docs.select("doc_id", "text")
+    return map_text_portions(rows, lambda texts: zip(encoder.encode_all(texts)), "ids array<int>")
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -218,8 +217,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     encoder, decoder = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
 
-    def both_ways(text: str) -> tuple[bytes, str]:
-        ids = encoder.encode(text)
-        return ids.astype("<u4").tobytes(), decoder.decode(ids)
+    def both_ways(texts: list[str]) -> Iterator[tuple[bytes, str]]:
+        return ((ids.astype("<u4").tobytes(), decoder.decode(ids)) for ids in encoder.encode_all(texts))
 
-    return map_texts(docs.select("doc_id", "text"), both_ways, "packed_ids binary, decoded string")
+    return map_text_portions(docs.select("doc_id", "text"), both_ways, "packed_ids binary, decoded string")
