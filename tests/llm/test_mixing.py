@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same, group, pick, rows_of
 from wakeline.llm import queries
 from wakeline.llm.mixing import Mix
+from wakeline.operators import skew
 
 
 def n_words(text):
@@ -72,3 +73,12 @@ def test_only_the_seed_decides_which_documents_of_a_hot_source_are_taken(spark):
     first = taken(docs, 0)
     assert sum(first.values()) == 2250 and all(doc_id % 3 for doc_id in first)
     assert taken(docs.repartition(5, F.hash("doc_id")), 0) == first != taken(docs, 1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_a_much_repeated_row_shares_the_words_at_the_cut(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    docs = spark.range(200_000).selectExpr("bigint(NULL) AS doc_id", "'a b c d' AS text", "'hot' AS source")
+    mix = Mix(spark.sql("SELECT 'hot' AS source, 1D AS weight"), volume=1.5, max_epochs=2)
+    assert dict(mix.plan(docs).groupBy("taken").count().collect()) == {6: 200_000}
+    assert dict(mix.apply(docs).groupBy("text").count().collect()) == {"a b c d": 200_000, "a b": 200_000}

@@ -42,6 +42,10 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _words_before(within: Sequence[str], order: str) -> Column:
+    return F.sum("size").over(Window.partitionBy(*within).orderBy(order)) - F.col("size")
+
+
 @dataclass(frozen=True)
 class Mix:
     """Sources share ``volume`` times the corpus's words by ``weights``, a DataFrame of ``source`` and ``weight``.
@@ -72,6 +76,33 @@ class Mix:
             raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
         return sources.select("origin", "source_size", F.least(limit.cast("double"), rate * weight).alias("target"))
 
+    def _sizes(self, docs: DataFrame) -> DataFrame:
+        return materialize(docs.select("doc_id", _origin(), self._draw(), word_count(text_or_empty()).alias("size")))
+
+    def _cuts(self, sized: DataFrame) -> DataFrame:
+        """Each source's size, ``target`` and whole ``epochs``, and the ``cut`` of the next epoch if that takes any.
+
+        A cut is the last ``draw`` that is reached, the ``extra`` words of each row with it, and whether those are
+        taken only ``partly``. Repeated rows are summed before the sort, so any number of them is one entry.
+        """
+        range_bits = (RANGES_PER_TASK * parallelism(sized.sparkSession)).bit_length()
+        ranged, total = sized.withColumn("range", F.shiftright("draw", 64 - range_bits)), F.sum("size").alias("size")
+        ranges = materialize(ranged.groupBy("origin", "range").agg(total))
+        targets = self._targets(ranges.groupBy("origin").agg(F.sum("size").alias("source_size")))
+
+        budget = F.round("target").cast("bigint")
+        sources = targets.withColumn("epochs", F.call_function("div", budget, F.greatest("source_size", F.lit(1))))
+        unspent = budget - F.col("epochs") * F.col("source_size") - _words_before(["origin"], "range")
+        budgets = ranges.join(sources, "origin").select("origin", "range", unspent.alias("unspent"))
+
+        draws = ranged.groupBy("origin", "range", "draw").agg(total, F.count("*").alias("n_tied"))
+        summed = draws.withColumn("before", _words_before(["origin", "range"], "draw"))
+        left = F.col("unspent") - F.col("before")
+        extra = F.call_function("div", F.least("size", left), "n_tied")
+        cut = F.struct("draw", extra.alias("extra"), (left < F.col("size")).alias("partly"))
+        reached = summed.join(budgets, ["origin", "range"]).where(extra > 0)
+        return materialize(sources.join(reached.groupBy("origin").agg(F.max(cut).alias("cut")), "origin", "left"))
+
     def plan(self, docs: DataFrame) -> DataFrame:
         """What the mix takes of every row.
 
@@ -80,25 +111,9 @@ class Mix:
         up to the rounded target. Null and empty texts have size 0. Repeated rows share a draw and a fate: if the
         cut falls among them, they split the remaining words evenly, rounded down. No rows give no rows.
         """
-        range_bits = (RANGES_PER_TASK * parallelism(docs.sparkSession)).bit_length()
-        sized = materialize(docs.select("doc_id", _origin(), self._draw(), word_count(text_or_empty()).alias("size")))
-        sized = sized.withColumn("range", F.shiftright("draw", 64 - range_bits))
-        ranges = materialize(sized.groupBy("origin", "range").agg(F.sum("size").alias("size")))
-        targets = self._targets(ranges.groupBy("origin").agg(F.sum("size").alias("source_size")))
-
-        budget = F.round("target").cast("bigint")
-        epochs = F.call_function("div", budget, F.greatest("source_size", F.lit(1)))
-        earlier_ranges = F.sum("size").over(Window.partitionBy("origin").orderBy("range")) - F.col("size")
-        budgets = ranges.join(targets, "origin").withColumns(
-            {"epochs": epochs, "unspent": budget - epochs * F.col("source_size") - earlier_ranges}
-        )
-
-        in_range = Window.partitionBy("origin", "range").orderBy("draw")
-        tied = in_range.rangeBetween(Window.currentRow, Window.currentRow)
-        summed = sized.withColumns({"through": F.sum("size").over(in_range), "n_tied": F.count("*").over(tied)})
-        left = F.col("unspent") - F.col("through") + F.col("size") * F.col("n_tied")
-        extra = F.least("size", F.call_function("div", F.greatest(left, F.lit(0)), "n_tied"))
-        return summed.join(budgets.drop("size"), ["origin", "range"]).select(
+        sized = self._sizes(docs)
+        extra = F.expr("IF(draw < cut.draw, size, IF(draw = cut.draw, least(size, cut.extra), 0))")
+        return join_small(sized, self._cuts(sized), ["origin"], None).select(
             *("doc_id", "origin.source", "draw", "size", "source_size", "target", "epochs"),
             extra.alias("extra"),
             (F.col("epochs") * F.col("size") + extra).alias("taken"),
@@ -108,16 +123,14 @@ class Mix:
         """The mixed corpus: each row, with all its columns, once for every epoch that reaches it.
 
         The document at a source's cut ends there, and its ``n_chars``, if it has one, says so. Texts without words
-        appear in whole epochs only. A row's fate follows from its own draw and its source's cut, so as long as
+        come along at no cost. A row's fate follows from its own draw and its source's cut, so as long as
         the sources are few enough to broadcast, no text is shuffled.
         """
-        last_taken = F.max(F.when(F.col("extra") > 0, F.struct("draw", "extra", "size")))
-        cuts = self.plan(docs).groupBy(_origin()).agg(F.max("epochs").alias("epochs"), last_taken.alias("cut"))
         packed = docs.select(F.struct("*").alias("row"), _origin(), self._draw())
         n_epochs = F.col("epochs") + F.when(F.col("draw") <= F.col("cut.draw"), 1).otherwise(0)
-        reached = join_small(packed, materialize(cuts), ["origin"], ["draw"]).where(n_epochs > 0)
+        reached = join_small(packed, self._cuts(self._sizes(docs)), ["origin"], None).where(n_epochs > 0)
         repeated = reached.withColumn("epoch", F.explode(F.sequence(F.lit(1), n_epochs)))
-        is_cut = F.expr("epoch > epochs AND draw = cut.draw AND cut.extra < cut.size")
+        is_cut = F.expr("epoch > epochs AND draw = cut.draw AND cut.partly")
         text = first_words(F.col("row.text"), F.col("cut.extra"))
         shortened = F.col("row").withField("text", text)
         if "n_chars" in docs.columns:
