@@ -1,10 +1,16 @@
-"""However large a micro-batch is, each task decodes and caches only a small part of it."""
+"""However large a backlog is, each task decodes and caches only a small part of it."""
+
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from wakeline.operators.formats import JsonFormat
+from wakeline.operators.capture import Connector, encode_snapshots
+from wakeline.operators.dead_letters import replay_letters
+from wakeline.operators.formats import AvroFormat, JsonFormat
+from wakeline.sources.lake import Lake
+from wakeline.sources.registry import WritableRegistry
 from wakeline.sources.topics import TopicLog
 from wakeline.streaming.ingest import consume_topic
 from wakeline.streaming.progress import Progress
@@ -13,11 +19,12 @@ from wakeline.workspace import SMALL_SPLIT_BYTES, SPLIT_SETTING, small_splits
 
 TOPIC = "shop.public.notes"
 
+# 4 KB of text that does not compress, made up for the test.
+NOTE = "array_join(transform(sequence(1, 32), part -> sha2(concat(id, '-', part), 512)), '')"
+
 
 def _records(spark, n_records):
-    """Each has 4 KB of made-up text that does not compress."""
-    note = "array_join(transform(sequence(1, 32), part -> sha2(concat(id, '-', part), 512)), '')"
-    envelope = f"('r' AS op, (0 AS lsn, 1 AS ts_ms) AS source, (id AS id, {note} AS note) AS after)"
+    envelope = f"('r' AS op, (0 AS lsn, 1 AS ts_ms) AS source, (id AS id, {NOTE} AS note) AS after)"
     return spark.range(n_records, numPartitions=1).selectExpr(
         f"'{TOPIC}' AS topic",
         "0 AS partition_no",
@@ -59,6 +66,22 @@ def test_a_backlog_is_decoded_in_small_tasks(session, lake, out, stream_of):
     assert table.read().groupBy("task").count().agg(F.max("count")).first()[0] < 9_000
 
 
+def test_dead_letters_are_replayed_in_small_tasks(session, out):
+    lake = Lake(session, out)
+    avro = AvroFormat(WritableRegistry(lake.table("_schemas")))
+    notes = session.range(20_000, numPartitions=1).selectExpr("id", f"{NOTE} AS note")
+    messages = encode_snapshots({"notes": notes}, avro, Connector("shop", "db"), 0, datetime(2025, 1, 1, tzinfo=UTC))
+    position = "0 AS partition_no", "monotonically_increasing_id() AS log_offset", "timestamp_seconds(0) AS msg_ts"
+    lake.quarantine.append(messages.selectExpr("topic", *position, "msg_key", "msg_value", "'unknown_schema' reason"))
+    replay_letters(lake.quarantine, avro, lake, label="1")
+    replayed = lake.table("notes").read()
+    assert sorted(row.id for row in replayed.where(f"note = {NOTE}").select("id").collect()) == list(range(20_000))
+    assert lake.quarantine.read().isEmpty()
+    rows_per_task = replayed.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert rows_per_task.agg(F.max("count")).first()[0] < 9_000
+    assert session.conf.get(SPLIT_SETTING, None) is None
+
+
 @pytest.mark.parametrize(("own", "used"), [(None, SMALL_SPLIT_BYTES), ("1g", SMALL_SPLIT_BYTES), ("1m", 2**20)])
 def test_a_failed_stream_restores_the_split_size(session, out, own, used):
     def fail(*_):

@@ -12,7 +12,7 @@ from wakeline.operators.lake_upkeep import DAY_COLUMN, with_day
 from wakeline.operators.skew import broadcast_if_small
 from wakeline.sources.lake import Lake, LakeTable
 from wakeline.sources.topics import POSITION, table_of
-from wakeline.workspace import cached, collect_metadata, run_together
+from wakeline.workspace import cached, collect_metadata, run_together, small_splits
 
 # The column that names the replay which brought a row into the lake; it is null for all others.
 REPLAY_COLUMN = "_replay"
@@ -48,7 +48,7 @@ def replay_letters(letters: LakeTable, avro: AvroFormat, lake: Lake, label: str)
         table.append(with_day(rows) if DAY_COLUMN in table.partition_columns() else rows)
 
     decoded = decode(waiting, avro, topics, change_fields(avro, topics, ["after"])).without_decoded_bytes()
-    with cached(decoded.rows):
+    with small_splits(letters.spark), cached(decoded.rows):
         with_rows = {outcome.topic for outcome in decoded.outcomes().collect() if outcome.has_row}
         run_together(lake.spark, (partial(append, decoded, topic) for topic in with_rows))
         staying = waiting.where(~F.col("topic").isin(topics)).union(conform(decoded.unreadable(), waiting.schema))

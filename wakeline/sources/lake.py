@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wakeline.files import Files
 from wakeline.functions.columns import conform, no_rows, quoted, source_file
-from wakeline.workspace import discard, fresh_path
+from wakeline.workspace import SMALL_SPLIT_BYTES, discard, fresh_path
 
 # Pairs of a type and a wider one as which Parquet files of the first can be read.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
@@ -218,4 +218,7 @@ class Lake:
 
     @property
     def quarantine(self) -> LakeTable:
-        return self.table("_quarantine")
+        letters = self.table("_quarantine")
+        # A task reads whole row groups, so they must be no larger than the splits of a replay.
+        letters.write_options = {"parquet.block.size": SMALL_SPLIT_BYTES}
+        return letters
